@@ -45,7 +45,7 @@ def load_newest_predictions(messages: DataFrame, output: str) -> DataFrame:
     Loads may come in any order, overlap or be repeated. An interrupted one leaves the table as it was.
     """
     table, predictions = SnapshotTable(messages.sparkSession, output), decode_predictions(messages)
-    if table.version() is not None:
+    if table.is_started():
         predictions = predictions.unionByName(table.read())
     return table.replace(newest_by_event_time(predictions))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from wearwatch.models.evaluation import accuracy, r_squared, rmse
 from wearwatch.models.forests import FAILURE_FOREST, RUL_FOREST
-from wearwatch.models.pipelines import TrainedForests, apply_pipeline, saved_trees, sensor_divisors
-from wearwatch.models.store import ModelStore
+from wearwatch.models.pipelines import TrainedForests, apply_pipeline, saved_trees
+from wearwatch.models.store import NO_SCALING, ModelStore
 from wearwatch.models.training import FOREST_DEPTH, FOREST_TREES, TrainingSet, concurrently
 from wearwatch.models.validation import best_trial, try_forests
 from wearwatch.operators import profile
@@ -55,7 +55,7 @@ def train_and_publish(raw: DataFrame, output: str) -> DataFrame:
     saved = forests.save(spark, f"{output}/pipelines")
     rul_trees = saved_trees(spark, forests.rul, f"{saved}/{RUL_FOREST}")
     failure_trees = saved_trees(spark, forests.failure, f"{saved}/{FAILURE_FOREST}")
-    ModelStore(spark, output).publish(sensor_divisors(forests.rul), rul_trees.union(failure_trees))
+    ModelStore(spark, output).publish(NO_SCALING, rul_trees.union(failure_trees))
 
     sizes = (training.size, test.count())
     rows = [(name, _MODELS[name][1], score, *sizes, name in _SERVED) for name, (_, score) in results.items()]
@@ -97,7 +97,7 @@ def retrain_and_promote(raw: DataFrame, store: ModelStore) -> DataFrame:
     if promoted:
         path = f"{scratch_folder(spark, 'candidate')}/model"
         candidate.model.write().save(path)
-        store.replace_rul_forest(deployed, sensor_divisors(candidate.model), saved_trees(spark, candidate.model, path))
+        store.replace_rul_forest(deployed, saved_trees(spark, candidate.model, path))
     rows = [
         ("candidate", candidate.test_rows, candidate.rmse, promoted),
         ("deployed", candidate.test_rows, deployed_rmse, not promoted),

@@ -72,14 +72,20 @@ def _place(lines: DataFrame, line_count: int, machines: DataFrame, searched: int
     Placing lines costs more with more cells and searching costs less; the square root balances them.
     """
     cells = min(MAX_CELLS, max(2, math.isqrt(machines.count() * searched)))
-    sample = lines.sample(min(1.0, cells * _SAMPLE_PER_CELL / line_count), seed=SEED)
-    clustering = KMeans(k=cells, seed=SEED, initMode="random", maxIter=4)
-    centres = np.array(clustering.fit(sample.select(array_to_vector("sensors").alias("features"))).clusterCenters())
+    centres = _cell_centres(lines.sample(min(1.0, cells * _SAMPLE_PER_CELL / line_count), seed=SEED), cells)
     placed = materialize(lines.withColumn("cell", _nearest_cells(centres, np.arange(len(centres)), 1)[0]))
     occupied = np.sort(placed.select("cell").distinct().toArrow()["cell"].to_numpy())
     return placed, materialize(machines.withColumn("cell", F.explode(_nearest_cells(centres, occupied, searched))))
 
 
+def _cell_centres(sample: DataFrame, cells: int) -> np.ndarray:
+    points = materialize(sample.select("sensors").distinct())
+    if points.count() <= cells:
+        return sensor_matrix(points.toArrow()["sensors"])
+    clustering = KMeans(k=cells, seed=SEED, initMode="random", maxIter=4)
+    return np.array(clustering.fit(points.select(array_to_vector("sensors").alias("features"))).clusterCenters())
+
+
 def _nearest_cells(centres: np.ndarray, allowed: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_cells(batch: pa.Array) -> pa.Array:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.sensors import widen
 from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, RUL_FOREST
+from wearwatch.models.store import fold_scaling
 from wearwatch.models.training import concurrently
-from wearwatch.schema import SENSORS
 from wearwatch.sources import files
 from wearwatch.sources.tables import stored_versions
 
@@ -69,19 +69,13 @@ class TrainedForests:
         return cls(*concurrently(spark, PipelineModel.load, [rul_path, failure_path]))
 
 
-def sensor_divisors(model: PipelineModel) -> np.ndarray:
-    """The scaling of a pipeline that does nothing to the sensors but divide them."""
-    assembler, *steps, _ = model.stages
-    only_divides = len(steps) == 1 and isinstance(steps[0], StandardScalerModel) and not steps[0].getWithMean()
-    if not only_divides or not steps[0].getWithStd() or tuple(assembler.getInputCols()) != SENSORS:
-        raise ValueError("expected a pipeline that assembles the sensors in wire order and scales without centring")
-    return steps[0].std.toArray()
-
-
 def saved_trees(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
-    """The `forest` and `nodes` of each tree of a random-forest pipeline that was saved at `path`."""
-    predictor = model.stages[-1]
-    nodes = spark.read.parquet(f"{path}/stages/{len(model.stages) - 1}_{predictor.uid}/data").select("treeID", "nodeData.*")
+    """The `forest` and `nodes` of each tree of a `TrainingSet` forest that was saved at `path`.
+
+    The pipeline's scaling is folded into the thresholds, so the trees read plain sensor values.
+    """
+    _, scaler, predictor = model.stages
+    nodes = spark.read.parquet(f"{path}/stages/2_{predictor.uid}/data").select("treeID", "nodeData.*")
     if isinstance(predictor, RandomForestClassificationModel):
         healthy, failing = (F.zeroifnull(F.get("impurityStats", label)) for label in (0, 1))
         forest, value = FAILURE_FOREST, F.zeroifnull(F.try_divide(failing, healthy + failing))
@@ -95,4 +89,6 @@ def saved_trees(spark: SparkSession, model: PipelineModel, path: str) -> DataFra
         value.alias("node_value"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    return nodes.groupBy("treeID").agg(in_order.alias("nodes")).select(F.lit(forest).alias("forest"), "nodes")
+    trees = nodes.groupBy("treeID").agg(in_order.alias("nodes")).withColumn("forest", F.lit(forest))
+    # MLlib scales by multiplying with the reciprocal.
+    return fold_scaling(trees, scaler.std.toArray(), lambda value, divisor: value * (1 / divisor))

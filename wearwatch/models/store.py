@@ -8,6 +8,8 @@ leaf has `sensor_pos` -1.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.functions.numbers import is_finite
 from wearwatch.functions.sensors import per_sensor
 from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, SavedForests
+from wearwatch.schema import SENSORS
 from wearwatch.sources import files
 from wearwatch.sources.tables import table_path
 
@@ -26,6 +30,8 @@ TREES_SCHEMA = (
     "nodes array<struct<sensor_pos: int, threshold: double, left_pos: int, right_pos: int, node_value: double>>"
 )
 
+NO_SCALING = np.ones(len(SENSORS))
+
 # The most nodes in one version that will be broadcast, about 200 MB. Two full forests of 50 trees
 # and depth 12 have 820,000.
 MAX_NODES = 5_000_000
@@ -91,15 +97,13 @@ class ModelStore:
         ).write.mode("append").parquet(self._versions_path)
         return number
 
-    def replace_rul_forest(self, base: SavedForests, sensor_std: np.ndarray, trees: DataFrame) -> int:
-        """Publish a new RUL forest together with the failure forest of `base`.
+    def replace_rul_forest(self, base: SavedForests, trees: DataFrame) -> int:
+        """Publish RUL trees that need no scaling, together with the failure forest of `base`.
 
-        A version has one scaling. That of `base` is kept, so its failure predictions stay exactly
-        as they were, except that sensors which it ignored take their new divisor.
+        A version has only one scaling, so that of `base` is folded into the trees that are kept.
         """
-        shared = np.where(base.sensor_std != 0, base.sensor_std, sensor_std)
         kept = self._trees_of(base.version).where(F.col("forest") == FAILURE_FOREST)
-        return self.publish(shared, _rescaled(trees, sensor_std, shared).union(_rescaled(kept, base.sensor_std, shared)))
+        return self.publish(NO_SCALING, trees.union(fold_scaling(kept, base.sensor_std, operator.truediv)))
 
     def copy_to(self, folder: str) -> ModelStore:
         """A new store with the same versions, to try a promotion without touching this one."""
@@ -117,15 +121,23 @@ class ModelStore:
         return self._tree_rows().where(F.col("model_version") == version)
 
 
-def _rescaled(trees: DataFrame, old_std: np.ndarray, new_std: np.ndarray) -> DataFrame:
-    """Trees that decide under `new_std` as they did under `old_std`."""
-    factors = per_sensor(np.divide(old_std, new_std, out=np.zeros_like(old_std), where=old_std != 0))
+def fold_scaling(trees: DataFrame, sensor_std: np.ndarray, scale: Callable[[Column, Column], Column]) -> DataFrame:
+    """Trees that decide on plain sensor values exactly as these do on `scale(value, divisor)`.
+
+    Sensors are quantised, so readings do land on thresholds and the last bit matters. Of the doubles
+    around `threshold * divisor`, the new threshold is the greatest that went left before.
+    """
 
-    def rescale(node: Column) -> Column:
-        factor, threshold = F.get(factors, node["sensor_pos"]), node["threshold"]
-        # A sensor with divisor 0 was always scaled to 0, so such a node always went the same way.
-        one_way = F.when(threshold >= 0, np.inf).otherwise(-np.inf)
-        moved = F.when(node["sensor_pos"] == -1, threshold).when(factor == 0, one_way).otherwise(threshold * factor)
-        return node.withField("threshold", moved)
+    def fold(node: Column) -> Column:
+        divisor, threshold = F.get(per_sensor(sensor_std), node["sensor_pos"]), node["threshold"]
+        near = threshold * divisor
+        around = F.transform(F.sequence(F.lit(-8), F.lit(8)), lambda steps: near + near * 2.0**-53 * steps)
+        folded = (
+            F.when((node["sensor_pos"] == -1) | ~is_finite(threshold), threshold)
+            # A sensor with divisor 0 was always scaled to 0, so its nodes always went the same way.
+            .when(divisor == 0, F.when(threshold >= 0, np.inf).otherwise(-np.inf))
+            .otherwise(F.array_max(F.filter(around, lambda value: scale(value, divisor) <= threshold)))
+        )
+        return node.withField("threshold", folded)
 
-    return trees.select("forest", F.transform("nodes", rescale).alias("nodes"))
+    return trees.select("forest", F.transform("nodes", fold).alias("nodes"))

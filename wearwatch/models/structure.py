@@ -51,8 +51,8 @@ def operating_modes(lines: DataFrame, modes: int = 4, attempts: int = 3) -> Data
     stored = materialize(lines.select("line_no", "sensors"))
     statistics = sensor_statistics(stored)
     points = stored.select("line_no", standardised("sensors", statistics.mean, statistics.std).alias("point"))
-    if not statistics.count.any():
-        return small_table(lines.sparkSession, [], "line_no bigint, mode_id int, distance double")
+    if not statistics.std.any():
+        return stored.select("line_no", F.lit(1).alias("mode_id"), F.lit(0.0).alias("distance"))
     points = points.withColumn("features", array_to_vector("point"))
 
     def attempt(number: int) -> KMeansModel:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from wearwatch.functions.health import health_band
 from wearwatch.functions.numbers import finite_or_null, parse_decimal
@@ -138,16 +137,22 @@ def _parse(messages: DataFrame, fields: str) -> DataFrame:
     """Add the struct `body`, and `readable`: whether the payload is exactly one UTF-8 JSON object.
 
     `from_json` flags a mistyped field just like broken syntax, and overlooks text after the object.
-    Payloads that are flagged or have more than one closing brace are therefore parsed again, as an
-    array element, where only syntax counts and trailing text breaks it. Few need that second look.
+    So the few payloads that are flagged, or that go on after a closing brace, get a second look.
     """
     text = F.col("payload").cast("string")
     parsed = computed_once(messages, "body", F.from_json(text, f"{fields}, unread string", _STRICT_JSON))
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.length("payload")
     plainly_whole = F.col("body").isNotNull() & F.col("body.unread").isNull() & ends_at_first_brace
-    as_element = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(StructType()), _STRICT_JSON)
-    proves_whole = text.rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.size(as_element) == 2)
-    return parsed.withColumn("readable", F.coalesce(F.is_valid_utf8(text) & (plainly_whole | proves_whole), F.lit(False)))
+    readable = F.is_valid_utf8(text) & (plainly_whole | _is_one_object(text))
+    return parsed.withColumn("readable", F.coalesce(readable, F.lit(False)))
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether, in an array, the text is an object that is followed at once by a marker it cannot contain."""
+    digest = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(',{"digest":'), digest, F.lit("}]"))
+    elements = F.from_json(marked, "array<struct<digest: string>>", _STRICT_JSON)
+    return F.exists(F.array(elements), lambda pair: F.isnotnull(F.get(pair, 0)) & (F.get(pair, 1)["digest"] == digest))
 
 
 def _unreadable() -> Column:

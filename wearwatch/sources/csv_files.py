@@ -1,65 +1,87 @@
-"""The rig's CSV exports, and the CSV export of the prepared history."""
+"""The rig's CSV exports, and the CSV export of the prepared history.
+
+Exports are read as text lines. Spark's CSV reader cannot show each file's own header, and a single
+runaway line makes it fail the whole load.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearwatch.schema import SENSORS
 
 # Header names differ from export to export, so fields are named by position.
 EXPORT_COLUMNS = ("source_index", "ts_text", *SENSORS, "rul")
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+# A comma and the field after it. Commas do not count inside quotes, where quotes are doubled.
+_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
+_QUOTING = r'^"|"\z|"(")'
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` of the files in a folder, with `file_name`, `file_position` and `is_header`.
 
+    An export is a plain file, or the only file in a `file_name=<name>` folder. `file_position`
+    orders the lines of a file even if several tasks read it.
+    """
+    text = spark.read.text(folder)
+    if "file_name" in text.columns:
+        text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
+    else:
+        # Spark reports names percent-encoded; a plus in them is a real plus.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = text.select(name.alias("file_name"), position.alias("file_position"), F.col("value").alias("line"))
+    return lines.mapInArrow(_mark_headers, StructType([*lines.schema]).add("is_header", "boolean"))
 
-class ExportFolder:
-    """A folder of CSV exports, each a plain file or the only file in a `file_name=<name>` folder.
+
+def check_headers(lines: DataFrame) -> DataFrame:
+    """One row per non-empty file: `file_name`, `header_fields` and whether it is `accepted`.
 
     Naming fields by position would mislabel every sensor after a missing or extra one, so a file
     is accepted only if its header has exactly the expected number of fields.
     """
+    widths = lines.where("is_header").select("file_name", F.size(_fields(F.col("line"))).alias("header_fields"))
+    return widths.withColumn("accepted", F.col("header_fields") == len(EXPORT_COLUMNS))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._named_by_folder = "file_name" in spark.read.text(path).columns
-
-    def headers(self) -> DataFrame:
-        """One row per non-empty file: `file_name`, `header_fields` and whether it is `accepted`."""
-        lines = self._reader(["value"]).text(self._path).where(F.col("_metadata.file_block_start") == 0)
-        first_lines = (
-            lines.select(self._file_name(), "value", F.monotonically_increasing_id().alias("row"))
-            .groupBy("file_name")
-            .agg(F.min_by("value", "row").alias("header"))
-        )
-        width = F.size(F.split(F.regexp_replace("header", _QUOTED_FIELD, ""), ","))
-        return first_lines.select(
-            "file_name", width.alias("header_fields"), (width == len(EXPORT_COLUMNS)).alias("accepted")
-        )
-
-    def lines(self, headers: DataFrame) -> DataFrame:
-        """The data lines of the files that `headers` accepts, as untrimmed text.
-
-        Blank lines are skipped, empty or absent fields are null and surplus ones are ignored.
-        `file_position` orders the lines of one file, even if several tasks read it.
-        """
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        lines = self._reader(EXPORT_COLUMNS).options(**_DIALECT).csv(self._path)
-        placed = lines.select(self._file_name(), position.alias("file_position"), *EXPORT_COLUMNS)
-        return placed.join(headers.where(~F.col("accepted")), "file_name", "left_anti")
-
-    def _reader(self, columns):
-        names = [*columns, "file_name"] if self._named_by_folder else columns
-        return self._spark.read.schema(", ".join(f"{name} string" for name in names))
-
-    def _file_name(self) -> Column:
-        if self._named_by_folder:
-            return F.col("file_name")
-        # Spark reports names percent-encoded; a plus in them is a real plus.
-        return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines of the accepted files as `EXPORT_COLUMNS`, unquoted but untrimmed.
+
+    Lines of only spaces are skipped, empty or absent fields are null and surplus ones are ignored.
+    """
+    data = lines.where(~F.col("is_header") & (F.ltrim("line") != ""))
+    accepted = data.join(headers.where(~F.col("accepted")), "file_name", "left_anti")
+    fields = F.transform(_fields(F.col("line")), lambda field: F.when(field != "", field))
+    named = (f"get(fields, {position}) AS {name}" for position, name in enumerate(EXPORT_COLUMNS))
+    return accepted.withColumn("fields", fields).selectExpr("file_name", "file_position", *named)
 
 
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
     """Write CSV with a header in every file. Fails, writing nothing, if the path exists."""
-    (rows.repartition(files) if files else rows).write.options(**_DIALECT).csv(path)
+    writer = (rows.repartition(files) if files else rows).write
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _fields(line: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads one block after another, so a header is where a file's first block begins."""
+    last = pa.array([""])
+    for batch in filter(len, batches):
+        opened = pc.if_else(pc.equal(batch["file_position"].field("block"), 0), batch["file_name"], "")
+        before = pa.concat_arrays([last.cast(opened.type), opened[:-1]])
+        yield batch.append_column("is_header", pc.and_(pc.not_equal(opened, ""), pc.not_equal(opened, before)))
+        last = opened[-1:]

@@ -33,6 +33,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in the folder matches a glob. Cheaper than `children` for a long folder."""
+    system, location = _locate(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return system.exists(location) and len(system.listStatus(location, matching)) > 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

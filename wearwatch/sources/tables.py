@@ -69,21 +69,25 @@ class SnapshotTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self.path, self._schema = spark, path, schema
         self._written: deque[files.OwnFolder] = deque()
 
+    def is_started(self) -> bool:
+        """Whether anything has been stored."""
+        return self.version() is not None
+
     def version(self) -> int | None:
         """The current version, if there is one."""
-        return max(stored_versions(self._spark, self._path), default=None)
+        return max(stored_versions(self._spark, self.path), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current content, or that of a recent version."""
         version = self.version() if version is None else version
         if version is not None:
             reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(f"{self._path}/version={version}")
+            return reader.parquet(f"{self.path}/version={version}")
         if self._schema is None:
-            raise FileNotFoundError(f"no table has been stored in {self._path}")
+            raise FileNotFoundError(f"no table has been stored in {self.path}")
         return small_table(self._spark, [], self._schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -91,7 +95,7 @@ class SnapshotTable:
         if version is None:
             current = self.version()
             version = 0 if current is None else current + 1
-        with files.publishing(self._spark, self._path, f"version={version}") as draft:
+        with files.publishing(self._spark, self.path, f"version={version}") as draft:
             rows.write.mode("append").parquet(draft.path)
         self._written.append(draft)
         if len(self._written) > _SNAPSHOTS_KEPT:
@@ -102,7 +106,7 @@ class SnapshotTable:
         """Whether a stream stored this batch before it was stopped. Only its last can come again."""
         version = self.version()
         if version is not None and version > batch_id:
-            raise RuntimeError(f"{self._path} is ahead of the checkpoint; the two must be kept together")
+            raise RuntimeError(f"{self.path} is ahead of the checkpoint; the two must be kept together")
         return version == batch_id
 
 
@@ -110,13 +114,17 @@ class BatchTable:
     """An append-only table with one `batch=N` folder per micro-batch, each stored exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self.path, self._schema = spark, path, schema
+
+    def is_started(self) -> bool:
+        """Whether anything has been stored."""
+        return files.any_match(self._spark, self.path, "batch=*")
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch. Returns False, without computing it, if it is there already."""
-        if files.exists(self._spark, f"{self._path}/batch={batch_id}"):
+        if files.exists(self._spark, f"{self.path}/batch={batch_id}"):
             return False
-        with files.publishing(self._spark, self._path, f"batch={batch_id}") as draft:
+        with files.publishing(self._spark, self.path, f"batch={batch_id}") as draft:
             rows.write.mode("append").parquet(draft.path)
         return True
 
@@ -126,7 +134,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one stored batch."""
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch={batch_id}")
+        return self._spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch_id}")
 
     def read_through(self, batch_id: int | None) -> DataFrame:
         """The rows up to a batch, to be read together with a snapshot of that version."""
@@ -135,6 +143,6 @@ class BatchTable:
     def read_with_batch(self) -> DataFrame:
         """All rows, each with the `batch` that stored it."""
         schema = f"{self._schema}, batch bigint"
-        if not files.exists(self._spark, self._path):
+        if not files.exists(self._spark, self.path):
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self._path)
+        return self._spark.read.schema(schema).parquet(self.path)

@@ -19,6 +19,8 @@ from wearwatch.schema import ENVELOPE, MESSAGE_SCHEMA, POSITION
 from wearwatch.sources import files
 from wearwatch.sources.tables import spread_small_file
 
+KAFKA_FORMAT = "kafka"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -55,7 +57,7 @@ class KafkaTopic:
 
     def _load(self, reader) -> DataFrame:
         settings = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
-        records = reader.format("kafka").options(**{**settings, **self.options}).load()
+        records = reader.format(KAFKA_FORMAT).options(**{**settings, **self.options}).load()
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
@@ -66,7 +68,7 @@ class KafkaTopic:
 
     def _sink(self, writer):
         settings = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return writer.format("kafka").options(**{**settings, **self.options})
+        return writer.format(KAFKA_FORMAT).options(**{**settings, **self.options})
 
     @staticmethod
     def _records(messages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def start_alerts(messages: DataFrame, output: str, checkpoint: str, trigger: Tri
             alerts.append(raised, batch_id)
             state.replace(following, batch_id)
 
-    return start_batches(decode_predictions(messages), advance, checkpoint, trigger)
+    return start_batches(decode_predictions(messages), advance, state, checkpoint, trigger)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -27,20 +27,21 @@ _SCHEMA = f"{ENVELOPE_SCHEMA}, mid string, ts_text string, is_reading boolean, a
 
 
 def as_events(readings: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Readings and predictions in one table, told apart by `is_reading`."""
+    """Readings and predictions in one table, told apart by `is_reading`, with no `answered_at` yet."""
     columns = (*ENVELOPE, "mid", "ts_text")
     answers = predictions.where(F.isnotnull("ts_text")).select(*columns, F.lit(False).alias("is_reading"))
-    return readings.select(*columns, F.lit(True).alias("is_reading")).union(answers)
+    events = readings.select(*columns, F.lit(True).alias("is_reading")).union(answers)
+    return events.withColumn("answered_at", F.lit(None).cast("timestamp"))
 
 
 def with_answers(events: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFrame:
-    """Add `answered_at`: the first prediction for the same machine and time, up to `within` later."""
+    """Update `answered_at`: the first prediction for the same machine and time, up to `within` later."""
     # Read backwards in time, with predictions first at ties, the next answer is the last one seen.
     backwards = events.withColumn("countdown", -F.unix_micros("record_ts"))
     timeline = OrderedRows.of(backwards, ["mid", "ts_text"], ["countdown", "is_reading", *POSITION])
-    matched = timeline.look_back(answered_at=last_known(F.when(~F.col("is_reading"), F.col("record_ts")))).rows
-    in_time = micros_between("record_ts", "answered_at") <= micros(within)
-    return matched.withColumn("answered_at", F.when(in_time, F.col("answered_at"))).drop("countdown")
+    matched = timeline.look_back(next_answer=last_known(F.when(~F.col("is_reading"), F.col("record_ts")))).rows
+    in_time = F.when(micros_between("record_ts", "next_answer") <= micros(within), F.col("next_answer"))
+    return matched.withColumn("answered_at", F.least("answered_at", in_time)).select(*events.columns)
 
 
 def start_latency(
@@ -62,7 +63,7 @@ def start_latency(
     def advance(arrived: DataFrame, batch_id: int) -> None:
         if pending.includes_batch(batch_id):
             return
-        events = materialize(with_answers(arrived.union(pending.read().drop("answered_at")), within))
+        events = materialize(with_answers(arrived.union(pending.read()), within))
         is_reading, arrival = F.col("is_reading"), F.unix_micros("record_ts")
         fronts = events.agg(*(F.max(F.when(kind, arrival)) - micros(disorder) for kind in (is_reading, ~is_reading)))
         readings_front, predictions_front = fronts.first()
@@ -72,7 +73,7 @@ def start_latency(
         pending.replace(events.where(~is_done), batch_id)
 
     events = as_events(decode_readings(sensor_messages, with_sensors=False), decode_predictions(prediction_messages))
-    return start_batches(events, advance, checkpoint, trigger)
+    return start_batches(events, advance, pending, checkpoint, trigger)
 
 
 def read_latencies(spark: SparkSession, output: str) -> DataFrame:

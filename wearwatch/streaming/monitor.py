@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.models.scoring import Models, as_predictions, score
 from wearwatch.operators import fleet
-from wearwatch.operators.messages import ACCEPTED, decode_predictions, inspect_predictions, machine_readings
+from wearwatch.operators.messages import ACCEPTED, decode_predictions, decode_readings, inspect_predictions
 from wearwatch.schema import ENVELOPE_SCHEMA
 from wearwatch.sources.tables import BatchTable, SnapshotTable
 from wearwatch.streaming.running import LIVE, Trigger, advance_state, start_batches
@@ -57,7 +57,7 @@ class FleetTables:
 def start_monitor(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Keep both `FleetTables` current from the prediction topic. Invalid messages are skipped."""
     tables = FleetTables(messages.sparkSession, output)
-    return start_batches(decode_predictions(messages), tables.record, checkpoint, trigger)
+    return start_batches(decode_predictions(messages), tables.record, tables.fleet, checkpoint, trigger)
 
 
 def start_scoring_monitor(
@@ -65,7 +65,8 @@ def start_scoring_monitor(
 ) -> StreamingQuery:
     """Keep the fleet table current straight from the sensor topic, with no prediction topic between."""
     tables = FleetTables(messages.sparkSession, output)
-    return start_batches(as_predictions(score(machine_readings(messages), models)), tables.upsert, checkpoint, trigger)
+    predictions = as_predictions(score(decode_readings(messages), models))
+    return start_batches(predictions, tables.upsert, tables.fleet, checkpoint, trigger)
 
 
 def start_ingest_totals(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
@@ -84,7 +85,7 @@ def start_ingest_totals(messages: DataFrame, output: str, checkpoint: str, trigg
         else:
             table.replace(current, batch_id)
 
-    return start_batches(totals, store, checkpoint, trigger, "complete")
+    return start_batches(totals, store, table, checkpoint, trigger, "complete")
 
 
 def read_ingest_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -69,7 +69,7 @@ def start_dropping_repeats(
         table.append(readings.join(positions.select(*POSITION), list(POSITION), "left_semi"), batch_id)
 
     together = decode_readings(messages).unionByName(to_keep, allowMissingColumns=True)
-    return start_batches(together, store, checkpoint, trigger, "update")
+    return start_batches(together, store, table, checkpoint, trigger, "update")
 
 
 def read_distinct_readings(spark: SparkSession, output: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearwatch.functions.times import interval_text
 from wearwatch.models.scoring import SCORING_INTERVAL
+from wearwatch.sources import files
 from wearwatch.sources.scratch import scratch_scope
-from wearwatch.sources.tables import BatchTable
+from wearwatch.sources.tables import BatchTable, SnapshotTable
 
 Trigger = Mapping[str, str | bool]
 
@@ -36,9 +37,19 @@ def start_appending(rows: DataFrame, path: str, checkpoint: str, trigger: Trigge
 
 
 def start_batches(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger, mode: str = "append"
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    table: BatchTable | SnapshotTable,
+    checkpoint: str,
+    trigger: Trigger,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to `store`, which sees the last one again after a crash."""
+    """Hand each micro-batch to `store`, which keeps `table` and sees the last batch again after a crash.
+
+    Tables know a batch by its number, so one that another stream has filled would swallow new batches.
+    """
+    if not files.any_match(rows.sparkSession, f"{checkpoint}/offsets", "[0-9]*") and table.is_started():
+        raise FileExistsError(f"{table.path} was not written under the checkpoint {checkpoint}")
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -54,7 +65,7 @@ def start_logging_updates(aggregates: DataFrame, log: BatchTable, checkpoint: st
         if not log.append(changed, batch_id):
             advance_state(changed)
 
-    return start_batches(aggregates, store, checkpoint, trigger, "update")
+    return start_batches(aggregates, store, log, checkpoint, trigger, "update")
 
 
 def latest_updates(log: BatchTable, *keys: str) -> DataFrame:

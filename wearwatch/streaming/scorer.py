@@ -52,7 +52,7 @@ def start_versioned_scorer(
         finally:
             readings.unpersist()
 
-    return start_batches(decode_readings(messages), score_batch, checkpoint, trigger)
+    return start_batches(decode_readings(messages), score_batch, table, checkpoint, trigger)
 
 
 def read_versioned_predictions(spark: SparkSession, output: str) -> DataFrame:

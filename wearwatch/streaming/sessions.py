@@ -66,7 +66,7 @@ def start_sessions(
             still_open.replace(sessions.where(~is_over), batch_id)
 
     readings = machine_readings(messages, with_sensors=False).select("mid", "record_ts", "seq_id")
-    return start_batches(readings, advance, checkpoint, trigger)
+    return start_batches(readings, advance, still_open, checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
