@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # Spark's cast also takes "1d", hexadecimal floats, "inf" and tabs; these characters rule them out.
 _NOT_DECIMAL = r"[^-+.0-9eE ]"
+# Cells, each ended by a semicolon, without letters or control characters and short enough that a
+# double keeps all their digits.
+_PLAIN_CELLS = r"^(?:[ -9]{0,15}+;)*+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -39,6 +42,22 @@ def parse_number(text: Column) -> Column:
     return finite_or_null(parse_decimal(text))
 
 
-def parse_numbers(texts: Column) -> Column:
-    """`parse_number` over an array, reading each cell once."""
-    return F.transform(F.transform(texts, parse_decimal), finite_or_null)
+def parse_numbers(texts: Column, decimals: int | None = None) -> Column:
+    """`parse_number` over an array, optionally rounded with decimal halves going away from zero.
+
+    Nearly all rows are plain. For those one compiled cast of the whole array gives the same result
+    several times faster than checking, casting and rounding cell by cell.
+    """
+    numbers = F.transform(texts, parse_decimal)
+    if decimals is None:
+        quick, careful = texts.try_cast("array<double>"), F.transform(numbers, finite_or_null)
+    else:
+        quick = texts.try_cast(f"array<decimal({15 + decimals}, {decimals})>").cast("array<double>")
+        careful = F.transform(numbers, lambda number: F.round(finite_or_null(number), decimals))
+    return F.when(F.concat_ws(";", texts, F.lit("")).rlike(_PLAIN_CELLS), quick).otherwise(careful)
+
+
+def finite_or_nulls(values: Column) -> Column:
+    """`finite_or_null` over an array. Most arrays need no change, which their extremes show at once."""
+    all_finite = is_finite(F.array_max(values)) & is_finite(F.array_min(values))
+    return F.when(all_finite, values).otherwise(F.transform(values, finite_or_null))

@@ -30,8 +30,11 @@ def widen(rows: DataFrame) -> DataFrame:
 
 
 def sensor_cells(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per row and sensor, as `sensor_pos` and `sensor_value`, nulls included."""
-    return rows.select(*keep, "sensors").select("*", F.posexplode("sensors").alias("sensor_pos", "sensor_value"))
+    """One row per row and sensor, as `sensor_pos` and `sensor_value`, nulls included.
+
+    The array is never empty. The outer form only keeps Spark from computing it again to check that.
+    """
+    return rows.select(*keep, F.posexplode_outer("sensors").alias("sensor_pos", "sensor_value"))
 
 
 def sensor_values(rows: DataFrame, *keep: Column | str) -> DataFrame:
@@ -49,10 +52,16 @@ def per_sensor(values: Iterable[float]) -> Column:
     return F.lit(np.array(list(values), dtype=np.float64))
 
 
-def fill_missing(sensors: Column | str, values: float | Iterable[float] = 0.0) -> Column:
+def has_gaps(sensors: Column | str = "sensors") -> Column:
+    """Whether a sensor is null. Sensors are finite, so a search for infinity is undecided just then."""
+    return F.isnull(F.array_contains(sensors, np.inf))
+
+
+def fill_missing(sensors: str, values: float | Iterable[float] = 0.0) -> Column:
     """Replace null sensors by one value, or by a value of their own."""
     fills = per_sensor(np.broadcast_to(values, len(SENSORS)))
-    return F.zip_with(sensors, fills, lambda value, fill: F.coalesce(value, fill))
+    filled = F.zip_with(sensors, fills, lambda value, fill: F.coalesce(value, fill))
+    return F.when(has_gaps(sensors), filled).otherwise(F.col(sensors))
 
 
 def scaled(sensors: Column | str, divisors: Iterable[float]) -> Column:

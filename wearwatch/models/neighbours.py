@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.aggregates import last_to_arrive
-from wearwatch.functions.sensors import sensor_matrix, standardised
+from wearwatch.functions.sensors import has_gaps, sensor_matrix, standardised
 from wearwatch.models.training import SEED
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.operators.rows import computed_once, task_count
@@ -38,7 +38,7 @@ _SCHEMA = f"mid string, line_no bigint, {HOURS} double, distance double"
 
 def latest_full_readings(readings: DataFrame) -> DataFrame:
     """Each machine's last reading that has all its sensors."""
-    full = computed_once(readings, "sensors", F.col("sensors")).where(F.forall("sensors", F.isnotnull))
+    full = computed_once(readings, "sensors", F.col("sensors")).where(~has_gaps())
     return full.groupBy("mid").agg(last_to_arrive("sensors").alias("sensors"))
 
 

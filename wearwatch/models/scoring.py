@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.health import health_band, status_label
-from wearwatch.functions.sensors import fill_missing
+from wearwatch.functions.sensors import fill_missing, has_gaps
 from wearwatch.models.forests import SavedForests
 from wearwatch.models.store import ModelStore, Version
 from wearwatch.operators.rows import computed_once, explode_range
@@ -108,13 +108,11 @@ def version_shift(readings: DataFrame, old: SavedForests, new: SavedForests) ->
 
 def fill_impact(readings: DataFrame, models: SavedForests, typical: Iterable[float]) -> DataFrame:
     """For readings with gaps: the RUL with zeros filled in, as in service, and with `typical` values."""
-    counted = computed_once(readings, "sensors", F.col("sensors")).withColumn(
-        "missing_sensors", F.size(F.filter("sensors", F.isnull))
-    )
-    both = counted.where(F.col("missing_sensors") > 0).select(
+    incomplete = computed_once(readings, "sensors", F.col("sensors")).where(has_gaps())
+    both = incomplete.select(
         *POSITION,
         "mid",
-        "missing_sensors",
+        F.size(F.filter("sensors", F.isnull)).alias("missing_sensors"),
         models.rul(fill_missing("sensors")).alias("rul_zero_fill"),
         models.rul(fill_missing("sensors", typical)).alias("rul_mean_fill"),
     )

@@ -6,11 +6,13 @@ machine is mounted, so each such reset starts a new run.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.numbers import parse_number, parse_numbers
-from wearwatch.functions.sensors import sensor_array, widen
+from wearwatch.functions.sensors import has_gaps, sensor_array, widen
 from wearwatch.operators.ordered import CutPoints, OrderedRows, numbered, previous, row_count, total
 from wearwatch.operators.rows import computed_once
 from wearwatch.schema import FAILURE, HOURS, LOG_ORDER
@@ -28,7 +30,7 @@ MAX_LISTED_RESETS = 50_000
 
 def parse_log(raw: DataFrame) -> DataFrame:
     """The log's text cells as unrounded numbers, in `sensors` and `rul`; anything else is null."""
-    return raw.select("line_no", "ts_text", *_numbers())
+    return raw.select("line_no", "ts_text", parse_numbers(sensor_array()).alias("sensors"), _rul())
 
 
 def clean_lines(raw: DataFrame, horizon: float = FAILURE_HORIZON_HOURS) -> DataFrame:
@@ -36,12 +38,12 @@ def clean_lines(raw: DataFrame, horizon: float = FAILURE_HORIZON_HOURS) -> DataF
 
     `rul` stays unrounded, because failure labels and resets are judged before rounding.
     """
-    return _label_and_round(parse_log(raw), horizon)
+    return _with_labels(raw.select("line_no", "ts_text", _rounded_sensors(), _rul()), horizon)
 
 
 def is_complete() -> Column:
     """Whether a line has all its sensors and its RUL."""
-    return F.col("rul").isNotNull() & F.forall("sensors", F.isnotnull)
+    return F.col("rul").isNotNull() & ~has_gaps()
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def with_runs(lines: DataFrame, jump: float = RESET_JUMP_HOURS, max_listed: int
     """
     flagged = _flag_resets(lines.select(*LOG_ORDER, "rul"), jump).rows
     resets = CutPoints.of(flagged.where("is_reset").select(*LOG_ORDER).limit(max_listed + 1))
-    if resets.count > max_listed:
+    if len(resets) > max_listed:
         return segment_runs(lines, jump).rows.select(*lines.columns, "run", "machine_id")
-    passed = resets.count_where(lambda reset: reset <= F.struct(*LOG_ORDER))
-    return lines.withColumn("run", passed.cast("bigint") + 1).withColumn("machine_id", _run_name())
+    placed = resets.place(lines, "run", operator.le)
+    return placed.withColumn("run", F.col("run").cast("bigint") + 1).withColumn("machine_id", _run_name())
 
 
 def prepared_table(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def unseen_lines(stored: DataFrame, exported: DataFrame) -> DataFrame:
     Exports overlap, so a reading is known by its time text: lines without one are skipped, and of
     several with the same one the first, by file name and then position, is taken.
     """
-    first = F.min_by(F.struct("file_name", *_numbers()), F.struct("file_name", "file_position"))
+    first = F.min_by(F.struct("file_name", _rounded_sensors(), _rul()), F.struct("file_name", "file_position"))
     unseen = (
         exported.where(F.col("ts_text").isNotNull())
         .groupBy("ts_text")
@@ -99,22 +101,21 @@ def unseen_lines(stored: DataFrame, exported: DataFrame) -> DataFrame:
         .select("ts_text", "line.*")
     )
     last_line_no = stored.agg(F.max("line_no")).first()[0] or 0
-    added = numbered(_label_and_round(unseen, FAILURE_HORIZON_HOURS), ["ts_text"], "line_no")
+    added = numbered(_with_labels(unseen, FAILURE_HORIZON_HOURS), ["ts_text"], "line_no")
     return added.withColumn("line_no", F.col("line_no") + last_line_no)
 
 
-def _numbers() -> list[Column]:
-    return [parse_numbers(sensor_array()).alias("sensors"), parse_number(F.col("rul")).alias("rul")]
+def _rounded_sensors() -> Column:
+    return parse_numbers(sensor_array(), DECIMALS).alias("sensors")
 
 
-def _label_and_round(lines: DataFrame, horizon: float) -> DataFrame:
-    return lines.withColumns(
-        {
-            "sensors": F.transform("sensors", lambda value: F.round(value, DECIMALS)),
-            HOURS: F.round("rul", DECIMALS),
-            FAILURE: F.when(F.col("rul") < horizon, 1.0).otherwise(0.0),
-        }
-    )
+def _rul() -> Column:
+    return parse_number(F.col("rul")).alias("rul")
+
+
+def _with_labels(lines: DataFrame, horizon: float) -> DataFrame:
+    failing = F.when(F.col("rul") < horizon, 1.0).otherwise(0.0)
+    return lines.withColumns({HOURS: F.round("rul", DECIMALS), FAILURE: failing})
 
 
 def _flag_resets(lines: DataFrame, jump: float) -> OrderedRows:

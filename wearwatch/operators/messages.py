@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.health import health_band
-from wearwatch.functions.numbers import finite_or_null, parse_decimal
+from wearwatch.functions.numbers import finite_or_nulls, parse_decimal
 from wearwatch.functions.sensors import sensor_array
 from wearwatch.functions.times import parse_time
 from wearwatch.operators.rows import computed_once
@@ -40,9 +40,11 @@ def inspect_readings(messages: DataFrame, with_sensors: bool = True) -> DataFram
         "event_time": parse_time(sent_at),
         "seq_id": F.col("body.seq_id"),
     }
+    inspected = _parse(messages, fields).withColumns(decoded)
     if with_sensors:
-        decoded["sensors"] = F.transform(sensor_array("body."), finite_or_null)
-    return _parse(messages, fields).withColumns(decoded).drop("body", "readable")
+        packed = inspected.withColumn("sensors", sensor_array("body."))
+        inspected = packed.withColumn("sensors", finite_or_nulls(F.col("sensors")))
+    return inspected.drop("body", "readable")
 
 
 def decode_readings(messages: DataFrame, with_sensors: bool = True) -> DataFrame:
@@ -141,8 +143,8 @@ def _parse(messages: DataFrame, fields: str) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     parsed = computed_once(messages, "body", F.from_json(text, f"{fields}, unread string", _STRICT_JSON))
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.length("payload")
-    plainly_whole = F.col("body").isNotNull() & F.col("body.unread").isNull() & ends_at_first_brace
+    all_but_last_byte = F.substring("payload", 1, F.length("payload") - 1).cast("string")
+    plainly_whole = F.col("body").isNotNull() & F.col("body.unread").isNull() & ~all_but_last_byte.contains("}")
     readable = F.is_valid_utf8(text) & (plainly_whole | _is_one_object(text))
     return parsed.withColumn("readable", F.coalesce(readable, F.lit(False)))
 

@@ -10,13 +10,15 @@ has to cross the borders is one summary row per chunk. Results do not depend on
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from wearwatch.operators.rows import computed_once
 from wearwatch.sources.scratch import materialize
 
 CHUNK = "chunk"
@@ -33,25 +35,35 @@ _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZon
 class CutPoints:
     """A short ascending list of positions that any row can be placed in without a shuffle."""
 
-    points: Column
-    count: int
+    points: Sequence[str]
+    schema: StructType
 
     @classmethod
     def of(cls, positions: DataFrame, every: int = 1) -> CutPoints:
-        """Every n-th distinct row of `positions`, which the caller has bounded in size."""
-        ascending = F.sort_array(F.collect_set(F.struct(*positions.columns)))
-        chosen = positions.agg(F.filter(ascending, lambda _, index: index % every == every - 1).alias("points"))
-        text, count = chosen.select(F.to_json("points", _LOSSLESS_JSON), F.size("points")).first()
-        return cls(F.from_json(F.lit(text), ArrayType(positions.schema), _LOSSLESS_JSON), count)
+        """Every n-th row of `positions`, whose size the caller has bounded, without repeats.
 
-    def count_where(self, is_passed: Callable[[Column], Column]) -> Column:
-        """How many points pass a test that holds up to some point and no further; a binary search."""
-        steps = F.lit([2**power for power in reversed(range(max(1, self.count.bit_length())))])
+        They are held as JSON, so that only Spark ever compares or converts them.
+        """
+        ascending = F.sort_array(F.collect_list(F.struct(*positions.columns)))
+        chosen = F.filter(ascending, lambda _, index: index % every == every - 1)
+        (points,) = positions.agg(F.transform(chosen, lambda point: F.to_json(point, _LOSSLESS_JSON))).first()
+        return cls(list(dict.fromkeys(points)), positions.schema)
+
+    def __len__(self) -> int:
+        return len(self.points)
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(is_passed(F.get(self.points, passed + step - 1)), passed + step).otherwise(passed)
+    def constant(self, part: slice = slice(None)) -> Column:
+        """The points, or some of them, as a constant array."""
+        return F.from_json(F.lit(f"[{','.join(self.points[part])}]"), ArrayType(self.schema), _LOSSLESS_JSON)
 
-        return F.aggregate(steps, F.lit(0), advance)
+    def place(self, rows: DataFrame, name: str, precedes: Callable[[Column, Column], Column]) -> DataFrame:
+        """Add, as `name`, how many points precede the row; a binary search with one projection per step."""
+        position, passed = F.struct(*self.schema.names), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(len(self).bit_length())):
+            midpoint = F.get(self.constant(slice(2**power - 1, None, 2 ** (power + 1))), passed)
+            rows = rows.withColumn(name, 2 * passed + F.when(precedes(midpoint, position), 1).otherwise(0))
+        return computed_once(rows, name, passed)
 
 
 @dataclass(frozen=True)
@@ -115,9 +127,7 @@ class OrderedRows:
         share = min(1.0, chunks * _SAMPLES_PER_CHUNK / max(1, size))
         sample = stored.select(*keys, *order).sample(share, seed=0)
         ends = CutPoints.of(sample, every=max(1, round(size * share / chunks)))
-        position = F.struct(*keys, *order)
-        chunked = stored.withColumn(CHUNK, ends.count_where(lambda end: end < position))
-        return cls(chunked, tuple(keys), tuple(order), ends, size)
+        return cls(ends.place(stored, CHUNK, operator.lt), tuple(keys), tuple(order), ends, size)
 
     @property
     def rows(self) -> DataFrame:
@@ -132,8 +142,8 @@ class OrderedRows:
     @property
     def tails(self) -> DataFrame:
         """The rows of each chunk's last key: the only ones that a later chunk can depend on."""
-        end = F.get(self.chunk_ends.points, F.col(CHUNK))
-        tails = self.chunked.where(F.col(CHUNK) < self.chunk_ends.count)
+        end = F.get(self.chunk_ends.constant(), F.col(CHUNK))
+        tails = self.chunked.where(F.col(CHUNK) < len(self.chunk_ends))
         for key in self.keys:
             tails = tails.where(F.col(key).eqNullSafe(end[key]))
         return tails

@@ -14,6 +14,7 @@ from wearwatch.functions.sensors import sensor_array, sensor_cells, sensor_name,
 from wearwatch.operators.quantiles import ranked_values, value_at_rank
 from wearwatch.schema import HOURS, SENSORS
 from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import small_table
 
 # Skewness above this marks a sensor as strongly skewed to the right.
 SKEW_THRESHOLD = 1.0
@@ -33,16 +34,10 @@ class SensorStatistics:
 def sensor_statistics(rows: DataFrame) -> SensorStatistics:
     """Count, mean, sample standard deviation and range of each sensor's values."""
     value = F.col("sensor_value")
-    figures = _per_sensor(
-        sensor_cells(rows),
-        F.count(value),
-        F.zeroifnull(F.avg(value)),
-        F.zeroifnull(sample_std(value)),
-        F.coalesce(F.min(value), F.lit(-np.inf)),
-        F.coalesce(F.max(value), F.lit(np.inf)),
-    )
-    _, *columns = zip(*sorted(figures.collect()))
-    return SensorStatistics(*map(np.array, columns))
+    figures = (F.count(value), F.avg(value), F.zeroifnull(sample_std(value)), F.min(value), F.max(value))
+    known = {position: row for position, *row in sensor_values(rows).groupBy("sensor_pos").agg(*figures).collect()}
+    by_sensor = (known.get(position, (0, 0.0, 0.0, -np.inf, np.inf)) for position in range(len(SENSORS)))
+    return SensorStatistics(*map(np.array, zip(*by_sensor)))
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -107,6 +102,8 @@ def wear_profile(lines: DataFrame) -> DataFrame:
 
 
 def _per_sensor(cells: DataFrame, *aggregates: Column, width: int = len(SENSORS)) -> DataFrame:
-    """Aggregate by `sensor_pos`. A row of nulls for each position keeps it there for empty input."""
-    positions = cells.sparkSession.range(width, numPartitions=1).select(F.col("id").cast("int").alias("sensor_pos"))
-    return cells.unionByName(positions, allowMissingColumns=True).groupBy("sensor_pos").agg(*aggregates)
+    """Aggregate by `sensor_pos`. Without input, every position still has a row, with counts of 0."""
+    positions = small_table(cells.sparkSession, zip(range(width)), "sensor_pos int")
+    figures = cells.groupBy("sensor_pos").agg(*aggregates)
+    counts = [name for name, kind in figures.dtypes if kind == "bigint"]
+    return positions.join(figures, "sensor_pos", "left").fillna(0, counts)

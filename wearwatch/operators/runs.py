@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.times import hours_between, parse_time
-from wearwatch.operators.history import is_complete, segment_runs
+from wearwatch.operators.history import is_complete, segment_runs, with_runs
 from wearwatch.operators.ordered import OrderedRows, last_known
+from wearwatch.operators.rows import computed_once
 from wearwatch.operators.sampling import is_held_out, side
 from wearwatch.schema import FAILURE, HOURS, LOG_ORDER
 
@@ -28,10 +29,10 @@ def boundaries(lines: DataFrame) -> DataFrame:
 def row_counts(lines: DataFrame) -> DataFrame:
     """One row that accounts for every line on its way from the log to training and testing."""
     complete, held_out = F.col("complete"), is_held_out("line_no")
-    return _follow(lines, FAILURE, is_complete().alias("complete")).rows.agg(
+    return _judged(lines).agg(
         F.count("*").alias("line_count"),
-        F.count_if("is_reset").alias("resets"),
-        (F.count_if("is_reset") + F.least(F.count("*"), F.lit(1))).alias("runs"),
+        F.zeroifnull(F.max("run") - 1).alias("resets"),
+        F.zeroifnull(F.max("run")).alias("runs"),
         F.count_if(F.col(FAILURE) == 1).alias("failing_lines"),
         F.count_if(complete).alias("complete_lines"),
         F.count_if(~complete).alias("dropped_lines"),
@@ -47,15 +48,15 @@ def curves(lines: DataFrame) -> DataFrame:
 
 def sides(lines: DataFrame) -> DataFrame:
     """For each complete line, its side when splitting by line and when splitting by whole runs."""
-    complete = _follow(lines, is_complete().alias("complete")).rows.where("complete")
+    complete = _judged(lines).where("complete")
     return complete.select("line_no", "machine_id", side("line_no").alias("side"), side("machine_id").alias("run_side"))
 
 
 def summary(lines: DataFrame) -> DataFrame:
     """One row per run: its size, time span, RUL at both ends and whether it came close to failure."""
-    followed = _follow(lines, HOURS, FAILURE, is_complete().alias("complete"), _time()).rows
-    place_with_rul = F.when(F.col(HOURS).isNotNull(), F.col("row_pos"))
-    runs = followed.groupBy("machine_id").agg(
+    timed = _judged(lines).select("*", _time())
+    place_with_rul = F.when(F.col(HOURS).isNotNull(), F.struct(*LOG_ORDER))
+    runs = timed.groupBy("machine_id").agg(
         F.count("*").alias("line_count"),
         F.count_if("complete").alias("complete_lines"),
         F.count_if(F.col(FAILURE) == 1).alias("failing_lines"),
@@ -85,6 +86,10 @@ def label_mismatches(lines: DataFrame, tolerance_hours: float = 0.1) -> DataFram
     return steps.where(F.abs(F.col("elapsed_hours") - F.col("rul_drop")) > tolerance_hours)
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    return computed_once(with_runs(lines), "complete", is_complete())
+
+
 def _follow(lines: DataFrame, *columns: Column | str) -> OrderedRows:
     return segment_runs(lines.select(*LOG_ORDER, "rul", *columns))
 

@@ -21,10 +21,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The length of a single file."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, and so the most tasks that can share reading it."""
+    _, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    return parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

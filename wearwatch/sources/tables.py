@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from wearwatch.sources import files
 
-# A Parquet file below this size usually has one row group, and so is read by one task.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 # Superseded snapshots stay this many versions, so that queries already reading them can finish.
 _SNAPSHOTS_KEPT = 24
 
@@ -31,13 +28,14 @@ def read_table(spark: SparkSession, path: str, spread_by: Sequence[str] = ()) ->
 
 
 def spread_small_file(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Deal the rows of one small file out by `key`, so that parsing them uses every core.
+    """Deal the rows of a single file out by `key` if parsing them would leave most cores idle.
 
-    Larger tables come in enough splits already and are not shuffled.
+    Tables of many files or row groups come in enough splits already and are not shuffled.
     """
     spark = rows.sparkSession
-    if key and files.is_file(spark, path) and files.size_in_bytes(spark, path) < _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *key)
+    cores = spark.sparkContext.defaultParallelism
+    if key and files.is_file(spark, path) and 2 * files.row_groups(spark, path) < cores:
+        return rows.repartition(cores, *key)
     return rows
 
 
