@@ -15,7 +15,9 @@ from tests import builders
 from tests.builders import at, table, time_text
 from wearwatch.schema import SENSORS
 
-_ODD_CELLS = [None, "", " ", "NaN", "inf", "1e999", "12,5", "1d", "0x1p3", "\t4", " 2.5 ", "+.5", "7.", "-0.0", "1E+1", "2.0005"]
+_ODD_CELLS = [
+    None, "", " ", "NaN", "inf", "1e999", "12,5", "1d", "0x1p3", "\t4", " 2.5 ", "+.5", "7.", "-0.0", "1E+1", "2.0005"
+]
 _ODD_TIMES = [None, "", "None", "2024-02-30 00:00:00", "2024-03-09T01:00:00", "2024-3-9 1:00:00", "2024-03-09 24:00:00"]
 _ODD_NAMES = [None, "", "  ", " busy ", "Busy", "busy\t", 17, "17", 0, "lüfter", "泵-1", "😀", "Ａ"]
 _ODD_VALUES = [None, math.nan, math.inf, "4.5", "NaN", "ERR", True, [1], {"sensor_00": 1}, 0, -0.0, 900.0]
@@ -76,7 +78,9 @@ def _log(dice: random.Random, size: int) -> list[tuple]:
         ts_text = _mostly(dice, time_text(hours=hour), [*_ODD_TIMES, f" {time_text(hours=hour)} "], 0.05)
         ts_text = time_text(hours=size // 2) if size // 3 < hour < 2 * size // 3 else ts_text
         cells = [_mostly(dice, str(value), _ODD_CELLS, 0.005) for value in _sensor_values(dice, hour)]
-        lines.append((line_no, ts_text, *cells, _mostly(dice, f"{rul:.4f}", [*_ODD_CELLS, "23.9996", "24", "2.665"], 0.05)))
+        lines.append(
+            (line_no, ts_text, *cells, _mostly(dice, f"{rul:.4f}", [*_ODD_CELLS, "23.9996", "24", "2.665"], 0.05))
+        )
     return lines
 
 
@@ -88,8 +92,13 @@ def _topics(dice: random.Random, size: int) -> tuple[list[tuple], list[tuple]]:
         body = {
             "MID": _mostly(dice, dice.choice(["busy", f"motor{dice.randrange(40)}"]), _ODD_NAMES, 0.1),
             "seq_id": _mostly(dice, number // 2, [None, "3", 4.0, -5, 10**15], 0.05),
-            "timestamp": _mostly(dice, f"{clock:%Y-%m-%d %H:%M:%S}", [*_ODD_TIMES, f" {clock:%Y-%m-%d %H:%M:%S} "], 0.05),
-            **{name: _mostly(dice, value, _ODD_VALUES, 0.01) for name, value in zip(SENSORS, _sensor_values(dice, number))},
+            "timestamp": _mostly(
+                dice, f"{clock:%Y-%m-%d %H:%M:%S}", [*_ODD_TIMES, f" {clock:%Y-%m-%d %H:%M:%S} "], 0.05
+            ),
+            **{
+                name: _mostly(dice, value, _ODD_VALUES, 0.01)
+                for name, value in zip(SENSORS, _sensor_values(dice, number))
+            },
             **_mostly(dice, {}, [{"via": {"MID": "relay"}}, {"note": "}"}], 0.05),
         }
         body = _mostly(dice, body, bodies[:1] * 3 + bodies[-3:] or [body], 0.2)
@@ -119,13 +128,17 @@ def _requests(dice: random.Random, size: int) -> list[tuple]:
         start = _mostly(dice, dice.randrange(size // 3), [None, -5, 10**12], 0.2)
         end = _mostly(dice, (start or 0) + dice.randrange(-3, 40), [None, 2**62], 0.2)
         name = dice.choice(["busy", "busy", " busy ", f"motor{number}", f"motor{number}", "泵", " ", "", None])
-        requests.append(builders.request(number, name, start, end, _mostly(dice, "start", ["stop", "START", None], 0.2)))
+        requests.append(
+            builders.request(number, name, start, end, _mostly(dice, "start", ["stop", "START", None], 0.2))
+        )
     return requests + requests[:10]
 
 
 def _models(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
     saved_at = {1: at(hours=5), 2: at(days=4), 4: at(days=4), 7: at(days=2)}
-    versions = [(number, time, [dice.choice([0.0, 1.0, 1.0, 2.0]) for _ in SENSORS]) for number, time in saved_at.items()]
+    versions = [
+        (number, time, [dice.choice([0.0, 1.0, 1.0, 2.0]) for _ in SENSORS]) for number, time in saved_at.items()
+    ]
     outcomes = {"rul": range(0, 200, 25), "failure": [0.0, 0.25, 0.5, 0.75, 1.0]}
     kinds = [(number, forest) for number in saved_at for forest in outcomes] * 4
     return versions, [(tree_id, *kind, _tree(dice, outcomes[kind[1]])) for tree_id, kind in enumerate(kinds)]
@@ -135,6 +148,8 @@ def _tree(dice: random.Random, outcomes) -> list[tuple]:
     nodes = [builders.leaf(dice.choice(outcomes))]
     for _ in range(dice.randrange(8)):
         position = dice.choice([index for index, node in enumerate(nodes) if node[0] == -1])
-        nodes[position] = (dice.randrange(len(SENSORS)), dice.choice([0.0, 1.0, 2.5, 5.0]), len(nodes) + 1, len(nodes), 0.0)
+        nodes[position] = (
+            dice.randrange(len(SENSORS)), dice.choice([0.0, 1.0, 2.5, 5.0]), len(nodes) + 1, len(nodes), 0.0
+        )
         nodes += [builders.leaf(dice.choice(outcomes)) for _ in range(2)]
     return nodes

@@ -76,7 +76,9 @@ def log_of(spark: SparkSession, ruls: Sequence[object]) -> DataFrame:
     return raw_log(spark, (log_line(hour + 1, time_text(hours=hour), rul) for hour, rul in enumerate(ruls)))
 
 
-def request(request_id: int, motor_id: str | None, start: int | None, end: int | None, cmd: str | None = "start") -> tuple:
+def request(
+    request_id: int, motor_id: str | None, start: int | None, end: int | None, cmd: str | None = "start"
+) -> tuple:
     return (request_id, START, motor_id, cmd, "log.csv", start, end)
 
 

@@ -32,7 +32,9 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: fl
     for name in left.schema.names:
         if pa.types.is_floating(left[name].type):
             assert left[name].is_null().equals(right[name].is_null()), name
-            np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                left[name].to_numpy(), right[name].to_numpy(), tolerance, tolerance, err_msg=name
+            )
         elif not left[name].equals(right[name]):
             pairs = zip(left.to_pylist(), right.to_pylist())
             raise AssertionError(f"{name}: {next(pair for pair in pairs if pair[0][name] != pair[1][name])}")

@@ -20,6 +20,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+_COLUMNS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
 
 def install(spark: SparkSession, folder: Path) -> str:
     """Register the stand-in and return its format. The classes are local so that they travel with tasks."""
@@ -74,7 +76,7 @@ def install(spark: SparkSession, folder: Path) -> str:
             return "fake_kafka"
 
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+            return _COLUMNS
 
         def reader(self, schema):
             return Reader(self.options, "subscribe")

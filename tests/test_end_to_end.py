@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests import fake_kafka
 from tests.builders import REQUESTS, request, table
 from tests.compare import assert_same, rows_of, run_sql
-from tests.sessions import settings_changed
 from wearwatch import cli
 from wearwatch.operators.messages import decode_readings
 from wearwatch.plans import inputs, scoring, streams
 from wearwatch.plans.sql import statement
 from wearwatch.schema import HOURS, POSITION
+from wearwatch.session import settings_changed
 from wearwatch.sources.topics import KafkaTopic, StoredTopic, open_topic
 
 
@@ -93,9 +93,12 @@ def test_a_query_runs_by_name(wearwatch, small_data):
 
 def test_the_service_monitors_every_stored_and_backfilled_reading(spark, awkward):
     both = " UNION ALL ".join(
-        f"SELECT trim(mid, ' ') AS mid FROM ({statement(name)})" for name in ("decode_sensor_messages", "backfill_sensor_topic")
+        f"SELECT trim(mid, ' ') AS mid FROM ({statement(name)})"
+        for name in ("decode_sensor_messages", "backfill_sensor_topic")
+    )
+    expected = run_sql(
+        f"SELECT mid, count(*) AS monitored_predictions FROM ({both}) WHERE mid <> '' GROUP BY mid", awkward
     )
-    expected = run_sql(f"SELECT mid, count(*) AS monitored_predictions FROM ({both}) WHERE mid <> '' GROUP BY mid", awkward)
     report = streams.run_on_live_topics(spark, awkward)
     assert_same(report.where("status IS NOT NULL").select("mid", "monitored_predictions"), expected)
     assert report.where("audited_messages < monitored_predictions").isEmpty()

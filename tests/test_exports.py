@@ -7,9 +7,16 @@ import pytest
 
 from tests.builders import log_line, log_of, raw_log, time_text
 from tests.compare import rows_of
-from tests.sessions import settings_changed
-from wearwatch.jobs.history import additions_by_run, append_exports, export_prepared, ingest_exports, read_log, store_prepared
+from wearwatch.jobs.history import (
+    additions_by_run,
+    append_exports,
+    export_prepared,
+    ingest_exports,
+    read_log,
+    store_prepared,
+)
 from wearwatch.schema import FAILURE, HOURS, SENSORS
+from wearwatch.session import settings_changed
 from wearwatch.sources.tables import SnapshotTable
 
 HEADER = ",".join(["", "timestamp", *SENSORS, "rul"])

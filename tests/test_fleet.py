@@ -18,7 +18,9 @@ def predictions(spark, payloads):
 
 
 def test_the_queue_rounds_for_display_and_breaks_ties_by_first_appearance(spark):
-    sent = [prediction("nan", "NaN"), prediction("b", 1), prediction("a", 49.999, timestamp=""), prediction("b", 50.004)]
+    sent = [
+        prediction("nan", "NaN"), prediction("b", 1), prediction("a", 49.999, timestamp=""), prediction("b", 50.004)
+    ]
     queue = fleet.queue(fleet.fleet_state(predictions(spark, [*sent, prediction("c", 2.665, timestamp="noon")])))
     assert rows_of(queue, "queue_rank", "machine_name", "rul", "status", "last_update") == [
         (1, "Machine c", 2.66, "critical", "noon"),
@@ -31,7 +33,9 @@ def test_the_queue_rounds_for_display_and_breaks_ties_by_first_appearance(spark)
 
 
 def test_a_late_message_wins_by_arrival_and_loses_by_event_time(spark):
-    sent = predictions(spark, [prediction("a", 10, timestamp=time_text(hours=1)), prediction("a", 200, timestamp=time_text())])
+    sent = predictions(
+        spark, [prediction("a", 10, timestamp=time_text(hours=1)), prediction("a", 200, timestamp=time_text())]
+    )
     assert rows_of(fleet.fleet_state(sent), "rul") == [(200,)]
     assert rows_of(fleet.newest_by_event_time(sent), "rul") == [(10,)]
     assert rows_of(fleet.distribution(fleet.fleet_state(sent))) == [("normal", 3, 1, 1.0, True)]
@@ -52,11 +56,15 @@ def test_trends_need_five_messages_and_show_the_first_ten_machines(spark):
     series = fleet.trend_series(predictions(spark, sent))
     assert rows_of(series, "series_no", "mid") == [(n + 1, f"m{n}") for n in range(10)]
     listed = fleet.fleet_state(predictions(spark, [prediction("m0", 70)]))
-    assert rows_of(fleet.with_current_status(series, listed), "mid", "current_status")[:2] == [("m0", "warning"), ("m1", "normal")]
+    assert rows_of(fleet.with_current_status(series, listed), "mid", "current_status")[:2] == [
+        ("m0", "warning"), ("m1", "normal")
+    ]
 
 
 def test_a_machine_alerts_again_only_after_it_has_been_normal(spark):
-    alerts, state = track_alerts(predictions(spark, [prediction("a", rul) for rul in (49, 60, 10, "NaN", 5, 100, 50, 49.9)]))
+    alerts, state = track_alerts(
+        predictions(spark, [prediction("a", rul) for rul in (49, 60, 10, "NaN", 5, 100, 50, 49.9)])
+    )
     assert rows_of(alerts, "alert_no", "rul") == [(1, 49), (2, 49.9)]
     assert rows_of(state) == [("a", True, 2)]
 
@@ -75,5 +83,7 @@ def test_a_steady_series_on_a_threshold_does_not_drift_across_it(spark):
 def test_the_forecast_uses_only_the_last_three_days(spark):
     hours = {-73: 0, -72: 244, -30: 160, -2: 104, -1: 102, 0: 100}
     sent = [prediction("a", rul, timestamp=time_text(hours=hour)) for hour, rul in hours.items()]
-    (line,) = rows_of(forecast.decline_forecast(predictions(spark, sent)), "points", "slope", "fitted_rul", "hours_to_critical")
+    (line,) = rows_of(
+        forecast.decline_forecast(predictions(spark, sent)), "points", "slope", "fitted_rul", "hours_to_critical"
+    )
     assert line == pytest.approx((5, -2, 100, 25))

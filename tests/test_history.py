@@ -40,8 +40,12 @@ def test_the_log_is_ordered_by_raw_time_text_and_then_line_number(spark):
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
-    numbers = {" 2.5 ": 2.5, "+.5": 0.5, "7.": 7.0, "2.26E+01": 22.6, "1.0005": 1.001, "-1.0005": -1.001, "1e300": 1e300}
-    others = [None, "", " ", "NaN", "Infinity", "1e999", "12,5", "1d", "1f", "0x1p3", "\t4", "4\n", "1 2", "e", ".", "٣"]
+    numbers = {
+        " 2.5 ": 2.5, "+.5": 0.5, "7.": 7.0, "2.26E+01": 22.6, "1.0005": 1.001, "-1.0005": -1.001, "1e300": 1e300
+    }
+    others = [
+        None, "", " ", "NaN", "Infinity", "1e999", "12,5", "1d", "1f", "0x1p3", "\t4", "4\n", "1 2", "e", ".", "٣"
+    ]
     expected = {**numbers, **dict.fromkeys(others)}
     raw = raw_log(spark, [log_line(n, None, cell, sensor_50=cell) for n, cell in enumerate(expected)])
     parsed = rows_of(clean_lines(raw), "line_no", "sensors", HOURS)
@@ -67,7 +71,9 @@ def test_a_split_is_complete_disjoint_and_about_four_to_one(spark):
 
 
 def test_skewness_is_the_population_form_and_one_sided(spark):
-    raw = raw_log(spark, [log_line(n, None, n, sensor_00=str(n), sensor_01=str(-n), sensor_02=None) for n in (1, 2, 3, 10)])
+    raw = raw_log(
+        spark, [log_line(n, None, n, sensor_00=str(n), sensor_01=str(-n), sensor_02=None) for n in (1, 2, 3, 10)]
+    )
     assert rows_of(profile.skewness(clean_lines(raw)))[:4] == [
         ("sensor_00", 4, pytest.approx(1.018234), True),
         ("sensor_01", 4, pytest.approx(-1.018234), False),

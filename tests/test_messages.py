@@ -3,7 +3,7 @@
 import json
 import math
 
-from tests.builders import at, log_line, messages, prediction, raw_log, reading, request, table, time_text, REQUESTS
+from tests.builders import REQUESTS, at, log_line, messages, prediction, raw_log, reading, request, table, time_text
 from tests.compare import assert_same, rows_of
 from wearwatch.jobs.messages import backfill, store_readings
 from wearwatch.operators.history import parse_log
@@ -51,7 +51,9 @@ def test_an_unusable_sensor_spoils_nothing_else(spark):
 
 def test_readings_lose_surrounding_spaces_but_nothing_else(spark):
     names = [" 7 ", 17, "\tPump", "  ", "lüfter"]
-    sent = messages(spark, [*(reading(name, via={"MID": "relay"}) for name in names), reading(None), reading("a", None)])
+    sent = messages(
+        spark, [*(reading(name, via={"MID": "relay"}) for name in names), reading(None), reading("a", None)]
+    )
     assert column(decode_readings(sent), "mid") == ["7", "17", "\tPump", "", "lüfter"]
 
 
@@ -64,7 +66,9 @@ def test_only_a_real_time_in_the_exact_format_is_an_event_time(spark):
 
 
 def test_predictions_are_banded_by_their_unrounded_hours(spark):
-    sent = messages(spark, [prediction(0, hours) for hours in (-1, 0, 49.999, "50", 99.999, 100, math.nan, "NaN", -math.inf)])
+    sent = messages(
+        spark, [prediction(0, hours) for hours in (-1, 0, 49.999, "50", 99.999, 100, math.nan, "NaN", -math.inf)]
+    )
     expected = ["critical"] * 3 + ["warning"] * 2 + ["normal"] * 3 + ["critical"]
     assert column(decode_predictions(sent), "status") == expected
 
@@ -77,8 +81,8 @@ def test_a_rejected_prediction_gets_the_first_reason_that_applies(spark):
 
 def test_every_message_is_either_stored_or_quarantined(spark, tmp_path):
     sent = [reading(), None, b"\xfe", reading(None), reading("a", None)]
-    assert rows_of(store_readings(messages(spark, sent), str(tmp_path)), "msg_offset") == [(0,)]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    readings, quarantine = store_readings(messages(spark, sent), str(tmp_path / "out"))
+    assert rows_of(readings, "msg_offset") == [(0,)]
     assert column(quarantine, "outcome") == ["empty", "malformed", "no_machine", "no_timestamp"]
     assert column(quarantine, "payload") == sent[1:]
 

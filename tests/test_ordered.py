@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.compare import assert_same, rows_of
-from wearwatch.operators.ordered import CHUNK, LEAD_IN, OrderedRows, highest, last_known, numbered, previous, row_count, total
+from wearwatch.operators.ordered import (
+    CHUNK,
+    LEAD_IN,
+    OrderedRows,
+    highest,
+    last_known,
+    numbered,
+    previous,
+    row_count,
+    total,
+)
 from wearwatch.operators.rows import explode_range
 from wearwatch.sources.tables import small_table
 
 ROWS = st.lists(
-    st.tuples(st.sampled_from([None, "", "busy", "busy", "泵"]), st.none() | st.integers(0, 5), st.none() | st.integers(-9, 9)),
+    st.tuples(
+        st.sampled_from([None, "", "busy", "busy", "泵"]), st.none() | st.integers(0, 5), st.none() | st.integers(-9, 9)
+    ),
     max_size=60,
 )
 
@@ -70,7 +82,9 @@ def test_numbering_keeps_the_order_of_awkward_values(spark, kind, ascending):
 
 
 def test_ranges_explode_whole_and_empty_ones_not_at_all(spark):
-    ranges = small_table(spark, [("long", -5, 10_000), ("one", 3, 3), ("none", 4, 3)], "name string, low long, high long")
+    ranges = small_table(
+        spark, [("long", -5, 10_000), ("one", 3, 3), ("none", 4, 3)], "name string, low long, high long"
+    )
     exploded = explode_range(ranges, "n", F.col("low"), F.col("high"))
     counted = exploded.groupBy("name").agg(F.min("n"), F.max("n"), F.count("*"), F.count_distinct("n"))
     assert rows_of(counted) == [("long", -5, 10_000, 10_006, 10_006), ("one", 3, 3, 1, 1)]

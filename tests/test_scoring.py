@@ -15,7 +15,9 @@ from wearwatch.plans.scoring import compare_model_versions
 from wearwatch.sources.tables import small_table
 
 DIVISORS = np.array([2.0, 0.0] + [1.0] * 48)
-TREES = [("rul", stump(0, 1.5, 10.0, 110.0)), ("rul", stump(1, 0.0, 20.0, 999.0)), ("failure", stump(2, 0.0, 0.5, 0.75))]
+TREES = [
+    ("rul", stump(0, 1.5, 10.0, 110.0)), ("rul", stump(1, 0.0, 20.0, 999.0)), ("failure", stump(2, 0.0, 0.5, 0.75))
+]
 
 
 def trees_frame(spark, trees):
@@ -30,7 +32,9 @@ def store(spark, tmp_path):
 
 
 def test_a_reading_goes_left_at_the_threshold_and_missing_sensors_are_zero(spark, store):
-    sent = [reading(sensor_00=3, sensor_01=7), reading(sensor_00=3.001, sensor_02=1), reading(sensor_00="9", sensor_02="9")]
+    sent = [
+        reading(sensor_00=3, sensor_01=7), reading(sensor_00=3.001, sensor_02=1), reading(sensor_00="9", sensor_02="9")
+    ]
     scored = score(decode_readings(messages(spark, sent)), store.newest())
     assert rows_of(scored, "msg_offset", "rul_pred", "failure_prob", "status_label") == [
         (0, 15.0, 0.5, "normal"),

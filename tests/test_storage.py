@@ -13,7 +13,9 @@ from wearwatch.sources.tables import BatchTable, SnapshotTable, stored_versions
 
 
 def failing_rows(spark):
-    return spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up fault")).alias("id"))
+    return spark.range(8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up fault")).alias("id")
+    )
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):

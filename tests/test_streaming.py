@@ -178,7 +178,9 @@ def test_scoring_monitor(spark, awkward, sensors, output, checkpoint, in_steps,
 
 def test_ingest_totals(spark, answers, output, checkpoint, in_steps, expect):
     assert rows_of(monitor.read_ingest_totals(spark, output)) == [(0, 0, 0, None)]
-    in_steps(answers, lambda: monitor.start_ingest_totals(answers.stream(), output, checkpoint, CATCH_UP), 1, backwards=True)
+    in_steps(
+        answers, lambda: monitor.start_ingest_totals(answers.stream(), output, checkpoint, CATCH_UP), 1, backwards=True
+    )
     expect(monitor.read_ingest_totals(spark, output), "stream_ingest_stats")
 
 

@@ -29,7 +29,8 @@ class Log:
 
     def __init__(self, data_dir: str):
         sides = run_sql(statement("split_train_test"), data_dir).drop_columns("machine_id")
-        lines = run_sql(statement("prepare_history"), data_dir).join(sides, "line_no", join_type="inner").sort_by("line_no")
+        prepared = run_sql(statement("prepare_history"), data_dir)
+        lines = prepared.join(sides, "line_no", join_type="inner").sort_by("line_no")
         self.line_nos, self.hours, self.failing = (lines[name].to_numpy() for name in ("line_no", HOURS, FAILURE))
         self.sensors = np.column_stack([lines[name] for name in SENSORS])
         self.test, self.test_run = (lines[name].to_numpy() == "test" for name in ("side", "run_side"))
@@ -67,7 +68,8 @@ def test_linear_coefficients_are_least_squares_on_scaled_sensors(spark, data_dir
     weights = dict(rows_of(training.linear_rul_coefficients(spark, data_dir)))
     varying = np.ptp(log.sensors, axis=0) > 0
     slopes = np.array([weights[name] for name in SENSORS])
-    fitted = weights["intercept"] + (log.sensors[:, varying] / log.sensors.std(axis=0, ddof=1)[varying]) @ slopes[varying]
+    scaled = log.sensors[:, varying] / log.sensors.std(axis=0, ddof=1)[varying]
+    fitted = weights["intercept"] + scaled @ slopes[varying]
     assert len(weights) == 51 and not varying.all() and (slopes[~varying] == 0).all()
     np.testing.assert_allclose(fitted, log.least_squares(np.full(len(fitted), True)), atol=1e-6)
 
@@ -120,11 +122,14 @@ def test_importance_goes_to_the_sensors_that_follow_wear(spark, data_dir):
     correlations = run_sql(statement("sensor_rul_correlation"), data_dir).to_pylist()
     closest = [row["sensor"] for row in sorted(correlations, key=lambda row: -abs(row["correlation"] or 0))[:25]]
     constant = [row["sensor"] for row in correlations if row["correlation"] is None]
-    result = rows_of(training.forest_sensor_importance(spark, data_dir), "model", "importance_rank", "sensor", "importance")
+    result = rows_of(
+        training.forest_sensor_importance(spark, data_dir), "model", "importance_rank", "sensor", "importance"
+    )
     assert [row[:2] for row in result] == [(model, rank) for model in ("classifier", "forest") for rank in range(1, 51)]
     for rows in (result[:50], result[50:]):
         shares = {sensor: importance for *_, sensor, importance in rows}
-        assert sum(shares.values()) == pytest.approx(1) and list(shares.values()) == sorted(shares.values(), reverse=True)
+        assert sum(shares.values()) == pytest.approx(1)
+        assert list(shares.values()) == sorted(shares.values(), reverse=True)
         assert all(shares[sensor] == 0 for sensor in constant)
     assert sum(shares[sensor] for sensor in closest) >= 0.7
 
@@ -207,5 +212,23 @@ def test_a_candidate_is_promoted_only_if_it_is_better(spark, data_dir, log, tmp_
     # Without sensors to learn from, the next candidate can only predict the mean.
     in_test_run = F.col("line_no").isin(log.line_nos[log.test_run].tolist())
     blinded = raw.withColumns({name: F.when(in_test_run, F.col(name)).otherwise("1") for name in SENSORS})
-    assert rows_of(retrain_and_promote(blinded, store), "model", "in_service") == [("candidate", False), ("deployed", True)]
+    assert rows_of(retrain_and_promote(blinded, store), "model", "in_service") == [
+        ("candidate", False), ("deployed", True)
+    ]
     assert [version.number for version in store.versions()] == [1, 2]
+
+
+def test_an_empty_log_trains_and_publishes_nothing(spark, no_data):
+    report = training.train_and_publish_models(spark, no_data)
+    assert rows_of(report, "score", "train_rows", "test_rows", "saved") == [(None, 0, 0, False)] * 4
+    promotion = training.retrain_and_promote_model(spark, no_data)
+    assert rows_of(promotion) == [("candidate", 0, None, False), ("deployed", 0, None, True)]
+    assert rows_of(training.linear_rul_coefficients(spark, no_data), "coefficient") == [(None,)] * 51
+    assert rows_of(training.forest_sensor_importance(spark, no_data), "importance") == [(0,)] * 100
+    assert training.failure_classifier_holdout(spark, no_data).isEmpty()
+    assert training.cross_validate_by_run(spark, no_data).isEmpty()
+
+
+def test_a_sampled_run_uses_just_that_many_lines(spark, awkward, tmp_path):
+    report = train_and_publish(inputs.raw_log(spark, awkward), str(tmp_path), sample=30)
+    assert {train + test for train, test in rows_of(report, "train_rows", "test_rows")} == {30}

@@ -59,9 +59,10 @@ _FLAGS = {
     "models": {"nargs": "+", "help": "a model store, or two saved MLlib pipelines: remaining life, then failure"},
     "output": {"help": "the job's output folder"},
     "checkpoint": {"help": "folder in which the stream records its progress; keep it with the output"},
-    "trigger": {"type": _trigger, "help": "time between batches (default '5 seconds'), or 'catch-up' to stop when done"},
+    "trigger": {"type": _trigger, "help": "batch interval (default '5 seconds'), or 'catch-up' to stop when done"},
     "start": {"help": "where a new stream starts on Kafka: latest (default), earliest or offsets as JSON"},
     "files": {"type": int, "help": "number of CSV files; by default one per task"},
+    "sample": {"type": int, "help": "use a repeatable sample of this many complete lines instead of all"},
     "data": {"help": "folder with the tables, each as <name>.parquet"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "view": {"choices": list(_VIEWS)},
@@ -103,9 +104,9 @@ def _append(spark, exports, output):
 
 
 @_command
-def _train(spark, log, store):
+def _train(spark, log, store, sample=None):
     """Fit and measure all four models, and publish the two forests."""
-    return training.train_and_publish(history.read_log(spark, log), store)
+    return training.train_and_publish(history.read_log(spark, log), store, sample)
 
 
 @_command
@@ -154,7 +155,7 @@ def _rehearse(spark, log, requests, models):
 @_command
 def _live(spark, sensors, predictions, models, output, checkpoint, trigger=LIVE, start="latest"):
     """Run the audit, the scorer and the monitor together."""
-    service = FleetService(open_topic(sensors, start), open_topic(predictions, start), output, checkpoint)
+    service = FleetService([open_topic(sensors, start)], open_topic(predictions, start), output, checkpoint)
     service.run(spark, _load(spark, models), trigger)
 
 

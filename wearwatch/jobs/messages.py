@@ -11,7 +11,13 @@ from wearwatch.functions.sensors import widen
 from wearwatch.models.scoring import Models, score
 from wearwatch.operators.fleet import newest_by_event_time
 from wearwatch.operators.history import parse_log
-from wearwatch.operators.messages import ACCEPTED, decode_predictions, decode_readings, encode_readings, inspect_readings
+from wearwatch.operators.messages import (
+    ACCEPTED,
+    decode_predictions,
+    decode_readings,
+    encode_readings,
+    inspect_readings,
+)
 from wearwatch.operators.replay import rejected_requests, requested_lines
 from wearwatch.schema import ENVELOPE, POSITION
 from wearwatch.sources.tables import SnapshotTable, write_table
@@ -20,12 +26,18 @@ from wearwatch.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 
-def store_readings(messages: DataFrame, output: str) -> DataFrame:
-    """Write typed readings to `output/readings`, and return them. All else goes to `output/quarantine`."""
-    readings = write_table(widen(decode_readings(messages)), f"{output}/readings")
-    unusable = inspect_readings(messages, with_sensors=False).where(F.col("outcome") != ACCEPTED)
-    write_table(unusable.select(*ENVELOPE, "outcome", "msg_key", "payload"), f"{output}/quarantine")
-    return readings
+def store_readings(messages: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Sort sensor messages, in one pass, into two new tables, and return both as stored.
+
+    `output/table=readings` has the typed readings. `output/table=quarantine` has all other messages
+    with their position, their payload and the reason why they are unusable.
+    """
+    usable, inspected = F.col("outcome") == ACCEPTED, inspect_readings(messages)
+    raw = {name: F.when(~usable, F.col(name)) for name in ("outcome", "msg_key", "payload")}
+    rows = widen(inspected.withColumns({**raw, "table": F.when(usable, "readings").otherwise("quarantine")}))
+    stored = write_table(rows, output, partition_by=["table"])
+    readings, quarantine = (stored.where(F.col("table") == name) for name in ("readings", "quarantine"))
+    return readings.drop("table", *raw), quarantine.select(*ENVELOPE, *raw)
 
 
 def store_predictions(messages: DataFrame, output: str) -> DataFrame:

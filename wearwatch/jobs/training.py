@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models.evaluation import accuracy, r_squared, rmse
 from wearwatch.models.forests import FAILURE_FOREST, RUL_FOREST
@@ -14,10 +16,12 @@ from wearwatch.models.training import FOREST_DEPTH, FOREST_TREES, TrainingSet, c
 from wearwatch.models.validation import best_trial, try_forests
 from wearwatch.operators import profile
 from wearwatch.operators.history import clean_lines, complete_lines, with_runs
-from wearwatch.operators.sampling import split
-from wearwatch.sources.scratch import materialize, scratch_folder
+from wearwatch.operators.sampling import sample_lines, split
+from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import SnapshotTable, small_table
 
+log = logging.getLogger(__name__)
+
 # Each model's name, how it is fitted and its hold-out metric, costliest first.
 _MODELS = {
     "forest": (TrainingSet.forest, "r2"),
@@ -29,11 +33,12 @@ _METRICS = {"r2": r_squared, "accuracy": accuracy}
 _SERVED = ("forest", "classifier")
 
 
-def train_and_publish(raw: DataFrame, output: str) -> DataFrame:
+def train_and_publish(raw: DataFrame, output: str, sample: int | None = None) -> DataFrame:
     """Profile the log, fit and measure all four models, and put the two forests into service.
 
     `output` is a model store, which gets a new version. The forests are also saved as MLlib
     pipelines in `output/pipelines`, and the sensor profile and the returned scores in `output/reports`.
+    All complete lines are used, unless `sample` asks for a cheaper run on that many.
     """
     spark = raw.sparkSession
     lines = materialize(clean_lines(raw))
@@ -41,24 +46,23 @@ def train_and_publish(raw: DataFrame, output: str) -> DataFrame:
     SnapshotTable(spark, f"{output}/reports/skewness").replace(profile.skewness(lines))
     SnapshotTable(spark, f"{output}/reports/correlation").replace(profile.target_correlation(complete))
 
-    train, test = split(complete)
+    train, test = split(materialize(sample_lines(complete, sample)) if sample else complete)
     with TrainingSet(train) as training:
 
-        def fit_and_measure(name: str):
+        def fit_and_measure(name: str) -> tuple[PipelineModel | None, float | None]:
             fit, metric = _MODELS[name]
             model = fit(training)
             return model, apply_pipeline(model, test, "predicted").agg(_METRICS[metric]("predicted")).first()[0]
 
         results = dict(zip(_MODELS, concurrently(spark, fit_and_measure, _MODELS)))
 
-    forests = TrainedForests(*(results[name][0] for name in _SERVED))
-    saved = forests.save(spark, f"{output}/pipelines")
-    rul_trees = saved_trees(spark, forests.rul, f"{saved}/{RUL_FOREST}")
-    failure_trees = saved_trees(spark, forests.failure, f"{saved}/{FAILURE_FOREST}")
-    ModelStore(spark, output).publish(NO_SCALING, rul_trees.union(failure_trees))
-
+    saved = _SERVED if training.size else ()
+    if saved:
+        _publish(TrainedForests(*(results[name][0] for name in saved)), ModelStore(spark, output), spark)
+    else:
+        log.warning("the log has no complete lines to train on; nothing was published")
     sizes = (training.size, test.count())
-    rows = [(name, _MODELS[name][1], score, *sizes, name in _SERVED) for name, (_, score) in results.items()]
+    rows = [(name, _MODELS[name][1], score, *sizes, name in saved) for name, (_, score) in results.items()]
     schema = "model string, metric string, score double, train_rows bigint, test_rows bigint, saved boolean"
     return SnapshotTable(spark, f"{output}/reports/scores").replace(small_table(spark, rows, schema))
 
@@ -67,6 +71,8 @@ def train_forests(raw: DataFrame, output: str) -> None:
     """Fit only the two forests on the train lines, and save them as MLlib pipelines."""
     train, _ = split(complete_lines(clean_lines(raw)))
     with TrainingSet(materialize(train)) as training:
+        if not training.size:
+            raise ValueError("the log has no complete lines to train on")
         models = concurrently(raw.sparkSession, lambda fit: fit(), [training.forest, training.classifier])
     TrainedForests(*models).save(raw.sparkSession, output)
 
@@ -95,7 +101,7 @@ def retrain_and_promote(raw: DataFrame, store: ModelStore) -> DataFrame:
     (candidate,) = try_forests(train, test, [FOREST_TREES], [FOREST_DEPTH])
     promoted = candidate.rmse is not None and candidate.rmse < deployed_rmse
     if promoted:
-        path = f"{scratch_folder(spark, 'candidate')}/model"
+        path = scratch_path(spark, "candidate")
         candidate.model.write().save(path)
         store.replace_rul_forest(deployed, saved_trees(spark, candidate.model, path))
     rows = [
@@ -105,5 +111,11 @@ def retrain_and_promote(raw: DataFrame, store: ModelStore) -> DataFrame:
     return small_table(spark, rows, "model string, test_rows bigint, rmse double, in_service boolean")
 
 
+def _publish(forests: TrainedForests, store: ModelStore, spark: SparkSession) -> None:
+    saved = forests.save(spark, f"{store.folder}/pipelines")
+    rul_trees = saved_trees(spark, forests.rul, f"{saved}/{RUL_FOREST}")
+    store.publish(NO_SCALING, rul_trees.union(saved_trees(spark, forests.failure, f"{saved}/{FAILURE_FOREST}")))
+
+
 def _split_by_run(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split(materialize(complete_lines(with_runs(clean_lines(raw)))), key="machine_id")

@@ -35,7 +35,8 @@ def accuracy(failure_prob: str) -> Column:
 
 def preview(lines: DataFrame, models: Models, size: int = 5) -> DataFrame:
     """The first lines by number, with true and predicted values side by side."""
-    first = lines.orderBy("line_no").limit(size).withColumn("preview_rank", F.row_number().over(Window.orderBy("line_no")))
+    rank = F.row_number().over(Window.orderBy("line_no"))
+    first = lines.orderBy("line_no").limit(size).withColumn("preview_rank", rank)
     return score(first, models).select("line_no", "preview_rank", HOURS, FAILURE, "rul_pred", "status_label")
 
 

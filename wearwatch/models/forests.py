@@ -65,8 +65,8 @@ def _flatten(trees: pa.ListArray) -> dict[str, np.ndarray]:
     roots = np.cumsum(sizes) - sizes
     sensor_pos = nodes.field("sensor_pos").to_numpy().astype(np.int64)
     is_leaf = sensor_pos == -1
-    children = np.stack([nodes.field("right_pos").to_numpy(), nodes.field("left_pos").to_numpy()]) + np.repeat(roots, sizes)
-    children = np.where(is_leaf, np.arange(len(nodes)), children).T
+    within_tree = np.stack([nodes.field("right_pos").to_numpy(), nodes.field("left_pos").to_numpy()])
+    children = np.where(is_leaf, np.arange(len(nodes)), within_tree + np.repeat(roots, sizes)).T
     return {
         "roots": roots,
         "sensor_pos": np.where(is_leaf, 0, sensor_pos),

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +18,14 @@ from wearwatch.sources import files
 from wearwatch.sources.tables import stored_versions
 
 
-def apply_pipeline(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+def apply_pipeline(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
     """Add only the model's output as `name`: a regressor's value, or a classifier's chance of class 1.
 
     The model's own column names are read from it, so pipelines fitted elsewhere can be chained too.
+    Without a model, as when there was nothing to train on, the output is null.
     """
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
     predictor = model.stages[-1]
     if predictor.hasParam("probabilityCol"):
         output = F.zeroifnull(F.get(vector_to_array(F.col(predictor.getProbabilityCol())), 1))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.sensors import standardised
-from wearwatch.models.training import SEED, concurrently
+from wearwatch.models.training import SEED
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.schema import SENSORS
 from wearwatch.sources.scratch import materialize
@@ -43,23 +43,16 @@ def principal_components(lines: DataFrame, components: int = 5) -> DataFrame:
     return small_table(lines.sparkSession, rows, schema)
 
 
-def operating_modes(lines: DataFrame, modes: int = 4, attempts: int = 3) -> DataFrame:
-    """Each line's k-means cluster, numbered by descending size, and its distance to the cluster's mean.
-
-    A single spike can capture a starting centre, so the best of several attempts is kept.
-    """
+def operating_modes(lines: DataFrame, modes: int = 4) -> DataFrame:
+    """Each line's k-means cluster, numbered by descending size, and its distance to the cluster's mean."""
     stored = materialize(lines.select("line_no", "sensors"))
     statistics = sensor_statistics(stored)
-    points = stored.select("line_no", standardised("sensors", statistics.mean, statistics.std).alias("point"))
     if not statistics.std.any():
         return stored.select("line_no", F.lit(1).alias("mode_id"), F.lit(0.0).alias("distance"))
-    points = points.withColumn("features", array_to_vector("point"))
-
-    def attempt(number: int) -> KMeansModel:
-        return KMeans(k=modes, seed=SEED + number, initSteps=modes, maxIter=100, tol=1e-2).fit(points)
-
-    fits = concurrently(lines.sparkSession, attempt, range(attempts))
-    assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
+    points = stored.select("line_no", standardised("sensors", statistics.mean, statistics.std).alias("point"))
+    points = materialize(points).withColumn("features", array_to_vector("point"))
+    # One seeding step per mode finds a centre for each even where a spike dwarfs all other distances.
+    assigned = KMeans(k=modes, seed=SEED, initSteps=modes, maxIter=100, tol=1e-2).fit(points).transform(points)
     clusters = assigned.groupBy("prediction").agg(
         -F.count("*"), F.min("line_no"), vector_to_array(Summarizer.mean(F.col("features")))
     )

@@ -42,7 +42,7 @@ class TrainingSet:
 
     Sensors are divided by their standard deviation in these lines, without centring. Lines are
     placed and ordered by `line_no`, so a partition that is lost and rebuilt gets the same bootstrap
-    weights, and stored row order has no effect on the models.
+    weights, and stored row order has no effect on the models. Without lines, every model is None.
     """
 
     def __init__(self, lines: DataFrame):
@@ -64,36 +64,34 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._assembled.unpersist()
 
-    def linear(self) -> PipelineModel:
+    def linear(self) -> PipelineModel | None:
         """Ordinary least squares for the remaining hours.
 
         Constant sensors are left out: they would make the normal equations singular, and MLlib
         would fall back from the exact solution to an iterative one.
         """
-        varying = np.flatnonzero(self._scaling().std.toArray()).tolist() or [0]
-        slicer = VectorSlicer(inputCol=_SCALED, outputCol=_VARYING, indices=varying)
+        varying = np.flatnonzero(self._scaler.std.toArray()).tolist() if self.size else []
+        slicer = VectorSlicer(inputCol=_SCALED, outputCol=_VARYING, indices=varying or [0])
         regression = LinearRegression(featuresCol=_VARYING, labelCol=HOURS, solver="normal", tol=1e-15, maxIter=5_000)
         return self._fit(regression, slicer)
 
-    def forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel:
+    def forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for the remaining hours; the model that goes into service."""
-        return self._fit(RandomForestRegressor(labelCol=HOURS, numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=True))
+        forest = RandomForestRegressor(labelCol=HOURS, numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=True)
+        return self._fit(forest)
 
-    def boosted(self) -> PipelineModel:
+    def boosted(self) -> PipelineModel | None:
         """Gradient-boosted trees for the remaining hours."""
         return self._fit(GBTRegressor(labelCol=HOURS, seed=SEED, **BOOSTING))
 
-    def classifier(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel:
+    def classifier(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for imminent failure, without class weights."""
         return self._fit(RandomForestClassifier(labelCol=FAILURE, numTrees=trees, maxDepth=depth, seed=SEED))
 
-    def _scaling(self):
-        if self._scaler is None:
-            raise ValueError("there are no complete lines to train on")
-        return self._scaler
-
-    def _fit(self, estimator: Estimator, *selectors: VectorSlicer) -> PipelineModel:
-        steps = [self._scaling(), *selectors]
+    def _fit(self, estimator: Estimator, *selectors: VectorSlicer) -> PipelineModel | None:
+        if not self.size:
+            return None
+        steps = [self._scaler, *selectors]
         return PipelineModel([self._assembler, *steps, estimator.fit(PipelineModel(steps).transform(self._assembled))])
 
 
@@ -104,16 +102,18 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
-def linear_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
+def linear_coefficients(model: PipelineModel | None) -> list[tuple[str, float | None]]:
     """Each scaled sensor's weight, 0 for a constant one, and the intercept."""
+    if model is None:
+        return [(term, None) for term in (*SENSORS, "intercept")]
     *_, slicer, regression = model.stages
     weights = np.zeros(len(SENSORS))
     weights[slicer.getIndices()] = regression.coefficients.toArray()
     return [*zip(SENSORS, weights.tolist()), ("intercept", regression.intercept)]
 
 
-def ranked_importances(model: PipelineModel) -> list[tuple[str, float, int]]:
+def ranked_importances(model: PipelineModel | None) -> list[tuple[str, float, int]]:
     """Each sensor with its share of a forest's impurity reduction and its rank, ties by name."""
-    shares = zip(SENSORS, model.stages[-1].featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
+    shares = model.stages[-1].featureImportances.toArray() if model else np.zeros(len(SENSORS))
+    ranked = sorted(zip(SENSORS, shares.tolist()), key=lambda share: (-share[1], share[0]))
     return [(sensor, importance, rank) for rank, (sensor, importance) in enumerate(ranked, start=1)]

@@ -47,18 +47,13 @@ def cross_validate(lines: DataFrame, folds: int = 3) -> DataFrame:
     folded = materialize(lines.withColumn("fold", (F.col("run") % folds).cast("int")))
 
     def predict_fold(fold: int) -> DataFrame:
-        held_out = folded.where(F.col("fold") == fold)
         with TrainingSet(folded.where(F.col("fold") != fold)) as training:
-            if not training.size:
-                return held_out.withColumns(dict.fromkeys(["linear_hours", "forest_hours"], F.lit(None).cast("double")))
-            linear = apply_pipeline(training.linear(), held_out, "linear_hours")
-            return apply_pipeline(training.forest(), linear, "forest_hours")
+            linear = apply_pipeline(training.linear(), folded.where(F.col("fold") == fold), "linear_hours")
+            both = apply_pipeline(training.forest(), linear, "forest_hours")
+        # Stored fold by fold, so that no task has to carry all the forests.
+        return materialize(both.select("line_no", "machine_id", "fold", HOURS, "linear_hours", "forest_hours"))
 
-    def stored_fold(fold: int) -> DataFrame:
-        """Stored fold by fold, so that no task has to carry all the forests."""
-        return materialize(predict_fold(fold).select("line_no", "machine_id", "fold", HOURS, "linear_hours", "forest_hours"))
-
-    return reduce(DataFrame.union, concurrently(lines.sparkSession, stored_fold, range(folds)))
+    return reduce(DataFrame.union, concurrently(lines.sparkSession, predict_fold, range(folds)))
 
 
 def try_forests(train: DataFrame, test: DataFrame, trees: Sequence[int], depths: Sequence[int]) -> list[Trial]:
@@ -67,9 +62,7 @@ def try_forests(train: DataFrame, test: DataFrame, trees: Sequence[int], depths:
     with TrainingSet(train) as training:
 
         def attempt(size: tuple[int, int]) -> Trial:
-            if not training.size or not test_rows:
-                return Trial(*size, training.size, test_rows, None, None)
-            model = training.forest(*size)
+            model = training.forest(*size) if test_rows else None
             error = apply_pipeline(model, test, "predicted").agg(rmse("predicted")).first()[0]
             return Trial(*size, training.size, test_rows, model, error)
 

@@ -11,6 +11,7 @@ from wearwatch.operators.messages import decode_readings
 from wearwatch.operators.ordered import OrderedRows, last_known, previous, total
 from wearwatch.operators.profile import SensorStatistics
 from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE, ENVELOPE_SCHEMA, POSITION
+from wearwatch.sources.scratch import materialize
 
 ALERT_SCHEMA = f"mid string, alert_no bigint, {ENVELOPE_SCHEMA}, rul double"
 ALERT_STATE_SCHEMA = "mid string, critical boolean, alerts bigint"
@@ -47,7 +48,7 @@ def explain_alerts(alerts: DataFrame, sensor_messages: DataFrame, healthy: Senso
 
     The readings are found without their sensors, which are then decoded for the matches only.
     """
-    matches = _last_reading_before(alerts, decode_readings(sensor_messages, with_sensors=False))
+    matches = materialize(_last_reading_before(alerts, decode_readings(sensor_messages, with_sensors=False)))
     readings = decode_readings(matches.join(sensor_messages, list(POSITION)))
     means, deviations = per_sensor(healthy.mean), per_sensor(healthy.std)
 

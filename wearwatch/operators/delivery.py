@@ -16,7 +16,7 @@ from wearwatch.schema import POSITION
 # A reading is timely if its own time is at most this far from its arrival, either way.
 TIMELY_WITHIN = timedelta(minutes=10)
 
-# 2^14 registers: a standard error of under 1% in distinct counts.
+# A sketch keeps 2^14 hashes: exact up to that many machines, with a standard error under 1% beyond.
 _SKETCH_BITS = 14
 
 
@@ -76,9 +76,12 @@ def partition_report(sensor_messages: DataFrame) -> DataFrame:
 
 
 def active_machines(readings: DataFrame) -> DataFrame:
-    """Estimated distinct machines per arrival day and over the trailing week, from daily sketches."""
+    """Estimated distinct machines per arrival day and over the trailing week, from daily sketches.
+
+    Theta sketches depend only on the set of machines, not on the order or number of their readings.
+    """
     days = readings.groupBy(utc_date("record_ts").alias("day")).agg(
-        F.count("*").alias("readings"), F.hll_sketch_agg("mid", _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("readings"), F.theta_sketch_agg("mid", _SKETCH_BITS).alias("sketch")
     )
     same_day = F.col("day") == F.col("arrival_day")
     weeks = (
@@ -86,8 +89,8 @@ def active_machines(readings: DataFrame) -> DataFrame:
         .groupBy("arrival_day")
         .agg(
             F.max(F.when(same_day, F.col("readings"))).alias("readings"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("machines"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("machines_7d"),
+            F.max(F.when(same_day, F.theta_sketch_estimate("sketch"))).alias("machines"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("machines_7d"),
         )
     )
     return weeks.where(F.col("readings").isNotNull()).withColumn("machines_7d", F.greatest("machines", "machines_7d"))

@@ -149,6 +149,16 @@ def trend_series(
     return shown.select("series_no", "point_no", "mid", "record_ts", "rul", "current_status")
 
 
+def since_recent_machines(history: DataFrame, fleet: DataFrame, size: int = TREND_PREDICTIONS) -> DataFrame:
+    """A part of the history that holds its last `size` predictions, chosen so that old files are skipped.
+
+    If `size` machines were last heard from after some time, so were at least that many predictions.
+    """
+    last_heard = fleet.select(F.unix_micros("last_arrival.record_ts").alias("at"))
+    cutoff = last_heard.orderBy(F.desc("at")).offset(size - 1).first()
+    return history.where(F.col("record_ts") >= F.timestamp_micros(F.lit(cutoff["at"]))) if cutoff else history
+
+
 def with_current_status(rows: DataFrame, fleet: DataFrame) -> DataFrame:
     """Set `current_status` from a fleet table; a machine that it does not list counts as normal."""
     joined = rows.join(fleet.select("mid", F.col("status").alias("listed_status")), "mid", "left")

@@ -163,7 +163,9 @@ class OrderedRows:
         per_tail = self.tails.groupBy(CHUNK, *self.keys).agg(
             *(summary.over_group(summary.value, position).alias(name) for name, summary in summaries.items())
         )
-        so_far = [summary.over_window(F.col(name)).over(self.tails_so_far).alias(name) for name, summary in summaries.items()]
+        so_far = [
+            summary.over_window(F.col(name)).over(self.tails_so_far).alias(name) for name, summary in summaries.items()
+        ]
         earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
         near = {name: summary.over_window(summary.value).over(earlier) for name, summary in summaries.items()}
         whole = {name: summary.combine(F.col("carried")[name], F.col(name)) for name, summary in summaries.items()}
@@ -183,7 +185,8 @@ class OrderedRows:
         next_place = place.withField(CHUNK, F.col(CHUNK) + 1)
         handed_on = per_tail.select(next_place.alias("carried_to"), value.alias("carried"))
         # One row per chunk, so about MAX_CHUNKS rows at most.
-        return rows.withColumn("carried_to", place).join(F.broadcast(handed_on), "carried_to", "left").drop("carried_to")
+        joined = rows.withColumn("carried_to", place).join(F.broadcast(handed_on), "carried_to", "left")
+        return joined.drop("carried_to")
 
     def with_lead_in(self, length: int) -> DataFrame:
         """The chunks, each preceded by copies of the `length` rows before it, marked `lead_in`."""

@@ -53,6 +53,25 @@ def requested_lines(lines: DataFrame, requests: DataFrame, requests_per_shard: i
     return in_range.select("request_id", "mid", *lines.columns).withColumnRenamed("line_no", "seq_id")
 
 
+def request_outcomes(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request once, with the lines that it sends and its `outcome`: 'sent', 'no_lines', 'stop' or a problem."""
+    sent = (
+        requested_lines(lines.select("line_no"), requests)
+        .groupBy("request_id")
+        .agg(F.count("*").alias("lines_sent"), F.min("seq_id").alias("first_line"), F.max("seq_id").alias("last_line"))
+    )
+    result = F.when(F.col("cmd") == "stop", "stop").when(F.isnull("lines_sent"), "no_lines").otherwise("sent")
+    every_request = requests.distinct().join(sent, "request_id", "left")
+    return every_request.select(
+        "request_id",
+        "motor_id",
+        F.coalesce(_problem(), result).alias("outcome"),
+        F.zeroifnull("lines_sent").alias("lines_sent"),
+        "first_line",
+        "last_line",
+    )
+
+
 def _sweep(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Blocks and the ends of ranges in one order, with the blocks passed (`slot`) and ranges open so far."""
     blocks = lines.select(_block("line_no").alias("block")).distinct().withColumn("kind", F.lit(_BLOCK))

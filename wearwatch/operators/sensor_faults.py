@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from wearwatch.functions.aggregates import first_to_arrive
 from wearwatch.functions.sensors import sensor_cells, sensor_matrix, sensor_name, sensor_values
 from wearwatch.operators.ordered import CHUNK, LEAD_IN, OrderedRows
-from wearwatch.schema import ARRIVAL_ORDER
+from wearwatch.schema import ARRIVAL_ORDER, SENSORS
 from wearwatch.sources.scratch import materialize
 
 # Baselines are gathered for this many readings at a time, which keeps them in the processor's cache.
 _READINGS_PER_BLOCK = 64
 
+_SPIKE_SCHEMA = (
+    "mid string, event_time timestamp, sensor_pos int, sensor_value double, baseline_mean double, z_score double"
+)
+
 
 def outages(readings: DataFrame) -> DataFrame:
     """For each machine and sensor that was ever missing: how often, since when and whether it still is."""
@@ -80,10 +84,10 @@ def spikes(readings: DataFrame, lookback: int = 30, min_values: int = 10, thresh
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = None
+        recent = np.zeros((lookback, len(SENSORS)))
         for batch in batches:
             values = sensor_matrix(batch["sensors"])
-            recent = np.vstack([np.zeros((lookback, values.shape[1])) if recent is None else recent[-lookback:], values])
+            recent = np.vstack([recent[-lookback:], values])
             usable = np.where(batch[LEAD_IN].to_numpy(zero_copy_only=False), 0, batch["step"].to_numpy())
             means, deviations = _baselines(recent, usable, lookback, min_values)
             with np.errstate(all="ignore"):
@@ -96,9 +100,7 @@ def spikes(readings: DataFrame, lookback: int = 30, min_values: int = 10, thresh
             )
 
     timelines = _timelines(readings)
-    flagged = timelines.in_sequence(timelines.with_lead_in(lookback)).mapInArrow(
-        scan, "mid string, event_time timestamp, sensor_pos int, sensor_value double, baseline_mean double, z_score double"
-    )
+    flagged = timelines.in_sequence(timelines.with_lead_in(lookback)).mapInArrow(scan, _SPIKE_SCHEMA)
     return flagged.select("mid", "event_time", sensor_name(), "sensor_value", "baseline_mean", "z_score")
 
 

@@ -13,7 +13,7 @@ from wearwatch.operators.messages import decode_predictions, machine_readings
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans import inputs
 from wearwatch.schema import HOURS
-from wearwatch.sources.scratch import scratch_folder
+from wearwatch.sources.scratch import scratch_folder, scratch_path
 from wearwatch.sources.tables import write_table
 
 
@@ -69,7 +69,7 @@ def status_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_band_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's history of health bands as a stored table of periods."""
     episodes = fleet_history.band_episodes(inputs.predictions(spark, data_dir))
-    return write_table(episodes, f"{scratch_folder(spark, 'episodes')}/table")
+    return write_table(episodes, scratch_path(spark, "episodes"))
 
 
 def daily_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:

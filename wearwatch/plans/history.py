@@ -12,13 +12,13 @@ from wearwatch.operators.profile import sensor_statistics
 from wearwatch.operators.sampling import sample_lines
 from wearwatch.plans import inputs
 from wearwatch.schema import FAILURE, HOURS
-from wearwatch.sources.scratch import materialize, scratch_folder
+from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import write_table
 
 
 def prepare_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with clean numbers, its machine run and its failure label, exported as CSV."""
-    return export_prepared(inputs.raw_log(spark, data_dir), f"{scratch_folder(spark, 'prepared')}/csv")
+    return export_prepared(inputs.raw_log(spark, data_dir), scratch_path(spark, "prepared"))
 
 
 def run_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def rul_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of sensors and labels that models train on."""
-    return write_table(training_table(inputs.lines(spark, data_dir)), f"{scratch_folder(spark, 'training')}/table")
+    return write_table(training_table(inputs.lines(spark, data_dir)), scratch_path(spark, "training"))
 
 
 def cap_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.functions.sensors import widen
 from wearwatch.jobs.messages import backfill, store_predictions, store_readings
 from wearwatch.operators import delivery
-from wearwatch.operators.messages import decode_readings, machine_readings, readings_as_sent
+from wearwatch.operators.messages import ACCEPTED, decode_readings, inspect_readings, machine_readings, readings_as_sent
+from wearwatch.operators.replay import request_outcomes
 from wearwatch.plans import inputs
-from wearwatch.sources.scratch import scratch_folder
+from wearwatch.schema import ENVELOPE
+from wearwatch.sources.scratch import scratch_folder, scratch_path
 from wearwatch.sources.topics import StoredTopic
 
 
 def decode_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor messages as a stored table of typed readings; unusable ones are quarantined."""
-    return store_readings(inputs.sensor_messages(spark, data_dir), scratch_folder(spark, "readings"))
+    readings, _ = store_readings(inputs.sensor_messages(spark, data_dir), scratch_path(spark, "readings"))
+    return readings
+
+
+def quarantined_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each unusable sensor message lies, why it is unusable and how long it is, to trace its sender."""
+    inspected = inspect_readings(inputs.sensor_messages(spark, data_dir), with_sensors=False)
+    length = F.zeroifnull(F.length("payload")).cast("bigint")
+    return inspected.where(F.col("outcome") != ACCEPTED).select(*ENVELOPE, "outcome", length.alias("payload_bytes"))
 
 
 def decode_prediction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid prediction messages as a stored table, each with its health band."""
-    return store_predictions(inputs.prediction_messages(spark, data_dir), f"{scratch_folder(spark, 'predictions')}/table")
+    return store_predictions(inputs.prediction_messages(spark, data_dir), scratch_path(spark, "predictions"))
 
 
 def backfill_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +42,11 @@ def backfill_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(readings_as_sent(topic.read(spark)))
 
 
+def replay_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backfill would do with each request: how many log lines it sends, or why it sends none."""
+    return request_outcomes(inputs.raw_log(spark, data_dir), inputs.replay_requests(spark, data_dir))
+
+
 def message_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, the messages that the scorer and the monitor drop, by reason."""
     return delivery.reject_report(inputs.sensor_messages(spark, data_dir), inputs.prediction_messages(spark, data_dir))

@@ -14,18 +14,19 @@ from wearwatch.operators.messages import decode_readings
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.operators.sampling import split
 from wearwatch.plans import inputs
-from wearwatch.sources.scratch import materialize, scratch_folder
+from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import small_table
 
 _SHIFT_SCHEMA = (
-    "old_status string, new_status string, readings bigint, machines bigint, mean_abs_change double, label_changes bigint"
+    "old_status string, new_status string, readings bigint, machines bigint, "
+    "mean_abs_change double, label_changes bigint"
 )
 
 
 def score_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored readings scored with the newest models, as after an outage or a change of model."""
     messages, models = inputs.sensor_messages(spark, data_dir), inputs.newest_models(spark, data_dir)
-    return store_scores(messages, models, f"{scratch_folder(spark, 'scores')}/table")
+    return store_scores(messages, models, scratch_path(spark, "scores"))
 
 
 def join_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +83,5 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run in the log, how long before failure the newest models would first have warned."""
-    return evaluation.lead_times(inputs.complete_lines_with_runs(spark, data_dir), inputs.newest_models(spark, data_dir))
+    lines = inputs.complete_lines_with_runs(spark, data_dir)
+    return evaluation.lead_times(lines, inputs.newest_models(spark, data_dir))

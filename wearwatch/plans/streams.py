@@ -15,12 +15,13 @@ from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans import inputs
 from wearwatch.schema import POSITION
 from wearwatch.sources.scratch import scratch_folder
-from wearwatch.sources.tables import write_table
 from wearwatch.sources.topics import StoredTopic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, wait_for
 from wearwatch.streaming.service import FleetService
 
+_LAST_SEEN = "last_arrival.record_ts AS last_seen"
+
 
 def score_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction messages that the scorer publishes with the newest saved models."""
@@ -61,7 +62,7 @@ def monitor_fleet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet table that the monitor keeps from the prediction stream."""
     output, checkpoint = _locations(spark)
     wait_for(monitor.start_monitor(_predictions(spark, data_dir), output, checkpoint, CATCH_UP))
-    return _fleet(spark, output, "first_arrival.record_ts AS first_seen", "last_arrival.record_ts AS last_seen", "messages")
+    return _fleet(spark, output, "first_arrival.record_ts AS first_seen", _LAST_SEEN, "messages")
 
 
 def sensor_stream_to_fleet_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,25 +70,19 @@ def sensor_stream_to_fleet_state(spark: SparkSession, data_dir: str) -> DataFram
     output, checkpoint = _locations(spark)
     models = inputs.newest_models(spark, data_dir)
     wait_for(monitor.start_scoring_monitor(_sensors(spark, data_dir), models, output, checkpoint, CATCH_UP))
-    return _fleet(
-        spark, output, "last_arrival.record_ts AS last_seen", "messages AS readings", "broken_messages AS broken_readings"
-    )
+    return _fleet(spark, output, _LAST_SEEN, "messages AS readings", "broken_messages AS broken_readings")
 
 
 def run_on_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit, scorer and monitor as one service on stored topics, resumed after a backfill.
+    """Backfill, audit, scorer and monitor as one service, here on stored topics in place of a broker's.
 
-    Gives each machine's messages at both ends of the chain and its health. On Kafka the service
-    differs only in its two topics.
+    Gives each machine's messages at both ends of the chain, and its health.
     """
     folder = scratch_folder(spark, "service")
-    sensors, predictions = StoredTopic(f"{folder}/sensors"), StoredTopic(f"{folder}/predictions")
-    service = FleetService(sensors, predictions, f"{folder}/output", f"{folder}/checkpoint")
-    models = inputs.newest_models(spark, data_dir)
-    write_table(inputs.sensor_messages(spark, data_dir), sensors.path)
-    service.run(spark, models, CATCH_UP)
-    backfill(inputs.raw_log(spark, data_dir), inputs.replay_requests(spark, data_dir), sensors, f"{folder}/rejected")
-    service.run(spark, models, CATCH_UP)
+    backfilled, predictions = StoredTopic(f"{folder}/backfill"), StoredTopic(f"{folder}/predictions")
+    backfill(inputs.raw_log(spark, data_dir), inputs.replay_requests(spark, data_dir), backfilled, f"{folder}/rejected")
+    service = FleetService([inputs.sensor_topic(data_dir), backfilled], predictions, *_locations(spark))
+    service.run(spark, inputs.newest_models(spark, data_dir), CATCH_UP)
     return service.machine_report(spark)
 
 
@@ -136,7 +131,8 @@ def stream_drop_repeated_readings(spark: SparkSession, data_dir: str) -> DataFra
 def stream_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each reading was answered on the prediction topic, and which were missed."""
     output, checkpoint = _locations(spark)
-    wait_for(latency.start_latency(_sensors(spark, data_dir), _predictions(spark, data_dir), output, checkpoint, CATCH_UP))
+    sent, answered = _sensors(spark, data_dir), _predictions(spark, data_dir)
+    wait_for(latency.start_latency(sent, answered, output, checkpoint, CATCH_UP))
     return latency.read_latencies(spark, output)
 
 

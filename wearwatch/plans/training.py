@@ -13,7 +13,7 @@ from wearwatch.models.validation import cross_validate, hold_out
 from wearwatch.operators.sampling import split
 from wearwatch.plans import inputs
 from wearwatch.schema import FAILURE, HOURS
-from wearwatch.sources.scratch import materialize, scratch_folder
+from wearwatch.sources.scratch import materialize, scratch_folder, scratch_path
 from wearwatch.sources.tables import small_table
 
 
@@ -30,7 +30,7 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_rul_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six sizes of the remaining-life forest compared on held-out runs; the best is saved."""
-    return tune_forest(inputs.raw_log(spark, data_dir), f"{scratch_folder(spark, 'tuning')}/model")
+    return tune_forest(inputs.raw_log(spark, data_dir), scratch_path(spark, "tuning"))
 
 
 def cross_validate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

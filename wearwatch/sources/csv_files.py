@@ -36,7 +36,8 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     else:
         # Spark reports names percent-encoded; a plus in them is a real plus.
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    block = F.col("_metadata.file_block_start").alias("block")
+    position = F.struct(block, F.monotonically_increasing_id().alias("row"))
     lines = text.select(name.alias("file_name"), position.alias("file_position"), F.col("value").alias("line"))
     return lines.mapInArrow(_mark_headers, StructType([*lines.schema]).add("is_header", "boolean"))
 

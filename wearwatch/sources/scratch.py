@@ -39,6 +39,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path inside a new `scratch_folder`, for writers that refuse one that exists."""
+    return f"{scratch_folder(spark, purpose)}/data"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that endless jobs do not pile them up."""
@@ -55,6 +60,6 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Later passes read only the columns they need."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -39,9 +39,9 @@ def spread_small_file(rows: DataFrame, path: str, key: Sequence[str]) -> DataFra
     return rows
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a new table and return it as stored. Fails if the path exists."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -119,11 +119,11 @@ class BatchTable:
         return files.any_match(self._spark, self.path, "batch=*")
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store a batch. Returns False, without computing it, if it is there already."""
+        """Store the table's columns of a batch. Returns False, without computing it, if it is there already."""
         if files.exists(self._spark, f"{self.path}/batch={batch_id}"):
             return False
         with files.publishing(self._spark, self.path, f"batch={batch_id}") as draft:
-            rows.write.mode("append").parquet(draft.path)
+            rows.select(*StructType.fromDDL(self._schema).names).write.mode("append").parquet(draft.path)
         return True
 
     def read(self) -> DataFrame:

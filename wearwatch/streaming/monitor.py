@@ -51,7 +51,9 @@ class FleetTables:
 
     def trends(self) -> DataFrame:
         """Recent RUL lines, each with its machine's current band."""
-        return fleet.with_current_status(fleet.trend_series(self.history.read()), self.fleet.read())
+        machines = self.fleet.read()
+        recent = fleet.since_recent_machines(self.history.read(), machines)
+        return fleet.with_current_status(fleet.trend_series(recent), machines)
 
 
 def start_monitor(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearwatch.functions.times import interval_text
 from wearwatch.models.scoring import SCORING_INTERVAL
+from wearwatch.session import settings_changed
 from wearwatch.sources import files
 from wearwatch.sources.scratch import scratch_scope
 from wearwatch.sources.tables import BatchTable, SnapshotTable
@@ -25,6 +26,16 @@ CATCH_UP: Trigger = {"availableNow": True}
 # Stateful jobs keep their state this much longer.
 DISORDER = timedelta(hours=1)
 
+# For streaming aggregates, unless the session says otherwise. State goes to disk, so that a backlog
+# cannot exhaust the heap, and old windows are evicted with the next data rather than by empty batches.
+_AGGREGATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream, or resume it if the checkpoint exists."""
@@ -48,14 +59,18 @@ def start_batches(
 
     Tables know a batch by its number, so one that another stream has filled would swallow new batches.
     """
-    if not files.any_match(rows.sparkSession, f"{checkpoint}/offsets", "[0-9]*") and table.is_started():
+    spark = rows.sparkSession
+    if not files.any_match(spark, f"{checkpoint}/offsets", "[0-9]*") and table.is_started():
         raise FileExistsError(f"{table.path} was not written under the checkpoint {checkpoint}")
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             store(batch, batch_id)
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
+    unset = {name: value for name, value in _AGGREGATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    # A stream copies the session's settings as it starts.
+    with settings_changed(spark, unset if mode == "update" else {}):
+        return start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
 
 
 def start_logging_updates(aggregates: DataFrame, log: BatchTable, checkpoint: str, trigger: Trigger) -> StreamingQuery:

@@ -10,7 +10,7 @@ from wearwatch.models.store import ModelStore
 from wearwatch.operators.drift import out_of_range
 from wearwatch.operators.messages import audit_trail, decode_readings, encode_predictions
 from wearwatch.operators.profile import SensorStatistics
-from wearwatch.schema import ENVELOPE_SCHEMA, POSITION
+from wearwatch.schema import ENVELOPE_SCHEMA
 from wearwatch.sources.tables import BatchTable
 from wearwatch.sources.topics import Topic
 from wearwatch.streaming.running import LIVE, Trigger, start, start_appending, start_batches
@@ -48,7 +48,7 @@ def start_versioned_scorer(
         try:
             scored = in_service.score(readings.persist())
             if scored is not None:
-                table.append(scored.select(*POSITION, "mid", "ts_text", "model_version", "status_label", "rul_pred"), batch_id)
+                table.append(scored, batch_id)
         finally:
             readings.unpersist()
 

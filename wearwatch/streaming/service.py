@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +18,31 @@ from wearwatch.streaming.scorer import read_audit, start_audit, start_scorer
 
 @dataclass(frozen=True)
 class FleetService:
-    """The two topics, which may be on different clusters, and where tables and checkpoints go."""
+    """The topics, which may be on different clusters, and where tables and checkpoints go.
 
-    sensors: Topic
+    There can be several sensor topics, such as the machines' own and one for backfills.
+    """
+
+    sensors: Sequence[Topic]
     predictions: Topic
     output: str
     checkpoint: str
 
     def run(self, spark: SparkSession, models: Models, trigger: Trigger = LIVE) -> None:
         """Run until a job fails or, with `CATCH_UP`, until all that has arrived has reached the monitor."""
-        messages = self.sensors.read_stream(spark)
-        upstream = [
-            start_audit(messages, f"{self.output}/audit", f"{self.checkpoint}/audit", trigger),
-            start_scorer(messages, models, self.predictions, f"{self.checkpoint}/scorer", trigger),
-        ]
-        if trigger == CATCH_UP:
-            wait_for(*upstream)
-        monitor = start_monitor(self.predictions.read_stream(spark), self.output, f"{self.checkpoint}/monitor", trigger)
-        wait_for(*upstream, monitor)
+        messages = reduce(DataFrame.union, (topic.read_stream(spark) for topic in self.sensors))
+        queries = []
+        try:
+            queries.append(start_audit(messages, f"{self.output}/audit", f"{self.checkpoint}/audit", trigger))
+            queries.append(start_scorer(messages, models, self.predictions, f"{self.checkpoint}/scorer", trigger))
+            if trigger == CATCH_UP:
+                wait_for(*queries)
+            predictions = self.predictions.read_stream(spark)
+            queries.append(start_monitor(predictions, self.output, f"{self.checkpoint}/monitor", trigger))
+            wait_for(*queries)
+        finally:
+            for query in queries:
+                query.stop()
 
     def machine_report(self, spark: SparkSession) -> DataFrame:
         """Per machine: messages audited, predictions monitored and its health, to show what got through."""

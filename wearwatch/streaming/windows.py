@@ -85,7 +85,8 @@ def start_sliding_health(
         .agg(F.count("*").alias("messages"), F.min(nan_to_null(F.col("rul"))).alias("min_rul"))
         .select(F.col("window.start").alias("window_start"), "mid", "messages", "min_rul")
     )
-    return start_logging_updates(presence, BatchTable(messages.sparkSession, output, _PRESENCE_SCHEMA), checkpoint, trigger)
+    table = BatchTable(messages.sparkSession, output, _PRESENCE_SCHEMA)
+    return start_logging_updates(presence, table, checkpoint, trigger)
 
 
 def read_sliding_health(spark: SparkSession, output: str) -> DataFrame:
