@@ -15,8 +15,9 @@ from wearwatch.operators.messages import (
     ACCEPTED,
     decode_predictions,
     decode_readings,
-    encode_readings,
     inspect_readings,
+    machine_key,
+    reading_payload,
 )
 from wearwatch.operators.replay import rejected_requests, requested_lines
 from wearwatch.schema import ENVELOPE, POSITION
@@ -70,5 +71,5 @@ def backfill(raw: DataFrame, requests: DataFrame, topic: Topic, report: str) ->
     rejected = SnapshotTable(raw.sparkSession, report).replace(rejected_requests(requests)).count()
     if rejected:
         log.warning("skipped %d unknown or invalid request(s); see %s", rejected, report)
-    messages = encode_readings(requested_lines(parse_log(raw), requests))
-    topic.publish(messages.select("seq_id", "request_id", "msg_key", "payload"), ["seq_id", "request_id"])
+    lines = requested_lines(parse_log(raw), requests)
+    topic.publish(lines, machine_key(), reading_payload(), order=["seq_id", "request_id"])

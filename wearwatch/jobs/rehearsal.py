@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearwatch.models.scoring import Models, score
 from wearwatch.operators.fleet import fleet_state, ranked_by_urgency
 from wearwatch.operators.history import parse_log
-from wearwatch.operators.messages import decode_predictions, decode_readings, encode_predictions, encode_readings
+from wearwatch.operators.messages import decode_predictions, decode_readings, encode_predictions, reading_payload
 from wearwatch.operators.replay import requested_lines
 
 
@@ -18,11 +18,11 @@ def rehearse(raw: DataFrame, requests: DataFrame, models: Models) -> DataFrame:
     Readings and predictions pass through the same JSON messages as in service. They arrive request
     by request and then line by line, so those two numbers stand in for a message's position.
     """
-    sensor_messages = encode_readings(requested_lines(parse_log(raw), requests)).select(
+    sensor_messages = requested_lines(parse_log(raw), requests).select(
         F.col("request_id").alias("partition_id"),
         F.col("seq_id").alias("msg_offset"),
         F.timestamp_micros(F.lit(0)).alias("record_ts"),
-        "payload",
+        reading_payload(),
     )
     prediction_messages = encode_predictions(score(decode_readings(sensor_messages), models))
     return ranked_by_urgency(fleet_state(decode_predictions(prediction_messages))).select(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.sensors import standardised
+from wearwatch.functions.sensors import sensor_matrix, standardised
 from wearwatch.models.training import SEED
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.schema import SENSORS
@@ -68,10 +70,30 @@ def operating_modes(lines: DataFrame, modes: int = 4) -> DataFrame:
 
 
 def _correlations(lines: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The sensors that vary, and their correlation matrix."""
-    stored = materialize(lines.select("sensors"))
-    varying = np.flatnonzero(sensor_statistics(stored).std)
-    if not len(varying):
+    """The sensors that vary, and their correlation matrix, from one pass over the lines.
+
+    Products are summed around one real line rather than around zero. That avoids cancellation, and
+    leaves exactly nothing of a constant sensor.
+    """
+    first = lines.select("sensors").first()
+    if first is None:
         return [], np.empty((0, 0))
-    matrix = Correlation.corr(stored.select(array_to_vector("sensors").alias("features")), "features").first()[0]
-    return [SENSORS[position] for position in varying], matrix.toArray()[np.ix_(varying, varying)].clip(-1, 1)
+    origin = np.array(first["sensors"])
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((len(origin) + 1, len(origin) + 1))
+        for batch in batches:
+            # The leading 1 adds the count and the plain sums.
+            terms = np.column_stack([np.ones(len(batch)), sensor_matrix(batch["sensors"]) - origin])
+            products += terms.T @ terms
+        yield pa.record_batch([np.arange(products.size), products.ravel()], names=["cell", "product"])
+
+    parts = lines.select("sensors").mapInArrow(sum_products, "cell bigint, product double")
+    cells = parts.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    products = cells["product"].to_numpy().reshape(len(origin) + 1, -1)
+    count, sums = products[0, 0], products[0, 1:]
+    scatter = products[1:, 1:] - np.outer(sums, sums) / count
+    varying = np.flatnonzero(scatter.diagonal() > 0)
+    spread = np.sqrt(scatter.diagonal()[varying])
+    matrix = scatter[np.ix_(varying, varying)] / np.outer(spread, spread)
+    return [SENSORS[position] for position in varying], matrix.clip(-1, 1)

@@ -85,15 +85,16 @@ def inspect_predictions(messages: DataFrame) -> DataFrame:
     machine, hours = F.col("body.MID"), F.col("body.rul_pred")
     rul = F.coalesce(parse_decimal(hours), F.regexp_extract(hours, _NOT_FINITE, 2).try_cast("double"))
     outcome = _unreadable().when(machine.isNull() | (machine == ""), "no_machine").when(F.isnull("rul"), "no_rul")
-    decoded = {
-        "mid": machine,
-        "ts_text": F.col("body.timestamp"),
-        "event_time": parse_time(F.col("body.timestamp")),
-        "rul": rul,
-        "original_status": F.coalesce("body.status_label", F.lit("normal")),
-    }
-    judged = {"status": health_band(F.col("rul")), "outcome": outcome.otherwise(ACCEPTED)}
-    return _parse(messages, _PREDICTION_FIELDS).withColumns(decoded).withColumns(judged).drop("body", "readable")
+    return computed_once(_parse(messages, _PREDICTION_FIELDS), "rul", rul).select(
+        *messages.columns,
+        outcome.otherwise(ACCEPTED).alias("outcome"),
+        machine.alias("mid"),
+        F.col("body.timestamp").alias("ts_text"),
+        parse_time(F.col("body.timestamp")).alias("event_time"),
+        "rul",
+        F.coalesce("body.status_label", F.lit("normal")).alias("original_status"),
+        health_band(F.col("rul")).alias("status"),
+    )
 
 
 def decode_predictions(messages: DataFrame) -> DataFrame:
@@ -118,21 +119,26 @@ def audit_trail(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Add the `msg_key` and `payload` of a sensor message. The true RUL is never part of it."""
-    sensors = [f"sensors[{position}] AS {name}" for position, name in enumerate(SENSORS)]
-    return _encode(readings, ["mid AS MID", "seq_id", "coalesce(ts_text, '') AS timestamp", *sensors])
+def machine_key() -> Column:
+    """The `msg_key` of both kinds of message, which keeps a machine in one partition."""
+    return F.col("mid").cast("binary").alias("msg_key")
+
+
+def reading_payload() -> Column:
+    """The `payload` of a sensor message. The true RUL is never part of it."""
+    sensors = (f"sensors[{position}] AS {name}" for position, name in enumerate(SENSORS))
+    return _payload("mid AS MID", "seq_id", "coalesce(ts_text, '') AS timestamp", *sensors)
 
 
 def encode_predictions(scored: DataFrame) -> DataFrame:
     """A prediction message for each scored reading, under the reading's envelope."""
-    encoded = _encode(scored, ["mid AS MID", "ts_text AS timestamp", "status_label", "rul_pred"])
-    return encoded.select(*ENVELOPE, "msg_key", "payload")
+    payload = _payload("mid AS MID", "ts_text AS timestamp", "status_label", "rul_pred")
+    return scored.select(*ENVELOPE, machine_key(), payload)
 
 
-def _encode(rows: DataFrame, fields: list[str]) -> DataFrame:
+def _payload(*fields: str) -> Column:
     body = F.to_json(F.expr(f"struct({', '.join(fields)})"), {"ignoreNullFields": "false"})
-    return rows.withColumns({"msg_key": F.col("mid").cast("binary"), "payload": body.cast("binary")})
+    return body.cast("binary").alias("payload")
 
 
 def _parse(messages: DataFrame, fields: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.aggregates import first_to_arrive
-from wearwatch.functions.sensors import sensor_cells, sensor_matrix, sensor_name, sensor_values
+from wearwatch.functions.sensors import has_gaps, sensor_cells, sensor_matrix, sensor_name, sensor_values
 from wearwatch.operators.ordered import CHUNK, LEAD_IN, OrderedRows
 from wearwatch.schema import ARRIVAL_ORDER, SENSORS
-from wearwatch.sources.scratch import materialize
 
 # Baselines are gathered for this many readings at a time, which keeps them in the processor's cache.
 _READINGS_PER_BLOCK = 64
@@ -24,29 +23,29 @@ _SPIKE_SCHEMA = (
 
 
 def outages(readings: DataFrame) -> DataFrame:
-    """For each machine and sensor that was ever missing: how often, since when and whether it still is."""
-    gaps = materialize(readings.select("mid", *ARRIVAL_ORDER, F.transform("sensors", F.isnull).alias("sensors")))
+    """For each machine and sensor that was ever missing: how often, since when and whether it still is.
+
+    Readings that lack the same sensors are counted together before they are taken apart by sensor.
+    """
+    none_missing = F.array_repeat(F.lit(False), len(SENSORS))
+    pattern = F.when(has_gaps(), F.transform("sensors", F.isnull)).otherwise(none_missing)
+    patterns = readings.groupBy("mid", pattern.alias("sensors")).agg(
+        F.count("*").alias("readings"), F.max(F.struct(*ARRIVAL_ORDER)).alias("last_arrival")
+    )
     missing = F.col("sensor_value")
-    counts = (
-        sensor_cells(gaps, "mid", "record_ts")
-        .groupBy("mid", "sensor_pos")
+    missing_count = F.sum(F.when(missing, F.col("readings")))
+    report = (
+        sensor_cells(patterns, "mid", "readings", "last_arrival")
+        .groupBy("mid", sensor_name())
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(missing).alias("missing_count"),
-            F.max(F.when(~missing, F.col("record_ts"))).alias("last_value_at"),
+            F.sum("readings").alias("readings"),
+            missing_count.alias("missing_count"),
+            (missing_count / F.sum("readings")).alias("missing_share"),
+            F.max(F.when(~missing, F.col("last_arrival.record_ts"))).alias("last_value_at"),
+            F.max_by(missing, "last_arrival").alias("still_missing"),
         )
-        .where(F.col("missing_count") > 0)
-    )
-    latest = gaps.groupBy("mid").agg(F.max_by("sensors", F.struct(*ARRIVAL_ORDER)).alias("missing_now"))
-    return counts.join(latest, "mid").select(
-        "mid",
-        sensor_name(),
-        "readings",
-        "missing_count",
-        (F.col("missing_count") / F.col("readings")).alias("missing_share"),
-        "last_value_at",
-        F.get("missing_now", "sensor_pos").alias("still_missing"),
     )
+    return report.where(F.col("missing_count") > 0)
 
 
 def stuck_spans(readings: DataFrame, min_readings: int = 8) -> DataFrame:

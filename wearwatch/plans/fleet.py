@@ -80,7 +80,7 @@ def daily_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines whose health is missing or over a day older than the last message on either topic."""
     sent, scored = inputs.sensor_messages(spark, data_dir), inputs.prediction_messages(spark, data_dir)
-    now = sent.union(scored).agg(F.max("record_ts")).scalar()
+    now = F.timestamp_micros(F.lit(sent.union(scored).agg(F.unix_micros(F.max("record_ts"))).first()[0] or 0))
     return fleet_history.silent_machines(machine_readings(sent, with_sensors=False), decode_predictions(scored), now)
 
 

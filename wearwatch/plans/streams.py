@@ -1,4 +1,8 @@
-"""The streaming jobs, run over the archived topics until they have caught up."""
+"""The streaming jobs, run over the archived topics until they have caught up.
+
+An archive's files are in no particular order. Jobs that depend on arrival order therefore take it as
+one batch; the others take a large one in several.
+"""
 
 from __future__ import annotations
 
@@ -96,52 +100,56 @@ def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert each time a machine turns critical after having been normal."""
     output, checkpoint = _locations(spark)
-    wait_for(alerts.start_alerts(_predictions(spark, data_dir), output, checkpoint, CATCH_UP))
+    wait_for(alerts.start_alerts(_predictions(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
     return alerts.read_alerts(spark, output)
 
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per machine and sensor by reading time; untimely readings are set aside."""
     output, checkpoint = _locations(spark)
-    wait_for(*windows.start_sensor_hours(_sensors(spark, data_dir), output, checkpoint, CATCH_UP))
+    wait_for(*windows.start_sensor_hours(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
     return windows.read_sensor_hours(spark, output)
 
 
 def stream_sliding_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many machines reported, and how many were critical, in each hour, every quarter hour."""
     output, checkpoint = _locations(spark)
-    wait_for(windows.start_sliding_health(_predictions(spark, data_dir), output, checkpoint, CATCH_UP))
+    wait_for(windows.start_sliding_health(_predictions(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
     return windows.read_sliding_health(spark, output)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each machine was reporting: its feeds, separated by more than an hour of silence."""
     output, checkpoint = _locations(spark)
-    wait_for(sessions.start_sessions(_sensors(spark, data_dir), output, checkpoint, CATCH_UP))
+    wait_for(sessions.start_sessions(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
     return sessions.read_sessions(spark, output)
 
 
 def stream_drop_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that remain when repeats within 24 hours are dropped."""
     output, checkpoint = _locations(spark)
-    wait_for(repeats.start_dropping_repeats(_sensors(spark, data_dir), output, checkpoint, CATCH_UP))
+    wait_for(repeats.start_dropping_repeats(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
     return repeats.read_distinct_readings(spark, output).drop("event_time", "sensors")
 
 
 def stream_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each reading was answered on the prediction topic, and which were missed."""
     output, checkpoint = _locations(spark)
-    sent, answered = _sensors(spark, data_dir), _predictions(spark, data_dir)
+    sent, answered = _sensors(spark, data_dir, in_order=True), _predictions(spark, data_dir, in_order=True)
     wait_for(latency.start_latency(sent, answered, output, checkpoint, CATCH_UP))
     return latency.read_latencies(spark, output)
 
 
-def _sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.sensor_topic(data_dir).read_stream(spark)
+def _sensors(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return _stream(spark, inputs.sensor_topic(data_dir), in_order)
+
+
+def _predictions(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return _stream(spark, inputs.prediction_topic(data_dir), in_order)
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.prediction_topic(data_dir).read_stream(spark)
+def _stream(spark: SparkSession, archive: StoredTopic, in_order: bool) -> DataFrame:
+    return (archive if in_order else archive.in_batches(spark)).read_stream(spark)
 
 
 def _locations(spark: SparkSession) -> tuple[str, str]:

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +21,8 @@ from wearwatch.sources.tables import spread_small_file
 
 KAFKA_FORMAT = "kafka"
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -47,13 +49,13 @@ class KafkaTopic:
         """A writer that publishes each message at least once. The broker assigns new positions."""
         return self._sink(self._records(messages).writeStream)
 
-    def publish(self, messages: DataFrame, order: list[str]) -> None:
-        """Send `msg_key` and `payload`, each key to one partition and in the given order.
+    def publish(self, rows: DataFrame, key: Column, payload: Column, order: list[str]) -> None:
+        """Send a message per row, each key to one partition and in the given order.
 
         Kafka keeps order only within one producer, so one task streams each key's messages.
         """
-        in_order = messages.repartition("msg_key").sortWithinPartitions(*order)
-        self._sink(self._records(in_order).write).mode("append").save()
+        in_order = rows.withColumn("msg_key", key).repartition("msg_key").sortWithinPartitions(*order)
+        self._sink(self._records(in_order.withColumn("payload", payload)).write).mode("append").save()
 
     def _load(self, reader) -> DataFrame:
         settings = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
@@ -79,16 +81,23 @@ class KafkaTopic:
 class StoredTopic:
     """A topic kept as a Parquet file or folder: an archive, or a landing zone that files arrive in.
 
-    A new stream takes everything already there as its first batch, whatever its order. Limit
-    batches through `options`, such as `maxFilesPerTrigger`, only if the files were written in
-    arrival order or the job does not depend on it. A folder is filled either by one stream or by
-    `publish`, because Spark reads only a stream's own files from a folder that it writes to.
+    A new stream takes everything already there as its first batch, so the order of the files does
+    not matter. A folder is filled either by one stream or by `publish`, because Spark reads only a
+    stream's own files from a folder that it writes to.
     """
 
     path: str
     partitions: int = 64
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def in_batches(self, spark: SparkSession) -> StoredTopic:
+        """The topic with its backlog cut into batches, so that a stream saves its progress as it goes.
+
+        Only for files written in arrival order, or for jobs that do not depend on it.
+        """
+        limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return replace(self, options={"maxBytesPerTrigger": str(limit), **self.options})
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored message."""
         return spread_small_file(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), self.path, POSITION)
@@ -103,12 +112,12 @@ class StoredTopic:
         """A writer that stores each message exactly once, under the envelope it comes with."""
         return messages.select(*ENVELOPE, "msg_key", "payload").writeStream.format("parquet").option("path", self.path)
 
-    def publish(self, messages: DataFrame, order: list[str]) -> None:
-        """Append `msg_key` and `payload`, each key to one partition and in the given order.
+    def publish(self, rows: DataFrame, key: Column, payload: Column, order: list[str]) -> None:
+        """Append a message per row, each key to one partition and in the given order.
 
         Offsets carry the order, so even a single key is numbered and written by many tasks.
         """
-        spark = messages.sparkSession
+        spark = rows.sparkSession
         files.make_folder(spark, self.path)
         ends = (
             self.read(spark)
@@ -116,7 +125,7 @@ class StoredTopic:
             .groupBy("partition_id")
             .agg((F.max("msg_offset") + 1).alias("next_offset"))
         )
-        routed = messages.withColumn("partition_id", F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)))
+        routed = rows.withColumn("partition_id", F.pmod(F.xxhash64(key), F.lit(self.partitions)))
         numbered = OrderedRows.of(routed, ["partition_id"], order).look_back(ahead=row_count()).rows
         # At most one row per partition of the topic.
         placed = numbered.join(F.broadcast(ends), "partition_id", "left")
@@ -124,8 +133,8 @@ class StoredTopic:
             "partition_id",
             (F.coalesce("next_offset", F.lit(0)) + F.col("ahead")).alias("msg_offset"),
             F.current_timestamp().alias("record_ts"),
-            "msg_key",
-            "payload",
+            key.alias("msg_key"),
+            payload.alias("payload"),
         ).write.mode("append").parquet(self.path)
 
 
