@@ -11,8 +11,10 @@ import pytest
 from tests.builders import log_line, raw_log
 from tests.compare import assert_same, rows_of
 from wearwatch.models import neighbours, structure
+from wearwatch.operators.delivery import active_machines
 from wearwatch.operators.history import clean_lines
 from wearwatch.operators.messages import decode_readings, machine_readings
+from wearwatch.operators.quantiles import sketch_quantiles
 from wearwatch.plans import inputs, messages, sensors
 from wearwatch.schema import ARRIVAL_ORDER, HOURS, SENSORS
 
@@ -49,6 +51,19 @@ def test_sensor_quantiles_are_close_in_rank(spark, data_dir):
         assert_near_rank(ascending, estimate, percentile / 100, count / 1_000 + 1)
 
 
+def test_sketches_stay_accurate_once_they_have_to_forget(spark):
+    size = 300_000
+    rows = spark.range(size, numPartitions=5).selectExpr(
+        f"array(double(id * 7919 % {size})) AS sensors",
+        "string(id % 100000) AS mid",
+        "timestamp_micros(0) AS record_ts",
+    )
+    for _, percentile, count, estimate in rows_of(sketch_quantiles(rows)):
+        assert_near_rank(np.arange(size), estimate, percentile / 100, count / 1_000 + 1)
+    (once,), (thrice,) = (rows_of(active_machines(sent), "machines") for sent in (rows.limit(100_000), rows))
+    assert once == thrice == (pytest.approx(100_000, rel=0.05),)
+
+
 @ALL_DATA
 def test_delay_percentiles_are_close_in_rank(spark, data_dir):
     readings = decode_readings(inputs.sensor_messages(spark, data_dir)).where("event_time IS NOT NULL")

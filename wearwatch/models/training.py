@@ -26,7 +26,7 @@ FOREST_DEPTH = 12
 BOOSTING = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 5, "maxBins": 32, "subsamplingRate": 1.0, "lossType": "squared"}
 
 # Every partition sends statistics for every open node, so small ones cost more than they save.
-_FEWEST_LINES_PER_PARTITION = 4_000
+_FEWEST_LINES_PER_PARTITION = 1_000
 _MOST_LINES_PER_PARTITION = 250_000
 _CONCURRENT_FITS = 4
 

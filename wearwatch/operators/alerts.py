@@ -30,16 +30,18 @@ def track_alerts(predictions: DataFrame, state: DataFrame | None = None) -> tupl
     if state is not None:
         # A machine's state has no envelope, so it comes before all its messages.
         events = events.unionByName(state, allowMissingColumns=True)
-    raises = F.col("record_ts").isNotNull() & F.col("critical") & ~F.col("was_critical").eqNullSafe(True)
-    tracked = (
+    is_change = ~F.col("critical").eqNullSafe(F.col("was_critical"))
+    raises = is_change & F.col("critical") & F.col("record_ts").isNotNull()
+    changes = materialize(
         OrderedRows.of(events, ["mid"], ARRIVAL_ORDER)
         .look_back(was_critical=previous(F.col("critical")))
-        .with_columns(raises=raises, alerts=F.col("alerts") + raises.cast("bigint"))
+        .with_columns(alerts=F.col("alerts") + raises.cast("bigint"))
+        .look_back(earlier=total(F.col("alerts")))
+        .rows.where(is_change)
     )
-    raised = tracked.look_back(earlier=total(F.col("alerts"))).rows.where("raises")
     return (
-        raised.select("mid", (F.col("earlier") + 1).alias("alert_no"), *ENVELOPE, "rul"),
-        tracked.rows.groupBy("mid").agg(last_to_arrive("critical").alias("critical"), F.sum("alerts").alias("alerts")),
+        changes.where(raises).select("mid", (F.col("earlier") + 1).alias("alert_no"), *ENVELOPE, "rul"),
+        changes.groupBy("mid").agg(last_to_arrive("critical").alias("critical"), F.sum("alerts").alias("alerts")),
     )
 
 

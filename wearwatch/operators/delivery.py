@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wearwatch.functions.times import MILLISECOND, millis_between, utc_date
 from wearwatch.operators.messages import ACCEPTED, inspect_predictions, inspect_readings
 from wearwatch.operators.ordered import OrderedRows, highest, previous
-from wearwatch.operators.quantiles import SKETCH_ACCURACY
 from wearwatch.schema import POSITION
 
 # A reading is timely if its own time is at most this far from its arrival, either way.
@@ -18,6 +17,8 @@ TIMELY_WITHIN = timedelta(minutes=10)
 
 # A sketch keeps 2^14 hashes: exact up to that many machines, with a standard error under 1% beyond.
 _SKETCH_BITS = 14
+# A delay percentile is off by at most one in this many of the day's readings.
+_PERCENTILE_ACCURACY = 2_000
 
 
 def reject_report(sensor_messages: DataFrame, prediction_messages: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def arrival_delays(readings: DataFrame, timely_within: timedelta = TIMELY_WITHIN
     delays = readings.where(F.col("event_time").isNotNull()).select(
         utc_date("record_ts").alias("arrival_day"), millis_between("event_time", "record_ts").alias("delay")
     )
-    estimates = F.percentile_approx(delay, [percentile / 100 for percentile in percentiles], SKETCH_ACCURACY)
+    estimates = F.percentile_approx(delay, [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)
     return delays.groupBy("arrival_day").agg(
         F.count("*").alias("readings"),
         F.count_if(delay > limit).alias("late_readings"),

@@ -30,7 +30,7 @@ MAX_LISTED_RESETS = 50_000
 
 def parse_log(raw: DataFrame) -> DataFrame:
     """The log's text cells as unrounded numbers, in `sensors` and `rul`; anything else is null."""
-    return raw.select("line_no", "ts_text", parse_numbers(sensor_array()).alias("sensors"), _rul())
+    return _with_numbers(raw, ["line_no", "ts_text"])
 
 
 def clean_lines(raw: DataFrame, horizon: float = FAILURE_HORIZON_HOURS) -> DataFrame:
@@ -38,7 +38,7 @@ def clean_lines(raw: DataFrame, horizon: float = FAILURE_HORIZON_HOURS) -> DataF
 
     `rul` stays unrounded, because failure labels and resets are judged before rounding.
     """
-    return _with_labels(raw.select("line_no", "ts_text", _rounded_sensors(), _rul()), horizon)
+    return _with_labels(_with_numbers(raw, ["line_no", "ts_text"], DECIMALS), horizon)
 
 
 def is_complete() -> Column:
@@ -92,9 +92,10 @@ def unseen_lines(stored: DataFrame, exported: DataFrame) -> DataFrame:
     Exports overlap, so a reading is known by its time text: lines without one are skipped, and of
     several with the same one the first, by file name and then position, is taken.
     """
-    first = F.min_by(F.struct("file_name", _rounded_sensors(), _rul()), F.struct("file_name", "file_position"))
+    first = F.min_by(F.struct("file_name", "sensors", "rul"), F.struct("file_name", "file_position"))
     unseen = (
-        exported.where(F.col("ts_text").isNotNull())
+        _with_numbers(exported, ["file_name", "file_position", "ts_text"], DECIMALS)
+        .where(F.col("ts_text").isNotNull())
         .groupBy("ts_text")
         .agg(first.alias("line"))
         .join(stored.select("ts_text").distinct(), "ts_text", "left_anti")
@@ -105,12 +106,10 @@ def unseen_lines(stored: DataFrame, exported: DataFrame) -> DataFrame:
     return added.withColumn("line_no", F.col("line_no") + last_line_no)
 
 
-def _rounded_sensors() -> Column:
-    return parse_numbers(sensor_array(), DECIMALS).alias("sensors")
-
-
-def _rul() -> Column:
-    return parse_number(F.col("rul")).alias("rul")
+def _with_numbers(raw: DataFrame, keep: list[str], decimals: int | None = None) -> DataFrame:
+    # Packing the cells in a step of its own keeps the generated code small enough to compile quickly.
+    packed = raw.select(*keep, sensor_array().alias("sensors"), parse_number(F.col("rul")).alias("rul"))
+    return packed.withColumn("sensors", parse_numbers(F.col("sensors"), decimals))
 
 
 def _with_labels(lines: DataFrame, horizon: float) -> DataFrame:

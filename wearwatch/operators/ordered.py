@@ -24,9 +24,12 @@ from wearwatch.sources.scratch import materialize
 CHUNK = "chunk"
 LEAD_IN = "lead_in"
 
-ROWS_PER_CHUNK = 500_000
 MAX_CHUNKS = 32_768
+_MIN_CHUNKS = 8
+_FEWEST_ROWS_PER_CHUNK = 10_000
+_MOST_ROWS_PER_CHUNK = 1_000_000
 _SAMPLES_PER_CHUNK = 32
+_MIN_SAMPLES = 2_048
 
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -116,15 +119,15 @@ class OrderedRows:
     order: tuple[str, ...]
     chunk_ends: CutPoints
     size: int
+    is_gathered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None) -> OrderedRows:
         """Store the rows and choose their chunks. Keys and order together must identify a row."""
         stored = materialize(rows)
         size = stored.count()
-        chunks = chunks or max(rows.sparkSession.sparkContext.defaultParallelism * 2, math.ceil(size / ROWS_PER_CHUNK))
-        chunks = min(chunks, MAX_CHUNKS)
-        share = min(1.0, chunks * _SAMPLES_PER_CHUNK / max(1, size))
+        chunks = min(chunks or _chunk_count(size, rows.sparkSession.sparkContext.defaultParallelism), MAX_CHUNKS)
+        share = min(1.0, max(chunks * _SAMPLES_PER_CHUNK, _MIN_SAMPLES) / max(1, size))
         sample = stored.select(*keys, *order).sample(share, seed=0)
         ends = CutPoints.of(sample, every=max(1, round(size * share / chunks)))
         return cls(ends.place(stored, CHUNK, operator.lt), tuple(keys), tuple(order), ends, size)
@@ -153,6 +156,10 @@ class OrderedRows:
         """Over one row per tail, so at most `MAX_CHUNKS` rows: a key's tails up to this chunk."""
         return Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Chunked rows with each chunk in a partition of its own; hashing would pile several onto one."""
+        return rows.repartitionById(len(self.chunk_ends) + 1, CHUNK)
+
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add columns that each row computes on its own."""
         return replace(self, chunked=self.chunked.withColumns(columns))
@@ -169,8 +176,9 @@ class OrderedRows:
         earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
         near = {name: summary.over_window(summary.value).over(earlier) for name, summary in summaries.items()}
         whole = {name: summary.combine(F.col("carried")[name], F.col(name)) for name, summary in summaries.items()}
-        joined = self.carry(self.chunked.withColumns(near), per_tail, F.struct(*so_far))
-        return replace(self, chunked=joined.withColumns(whole).drop("carried"))
+        gathered = self.chunked if self.is_gathered else self.gather(self.chunked)
+        joined = self.carry(gathered.withColumns(near), per_tail, F.struct(*so_far))
+        return replace(self, chunked=joined.withColumns(whole).drop("carried"), is_gathered=True)
 
     def with_key_total(self, column: str, name: str) -> DataFrame:
         """The rows with the sum of `column` over their whole key, joined by chunk to stay balanced."""
@@ -193,7 +201,8 @@ class OrderedRows:
         newest_first = Window.partitionBy(CHUNK, *self.keys).orderBy(*map(F.desc, self.order))
         others = [name for name in self.rows.columns if name not in self.order]
         endings = (
-            self.tails.withColumn("from_end", F.row_number().over(newest_first))
+            self.gather(self.tails)
+            .withColumn("from_end", F.row_number().over(newest_first))
             .where(F.col("from_end") <= length)
             .groupBy(CHUNK, *self.keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self.order, *others))).alias("ending"))
@@ -212,11 +221,16 @@ class OrderedRows:
 
         `step` counts a key's rows in the chunk from 0.
         """
-        numbered = rows.withColumn("step", F.row_number().over(self.window) - 1)
-        return numbered.sortWithinPartitions(CHUNK, *self.keys, *self.order)
+        stepped = self.gather(rows).withColumn("step", F.row_number().over(self.window) - 1)
+        return stepped.sortWithinPartitions(CHUNK, *self.keys, *self.order)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 1, in the order of the whole table."""
     ahead = OrderedRows.of(rows, [], order).look_back(**{name: row_count()}).rows
     return ahead.withColumn(name, F.col(name) + 1)
+
+
+def _chunk_count(size: int, cores: int) -> int:
+    """Enough to keep the cores busy, where the rows are worth it, and to keep every sort small."""
+    return max(_MIN_CHUNKS, min(2 * cores, size // _FEWEST_ROWS_PER_CHUNK), math.ceil(size / _MOST_ROWS_PER_CHUNK))

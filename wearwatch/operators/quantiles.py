@@ -12,8 +12,9 @@ from wearwatch.operators.ordered import OrderedRows, total
 
 USUAL_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A sketched quantile is off by at most one part in this many of the values, by rank.
-SKETCH_ACCURACY = 4_000
+# With this size of KLL sketch, 99% of estimates are within 0.04% of the true rank.
+_SKETCH_SIZE = 8_192
+_SKETCHES_PER_MERGE = 512
 
 
 def ranked_values(values: DataFrame, group: list[str]) -> DataFrame:
@@ -34,16 +35,19 @@ def value_at_rank(rank: Column, column: str = "sensor_value") -> Column:
 
 
 def sketch_quantiles(readings: DataFrame, percentiles: Sequence[int] = USUAL_PERCENTILES) -> DataFrame:
-    """Each sensor's percentiles from a mergeable sketch, in one pass. Estimates are real values."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
-        sensor_values(readings)
+    """Each sensor's percentiles, sketched in one pass. Every estimate is a value that occurred.
+
+    Sketches are merged in two steps, so that no task has to take one from every input partition.
+    """
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    sketches = (
+        sensor_values(readings, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("part"))
+        .groupBy("sensor_pos", "part")
+        .agg(F.kll_sketch_agg_double("sensor_value", _SKETCH_SIZE).alias("sketch"))
         .groupBy("sensor_pos")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("sensor_value", shares, SKETCH_ACCURACY).alias("estimate"),
-        )
-        .withColumn("pct", F.lit(list(percentiles)))
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
     )
-    estimates = sketched.select("sensor_pos", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
-    return estimates.select(sensor_name(), "pct", "value_count", "estimate")
+    estimates = F.arrays_zip(F.lit(list(percentiles)), F.kll_sketch_get_quantile_double("sketch", shares))
+    counted = sketches.withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+    rows = counted.select("sensor_pos", "value_count", F.inline(estimates).alias("pct", "estimate"))
+    return rows.select(sensor_name(), "pct", "value_count", "estimate")

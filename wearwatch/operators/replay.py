@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.ordered import OrderedRows, total
-from wearwatch.operators.rows import explode_range
+from wearwatch.operators.rows import explode_range, task_count
 from wearwatch.sources.scratch import materialize
 
 # Line numbers are matched in blocks of 2^8, and a task takes about this many requests for one block.
@@ -48,7 +48,9 @@ def requested_lines(lines: DataFrame, requests: DataFrame, requests_per_shard: i
         .join(blocks, "block")
         .select(*lines.columns, "block", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
     )
-    matched = offered.join(wanted, ["block", "shard"])
+    # Dealt out explicitly: were Spark to broadcast one side, a block's shards would stay in one task.
+    tile, tasks = ["block", "shard"], task_count(lines)
+    matched = offered.repartition(tasks, *tile).join(wanted.repartition(tasks, *tile), tile)
     in_range = matched.where(F.col("line_no").between(F.col("start_line"), F.col("end_line")))
     return in_range.select("request_id", "mid", *lines.columns).withColumnRenamed("line_no", "seq_id")
 

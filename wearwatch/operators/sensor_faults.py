@@ -118,7 +118,8 @@ def _constant_pieces(timelines: OrderedRows) -> DataFrame:
         "after": F.lead("sensors").over(timelines.window),
     }
     value = F.col("sensor_value")
-    cells = sensor_values(timelines.chunked.withColumns(neighbours), CHUNK, "mid", "event_time", *neighbours).select(
+    readings = timelines.gather(timelines.chunked).withColumns(neighbours)
+    cells = sensor_values(readings, CHUNK, "mid", "event_time", *neighbours).select(
         CHUNK,
         "mid",
         "sensor_pos",
