@@ -90,6 +90,16 @@ def test_a_file_that_many_tasks_read_keeps_its_line_order(spark, tmp_path):
     assert rows_of(read_log(spark, str(tmp_path / "out")), "line_no", "ts_text") == expected
 
 
+def test_an_export_in_pieces_has_only_one_header(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("a", "b"):
+        pieces = {"1": [HEADER, csv_line(0, f"{name}0", 1)], "2": [csv_line(1, f"{name}1", 1), f"2,{name}2"]}
+        export_folder(tmp_path / "in" / f"file_name={name}.csv", pieces)
+    ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = list(enumerate(["a0", "a1", "a2", "b0", "b1", "b2"], start=1))
+    assert rows_of(read_log(spark, str(tmp_path / "out")), "line_no", "ts_text") == expected
+
+
 def test_appending_skips_known_times_and_renumbers_runs(spark, tmp_path):
     output = str(tmp_path / "out")
     # The last two lines are more than 1 apart only before rounding.

@@ -1,16 +1,20 @@
 """Preparing the log: numbers, labels, runs, samples and profiles, on cases worked out by hand."""
 
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import log_line, log_of, raw_log, time_text
 from tests.compare import assert_same, rows_of
+from wearwatch.functions.numbers import parse_numbers
 from wearwatch.operators import profile, runs
 from wearwatch.operators.history import clean_lines, complete_lines, prepared_table, with_runs
 from wearwatch.operators.sampling import sample_lines, split
 from wearwatch.plans import inputs
 from wearwatch.schema import FAILURE, HOURS
+from wearwatch.sources.tables import small_table
 
 
 @pytest.mark.parametrize("max_listed", [0, 100])
@@ -52,6 +56,16 @@ def test_only_finite_decimal_text_is_a_number(spark):
     assert [sensors[-1] for _, sensors, _ in parsed] == [hours for *_, hours in parsed] == list(expected.values())
 
 
+def test_plain_rows_are_read_exactly_like_the_others(spark):
+    dice = random.Random(1)
+    cells = ["".join(dice.choices("0123456789555000..+- ", k=dice.randrange(16))) for _ in range(3_000)]
+    cells += [f"{dice.randrange(-(10**9), 10**9) / 1_000:.3f}5" for _ in range(1_000)]
+    texts = small_table(spark, zip(cells), "cell string")
+    for decimals in (None, 3):
+        plain, mixed = (parse_numbers(F.array("cell", F.lit(other)), decimals)[0] for other in ("1", "n/a"))
+        assert texts.where(~plain.eqNullSafe(mixed)).isEmpty()
+
+
 def test_a_line_is_complete_without_a_time_but_not_without_a_number(spark):
     raw = raw_log(spark, [log_line(1, None, 5), log_line(2, "t", None), log_line(3, "t", 5, sensor_16="n/a")])
     assert rows_of(complete_lines(clean_lines(raw)), "line_no") == [(1,)]

@@ -127,6 +127,14 @@ def test_versioned_scorer(spark, awkward, sensors, output, checkpoint, in_steps,
     expect(scorer.read_versioned_predictions(spark, output), "score_stream_model_swap")
 
 
+def test_the_versioned_scorer_can_publish_what_it_stores(spark, awkward, output, checkpoint, tmp_path):
+    source, topic = inputs.sensor_topic(awkward).read_stream(spark), StoredTopic(str(tmp_path / "topic"))
+    wait_for(scorer.start_versioned_scorer(source, ModelStore(spark, awkward), output, checkpoint, CATCH_UP, topic))
+    published = predictions_as_sent(topic.read(spark)).drop(*POSITION)
+    assert not published.isEmpty()
+    assert_same(published, scorer.read_versioned_predictions(spark, output).select(*published.columns))
+
+
 def test_a_running_scorer_takes_up_a_new_version(spark, awkward, sensors, output, checkpoint, tmp_path):
     store = ModelStore(spark, awkward).copy_to(str(tmp_path / "models"))
     trees = spark.read.parquet(f"{awkward}/model_trees.parquet").where("model_version = 1")

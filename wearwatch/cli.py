@@ -167,10 +167,10 @@ def _scorer(spark, sensors, predictions, models, checkpoint, trigger=LIVE, start
 
 
 @_command
-def _versioned_scorer(spark, sensors, store, output, checkpoint, trigger=LIVE, start="latest"):
-    """Store a prediction for every reading, taking up new model versions as they are published."""
-    source = _stream(spark, sensors, start)
-    wait_for(scorer.start_versioned_scorer(source, ModelStore(spark, store), output, checkpoint, trigger))
+def _versioned_scorer(spark, sensors, store, output, checkpoint, predictions=None, trigger=LIVE, start="latest"):
+    """Store, and optionally publish, a prediction for every reading, taking up new model versions."""
+    source, topic = _stream(spark, sensors, start), predictions and open_topic(predictions)
+    wait_for(scorer.start_versioned_scorer(source, ModelStore(spark, store), output, checkpoint, trigger, topic))
 
 
 @_command

@@ -11,7 +11,7 @@ from wearwatch.operators.history import clean_lines, prepared_table, unseen_line
 from wearwatch.operators.ordered import numbered
 from wearwatch.schema import FAILURE, SENSORS
 from wearwatch.sources import files
-from wearwatch.sources.csv_files import check_headers, export_csv, read_export_lines, split_lines
+from wearwatch.sources.csv_files import check_headers, export_csv, read_exports
 from wearwatch.sources.tables import SnapshotTable, read_table
 
 log = logging.getLogger(__name__)
@@ -79,9 +79,8 @@ def additions_by_run(prepared: DataFrame) -> DataFrame:
 
 
 def _accepted_lines(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    lines = read_export_lines(spark, exports)
-    headers = SnapshotTable(spark, f"{output}/files").replace(check_headers(lines))
+    headers = SnapshotTable(spark, f"{output}/files").replace(check_headers(spark, exports))
     refused = headers.where(~F.col("accepted")).count()
     if refused:
         log.warning("refused %d file(s) whose header has the wrong width; see %s/files", refused, output)
-    return split_lines(lines, headers)
+    return read_exports(spark, exports, headers)

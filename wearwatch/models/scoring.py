@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import timedelta
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -47,37 +46,31 @@ def as_predictions(scored: DataFrame) -> DataFrame:
 
 
 class ModelsInService:
-    """Scores each reading with the version that was in service when it arrived.
+    """Which model version was in service when: each from its `saved_at`, ties to the higher number.
 
     The store is asked again on every call, so a running stream takes up new versions. Only those
-    that the current readings need stay loaded.
+    that the current messages need stay loaded.
     """
 
     def __init__(self, store: ModelStore):
         self._store = store
         self._loaded: dict[Version, SavedForests] = {}
 
-    def score(self, readings: DataFrame) -> DataFrame | None:
-        """`score` with a `model_version`; None if no reading came after a version. Reads `readings` repeatedly."""
+    def divide(self, messages: DataFrame) -> list[tuple[DataFrame, SavedForests]]:
+        """The messages that arrived in each version's term, with its models. Earlier ones are left out."""
         arrival = F.unix_micros("record_ts")
-        earliest, latest = readings.agg(F.min(arrival), F.max(arrival)).first()
-        if earliest is None:
-            return None
-        versions = sorted(self._store.versions(), key=lambda version: (version.saved_at, version.number))
-        replaced_at = [successor.saved_at for successor in versions[1:]] + [latest + 1]
-        terms = {
-            version: end
-            for version, end in zip(versions, replaced_at)
-            if max(version.saved_at, earliest) < min(end, latest + 1)
-        }
+        earliest, latest = messages.agg(F.min(arrival), F.max(arrival)).first()
+        terms = {} if earliest is None else self._terms(earliest, latest)
         self._loaded = {version: self._loaded.get(version) or self._store.load(version) for version in terms}
-        parts = [
-            score(readings.where(arrival.between(version.saved_at, end - 1)), self._loaded[version]).withColumn(
-                "model_version", F.lit(version.number).cast("bigint")
-            )
-            for version, end in terms.items()
-        ]
-        return reduce(DataFrame.union, parts) if parts else None
+        return [(messages.where(arrival.between(*term)), self._loaded[version]) for version, term in terms.items()]
+
+    def _terms(self, earliest: int, latest: int) -> dict[Version, tuple[int, int]]:
+        terms = {}
+        for version in sorted(self._store.versions(), key=lambda saved: (saved.saved_at, saved.number), reverse=True):
+            if max(version.saved_at, earliest) <= latest:
+                terms[version] = (version.saved_at, latest)
+                latest = version.saved_at - 1
+        return terms
 
 
 def pair_outputs(statuses: DataFrame, ruls: DataFrame, keys: list[str]) -> DataFrame:

@@ -130,10 +130,14 @@ def reading_payload() -> Column:
     return _payload("mid AS MID", "seq_id", "coalesce(ts_text, '') AS timestamp", *sensors)
 
 
+def prediction_payload() -> Column:
+    """The `payload` of a prediction message."""
+    return _payload("mid AS MID", "ts_text AS timestamp", "status_label", "rul_pred")
+
+
 def encode_predictions(scored: DataFrame) -> DataFrame:
     """A prediction message for each scored reading, under the reading's envelope."""
-    payload = _payload("mid AS MID", "ts_text AS timestamp", "status_label", "rul_pred")
-    return scored.select(*ENVELOPE, machine_key(), payload)
+    return scored.select(*ENVELOPE, machine_key(), prediction_payload())
 
 
 def _payload(*fields: str) -> Column:

@@ -44,7 +44,7 @@ def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     store = ModelStore(spark, data_dir)
     wait_for(scorer.start_versioned_scorer(_sensors(spark, data_dir), store, output, checkpoint, CATCH_UP))
-    return scorer.read_versioned_predictions(spark, output)
+    return scorer.read_versioned_predictions(spark, output).drop("record_ts")
 
 
 def audit_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The rig's CSV exports, and the CSV export of the prepared history.
 
+An export is a file, or a `file_name=<name>` folder that holds one in pieces, ordered by their names.
 Exports are read as text lines. Spark's CSV reader cannot show each file's own header, and a single
 runaway line makes it fail the whole load.
 """
@@ -12,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wearwatch.schema import SENSORS
 
@@ -24,41 +24,31 @@ _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTING = r'^"|"\z|"(")'
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line` of the files in a folder, with `file_name`, `file_position` and `is_header`.
-
-    An export is a plain file, or the only file in a `file_name=<name>` folder. `file_position`
-    orders the lines of a file even if several tasks read it.
-    """
-    text = spark.read.text(folder)
-    if "file_name" in text.columns:
-        text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
-    else:
-        # Spark reports names percent-encoded; a plus in them is a real plus.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    block = F.col("_metadata.file_block_start").alias("block")
-    position = F.struct(block, F.monotonically_increasing_id().alias("row"))
-    lines = text.select(name.alias("file_name"), position.alias("file_position"), F.col("value").alias("line"))
-    return lines.mapInArrow(_mark_headers, StructType([*lines.schema]).add("is_header", "boolean"))
-
-
-def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per non-empty file: `file_name`, `header_fields` and whether it is `accepted`.
+def check_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty export: `file_name`, `header_fields` and whether it is `accepted`.
 
     Naming fields by position would mislabel every sensor after a missing or extra one, so a file
     is accepted only if its header has exactly the expected number of fields.
     """
-    widths = lines.where("is_header").select("file_name", F.size(_fields(F.col("line"))).alias("header_fields"))
-    return widths.withColumn("accepted", F.col("header_fields") == len(EXPORT_COLUMNS))
+    first_blocks = _read_lines(spark, folder).where(F.col("file_position.block") == 0)
+    width = F.min_by(F.size(_fields(F.col("line"))), "file_position.piece")
+    return (
+        _with_openings(first_blocks)
+        .where(F.col("opens") != "")
+        .groupBy("file_name")
+        .agg(width.alias("header_fields"), F.min("opens").alias("first_piece"))
+        .withColumn("accepted", F.col("header_fields") == len(EXPORT_COLUMNS))
+    )
 
 
-def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines of the accepted files as `EXPORT_COLUMNS`, unquoted but untrimmed.
+def read_exports(spark: SparkSession, folder: str, headers: DataFrame) -> DataFrame:
+    """The data lines of the exports that `headers` accepts, as `EXPORT_COLUMNS`, unquoted but untrimmed.
 
     Lines of only spaces are skipped, empty or absent fields are null and surplus ones are ignored.
+    `file_position` orders the lines of an export, however many tasks read it.
     """
-    data = lines.where(~F.col("is_header") & (F.ltrim("line") != ""))
-    accepted = data.join(headers.where(~F.col("accepted")), "file_name", "left_anti")
+    lines = _with_openings(_read_lines(spark, folder)).join(headers.where("accepted"), "file_name")
+    accepted = lines.where((F.col("opens") != F.col("first_piece")) & (F.ltrim("line") != ""))
     fields = F.transform(_fields(F.col("line")), lambda field: F.when(field != "", field))
     named = (f"get(fields, {position}) AS {name}" for position, name in enumerate(EXPORT_COLUMNS))
     return accepted.withColumn("fields", fields).selectExpr("file_name", "file_position", *named)
@@ -78,11 +68,32 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads one block after another, so a header is where a file's first block begins."""
-    last = pa.array([""])
-    for batch in filter(len, batches):
-        opened = pc.if_else(pc.equal(batch["file_position"].field("block"), 0), batch["file_name"], "")
-        before = pa.concat_arrays([last.cast(opened.type), opened[:-1]])
-        yield batch.append_column("is_header", pc.and_(pc.not_equal(opened, ""), pc.not_equal(opened, before)))
-        last = opened[-1:]
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    text, piece = spark.read.text(folder), F.col("_metadata.file_name")
+    if "file_name" in text.columns:
+        text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
+    else:
+        # Spark reports names percent-encoded; a plus in them is a real plus.
+        name = F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
+    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    position = F.struct(piece.alias("piece"), block.alias("block"), row.alias("row"))
+    return text.select(name.alias("file_name"), position.alias("file_position"), F.col("value").alias("line"))
+
+
+def _with_openings(lines: DataFrame) -> DataFrame:
+    """Add `opens`: the export and piece that a line is the first of, or empty text.
+
+    A task reads one block after another, so this only takes comparing each line with the one before.
+    """
+
+    def keep_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in filter(len, batches):
+            pieces = batch["opens"]
+            changed = pc.not_equal(pieces, pa.concat_arrays([last.cast(pieces.type), pieces[:-1]]))
+            yield batch.drop_columns("opens").append_column("opens", pc.if_else(changed, pieces, ""))
+            last = pieces[-1:]
+
+    piece = F.concat_ws("/", "file_name", "file_position.piece")
+    labelled = lines.withColumn("opens", F.when(F.col("file_position.block") == 0, piece).otherwise(""))
+    return labelled.mapInArrow(keep_changes, labelled.schema)

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.models.scoring import Models, ModelsInService, score
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.drift import out_of_range
-from wearwatch.operators.messages import audit_trail, decode_readings, encode_predictions
+from wearwatch.operators.messages import (
+    audit_trail,
+    decode_readings,
+    encode_predictions,
+    machine_key,
+    prediction_payload,
+)
 from wearwatch.operators.profile import SensorStatistics
-from wearwatch.schema import ENVELOPE_SCHEMA
+from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA
 from wearwatch.sources.tables import BatchTable
 from wearwatch.sources.topics import Topic
 from wearwatch.streaming.running import LIVE, Trigger, start, start_appending, start_batches
 
 _VERSIONED_SCHEMA = (
-    "partition_id bigint, msg_offset bigint, mid string, ts_text string, "
-    "model_version bigint, status_label string, rul_pred double"
+    f"{ENVELOPE_SCHEMA}, mid string, ts_text string, model_version bigint, status_label string, rul_pred double"
 )
 _AUDIT_SCHEMA = f"{ENVELOPE_SCHEMA}, msg_key string, readable boolean, mid string, seq_id bigint"
 _OUT_OF_RANGE_SCHEMA = (
@@ -35,24 +43,31 @@ def start_scorer(
 
 
 def start_versioned_scorer(
-    messages: DataFrame, store: ModelStore, output: str, checkpoint: str, trigger: Trigger = LIVE
+    messages: DataFrame,
+    store: ModelStore,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    predictions: Topic | None = None,
 ) -> StreamingQuery:
     """Append predictions to a table, taking up new model versions without a restart.
 
     The version depends on when a reading arrived, not on when it is processed, so catching up after
-    a stop gives the same answers.
+    a stop gives the same answers. With `predictions` they are also published, at least once.
     """
     table, in_service = BatchTable(messages.sparkSession, output, _VERSIONED_SCHEMA), ModelsInService(store)
 
-    def score_batch(readings: DataFrame, batch_id: int) -> None:
-        try:
-            scored = in_service.score(readings.persist())
-            if scored is not None:
-                table.append(scored, batch_id)
-        finally:
-            readings.unpersist()
-
-    return start_batches(decode_readings(messages), score_batch, table, checkpoint, trigger)
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = [
+            score(decode_readings(part), models).withColumn("model_version", F.lit(models.version).cast("bigint"))
+            for part, models in in_service.divide(batch)
+        ]
+        if parts:
+            table.append(reduce(DataFrame.union, parts), batch_id)
+        if parts and predictions:
+            predictions.publish(table.read_batch(batch_id), machine_key(), prediction_payload(), list(ARRIVAL_ORDER))
+
+    return start_batches(messages, score_batch, table, checkpoint, trigger)
 
 
 def read_versioned_predictions(spark: SparkSession, output: str) -> DataFrame:
