@@ -122,15 +122,15 @@ class StoredTopic:
         ends = (
             self.read(spark)
             .where(F.col("partition_id").between(0, self.partitions - 1))
-            .groupBy("partition_id")
+            .groupBy(F.col("partition_id").alias("destination"))
             .agg((F.max("msg_offset") + 1).alias("next_offset"))
         )
-        routed = rows.withColumn("partition_id", F.pmod(F.xxhash64(key), F.lit(self.partitions)))
-        numbered = OrderedRows.of(routed, ["partition_id"], order).look_back(ahead=row_count()).rows
+        routed = rows.withColumn("destination", F.pmod(F.xxhash64(key), F.lit(self.partitions)))
+        numbered = OrderedRows.of(routed, ["destination"], order).look_back(ahead=row_count()).rows
         # At most one row per partition of the topic.
-        placed = numbered.join(F.broadcast(ends), "partition_id", "left")
+        placed = numbered.join(F.broadcast(ends), "destination", "left")
         placed.select(
-            "partition_id",
+            F.col("destination").alias("partition_id"),
             (F.coalesce("next_offset", F.lit(0)) + F.col("ahead")).alias("msg_offset"),
             F.current_timestamp().alias("record_ts"),
             key.alias("msg_key"),
