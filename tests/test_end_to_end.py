@@ -42,9 +42,15 @@ def requests(tmp_path):
     return path
 
 
+@pytest.fixture
+def paths(small_data):
+    tables = {"log": "sensor_history", "sensors": "sensor_messages", "predictions": "prediction_messages"}
+    return {"store": small_data, **{flag: f"{small_data}/{name}.parquet" for flag, name in tables.items()}}
+
+
 def test_topic_addresses():
     assert open_topic("kafka://a:1,b:2/sensors?kafka.linger.ms=5") == KafkaTopic(
-        "a:1,b:2", "sensors", "latest", {"kafka.linger.ms": "5"}
+        "a:1,b:2", "sensors", {"kafka.linger.ms": "5"}
     )
     assert open_topic("hdfs://head/landing") == StoredTopic("hdfs://head/landing")
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
@@ -86,6 +92,31 @@ def test_the_service_between_two_kafka_clusters(spark, wearwatch, small_data, re
         assert rows_of(wearwatch("show", view="summary", output=places["output"]), "messages") == [(expected,)]
 
 
+@pytest.mark.parametrize(
+    ("command", "reads", "view", "query"),
+    [
+        ("audit", ["sensors"], "audit", "audit_sensor_stream"),
+        ("out-of-range", ["sensors", "log"], "out-of-range", "stream_out_of_range_sensors"),
+        ("versioned-scorer", ["sensors", "store"], "versioned-predictions", "score_stream_model_swap"),
+        ("monitor", ["predictions"], "trends", "rul_trend_series"),
+        ("totals", ["predictions"], "totals", "stream_ingest_stats"),
+        ("alerts", ["predictions"], "alerts", "stream_critical_alerts"),
+        ("sensor-hours", ["sensors"], "sensor-hours", "stream_sensor_windows"),
+        ("sliding-health", ["predictions"], "sliding-health", "stream_sliding_fleet_health"),
+        ("sessions", ["sensors"], "sessions", "stream_feed_sessions"),
+        ("distinct-readings", ["sensors"], "distinct-readings", "stream_drop_repeated_readings"),
+        ("latency", ["sensors", "predictions"], "latency", "stream_scoring_latency"),
+    ],
+)
+def test_streaming_commands_store_what_their_views_show(
+    wearwatch, small_data, paths, tmp_path, command, reads, view, query
+):
+    places = {"output": tmp_path / "output", "checkpoint": tmp_path / "checkpoint"}
+    wearwatch(command, **{flag: paths[flag] for flag in reads}, **places, trigger="catch-up")
+    expected = run_sql(statement(query), small_data)
+    assert_same(wearwatch("show", view=view, output=places["output"]).select(*expected.schema.names), expected)
+
+
 def test_a_query_runs_by_name(wearwatch, small_data):
     result = wearwatch("run", query="fleet_summary", data=small_data)
     assert_same(result, run_sql(statement("fleet_summary"), small_data))

@@ -1,6 +1,7 @@
 """The fleet views, on cases worked out by hand."""
 
 import math
+from itertools import accumulate
 
 import pytest
 
@@ -80,6 +81,19 @@ def test_a_steady_series_on_a_threshold_does_not_drift_across_it(spark):
     assert set(rows_of(smoothed, "smoothed", "smoothed_status")) == {(50.0, "warning"), (100.0, "normal")}
 
 
+def test_a_long_series_is_smoothed_as_if_in_one_piece(spark):
+    series = spark.range(40_000).selectExpr(
+        "'a' AS mid",
+        "timestamp_micros(0) AS record_ts",
+        "0 AS partition_id",
+        "id AS msg_offset",
+        "double(id % 997) AS rul",
+    )
+    expected = accumulate((n % 997 for n in range(40_000)), lambda level, rul: level + (rul - level) / 5)
+    smoothed = rows_of(forecast.smooth(series), "msg_offset", "smoothed")
+    assert [level for _, level in smoothed] == pytest.approx(list(expected), rel=1e-12)
+
+
 def test_the_forecast_uses_only_the_last_three_days(spark):
     hours = {-73: 0, -72: 244, -30: 160, -2: 104, -1: 102, 0: 100}
     sent = [prediction("a", rul, timestamp=time_text(hours=hour)) for hour, rul in hours.items()]

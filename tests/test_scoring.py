@@ -58,6 +58,15 @@ def test_trees_of_an_interrupted_publication_are_never_served(spark, store):
     assert store.publish(DIVISORS, trees_frame(spark, TREES)) == 3
 
 
+def test_a_version_that_fails_its_check_is_never_served(spark, store):
+    def refuse(loaded):
+        raise RuntimeError(f"version {loaded.version} refused")
+
+    with pytest.raises(RuntimeError, match="version 2 refused"):
+        store.publish(DIVISORS, trees_frame(spark, TREES), refuse)
+    assert store.newest().version == 1
+
+
 def test_unusable_models_are_refused(spark, store, monkeypatch):
     store.publish(DIVISORS, trees_frame(spark, TREES[:2]))
     with pytest.raises(ValueError, match="lacks"):

@@ -155,6 +155,15 @@ def test_audit(spark, sensors, output, checkpoint, in_steps, expect):
     expect(scorer.read_audit(spark, output), "audit_sensor_stream")
 
 
+def test_starting_at_latest_skips_the_backlog_only_once(spark, sensors, output, checkpoint, tmp_path):
+    rows = message_rows([reading()] * 3)
+    for number in range(3):
+        sensors.deliver(rows[number : number + 1])
+        topic = StoredTopic(str(tmp_path / "sensors")).starting_at("latest", spark, checkpoint)
+        wait_for(scorer.start_audit(topic.read_stream(spark), output, checkpoint, CATCH_UP))
+    assert rows_of(scorer.read_audit(spark, output), "msg_offset") == [(1,), (2,)]
+
+
 def test_range_check(spark, awkward, sensors, output, checkpoint, in_steps, expect):
     baseline = sensor_statistics(parse_log(inputs.raw_log(spark, awkward)))
     in_steps(sensors, lambda: scorer.start_range_check(sensors.stream(), baseline, output, checkpoint, CATCH_UP), 0)

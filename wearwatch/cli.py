@@ -20,7 +20,7 @@ from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans.catalog import QUERIES
 from wearwatch.session import build_session
 from wearwatch.sources.tables import read_table
-from wearwatch.sources.topics import open_topic
+from wearwatch.sources.topics import Topic, open_topic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, LIVE, Trigger, wait_for
 from wearwatch.streaming.service import FleetService
@@ -60,7 +60,7 @@ _FLAGS = {
     "output": {"help": "the job's output folder"},
     "checkpoint": {"help": "folder in which the stream records its progress; keep it with the output"},
     "trigger": {"type": _trigger, "help": "batch interval (default '5 seconds'), or 'catch-up' to stop when done"},
-    "start": {"help": "where a new stream starts on Kafka: latest (default), earliest or offsets as JSON"},
+    "start": {"help": "where a new stream starts: latest (default on Kafka) or earliest (default on files)"},
     "files": {"type": int, "help": "number of CSV files; by default one per task"},
     "sample": {"type": int, "help": "use a repeatable sample of this many complete lines instead of all"},
     "data": {"help": "folder with the tables, each as <name>.parquet"},
@@ -153,92 +153,101 @@ def _rehearse(spark, log, requests, models):
 
 
 @_command
-def _live(spark, sensors, predictions, models, output, checkpoint, trigger=LIVE, start="latest"):
+def _live(spark, sensors, predictions, models, output, checkpoint, trigger=LIVE, start=None):
     """Run the audit, the scorer and the monitor together."""
-    service = FleetService([open_topic(sensors, start)], open_topic(predictions, start), output, checkpoint)
-    service.run(spark, _load(spark, models), trigger)
+    incoming, outgoing = (_topic(spark, address, start, checkpoint) for address in (sensors, predictions))
+    FleetService([incoming], outgoing, output, checkpoint).run(spark, _load(spark, models), trigger)
 
 
 @_command
-def _scorer(spark, sensors, predictions, models, checkpoint, trigger=LIVE, start="latest"):
+def _scorer(spark, sensors, predictions, models, checkpoint, trigger=LIVE, start=None):
     """Publish a prediction message for every reading."""
-    source = _stream(spark, sensors, start)
+    source = _stream(spark, sensors, start, checkpoint)
     wait_for(scorer.start_scorer(source, _load(spark, models), open_topic(predictions), checkpoint, trigger))
 
 
 @_command
-def _versioned_scorer(spark, sensors, store, output, checkpoint, predictions=None, trigger=LIVE, start="latest"):
+def _versioned_scorer(spark, sensors, store, output, checkpoint, predictions=None, trigger=LIVE, start=None):
     """Store, and optionally publish, a prediction for every reading, taking up new model versions."""
-    source, topic = _stream(spark, sensors, start), predictions and open_topic(predictions)
+    source, topic = _stream(spark, sensors, start, checkpoint), predictions and open_topic(predictions)
     wait_for(scorer.start_versioned_scorer(source, ModelStore(spark, store), output, checkpoint, trigger, topic))
 
 
 @_command
-def _scoring_monitor(spark, sensors, models, output, checkpoint, trigger=LIVE, start="latest"):
+def _scoring_monitor(spark, sensors, models, output, checkpoint, trigger=LIVE, start=None):
     """Keep the fleet table current straight from the sensor topic."""
-    source = _stream(spark, sensors, start)
+    source = _stream(spark, sensors, start, checkpoint)
     wait_for(monitor.start_scoring_monitor(source, _load(spark, models), output, checkpoint, trigger))
 
 
 @_command
-def _monitor(spark, predictions, output, checkpoint, trigger=LIVE, start="latest"):
+def _monitor(spark, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Keep the fleet table and the prediction history current."""
-    wait_for(monitor.start_monitor(_stream(spark, predictions, start), output, checkpoint, trigger))
+    source = _stream(spark, predictions, start, checkpoint)
+    wait_for(monitor.start_monitor(source, output, checkpoint, trigger))
 
 
 @_command
-def _audit(spark, sensors, output, checkpoint, trigger=LIVE, start="latest"):
+def _audit(spark, sensors, output, checkpoint, trigger=LIVE, start=None):
     """Record which machine and sequence number arrived where and when."""
-    wait_for(scorer.start_audit(_stream(spark, sensors, start), output, checkpoint, trigger))
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(scorer.start_audit(source, output, checkpoint, trigger))
 
 
 @_command
-def _out_of_range(spark, sensors, log, output, checkpoint, trigger=LIVE, start="latest"):
+def _out_of_range(spark, sensors, log, output, checkpoint, trigger=LIVE, start=None):
     """Flag live sensor values outside anything in the log."""
     baseline = sensor_statistics(parse_log(history.read_log(spark, log)))
-    wait_for(scorer.start_range_check(_stream(spark, sensors, start), baseline, output, checkpoint, trigger))
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(scorer.start_range_check(source, baseline, output, checkpoint, trigger))
 
 
 @_command
-def _totals(spark, predictions, output, checkpoint, trigger=LIVE, start="latest"):
+def _totals(spark, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Count received, accepted and rejected prediction messages."""
-    wait_for(monitor.start_ingest_totals(_stream(spark, predictions, start), output, checkpoint, trigger))
+    source = _stream(spark, predictions, start, checkpoint)
+    wait_for(monitor.start_ingest_totals(source, output, checkpoint, trigger))
 
 
 @_command
-def _alerts(spark, predictions, output, checkpoint, trigger=LIVE, start="latest"):
+def _alerts(spark, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Raise an alert whenever a machine turns critical."""
-    wait_for(alerts.start_alerts(_stream(spark, predictions, start), output, checkpoint, trigger))
+    source = _stream(spark, predictions, start, checkpoint)
+    wait_for(alerts.start_alerts(source, output, checkpoint, trigger))
 
 
 @_command
-def _sensor_hours(spark, sensors, output, checkpoint, trigger=LIVE, start="latest"):
+def _sensor_hours(spark, sensors, output, checkpoint, trigger=LIVE, start=None):
     """Roll readings up by machine, hour and sensor."""
-    wait_for(*windows.start_sensor_hours(_stream(spark, sensors, start), output, checkpoint, trigger))
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(*windows.start_sensor_hours(source, output, checkpoint, trigger))
 
 
 @_command
-def _sliding_health(spark, predictions, output, checkpoint, trigger=LIVE, start="latest"):
+def _sliding_health(spark, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Track reporting and critical machines over the past hour."""
-    wait_for(windows.start_sliding_health(_stream(spark, predictions, start), output, checkpoint, trigger))
+    source = _stream(spark, predictions, start, checkpoint)
+    wait_for(windows.start_sliding_health(source, output, checkpoint, trigger))
 
 
 @_command
-def _sessions(spark, sensors, output, checkpoint, trigger=LIVE, start="latest"):
+def _sessions(spark, sensors, output, checkpoint, trigger=LIVE, start=None):
     """Cut each machine's readings into feeds separated by silence."""
-    wait_for(sessions.start_sessions(_stream(spark, sensors, start), output, checkpoint, trigger))
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(sessions.start_sessions(source, output, checkpoint, trigger))
 
 
 @_command
-def _distinct_readings(spark, sensors, output, checkpoint, trigger=LIVE, start="latest"):
+def _distinct_readings(spark, sensors, output, checkpoint, trigger=LIVE, start=None):
     """Pass readings on without their repeats."""
-    wait_for(repeats.start_dropping_repeats(_stream(spark, sensors, start), output, checkpoint, trigger))
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(repeats.start_dropping_repeats(source, output, checkpoint, trigger))
 
 
 @_command
-def _latency(spark, sensors, predictions, output, checkpoint, trigger=LIVE, start="latest"):
+def _latency(spark, sensors, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Measure how fast each reading is answered."""
-    sources = (_stream(spark, topic, start) for topic in (sensors, predictions))
+    sources = (_stream(spark, topic, start, checkpoint) for topic in (sensors, predictions))
     wait_for(latency.start_latency(*sources, output, checkpoint, trigger))
 
 
@@ -260,8 +269,13 @@ def _run(spark, query, data):
     return QUERIES[query](spark, data)
 
 
-def _stream(spark, topic: str, start: str) -> DataFrame:
-    return open_topic(topic, start).read_stream(spark)
+def _topic(spark, address: str, start: str | None, checkpoint: str) -> Topic:
+    topic = open_topic(address)
+    return topic.starting_at(start, spark, checkpoint) if start else topic
+
+
+def _stream(spark, address: str, start: str | None, checkpoint: str) -> DataFrame:
+    return _topic(spark, address, start, checkpoint).read_stream(spark)
 
 
 def _load(spark, paths: list[str]) -> Models:

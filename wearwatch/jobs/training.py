@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.models.evaluation import accuracy, r_squared, rmse
-from wearwatch.models.forests import FAILURE_FOREST, RUL_FOREST
+from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, RUL_FOREST, SavedForests
 from wearwatch.models.pipelines import TrainedForests, apply_pipeline, saved_trees
 from wearwatch.models.store import NO_SCALING, ModelStore
 from wearwatch.models.training import FOREST_DEPTH, FOREST_TREES, TrainingSet, concurrently
@@ -32,6 +34,9 @@ _MODELS = {
 _METRICS = {"r2": r_squared, "accuracy": accuracy}
 _SERVED = ("forest", "classifier")
 
+# Saved and fitted forests add up their trees in different orders.
+_TOLERANCE = 1e-9
+
 
 def train_and_publish(raw: DataFrame, output: str, sample: int | None = None) -> DataFrame:
     """Profile the log, fit and measure all four models, and put the two forests into service.
@@ -58,7 +63,7 @@ def train_and_publish(raw: DataFrame, output: str, sample: int | None = None) ->
 
     saved = _SERVED if training.size else ()
     if saved:
-        _publish(TrainedForests(*(results[name][0] for name in saved)), ModelStore(spark, output), spark)
+        _publish(TrainedForests(*(results[name][0] for name in saved)), output, test)
     else:
         log.warning("the log has no complete lines to train on; nothing was published")
     sizes = (training.size, test.count())
@@ -103,7 +108,8 @@ def retrain_and_promote(raw: DataFrame, store: ModelStore) -> DataFrame:
     if promoted:
         path = scratch_path(spark, "candidate")
         candidate.model.write().save(path)
-        store.replace_rul_forest(deployed, saved_trees(spark, candidate.model, path))
+        verify = partial(_verify, {RUL_FOREST: candidate.model}, test)
+        store.replace_rul_forest(deployed, saved_trees(spark, candidate.model, path), verify)
     rows = [
         ("candidate", candidate.test_rows, candidate.rmse, promoted),
         ("deployed", candidate.test_rows, deployed_rmse, not promoted),
@@ -111,10 +117,22 @@ def retrain_and_promote(raw: DataFrame, store: ModelStore) -> DataFrame:
     return small_table(spark, rows, "model string, test_rows bigint, rmse double, in_service boolean")
 
 
-def _publish(forests: TrainedForests, store: ModelStore, spark: SparkSession) -> None:
-    saved = forests.save(spark, f"{store.folder}/pipelines")
-    rul_trees = saved_trees(spark, forests.rul, f"{saved}/{RUL_FOREST}")
-    store.publish(NO_SCALING, rul_trees.union(saved_trees(spark, forests.failure, f"{saved}/{FAILURE_FOREST}")))
+def _publish(forests: TrainedForests, output: str, lines: DataFrame) -> None:
+    spark, fitted = lines.sparkSession, {RUL_FOREST: forests.rul, FAILURE_FOREST: forests.failure}
+    saved = forests.save(spark, f"{output}/pipelines")
+    rul_trees, failure_trees = (saved_trees(spark, model, f"{saved}/{name}") for name, model in fitted.items())
+    ModelStore(spark, output).publish(NO_SCALING, rul_trees.union(failure_trees), partial(_verify, fitted, lines))
+
+
+def _verify(fitted: Mapping[str, PipelineModel], lines: DataFrame, loaded: SavedForests) -> None:
+    """Fail unless the loaded forests predict for all the lines what the fitted ones do."""
+    compared = loaded.predict(lines.select("sensors"))
+    for name, model in fitted.items():
+        compared = apply_pipeline(model, compared, name)
+    differences = sum(F.abs(F.col(name) - F.col(OUTPUTS[name])) / (1 + F.abs(name)) for name in fitted)
+    worst = compared.agg(F.zeroifnull(F.max(differences))).first()[0]
+    if not worst <= _TOLERANCE:
+        raise RuntimeError(f"the saved forests differ from the fitted ones by up to {worst}; nothing was published")
 
 
 def _split_by_run(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -36,6 +36,8 @@ NO_SCALING = np.ones(len(SENSORS))
 # and depth 12 have 820,000.
 MAX_NODES = 5_000_000
 
+Check = Callable[[SavedForests], None]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -61,15 +63,7 @@ class ModelStore:
 
     def load(self, version: Version) -> SavedForests:
         """A version's forests, broadcast to the executors."""
-        trees = self._trees_of(version.number)
-        nodes = trees.agg(F.zeroifnull(F.sum(F.size("nodes")))).first()[0]
-        if nodes > MAX_NODES:
-            raise ValueError(f"model version {version.number} has {nodes} nodes; at most {MAX_NODES} can be served")
-        table = trees.toArrow().sort_by("tree_id")
-        forests = {name: table.filter(pc.field("forest") == name)["nodes"].combine_chunks() for name in OUTPUTS}
-        if not all(map(len, forests.values())):
-            raise ValueError(f"model version {version.number} lacks one of the forests {list(OUTPUTS)}")
-        return SavedForests(self._spark, version.number, np.array(version.sensor_std), forests)
+        return self._load(version.number, np.array(version.sensor_std))
 
     def newest(self) -> SavedForests:
         """The forests of the highest version."""
@@ -78,10 +72,11 @@ class ModelStore:
             raise LookupError(f"no model version has been published in {self.folder}")
         return self.load(versions[-1])
 
-    def publish(self, sensor_std: np.ndarray, trees: DataFrame) -> int:
+    def publish(self, sensor_std: np.ndarray, trees: DataFrame, check: Check | None = None) -> int:
         """Put `forest` and `nodes` rows into service as a new version, and return its number.
 
-        The version's row is written last, so scorers never see a version without all its trees.
+        The version's row is written last, so scorers never see a version without all its trees,
+        nor one for which `check`, given the forests as loaded from the store, has raised an error.
         Numbers that an interrupted attempt has used for trees are not used again.
         """
         for path in (self._versions_path, self._trees_path):
@@ -92,18 +87,20 @@ class ModelStore:
         tree_id = F.monotonically_increasing_id() + (last_tree or 0) + 1
         in_one_file = trees.repartition(1).select(tree_id.alias("tree_id"), version, "forest", "nodes")
         in_one_file.write.mode("append").parquet(self._trees_path)
+        if check:
+            check(self._load(number, sensor_std))
         self._spark.range(1, numPartitions=1).select(
             version, F.current_timestamp().alias("saved_at"), per_sensor(sensor_std).alias("sensor_std")
         ).write.mode("append").parquet(self._versions_path)
         return number
 
-    def replace_rul_forest(self, base: SavedForests, trees: DataFrame) -> int:
+    def replace_rul_forest(self, base: SavedForests, trees: DataFrame, check: Check | None = None) -> int:
         """Publish RUL trees that need no scaling, together with the failure forest of `base`.
 
         A version has only one scaling, so that of `base` is folded into the trees that are kept.
         """
         kept = self._trees_of(base.version).where(F.col("forest") == FAILURE_FOREST)
-        return self.publish(NO_SCALING, trees.union(fold_scaling(kept, base.sensor_std, operator.truediv)))
+        return self.publish(NO_SCALING, trees.union(fold_scaling(kept, base.sensor_std, operator.truediv)), check)
 
     def copy_to(self, folder: str) -> ModelStore:
         """A new store with the same versions, to try a promotion without touching this one."""
@@ -111,6 +108,17 @@ class ModelStore:
         self._version_rows().write.parquet(table_path(folder, "model_versions"))
         return ModelStore(self._spark, folder)
 
+    def _load(self, number: int, sensor_std: np.ndarray) -> SavedForests:
+        trees = self._trees_of(number)
+        nodes = trees.agg(F.zeroifnull(F.sum(F.size("nodes")))).first()[0]
+        if nodes > MAX_NODES:
+            raise ValueError(f"model version {number} has {nodes} nodes; at most {MAX_NODES} can be served")
+        table = trees.toArrow().sort_by("tree_id")
+        forests = {name: table.filter(pc.field("forest") == name)["nodes"].combine_chunks() for name in OUTPUTS}
+        if not all(map(len, forests.values())):
+            raise ValueError(f"model version {number} lacks one of the forests {list(OUTPUTS)}")
+        return SavedForests(self._spark, number, sensor_std, forests)
+
     def _version_rows(self) -> DataFrame:
         return self._spark.read.schema(VERSIONS_SCHEMA).parquet(self._versions_path)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,10 @@ def smooth(predictions: DataFrame, divisor: float = 5.0) -> DataFrame:
     def chain(start: Column, tail: Column) -> Column:
         return tail["end"] + F.zeroifnull(tail["decay"] * start - tail["decay"] * tail["first"])
 
-    chains = tails.withColumn("tails", F.collect_list(F.struct("first", "end", "decay")).over(series.tails_so_far))
+    # After a few thousand rows the decay is exactly 0, so a chain need not reach back past such a tail.
+    linked = Window.partitionBy("mid", "fresh_starts").orderBy(CHUNK)
+    chains = tails.withColumn("fresh_starts", F.count_if(F.col("decay") == 0).over(series.tails_so_far))
+    chains = chains.withColumn("tails", F.collect_list(F.struct("first", "end", "decay")).over(linked))
     seeded = series.carry(series.chunked, chains, F.aggregate("tails", F.lit(None).cast("double"), chain))
     smoothed = _smooth_chunks(series, seeded.withColumn("start", F.coalesce("carried", "rul")).drop("carried"), divisor)
     return smoothed.select(*POSITION, "mid", "rul", "smoothed", health_band(F.col("smoothed")).alias("smoothed_status"))

@@ -42,9 +42,10 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
+    """Create a folder and its parents, unless something is at the path."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    if not system.exists(location):
+        system.mkdirs(location)
 
 
 class OwnFolder:

@@ -6,6 +6,7 @@ Both kinds give and take the columns of `MESSAGE_SCHEMA`, so a job does not know
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wearwatch.operators.ordered import OrderedRows, row_count
 from wearwatch.schema import ENVELOPE, MESSAGE_SCHEMA, POSITION
 from wearwatch.sources import files
-from wearwatch.sources.tables import spread_small_file
+from wearwatch.sources.tables import SnapshotTable, spread_small_file
 
 KAFKA_FORMAT = "kafka"
 
@@ -28,22 +29,25 @@ _BATCH_BYTES_PER_CORE = 512 * 2**20
 class KafkaTopic:
     """A topic on a Kafka cluster; needs Spark's `spark-sql-kafka` package.
 
-    A new stream starts at `starting_offsets`, and offsets that the broker has lost do not stop it.
+    A new stream starts at the latest offsets, and offsets that the broker has lost do not stop it.
     `options` go to the connector, for example `maxOffsetsPerTrigger` or `kafka.linger.ms`.
     """
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def starting_at(self, position: str, spark: SparkSession, checkpoint: str) -> KafkaTopic:
+        """The topic for a new stream that starts at 'earliest', 'latest' or offsets given as JSON."""
+        return replace(self, options={**self.options, "startingOffsets": position})
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the broker still has."""
         return self._load(spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
-        return self._load(spark.readStream.option("startingOffsets", self.starting_offsets))
+        return self._load(spark.readStream.option("startingOffsets", "latest"))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes each message at least once. The broker assigns new positions."""
@@ -89,6 +93,23 @@ class StoredTopic:
     path: str
     partitions: int = 64
     options: Mapping[str, str] = field(default_factory=dict)
+    # Streams skip the messages that arrived up to this many microseconds after the epoch.
+    skip_until: int | None = None
+
+    def starting_at(self, position: str, spark: SparkSession, checkpoint: str) -> StoredTopic:
+        """The topic for a new stream that starts at 'earliest' or 'latest'.
+
+        Where the topic ended is kept with the checkpoint, so that a restart skips nothing more.
+        """
+        if position not in ("earliest", "latest"):
+            raise ValueError(f"a stored topic can start at 'earliest' or 'latest', not at {position!r}")
+        if position == "earliest":
+            return replace(self, skip_until=None)
+        end = SnapshotTable(spark, f"{checkpoint}/start-{zlib.crc32(self.path.encode()):08x}")
+        if not end.is_started():
+            files.make_folder(spark, self.path)
+            end.replace(self.read(spark).agg(F.unix_micros(F.max("record_ts")).alias("skip_until")))
+        return replace(self, skip_until=end.read().first()["skip_until"])
 
     def in_batches(self, spark: SparkSession) -> StoredTopic:
         """The topic with its backlog cut into batches, so that a stream saves its progress as it goes.
@@ -106,6 +127,8 @@ class StoredTopic:
         """The stored messages, and those of files that are added later."""
         source = _matching_only(self.path) if files.is_file(spark, self.path) else self.path
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(source)
+        if self.skip_until is not None:
+            messages = messages.where(F.col("record_ts") > F.timestamp_micros(F.lit(self.skip_until)))
         return spread_small_file(messages, self.path, POSITION)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -141,7 +164,7 @@ class StoredTopic:
 Topic = KafkaTopic | StoredTopic
 
 
-def open_topic(address: str, starting_offsets: str = "latest") -> Topic:
+def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name` or at a path; `?option=value` may follow."""
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
@@ -150,7 +173,7 @@ def open_topic(address: str, starting_offsets: str = "latest") -> Topic:
         return StoredTopic(location, options=options)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), starting_offsets, options)
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
 
 
 def _matching_only(path: str) -> str:
