@@ -90,6 +90,22 @@ def failure_metrics(lines: DataFrame, versions: Sequence[SavedForests]) -> DataF
     )
 
 
+def calibration(lines: DataFrame, versions: Sequence[SavedForests], bins: int = 10) -> DataFrame:
+    """Per version and range of predicted chance: the mean prediction against the share that did fail."""
+    chance = F.col("predicted")
+    bin_no = F.least(F.floor(chance * bins), F.lit(bins - 1))
+    return (
+        _by_version(lines, versions, SavedForests.failure_prob, FAILURE)
+        .groupBy("model_version", (bin_no / bins).alias("chance_from"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.avg(chance).alias("mean_chance"),
+            F.avg(FAILURE).alias("failure_rate"),
+            F.avg((chance - F.col(FAILURE)) ** 2).alias("brier_score"),
+        )
+    )
+
+
 def threshold_sweep(lines: DataFrame, models: SavedForests, thresholds: Sequence[int] = ALERT_THRESHOLDS) -> DataFrame:
     """For each threshold on predicted hours: the failing lines it catches and misses, and its false alarms."""
     outcomes = [

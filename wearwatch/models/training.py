@@ -26,8 +26,9 @@ FOREST_DEPTH = 12
 BOOSTING = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 5, "maxBins": 32, "subsamplingRate": 1.0, "lossType": "squared"}
 
 # Every partition sends statistics for every open node, so small ones cost more than they save.
-_FEWEST_LINES_PER_PARTITION = 1_000
+_FEWEST_LINES_PER_PARTITION = 7_000
 _MOST_LINES_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 3
 _CONCURRENT_FITS = 4
 
 _RAW, _SCALED, _VARYING = "raw_features", "features", "varying_features"
@@ -48,7 +49,7 @@ class TrainingSet:
     def __init__(self, lines: DataFrame):
         self.size = lines.count()
         busy = min(lines.sparkSession.sparkContext.defaultParallelism, self.size // _FEWEST_LINES_PER_PARTITION)
-        partitions = max(1, busy, math.ceil(self.size / _MOST_LINES_PER_PARTITION))
+        partitions = max(_MIN_PARTITIONS, busy, math.ceil(self.size / _MOST_LINES_PER_PARTITION))
         placed = lines.repartition(partitions, "line_no").sortWithinPartitions("line_no")
         labelled = placed.select("sensors", HOURS, F.col(FAILURE).alias(FAILURE, metadata=_TWO_CLASSES))
         self._assembler = VectorAssembler(inputCols=list(SENSORS), outputCol=_RAW)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.aggregates import last_to_arrive
 from wearwatch.functions.sensors import per_sensor, sensor_name
+from wearwatch.functions.times import hours_between
 from wearwatch.operators.messages import decode_readings
 from wearwatch.operators.ordered import OrderedRows, last_known, previous, total
 from wearwatch.operators.profile import SensorStatistics
@@ -23,25 +24,25 @@ def track_alerts(predictions: DataFrame, state: DataFrame | None = None) -> tupl
     A machine alerts when it turns critical and not again until it has been normal, so one that
     hovers around the threshold alerts once. Warnings and NaN change nothing.
     """
-    decisive = predictions.where((F.col("status") != "warning") & ~F.isnan("rul"))
-    events = decisive.select(
-        "mid", *ENVELOPE, "rul", (F.col("status") == "critical").alias("critical"), F.lit(0).alias("alerts")
-    )
-    if state is not None:
-        # A machine's state has no envelope, so it comes before all its messages.
-        events = events.unionByName(state, allowMissingColumns=True)
-    is_change = ~F.col("critical").eqNullSafe(F.col("was_critical"))
-    raises = is_change & F.col("critical") & F.col("record_ts").isNotNull()
-    changes = materialize(
-        OrderedRows.of(events, ["mid"], ARRIVAL_ORDER)
-        .look_back(was_critical=previous(F.col("critical")))
-        .with_columns(alerts=F.col("alerts") + raises.cast("bigint"))
-        .look_back(earlier=total(F.col("alerts")))
-        .rows.where(is_change)
+    changes = _changes(predictions, state)
+    return (
+        changes.where("raises").select("mid", "alert_no", *ENVELOPE, "rul"),
+        changes.groupBy("mid").agg(last_to_arrive("critical").alias("critical"), F.max("alert_no").alias("alerts")),
     )
+
+
+def resolution_times(predictions: DataFrame) -> DataFrame:
+    """For each alert: when its machine was normal again and how long that took; null while it is open."""
+    raised_at, resolved_at = F.min("record_ts"), F.max(F.when(~F.col("critical"), F.col("record_ts")))
     return (
-        changes.where(raises).select("mid", (F.col("earlier") + 1).alias("alert_no"), *ENVELOPE, "rul"),
-        changes.groupBy("mid").agg(last_to_arrive("critical").alias("critical"), F.sum("alerts").alias("alerts")),
+        _changes(predictions)
+        .where(F.col("alert_no") > 0)
+        .groupBy("mid", "alert_no")
+        .agg(
+            raised_at.alias("raised_at"),
+            resolved_at.alias("resolved_at"),
+            hours_between(raised_at, resolved_at).alias("hours_to_resolve"),
+        )
     )
 
 
@@ -76,6 +77,27 @@ def explain_alerts(alerts: DataFrame, sensor_messages: DataFrame, healthy: Senso
     )
 
 
+def _changes(predictions: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The messages at which a machine turns critical or normal, with the number of its latest alert."""
+    decisive = predictions.where((F.col("status") != "warning") & ~F.isnan("rul"))
+    events = decisive.select(
+        "mid", *ENVELOPE, "rul", (F.col("status") == "critical").alias("critical"), F.lit(0).alias("alerts")
+    )
+    if state is not None:
+        # A machine's state has no envelope, so it comes before all its messages.
+        events = events.unionByName(state, allowMissingColumns=True)
+    is_change = ~F.col("critical").eqNullSafe(F.col("was_critical"))
+    raises = is_change & F.col("critical") & F.col("record_ts").isNotNull()
+    counted = (
+        OrderedRows.of(events, ["mid"], ARRIVAL_ORDER)
+        .look_back(was_critical=previous(F.col("critical")))
+        .with_columns(raises=raises, alerts=F.col("alerts") + raises.cast("bigint"))
+        .look_back(earlier=total(F.col("alerts")))
+        .with_columns(alert_no=F.col("earlier") + F.col("alerts"))
+    )
+    return materialize(counted.rows.where(is_change).select("mid", *ENVELOPE, "rul", "critical", "raises", "alert_no"))
+
+
 def _last_reading_before(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """An as-of join: each alert with the position of its machine's last reading up to that time."""
     timeline = readings.select("mid", *ENVELOPE).unionByName(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.aggregates import last_to_arrive
 from wearwatch.functions.health import BANDS
 from wearwatch.functions.numbers import nan_to_null
-from wearwatch.functions.times import DAY, micros, micros_between, utc_date
+from wearwatch.functions.times import DAY, HOUR, micros, micros_between, utc_date, utc_week_start
 from wearwatch.operators.ordered import OrderedRows, previous, total
 from wearwatch.schema import ARRIVAL_ORDER
 from wearwatch.sources.scratch import materialize
@@ -42,6 +42,28 @@ def band_episodes(predictions: DataFrame) -> DataFrame:
     )
 
 
+def weekly_hours_in_band(predictions: DataFrame) -> DataFrame:
+    """The hours that each machine spent in each band in every week, from Monday.
+
+    A band holds from the arrival that set it until the next change, or the fleet's last prediction.
+    """
+    stored = materialize(predictions.select("mid", *ARRIVAL_ORDER, "status", "rul"))
+    until = F.coalesce("ended_at", stored.agg(F.max("record_ts")).scalar())
+    mondays = F.sequence(F.unix_date(utc_week_start("started_at")), F.unix_date(utc_date("until")), F.lit(7))
+    monday = F.col("monday").cast("bigint")
+    enters = F.greatest(F.unix_micros("started_at"), monday * micros(DAY))
+    leaves = F.least(F.unix_micros("until"), (monday + 7) * micros(DAY))
+    spent = (F.zeroifnull(F.sum(F.when(F.col("status") == band, leaves - enters))) for band in BANDS)
+    return (
+        band_episodes(stored)
+        .withColumn("until", until)
+        .withColumn("monday", F.explode(mondays))
+        .where(enters < leaves)
+        .groupBy("mid", F.date_from_unix_date("monday").alias("week_start"))
+        .agg(*((time / micros(HOUR)).alias(f"{band}_hours") for band, time in zip(BANDS, spent)))
+    )
+
+
 def daily_health(predictions: DataFrame) -> DataFrame:
     """Machines by band at the end of every day, quiet days included, and how many reported that day.
 

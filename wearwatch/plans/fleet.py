@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.health import WARNING_HOURS
 from wearwatch.jobs.messages import load_newest_predictions
 from wearwatch.operators import fleet, fleet_history, forecast
-from wearwatch.operators.alerts import explain_alerts, track_alerts
+from wearwatch.operators.alerts import explain_alerts, resolution_times, track_alerts
 from wearwatch.operators.messages import decode_predictions, machine_readings
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans import inputs
@@ -72,6 +72,11 @@ def health_band_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(episodes, scratch_path(spark, "episodes"))
 
 
+def weekly_time_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours of every week each machine was critical, under warning and normal."""
+    return fleet_history.weekly_hours_in_band(inputs.predictions(spark, data_dir))
+
+
 def daily_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's counts by band as they stood at the end of every day."""
     return fleet_history.daily_health(inputs.predictions(spark, data_dir))
@@ -99,3 +104,8 @@ def explain_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     healthy = sensor_statistics(inputs.complete_lines(spark, data_dir).where(F.col(HOURS) >= WARNING_HOURS))
     alerts, _ = track_alerts(inputs.predictions(spark, data_dir))
     return explain_alerts(alerts, inputs.sensor_messages(spark, data_dir), healthy)
+
+
+def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each critical alert stayed open until its machine was normal again."""
+    return resolution_times(inputs.predictions(spark, data_dir))

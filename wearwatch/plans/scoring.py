@@ -76,6 +76,11 @@ def backtest_failure_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.failure_metrics(inputs.complete_lines(spark, data_dir), inputs.all_models(spark, data_dir))
 
 
+def failure_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved classifier's chances can be taken at face value: predicted against true rates."""
+    return evaluation.calibration(inputs.complete_lines(spark, data_dir), inputs.all_models(spark, data_dir))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures caught and false alarms for alert thresholds from 10 to 150 predicted hours."""
     return evaluation.threshold_sweep(inputs.complete_lines(spark, data_dir), inputs.newest_models(spark, data_dir))
