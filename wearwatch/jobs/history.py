@@ -22,7 +22,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
     Staged lines are numbered from 1 by file name and position.
     """
-    if not files.exists(spark, f"{path}/staged"):
+    if files.is_file(spark, path) or not files.exists(spark, f"{path}/staged"):
         return read_table(spark, path, spread_by=["line_no"])
     staged = SnapshotTable(spark, f"{path}/staged").read()
     return numbered(staged, ["file_name", "file_position"], "line_no").select("line_no", "ts_text", *SENSORS, "rul")
