@@ -1,6 +1,8 @@
 """The whole chain, from CSV exports to the maintenance queue, mostly through the command line."""
 
 import csv
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,9 +15,11 @@ from tests.compare import assert_same, rows_of, run_sql
 from wearwatch import cli
 from wearwatch.operators.messages import decode_readings
 from wearwatch.plans import inputs, scoring, streams
+from wearwatch.plans.catalog import QUERIES
 from wearwatch.plans.sql import statement
 from wearwatch.schema import HOURS, POSITION
 from wearwatch.session import settings_changed
+from wearwatch.sources.tables import SnapshotTable
 from wearwatch.sources.topics import KafkaTopic, StoredTopic, open_topic
 
 
@@ -117,6 +121,28 @@ def test_streaming_commands_store_what_their_views_show(
     assert_same(wearwatch("show", view=view, output=places["output"]).select(*expected.schema.names), expected)
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", documentation, re.MULTILINE) == list(QUERIES)
+
+
+def test_batch_commands_store_their_results(spark, wearwatch, small_data, paths, tmp_path):
+    def expected(query):
+        return run_sql(statement(query), small_data)
+
+    wearwatch("prepare", log=paths["log"], output=tmp_path / "csv", files=1)
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == expected("prepare_history").num_rows
+    wearwatch("decode", sensors=paths["sensors"], output=tmp_path / "decoded")
+    assert spark.read.parquet(f"{tmp_path}/decoded/table=readings").count() == expected(
+        "decode_sensor_messages"
+    ).num_rows
+    wearwatch("score", sensors=paths["sensors"], models=small_data, output=tmp_path / "scores")
+    assert_same(spark.read.parquet(str(tmp_path / "scores")), expected("score_readings_batch"))
+    wearwatch("load-fleet", predictions=paths["predictions"], output=tmp_path / "fleet")
+    newest = expected("merge_fleet_state_by_event_time")
+    assert_same(SnapshotTable(spark, str(tmp_path / "fleet")).read().select(*newest.schema.names), newest)
+
+
 def test_a_query_runs_by_name(wearwatch, small_data):
     result = wearwatch("run", query="fleet_summary", data=small_data)
     assert_same(result, run_sql(statement("fleet_summary"), small_data))

@@ -46,7 +46,7 @@ class FleetTables:
         return fleet.distribution(self.fleet.read())
 
     def queue(self) -> DataFrame:
-        """All machines, most urgent first."""
+        """All machines, most urgent first. Ranking uses scratch space, so poll it inside a `scratch_scope`."""
         return fleet.queue(self.fleet.read())
 
     def trends(self) -> DataFrame:
