@@ -260,7 +260,9 @@ def test_latency_whichever_stream_is_ahead(spark, sensors, answers, output, chec
     expect(latency.read_latencies(spark, output), "stream_scoring_latency")
 
 
-@pytest.mark.parametrize("start", [monitor.start_monitor, alerts.start_alerts, windows.start_sliding_health])
+@pytest.mark.parametrize(
+    "start", [monitor.start_monitor, alerts.start_alerts, windows.start_sliding_health, scorer.start_audit]
+)
 def test_an_output_refuses_a_stream_with_another_checkpoint(answers, output, tmp_path, start):
     answers.deliver(message_rows([prediction("a", 1)]))
     wait_for(start(answers.stream(), output, str(tmp_path / "first"), CATCH_UP))
@@ -268,6 +270,13 @@ def test_an_output_refuses_a_stream_with_another_checkpoint(answers, output, tmp
         wait_for(start(answers.stream(), output, str(tmp_path / "second"), CATCH_UP))
 
 
+def test_a_stream_that_never_had_a_batch_can_start_again(spark, sensors, output, checkpoint):
+    scorer.start_audit(sensors.stream(), output, checkpoint).stop()
+    sensors.deliver(message_rows([reading()]))
+    wait_for(scorer.start_audit(sensors.stream(), output, checkpoint, CATCH_UP))
+    assert scorer.read_audit(spark, output).count() == 1
+
+
 def test_a_batch_without_readings_publishes_nothing(spark, awkward, sensors, output, checkpoint):
     sensors.deliver(MESSAGES.empty_table())
     sensors.deliver(message_rows([b"ping"]))

@@ -39,8 +39,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
 
 def export_prepared(raw: DataFrame, output: str, file_count: int | None = None) -> DataFrame:
     """Write the prepared history, incomplete lines included, as CSV to a new folder, and return it."""
-    if files.exists(raw.sparkSession, output):
-        raise FileExistsError(f"{output} exists already")
+    files.require_absent(raw.sparkSession, output)
     prepared = prepared_table(with_runs(clean_lines(raw)))
     export_csv(prepared, output, file_count)
     return prepared

@@ -19,6 +19,7 @@ from wearwatch.models.validation import best_trial, try_forests
 from wearwatch.operators import profile
 from wearwatch.operators.history import clean_lines, complete_lines, with_runs
 from wearwatch.operators.sampling import sample_lines, split
+from wearwatch.sources import files
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import SnapshotTable, small_table
 
@@ -86,6 +87,7 @@ def tune_forest(
     raw: DataFrame, output: str, trees: Sequence[int] = (20, 50), depths: Sequence[int] = (4, 8, 12)
 ) -> DataFrame:
     """Compare forest sizes on held-out runs, and save the best, with its scaling, as a new pipeline."""
+    files.require_absent(raw.sparkSession, output)
     trials = try_forests(*_split_by_run(raw), trees, depths)
     best = best_trial(trials)
     if best:

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail now, rather than after the work, if an output is in the way."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     system, location = _locate(spark, path)

@@ -45,6 +45,11 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's streaming file sink has written to the folder; readers then see only the sink's files."""
+    return files.any_match(spark, f"{path}/_spark_metadata", "[0-9]*")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of computed rows, such as model scores, as a DataFrame."""
     struct = StructType.fromDDL(schema)

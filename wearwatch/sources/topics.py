@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearwatch.operators.ordered import OrderedRows, row_count
-from wearwatch.schema import ENVELOPE, MESSAGE_SCHEMA, POSITION
+from wearwatch.schema import MESSAGE_SCHEMA, POSITION
 from wearwatch.sources import files
-from wearwatch.sources.tables import SnapshotTable, spread_small_file
+from wearwatch.sources.tables import SnapshotTable, is_stream_output, spread_small_file
 
 KAFKA_FORMAT = "kafka"
 
@@ -86,8 +86,7 @@ class StoredTopic:
     """A topic kept as a Parquet file or folder: an archive, or a landing zone that files arrive in.
 
     A new stream takes everything already there as its first batch, so the order of the files does
-    not matter. A folder is filled either by one stream or by `publish`, because Spark reads only a
-    stream's own files from a folder that it writes to.
+    not matter. A folder is filled either by one stream or by `publish`.
     """
 
     path: str
@@ -131,16 +130,14 @@ class StoredTopic:
             messages = messages.where(F.col("record_ts") > F.timestamp_micros(F.lit(self.skip_until)))
         return spread_small_file(messages, self.path, POSITION)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that stores each message exactly once, under the envelope it comes with."""
-        return messages.select(*ENVELOPE, "msg_key", "payload").writeStream.format("parquet").option("path", self.path)
-
     def publish(self, rows: DataFrame, key: Column, payload: Column, order: list[str]) -> None:
         """Append a message per row, each key to one partition and in the given order.
 
         Offsets carry the order, so even a single key is numbered and written by many tasks.
         """
         spark = rows.sparkSession
+        if is_stream_output(spark, self.path):
+            raise ValueError(f"a stream writes to {self.path}, so its readers would not see these messages")
         files.make_folder(spark, self.path)
         ends = (
             self.read(spark)

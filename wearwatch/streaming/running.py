@@ -1,11 +1,11 @@
-"""What all streaming jobs share: triggers, starting, and batches that are safe to repeat."""
+"""What all streaming jobs share: triggers, starting or resuming, and batches that are safe to repeat."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,7 +14,8 @@ from wearwatch.models.scoring import SCORING_INTERVAL
 from wearwatch.session import settings_changed
 from wearwatch.sources import files
 from wearwatch.sources.scratch import scratch_scope
-from wearwatch.sources.tables import BatchTable, SnapshotTable
+from wearwatch.sources.tables import BatchTable, SnapshotTable, is_stream_output
+from wearwatch.sources.topics import StoredTopic, Topic
 
 Trigger = Mapping[str, str | bool]
 
@@ -37,14 +38,18 @@ _AGGREGATE_DEFAULTS = {
 }
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Start a stream, or resume it if the checkpoint exists."""
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def start_appending(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append a stream to a Parquet table; Spark's file log makes each row count exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+    if _is_new(rows.sparkSession, checkpoint) and is_stream_output(rows.sparkSession, path):
+        raise _foreign_output(path, checkpoint)
+    return _start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+
+
+def start_publishing(messages: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Publish a stream: to a stored topic exactly once and with its envelopes, to Kafka at least once."""
+    if isinstance(topic, StoredTopic):
+        return start_appending(messages, topic.path, checkpoint, trigger)
+    return _start(topic.stream_writer(messages), checkpoint, trigger)
 
 
 def start_batches(
@@ -55,13 +60,10 @@ def start_batches(
     trigger: Trigger,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to `store`, which keeps `table` and sees the last batch again after a crash.
-
-    Tables know a batch by its number, so one that another stream has filled would swallow new batches.
-    """
+    """Hand each micro-batch to `store`, which keeps `table` and sees the last batch again after a crash."""
     spark = rows.sparkSession
-    if not files.any_match(spark, f"{checkpoint}/offsets", "[0-9]*") and table.is_started():
-        raise FileExistsError(f"{table.path} was not written under the checkpoint {checkpoint}")
+    if _is_new(spark, checkpoint) and table.is_started():
+        raise _foreign_output(table.path, checkpoint)
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -70,7 +72,7 @@ def start_batches(
     unset = {name: value for name, value in _AGGREGATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     # A stream copies the session's settings as it starts.
     with settings_changed(spark, unset if mode == "update" else {}):
-        return start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
+        return _start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
 
 
 def start_logging_updates(aggregates: DataFrame, log: BatchTable, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -104,3 +106,16 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _is_new(spark: SparkSession, checkpoint: str) -> bool:
+    return not files.any_match(spark, f"{checkpoint}/offsets", "[0-9]*")
+
+
+def _foreign_output(path: str, checkpoint: str) -> FileExistsError:
+    """Outputs know a batch by its number, so one that another stream has filled would swallow new batches."""
+    return FileExistsError(f"{path} was not written under the checkpoint {checkpoint}")

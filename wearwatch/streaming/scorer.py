@@ -22,7 +22,7 @@ from wearwatch.operators.profile import SensorStatistics
 from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA
 from wearwatch.sources.tables import BatchTable
 from wearwatch.sources.topics import Topic
-from wearwatch.streaming.running import LIVE, Trigger, start, start_appending, start_batches
+from wearwatch.streaming.running import LIVE, Trigger, start_appending, start_batches, start_publishing
 
 _VERSIONED_SCHEMA = (
     f"{ENVELOPE_SCHEMA}, mid string, ts_text string, model_version bigint, status_label string, rul_pred double"
@@ -39,7 +39,7 @@ def start_scorer(
 ) -> StreamingQuery:
     """Publish one prediction message per reading. Malformed messages are skipped."""
     outgoing = encode_predictions(score(decode_readings(messages), models))
-    return start(predictions.stream_writer(outgoing), checkpoint, trigger)
+    return start_publishing(outgoing, predictions, checkpoint, trigger)
 
 
 def start_versioned_scorer(
