@@ -83,7 +83,7 @@ def test_a_second_load_replaces_the_first(spark, tmp_path):
 
 
 def test_a_file_that_many_tasks_read_keeps_its_line_order(spark, tmp_path):
-    files = {name: [HEADER, *(csv_line(n, f"{name}{n}", 1) for n in range(300))] for name in "ba"}
+    files = {name: [HEADER, *(csv_line(n, f"{name}{n}", 1) + "\n" * (n % 2) for n in range(300))] for name in "ba"}
     with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         ingest_exports(spark, export_folder(tmp_path / "in", files), str(tmp_path / "out"))
     expected = list(enumerate((f"{name}{n}" for name in "ab" for n in range(300)), start=1))

@@ -7,25 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.operators.history import clean_lines, prepared_table, unseen_lines, with_runs
-from wearwatch.operators.ordered import numbered
-from wearwatch.schema import FAILURE, SENSORS
+from wearwatch.operators.history import as_raw_log, clean_lines, prepared_table, unseen_lines, with_runs
+from wearwatch.schema import FAILURE
 from wearwatch.sources import files
-from wearwatch.sources.csv_files import check_headers, export_csv, read_exports
+from wearwatch.sources.csv_files import check_headers, export_csv, read_lines, split_lines
 from wearwatch.sources.tables import SnapshotTable, read_table
 
 log = logging.getLogger(__name__)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log: a Parquet table of text cells, or what `ingest_exports` has staged in a folder.
-
-    Staged lines are numbered from 1 by file name and position.
-    """
+    """The raw log: a Parquet table of text cells, or what `ingest_exports` has staged in a folder."""
     if files.is_file(spark, path) or not files.exists(spark, f"{path}/staged"):
         return read_table(spark, path, spread_by=["line_no"])
-    staged = SnapshotTable(spark, f"{path}/staged").read()
-    return numbered(staged, ["file_name", "file_position"], "line_no").select("line_no", "ts_text", *SENSORS, "rul")
+    return as_raw_log(SnapshotTable(spark, f"{path}/staged").read())
 
 
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
@@ -34,7 +29,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     Returns the staged table. `output/files` says which files were accepted or refused.
     """
     staged = SnapshotTable(spark, f"{output}/staged").replace(_accepted_lines(spark, exports, output))
-    return staged.drop("file_position")
+    return staged.drop("block", "row")
 
 
 def export_prepared(raw: DataFrame, output: str, file_count: int | None = None) -> DataFrame:
@@ -78,8 +73,9 @@ def additions_by_run(prepared: DataFrame) -> DataFrame:
 
 
 def _accepted_lines(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    headers = SnapshotTable(spark, f"{output}/files").replace(check_headers(spark, exports))
+    lines = read_lines(spark, exports)
+    headers = SnapshotTable(spark, f"{output}/files").replace(check_headers(lines))
     refused = headers.where(~F.col("accepted")).count()
     if refused:
         log.warning("refused %d file(s) whose header has the wrong width; see %s/files", refused, output)
-    return read_exports(spark, exports, headers)
+    return split_lines(lines, headers)

@@ -15,7 +15,9 @@ from wearwatch.functions.numbers import parse_number, parse_numbers
 from wearwatch.functions.sensors import has_gaps, sensor_array, widen
 from wearwatch.operators.ordered import CutPoints, OrderedRows, numbered, previous, row_count, total
 from wearwatch.operators.rows import computed_once
-from wearwatch.schema import FAILURE, HOURS, LOG_ORDER
+from wearwatch.schema import FAILURE, HOURS, LOG_ORDER, SENSORS
+from wearwatch.sources.csv_files import EXPORT_ORDER
+from wearwatch.sources.scratch import materialize
 
 # A rise in RUL of more than this many hours starts a run.
 RESET_JUMP_HOURS = 1.0
@@ -28,6 +30,15 @@ DECIMALS = 3
 MAX_LISTED_RESETS = 50_000
 
 
+def as_raw_log(staged: DataFrame) -> DataFrame:
+    """Stored export lines as a raw log, numbered from 1 by file name and position. Only blocks are sorted."""
+    place = ["file_name", "block"]
+    blocks = staged.groupBy(*place).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    offsets = materialize(OrderedRows.of(blocks, [], place).look_back(earlier=total(F.col("lines"))).rows)
+    line_no = F.col("earlier") + F.col("row") - F.col("first_row") + 1
+    return staged.join(offsets, place).select(line_no.alias("line_no"), "ts_text", *SENSORS, "rul")
+
+
 def parse_log(raw: DataFrame) -> DataFrame:
     """The log's text cells as unrounded numbers, in `sensors` and `rul`; anything else is null."""
     return _with_numbers(raw, ["line_no", "ts_text"])
@@ -92,9 +103,9 @@ def unseen_lines(stored: DataFrame, exported: DataFrame) -> DataFrame:
     Exports overlap, so a reading is known by its time text: lines without one are skipped, and of
     several with the same one the first, by file name and then position, is taken.
     """
-    first = F.min_by(F.struct("file_name", "sensors", "rul"), F.struct("file_name", "file_position"))
+    first = F.min_by(F.struct("file_name", "sensors", "rul"), F.struct(*EXPORT_ORDER))
     unseen = (
-        _with_numbers(exported, ["file_name", "file_position", "ts_text"], DECIMALS)
+        _with_numbers(exported, [*EXPORT_ORDER, "ts_text"], DECIMALS)
         .where(F.col("ts_text").isNotNull())
         .groupBy("ts_text")
         .agg(first.alias("line"))

@@ -1,7 +1,7 @@
 """The rig's CSV exports, and the CSV export of the prepared history.
 
 An export is a file, or a `file_name=<name>` folder that holds one in pieces, ordered by their names.
-Exports are read as text lines. Spark's CSV reader cannot show each file's own header, and a single
+Exports are read as text lines: Spark's CSV reader cannot show each file's own header, and a single
 runaway line makes it fail the whole load.
 """
 
@@ -15,23 +15,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.schema import SENSORS
+from wearwatch.sources.files import any_match
 
 # Header names differ from export to export, so fields are named by position.
 EXPORT_COLUMNS = ("source_index", "ts_text", *SENSORS, "rul")
+EXPORT_ORDER = ("file_name", "block", "row")
 
 # A comma and the field after it. Commas do not count inside quotes, where quotes are doubled.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTING = r'^"|"\z|"(")'
 
 
-def check_headers(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` of the exports in a folder, with its `file_name` and the `block` of input it is in."""
+    piece = F.col("_metadata.file_name")
+    if any_match(spark, folder, "file_name=*"):
+        text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
+    else:
+        # Spark reports names percent-encoded; a plus in them is a real plus.
+        text, name = spark.read.text(folder), F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
+    block = F.struct(piece.alias("piece"), F.col("_metadata.file_block_start").alias("start"))
+    return text.select(name.alias("file_name"), block.alias("block"), F.col("value").alias("line"))
+
+
+def check_headers(lines: DataFrame) -> DataFrame:
     """One row per non-empty export: `file_name`, `header_fields` and whether it is `accepted`.
 
     Naming fields by position would mislabel every sensor after a missing or extra one, so a file
     is accepted only if its header has exactly the expected number of fields.
     """
-    first_blocks = _read_lines(spark, folder).where(F.col("file_position.block") == 0)
-    width = F.min_by(F.size(_fields(F.col("line"))), "file_position.piece")
+    first_blocks = lines.where(F.col("block.start") == 0)
+    width = F.min_by(F.size(_fields(F.col("line"))), "block.piece")
     return (
         _with_openings(first_blocks)
         .where(F.col("opens") != "")
@@ -41,17 +55,17 @@ def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, folder: str, headers: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The data lines of the exports that `headers` accepts, as `EXPORT_COLUMNS`, unquoted but untrimmed.
 
     Lines of only spaces are skipped, empty or absent fields are null and surplus ones are ignored.
-    `file_position` orders the lines of an export, however many tasks read it.
+    `block` and `row` order an export's lines; within a block, `row` counts up without gaps.
     """
-    lines = _with_openings(_read_lines(spark, folder)).join(headers.where("accepted"), "file_name")
-    accepted = lines.where((F.col("opens") != F.col("first_piece")) & (F.ltrim("line") != ""))
+    filled = _with_openings(lines).where(F.ltrim("line") != "").withColumn("row", F.monotonically_increasing_id())
+    accepted = filled.join(headers.where("accepted"), "file_name").where(F.col("opens") != F.col("first_piece"))
     fields = F.transform(_fields(F.col("line")), lambda field: F.when(field != "", field))
     named = (f"get(fields, {position}) AS {name}" for position, name in enumerate(EXPORT_COLUMNS))
-    return accepted.withColumn("fields", fields).selectExpr("file_name", "file_position", *named)
+    return accepted.withColumn("fields", fields).selectExpr(*EXPORT_ORDER, *named)
 
 
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
@@ -68,18 +82,6 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    text, piece = spark.read.text(folder), F.col("_metadata.file_name")
-    if "file_name" in text.columns:
-        text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
-    else:
-        # Spark reports names percent-encoded; a plus in them is a real plus.
-        name = F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
-    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    position = F.struct(piece.alias("piece"), block.alias("block"), row.alias("row"))
-    return text.select(name.alias("file_name"), position.alias("file_position"), F.col("value").alias("line"))
-
-
 def _with_openings(lines: DataFrame) -> DataFrame:
     """Add `opens`: the export and piece that a line is the first of, or empty text.
 
@@ -94,6 +96,6 @@ def _with_openings(lines: DataFrame) -> DataFrame:
             yield batch.drop_columns("opens").append_column("opens", pc.if_else(changed, pieces, ""))
             last = pieces[-1:]
 
-    piece = F.concat_ws("/", "file_name", "file_position.piece")
-    labelled = lines.withColumn("opens", F.when(F.col("file_position.block") == 0, piece).otherwise(""))
+    piece = F.concat_ws("/", "file_name", "block.piece")
+    labelled = lines.withColumn("opens", F.when(F.col("block.start") == 0, piece).otherwise(""))
     return labelled.mapInArrow(keep_changes, labelled.schema)

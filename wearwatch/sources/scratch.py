@@ -13,6 +13,9 @@ from wearwatch.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let several tasks share a file that one task wrote.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -61,5 +64,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Later passes read only the columns they need."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
