@@ -1,6 +1,8 @@
 """Loading the rig's CSV exports and exporting the prepared log. The damaged files are made up."""
 
 import csv
+import itertools
+import random
 from pathlib import Path
 
 import pytest
@@ -73,6 +75,18 @@ def test_lines_stay_text_and_are_padded_or_cut_to_width(spark, tmp_path, ending)
     ]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_whatever_the_csv_module_writes_is_read_back(spark, tmp_path, quoting):
+    dice = random.Random(5)
+    cells = ("".join(dice.choices('"",, \t\\#1Δ', k=dice.randrange(5))) for _ in itertools.count())
+    lines = [[f"{number:03d}", *itertools.islice(cells, 52)] for number in range(200)]
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "a.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=quoting).writerows(lines)
+    staged = ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(staged.drop("file_name")) == [tuple(cell or None for cell in line) for line in lines[1:]]
+
+
 def test_a_second_load_replaces_the_first(spark, tmp_path):
     output = str(tmp_path / "out")
     ingest_exports(spark, export_folder(tmp_path / "old", {"a.csv": [HEADER, csv_line(0, "old", 1)]}), output)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 from tests.builders import REQUESTS, at, log_line, messages, prediction, raw_log, reading, request, table, time_text
 from tests.compare import assert_same, rows_of
@@ -43,6 +44,34 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
     assert column(audited, "readable") == [True] * len(readable) + [False] * len(unreadable)
 
 
+def test_randomly_damaged_payloads_are_read_as_the_json_module_reads_them(spark):
+    dice, payloads = random.Random(3), []
+    for _ in range(20_000):
+        damaged = bytearray(reading("a\\ü", "t", seq_id=12, sensor_00=-1.5e3, sensor_01="x", via={"MID": [1, None]}))
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(damaged))
+            damaged[place : place + dice.randrange(4)] = dice.choices(b'{}[]",:\\ 0e.-u\t\xc3', k=dice.randrange(3))
+        payloads.append(bytes(damaged))
+
+    def numbers_win(pairs: list[tuple]) -> dict:
+        """JSON leaves repeated keys open; here the last usable value counts."""
+        return dict(sorted(pairs, key=lambda pair: isinstance(pair[1], int | float)))
+
+    def as_object(payload: bytes) -> dict | None:
+        try:
+            body = json.loads(payload.decode(), object_pairs_hook=numbers_win)
+        except ValueError:
+            return None
+        return body if isinstance(body, dict) else None
+
+    bodies, sent = [as_object(payload) for payload in payloads], messages(spark, payloads)
+    verdicts = zip(payloads, bodies, column(audit_trail(sent), "readable"))
+    assert [payload for payload, body, readable in verdicts if readable != (body is not None)] == []
+    values = [body.get("sensor_00") for body in bodies if body and {"MID", "timestamp"} <= set(body)]
+    expected = [value if isinstance(value, int | float) and math.isfinite(value) else None for value in values]
+    assert [sensors[0] for sensors in column(decode_readings(sent), "sensors")] == expected
+
+
 def test_an_unusable_sensor_spoils_nothing_else(spark):
     unusable = [None, math.nan, math.inf, "4.5", "NaN", "", True, [1], {"sensor_01": 9}]
     sent = messages(spark, [reading(sensor_00=value, sensor_01=2, seq_id=7) for value in unusable])

@@ -27,8 +27,8 @@ _NOT_FINITE = r'^("?) *(NaN|[+-]?Infinity) *\1\z'
 def inspect_readings(messages: DataFrame, with_sensors: bool = True) -> DataFrame:
     """Every sensor message with its decoded fields and its `outcome`: accepted, or why not.
 
-    A sensor that is absent, null, quoted or not finite is null and spoils no other field. Jobs
-    that need no sensors save most of the parsing by saying so.
+    A sensor that is absent, null, quoted or not finite is null and spoils no other field; of one
+    that is given twice, the last number counts. Jobs that need no sensors save time by saying so.
     """
     fields = f"{_READING_FIELDS}, {_SENSOR_FIELDS}" if with_sensors else _READING_FIELDS
     machine, sent_at = F.col("body.MID"), F.col("body.timestamp")
