@@ -80,6 +80,12 @@ def test_linear_predictions_use_only_the_train_lines(spark, data_dir, log):
     np.testing.assert_allclose(predicted, log.least_squares(~log.test)[log.test], atol=1e-6)
 
 
+def test_a_sensor_with_a_large_mean_keeps_its_precision(spark):
+    raw = raw_log(spark, [log_line(n, None, n, sensor_00=f"{10**6 + n / 1_000:.3f}") for n in range(60)])
+    true, predicted = columns(hold_out(clean_lines(raw), TrainingSet.linear, "predicted").select(HOURS, "predicted"))
+    np.testing.assert_allclose(predicted, true, atol=1e-6)
+
+
 def test_duplicate_sensors_still_give_a_least_squares_fit(spark):
     cells = [{"sensor_00": str(n), "sensor_01": str(n), "sensor_02": str(n * n % 17)} for n in range(60)]
     raw = raw_log(spark, [log_line(n, None, 3 * n + n * n % 17 + 5, **sensors) for n, sensors in enumerate(cells)])

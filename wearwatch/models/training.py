@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -69,12 +69,16 @@ class TrainingSet:
         """Ordinary least squares for the remaining hours.
 
         Constant sensors are left out: they would make the normal equations singular, and MLlib
-        would fall back from the exact solution to an iterative one.
+        would fall back from the exact solution to an iterative one. The others are centred, which
+        changes only the intercept, because a large mean would otherwise cost the solution its digits.
         """
-        varying = np.flatnonzero(self._scaler.std.toArray()).tolist() if self.size else []
+        if not self.size:
+            return None
+        centring = self._scaler.copy({self._scaler.withMean: True})
+        varying = np.flatnonzero(self._scaler.std.toArray()).tolist()
         slicer = VectorSlicer(inputCol=_SCALED, outputCol=_VARYING, indices=varying or [0])
         regression = LinearRegression(featuresCol=_VARYING, labelCol=HOURS, solver="normal", tol=1e-15, maxIter=5_000)
-        return self._fit(regression, slicer)
+        return self._fit(regression, [centring, slicer])
 
     def forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for the remaining hours; the model that goes into service."""
@@ -89,10 +93,10 @@ class TrainingSet:
         """The random forest for imminent failure, without class weights."""
         return self._fit(RandomForestClassifier(labelCol=FAILURE, numTrees=trees, maxDepth=depth, seed=SEED))
 
-    def _fit(self, estimator: Estimator, *selectors: VectorSlicer) -> PipelineModel | None:
+    def _fit(self, estimator: Estimator, steps: list[Transformer] | None = None) -> PipelineModel | None:
         if not self.size:
             return None
-        steps = [self._scaler, *selectors]
+        steps = steps or [self._scaler]
         return PipelineModel([self._assembler, *steps, estimator.fit(PipelineModel(steps).transform(self._assembled))])
 
 
@@ -104,13 +108,14 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 
 def linear_coefficients(model: PipelineModel | None) -> list[tuple[str, float | None]]:
-    """Each scaled sensor's weight, 0 for a constant one, and the intercept."""
+    """Each scaled, uncentred sensor's weight, 0 for a constant one, and the intercept."""
     if model is None:
         return [(term, None) for term in (*SENSORS, "intercept")]
-    *_, slicer, regression = model.stages
-    weights = np.zeros(len(SENSORS))
+    _, scaler, slicer, regression = model.stages
+    weights, deviations = np.zeros(len(SENSORS)), scaler.std.toArray()
     weights[slicer.getIndices()] = regression.coefficients.toArray()
-    return [*zip(SENSORS, weights.tolist()), ("intercept", regression.intercept)]
+    scaled_means = np.divide(scaler.mean.toArray(), deviations, out=np.zeros_like(deviations), where=deviations != 0)
+    return [*zip(SENSORS, weights.tolist()), ("intercept", regression.intercept - weights @ scaled_means)]
 
 
 def ranked_importances(model: PipelineModel | None) -> list[tuple[str, float, int]]:
