@@ -19,7 +19,10 @@ _ODD_CELLS = [
     None, "", " ", "NaN", "inf", "1e999", "12,5", "1d", "0x1p3", "\t4", " 2.5 ", "+.5", "7.", "-0.0", "1E+1", "2.0005"
 ]
 _ODD_TIMES = [None, "", "None", "2024-02-30 00:00:00", "2024-03-09T01:00:00", "2024-3-9 1:00:00", "2024-03-09 24:00:00"]
-_ODD_NAMES = [None, "", "  ", " busy ", "Busy", "busy\t", 17, "17", 0, "lüfter", "泵-1", "😀", "Ａ"]
+_ODD_TIMES += ["0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+_ODD_NAMES = [
+    None, "", "  ", " busy ", "Busy", "busy\t", 17, "17", 0, "lüfter", "泵-1", "😀", "Ａ", 'a"\\\0', "long" * 5_000
+]
 _ODD_VALUES = [None, math.nan, math.inf, "4.5", "NaN", "ERR", True, [1], {"sensor_00": 1}, 0, -0.0, 900.0]
 _ODD_HOURS = [None, math.nan, math.inf, -math.inf, "NaN", "Infinity", "soon", "", True, [5], "12.5", " 1e2 ", "1d"]
 _THRESHOLD_HOURS = [0, -3, 49.999, 50, 99.999, 100, 2.675, 2.665]
