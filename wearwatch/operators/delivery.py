@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.times import MILLISECOND, millis_between, utc_date
 from wearwatch.operators.messages import ACCEPTED, inspect_predictions, inspect_readings
 from wearwatch.operators.ordered import OrderedRows, highest, previous
+from wearwatch.operators.rows import in_few_tasks
 from wearwatch.schema import POSITION
 
 # A reading is timely if its own time is at most this far from its arrival, either way.
@@ -81,8 +82,10 @@ def active_machines(readings: DataFrame) -> DataFrame:
 
     Theta sketches depend only on the set of machines, not on the order or number of their readings.
     """
-    days = readings.groupBy(utc_date("record_ts").alias("day")).agg(
-        F.count("*").alias("readings"), F.theta_sketch_agg("mid", _SKETCH_BITS).alias("sketch")
+    days = (
+        in_few_tasks(readings)
+        .groupBy(utc_date("record_ts").alias("day"))
+        .agg(F.count("*").alias("readings"), F.theta_sketch_agg("mid", _SKETCH_BITS).alias("sketch"))
     )
     same_day = F.col("day") == F.col("arrival_day")
     weeks = (
@@ -100,7 +103,8 @@ def active_machines(readings: DataFrame) -> DataFrame:
 def arrival_delays(readings: DataFrame, timely_within: timedelta = TIMELY_WITHIN) -> DataFrame:
     """Per arrival day: exact counts of late and early readings, and sketched percentiles of the delay."""
     percentiles, limit, delay = (50, 95, 99), timely_within // MILLISECOND, F.col("delay")
-    delays = readings.where(F.col("event_time").isNotNull()).select(
+    timed = in_few_tasks(readings).where(F.col("event_time").isNotNull())
+    delays = timed.select(
         utc_date("record_ts").alias("arrival_day"), millis_between("event_time", "record_ts").alias("delay")
     )
     estimates = F.percentile_approx(delay, [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.health import BANDS, severity
 from wearwatch.functions.times import utc_clock
 from wearwatch.operators.ordered import numbered
+from wearwatch.operators.rows import in_few_tasks
 from wearwatch.schema import ARRIVAL_ORDER
 
 _ARRIVAL_TYPE = "struct<record_ts: timestamp, partition_id: bigint, msg_offset: bigint>"
@@ -122,7 +123,7 @@ def queue_page(
 def recent(predictions: DataFrame, size: int = RECENT_PREDICTIONS) -> DataFrame:
     """The last predictions to arrive over the whole fleet; `recency` is 1 for the very last."""
     newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    last = predictions.orderBy(*newest_first).limit(size)
+    last = in_few_tasks(predictions).orderBy(*newest_first).limit(size)
     return last.withColumn("recency", F.row_number().over(Window.orderBy(*newest_first)))
 
 

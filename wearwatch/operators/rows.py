@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBERS_PER_PIECE = 4_096
+_TASKS_PER_CORE = 2
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,6 +30,15 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     return dealt.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (_NUMBERS_PER_PIECE - 1), last))))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a few partitions per core, without a shuffle.
+
+    For steps in which every partition sends a sizeable result, such as a sketch or its top rows, to
+    one task. That task's work then depends on the cluster's size and not on the table's.
+    """
+    return rows.coalesce(_TASKS_PER_CORE * task_count(rows))
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for a step whose input is small but whose work is not, so must not be coalesced."""
     spark = rows.sparkSession
