@@ -4,13 +4,14 @@ import math
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, messages, prediction, time_text
+from tests.builders import at, messages, prediction, reading, time_text
 from tests.compare import assert_same, rows_of
 from wearwatch.jobs.messages import load_newest_predictions
 from wearwatch.operators import fleet, fleet_history, forecast
 from wearwatch.operators.alerts import track_alerts
-from wearwatch.operators.messages import decode_predictions
+from wearwatch.operators.messages import decode_predictions, decode_readings
 from wearwatch.plans import inputs
 
 
@@ -76,6 +77,14 @@ def test_quiet_days_keep_the_last_known_health(spark):
     assert [counts for _, *counts in days] == [[2, 1, 1, 0, 2], [2, 1, 1, 0, 0], [2, 0, 1, 1, 1]]
 
 
+def test_a_machine_is_silent_only_after_more_than_a_day(spark):
+    before = at(microseconds=-1)
+    sent = decode_readings(messages(spark, [(at(), reading("unscored")), (before, reading("stale"))]))
+    scored = predictions(spark, [(at(), prediction("fresh", 1)), (before, prediction("stale", 1))])
+    silent = fleet_history.silent_machines(sent, scored, now=F.lit(at(hours=24)))
+    assert rows_of(silent, "mid", "cause") == [("stale", "no_readings"), ("unscored", "not_scored")]
+
+
 def test_a_steady_series_on_a_threshold_does_not_drift_across_it(spark):
     smoothed = forecast.smooth(predictions(spark, [prediction("a", 50), prediction("b", 100)] * 150))
     assert set(rows_of(smoothed, "smoothed", "smoothed_status")) == {(50.0, "warning"), (100.0, "normal")}

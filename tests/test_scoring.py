@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
-from tests.builders import leaf, messages, reading, stump, table
+from tests.builders import at, leaf, log_line, messages, raw_log, reading, stump, table
 from tests.compare import rows_of
 from wearwatch.models import store as model_store
-from wearwatch.models.scoring import pair_outputs, score
+from wearwatch.models.evaluation import lead_times
+from wearwatch.models.scoring import ModelsInService, pair_outputs, score
 from wearwatch.models.store import ModelStore
+from wearwatch.operators.history import clean_lines, with_runs
 from wearwatch.operators.messages import decode_readings
 from wearwatch.plans.scoring import compare_model_versions
 from wearwatch.sources.tables import small_table
@@ -43,6 +45,20 @@ def test_a_reading_goes_left_at_the_threshold_and_missing_sensors_are_zero(spark
     ]
 
 
+def test_a_version_serves_from_the_instant_it_was_saved(spark, awkward):
+    arrivals = [at(hours=5, microseconds=-1), at(hours=5), at(days=2, microseconds=-1), at(days=2), at(days=4)]
+    parts = ModelsInService(ModelStore(spark, awkward)).divide(messages(spark, [(time, b"") for time in arrivals]))
+    assert {models.version: rows_of(part, "msg_offset") for part, models in parts} == {
+        1: [(1,), (2,)], 7: [(3,)], 4: [(4,)]
+    }
+
+
+def test_a_warning_is_taken_back_at_exactly_fifty_hours(spark, store):
+    store.publish(DIVISORS, trees_frame(spark, [("rul", stump(0, 1.5, 49.0, 50.0)), TREES[2]]))
+    raw = raw_log(spark, [log_line(n, None, 90 - n, sensor_00=value) for n, value in enumerate("90990")])
+    assert rows_of(lead_times(with_runs(clean_lines(raw)), store.newest())) == [("M1", 5, 90, 89, 90, 1)]
+
+
 def test_joined_outputs_pair_all_rows_of_a_repeated_key(spark):
     labels = [("a", "broken"), ("a", "normal"), ("a", "normal"), ("", "normal"), (None, "normal"), ("b", "normal")]
     hours = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("", 3.0), (None, 4.0), ("c", 5.0)]
