@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, for libraries that do not know Hadoop's defaults."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail now, rather than after the work, if an output is in the way."""
     if exists(spark, path):

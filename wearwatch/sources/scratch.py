@@ -60,9 +60,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage. Later passes read only the columns they need."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
