@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let several tasks share a file that one task wrote.
 _ROW_GROUP_BYTES = 16 * 2**20
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(threading.local):
+    """The folders made in a thread's innermost `scratch_scope`. They stay behind when code travels to workers."""
+
+    made: list[OwnFolder] | None = None
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_scope = _Scope()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that lasts until the enclosing `scratch_scope`, or the application, ends."""
     folder = OwnFolder(spark, shared_folder(spark), purpose)
-    scope = _scope.get()
-    if scope is None:
+    if _scope.made is None:
         folder.remove_at_exit()
     else:
-        scope.append(folder)
+        _scope.made.append(folder)
     return folder.path
 
 
@@ -51,11 +60,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that endless jobs do not pile them up."""
     made: list[OwnFolder] = []
-    token = _scope.set(made)
+    outer, _scope.made = _scope.made, made
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scope.made = outer
         for folder in made:
             folder.remove()
 
