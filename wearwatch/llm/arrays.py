@@ -91,3 +91,17 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) ->
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy()
         for first, end in slices(offsets_of(lengths), limit):
             yield batch.slice(first, end - first)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that are sorted by integer keys, as tables that split no group, with their groups' offsets."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
+        offsets = run_offsets(*(table[key].to_numpy() for key in keys))[:-1]
+        if offsets[-1]:
+            yield table.slice(0, offsets[-1]), offsets
+        unfinished = table.slice(offsets[-1]).to_batches()
+    if unfinished:
+        table = pa.Table.from_batches(unfinished)
+        yield table, np.array([0, len(table)])

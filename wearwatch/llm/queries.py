@@ -6,10 +6,15 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm import frames, mixing, packing, token_counts, token_files, tokens
+from wearwatch.llm import frames, identifiers, mixing, packing, quality, token_counts, token_files, tokens
+from wearwatch.llm.embedding_dedup import near_duplicate_vectors
+from wearwatch.llm.sanitising import Sanitiser
+from wearwatch.llm.substring_dedup import RepeatRemover
+from wearwatch.llm.text_dedup import NearDuplicates
+from wearwatch.llm.vector_search import PostingIndex
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_table, table_path
 
@@ -17,6 +22,7 @@ TOKENIZER = "word_bpe_49k"
 END_OF_DOCUMENT_IN_FILES = 1
 END_OF_DOCUMENT_IN_SEQUENCES = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 100
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,22 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "documents"), spread_by=["doc_id"])
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors."""
+    return read_table(spark, table_path(data_dir, "embeddings"))
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled good and not held out."""
+    labels = read_table(spark, table_path(data_dir, "labels"))
+    return labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+
+
 def tokenizer_file() -> str:
     """The production tokenizer, in the folder that TOKENIZER_DIR names."""
     return tokens.tokenizer_path(f"{TOKENIZER}.json")
@@ -73,3 +95,56 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = docs.withColumn("n_tokens", token_counts.token_count(spark, "text", tokenizer_file()))
     ledger.commit("recount", token_counts.revised(estimates, exact))
     return ledger.totals()
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its component, and whether it is the one kept."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to every hundredth one."""
+    index = PostingIndex.build(read_embeddings(spark, data_dir))
+    return index.search(index.vectors.usable.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles at a similarity of 0.8, and whether it is kept."""
+    return NearDuplicates().classes(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, with the estimated share of good documents."""
+    measured = frames.stored(read_documents(spark, data_dir).select("doc_id", quality.features_of("text").alias("features")))
+    model = quality.QualityModel.fit(measured, trusted_ids(spark, data_dir))
+    scored = measured.select("doc_id", is_held_out().alias("held_out"), model.score_features("features").alias("score"))
+    predicted = (F.col("score") >= quality.ACCEPT_FROM).cast("int")
+    return scored.withColumns({"predicted": predicted, "prior": F.lit(model.prior)})
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies under 200-byte strings that occur again, with a checksum of the rest."""
+    return RepeatRemover().remove(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a checksum of their places, and all spans to be sanitised."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return Sanitiser().sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "row.doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
