@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
-    DataSourceStreamWriter,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -54,7 +53,7 @@ def install(spark: SparkSession, folder: Path) -> str:
     class Sent(WriterCommitMessage):
         records: list[tuple]
 
-    class Sender(TopicFile):
+    class Writer(TopicFile, DataSourceWriter):
         def write(self, rows):
             return Sent([(bytes(row["key"]), bytes(row["value"])) for row in rows])
 
@@ -64,12 +63,6 @@ def install(spark: SparkSession, folder: Path) -> str:
                 records.append((key, value, self.options["topic"], 0, len(records), datetime.now(timezone.utc), 0))
             self.file.write_bytes(pickle.dumps(records))
 
-    class Writer(Sender, DataSourceWriter):
-        pass
-
-    class StreamWriter(Sender, DataSourceStreamWriter):
-        pass
-
     class Kafka(DataSource):
         @classmethod
         def name(cls):
@@ -87,8 +80,5 @@ def install(spark: SparkSession, folder: Path) -> str:
         def writer(self, schema, overwrite):
             return Writer(self.options, "topic")
 
-        def streamWriter(self, schema, overwrite):
-            return StreamWriter(self.options, "topic")
-
     spark.dataSource.register(Kafka)
     return Kafka.name()

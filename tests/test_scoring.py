@@ -13,7 +13,7 @@ from wearwatch.models.scoring import ModelsInService, pair_outputs, score
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.history import clean_lines, with_runs
 from wearwatch.operators.messages import decode_readings
-from wearwatch.plans.scoring import compare_model_versions
+from wearwatch.plans.scoring import backtest_rul_models, compare_model_versions
 from wearwatch.sources.tables import small_table
 
 DIVISORS = np.array([2.0, 0.0] + [1.0] * 48)
@@ -98,3 +98,24 @@ def test_unusable_models_are_refused(spark, store, monkeypatch):
 def test_one_version_has_nothing_to_be_compared_with(spark, store, awkward):
     nothing = compare_model_versions(spark, store.folder)
     assert nothing.isEmpty() and nothing.dtypes == compare_model_versions(spark, awkward).dtypes
+
+
+def test_a_store_of_single_files_gets_new_versions_beside_them(spark, small_data, tmp_path):
+    store = ModelStore(spark, small_data).copy_to(str(tmp_path / "store"))
+    before = {file: file.read_bytes() for file in (tmp_path / "store").glob("*.parquet")}
+    old = [version.number for version in store.versions()]
+    new = [store.publish(DIVISORS, trees_frame(spark, TREES)) for _ in range(2)]
+    assert len(before) == 2 and all(file.read_bytes() == content for file, content in before.items())
+    copy = store.copy_to(str(tmp_path / "copy"))
+    assert [version.number for version in copy.versions()] == old + new
+    assert rows_of(score(decode_readings(messages(spark, [reading()])), copy.newest()), "rul_pred") == [(15,)]
+
+
+def test_versions_are_broadcast_in_groups_of_bounded_size(spark, store, monkeypatch):
+    for _ in range(2):
+        store.publish(DIVISORS, trees_frame(spark, TREES))
+    raw_log(spark, [log_line(1, None, 10)]).write.parquet(f"{store.folder}/sensor_history.parquet")
+    monkeypatch.setattr(model_store, "MAX_NODES", 18)
+    assert [[models.version for models in group] for group in store.in_groups()] == [[1, 2], [3]]
+    errors = backtest_rul_models(spark, store.folder).where("true_band = 'all'")
+    assert rows_of(errors, "model_version", "bias") == [(1, 5), (2, 5), (3, 5)]

@@ -27,24 +27,50 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.replace(table.read().selectExpr("id + 1 AS id"))) == [(1,)]
 
 
-def test_a_writer_clears_only_its_own_old_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_SNAPSHOTS_KEPT", 2)
+@pytest.fixture
+def clock(monkeypatch):
+    """The minutes that have passed for retention."""
+    passed = SimpleNamespace(minutes=0)
+    monkeypatch.setattr(tables, "time", SimpleNamespace(monotonic=lambda: 60 * passed.minutes))
+    return passed
+
+
+def test_a_writer_clears_only_its_own_snapshots_an_hour_after_replacing_them(spark, tmp_path, clock):
     SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
     table = SnapshotTable(spark, str(tmp_path))
-    for _ in range(4):
+    for clock.minutes in (0, 500, 501, 560):
         table.replace(spark.range(1))
-    assert stored_versions(spark, str(tmp_path)) == [0, 3, 4]
+    assert stored_versions(spark, str(tmp_path)) == [0, 1, 2, 3, 4]
+    clock.minutes = 561
+    table.replace(spark.range(1))
+    assert stored_versions(spark, str(tmp_path)) == [0, 2, 3, 4, 5]
+
+
+def test_compaction_bounds_the_folders_and_counts_nothing_twice(spark, tmp_path, clock, monkeypatch):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint, n bigint", "id", summed, widest=9)
+    for batch_id in range(28):
+        clock.minutes += 61
+        begun_before = table.read()
+        table.append(spark.range(2, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+    assert rows_of(begun_before) == [(0, 27), (1, 27)] and rows_of(table.read()) == [(0, 28), (1, 28)]
+    assert rows_of(table.read_before(27), "n") == [(9,)] * 6
+    superseded_last = {"18-20", "21-23", "24", "25", "26"}
+    assert {folder.name[6:] for folder in tmp_path.iterdir()} == {"0-8", "9-17", "18-26", "27", *superseded_last}
 
 
 def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path / "table"), "id bigint")
+    table = BatchTable(spark, str(tmp_path / "table"), "id bigint", "id")
     assert table.read().isEmpty()
     with pytest.raises(Exception, match="made-up fault"):
         table.append(failing_rows(spark), 0)
     assert table.read().isEmpty()
     assert [table.append(spark.range(2), batch_id) for batch_id in (0, 0, 1)] == [True, False, True]
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
-    assert rows_of(table.read_through(0)) == [(0,), (1,)]
+    assert rows_of(table.read_before(1)) == [(0,), (1,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import MESSAGES, at, message_rows, prediction, reading, time_text
+from tests.builders import MESSAGES, TREES, at, leaf, message_rows, prediction, reading, table, time_text
 from tests.compare import assert_same, rows_of, run_sql
-from wearwatch.models.store import ModelStore
+from wearwatch.models.scoring import NewestModels
+from wearwatch.models.store import NO_SCALING, ModelStore
 from wearwatch.operators.history import parse_log
 from wearwatch.operators.messages import decode_readings, predictions_as_sent
 from wearwatch.operators.profile import sensor_statistics
-from wearwatch.plans import inputs
+from wearwatch.plans import inputs, streams
 from wearwatch.plans.sql import statement
 from wearwatch.schema import ARRIVAL_ORDER, POSITION
 from wearwatch.sources.files import OwnFolder
 from wearwatch.sources.topics import StoredTopic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, wait_for
+from wearwatch.streaming.service import FleetService
 
 
 class Feed:
@@ -34,13 +38,28 @@ class Feed:
             rows = pq.read_table(archive).sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
             self.parts = [rows[n * len(rows) // parts : (n + 1) * len(rows) // parts] for n in range(parts)]
 
+    def with_lag(self) -> Feed:
+        """Hold all of partition 0 back until the others have been delivered."""
+        rows = pa.concat_tables(self.parts)
+        prompt, lagging = (rows.filter((pc.field("partition_id") == 0) == lags) for lags in (False, True))
+        assert len(prompt) and len(lagging)
+        self.parts = [prompt[: len(prompt) // 2], prompt[len(prompt) // 2 :], lagging]
+        return self
+
     def deliver(self, rows) -> None:
-        pq.write_table(rows, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        pq.write_table(rows, self._folder / "_draft")
+        (self._folder / "_draft").rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
 
     def stream(self):
         return StoredTopic(str(self._folder)).read_stream(self._spark)
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    """Compact every second batch, so that the crashes below hit compactions too."""
+    monkeypatch.setattr("wearwatch.sources.tables._FOLDERS_PER_MERGE", 2)
+
+
 @pytest.fixture
 def sensors(spark, awkward, tmp_path):
     return Feed(spark, tmp_path / "sensors", inputs.sensor_topic(awkward).path)
@@ -115,7 +134,7 @@ def catch_up(start) -> None:
 
 def test_scorer(spark, awkward, sensors, output, checkpoint, in_steps, expect):
     models, topic = inputs.newest_models(spark, awkward), StoredTopic(output)
-    in_steps(sensors, lambda: scorer.start_scorer(sensors.stream(), models, topic, checkpoint, CATCH_UP), 0)
+    in_steps(sensors, lambda: scorer.start_scorer(sensors.stream(), models, topic, checkpoint, CATCH_UP), 1)
     expect(predictions_as_sent(topic.read(spark)), "score_sensor_stream")
     keys = topic.read(spark).select(F.json_object_keys(F.col("payload").cast("string"))).distinct()
     assert rows_of(keys) == [(["MID", "timestamp", "status_label", "rul_pred"],)]
@@ -230,7 +249,7 @@ def test_sessions(spark, sensors, output, checkpoint, in_steps, expect):
 
 
 def test_dropping_repeats(spark, awkward, sensors, output, checkpoint, in_steps, expect):
-    in_steps(sensors, lambda: repeats.start_dropping_repeats(sensors.stream(), output, checkpoint, CATCH_UP), 1)
+    in_steps(sensors, lambda: repeats.start_dropping_repeats(sensors.stream(), output, checkpoint, CATCH_UP), 2)
     kept = repeats.read_distinct_readings(spark, output)
     expect(kept, "stream_drop_repeated_readings")
     assert kept.exceptAll(decode_readings(inputs.sensor_messages(spark, awkward))).isEmpty()
@@ -283,3 +302,81 @@ def test_a_batch_without_readings_publishes_nothing(spark, awkward, sensors, out
     topic = StoredTopic(output)
     wait_for(scorer.start_scorer(sensors.stream(), inputs.newest_models(spark, awkward), topic, checkpoint, CATCH_UP))
     assert topic.read(spark).isEmpty()
+
+
+@pytest.fixture
+def lagging(spark, sample_data, output, checkpoint, tmp_path):
+    """Run a job over sample topics whose partition 0 comes weeks late, in a third batch."""
+
+    def run(start, *topics):
+        feeds = [Feed(spark, tmp_path / topic.__name__, topic(sample_data).path).with_lag() for topic in topics]
+        for step in range(3):
+            for feed in feeds:
+                feed.deliver(feed.parts[step])
+            catch_up(lambda: start(*(feed.stream() for feed in feeds), output, checkpoint, CATCH_UP))
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "start", "read", "topics"),
+    [
+        ("stream_sensor_windows", windows.start_sensor_hours, windows.read_sensor_hours, "s"),
+        ("stream_sliding_fleet_health", windows.start_sliding_health, windows.read_sliding_health, "p"),
+        ("stream_feed_sessions", sessions.start_sessions, sessions.read_sessions, "s"),
+        ("stream_scoring_latency", latency.start_latency, latency.read_latencies, "sp"),
+    ],
+)
+def test_a_lagging_partition_changes_nothing(spark, sample_data, output, lagging, name, start, read, topics):
+    lagging(start, *({"s": inputs.sensor_topic, "p": inputs.prediction_topic}[topic] for topic in topics))
+    assert_same(read(spark, output), run_sql(statement(name), sample_data))
+
+
+def test_a_lagging_partition_loses_and_doubles_no_reading(spark, sample_data, output, lagging):
+    lagging(repeats.start_dropping_repeats, inputs.sensor_topic)
+    expected = run_sql(statement("stream_drop_repeated_readings"), sample_data).select(repeats.IDENTITY)
+    assert_same(repeats.read_distinct_readings(spark, output).select(*repeats.IDENTITY), expected)
+
+
+def test_a_late_original_is_dropped_only_if_a_copy_within_a_day_took_its_place(spark, sensors, output, checkpoint):
+    arrivals = {"a": at(hours=25), "b": at(hours=25, microseconds=1)}
+    rows = message_rows([*((when, reading(mid)) for mid, when in arrivals.items()), *((at(hours=1), reading(mid)) for mid in "ab")])
+    for part in (rows[:2], rows[2:]):
+        sensors.deliver(part)
+        wait_for(repeats.start_dropping_repeats(sensors.stream(), output, checkpoint, CATCH_UP))
+    assert rows_of(repeats.read_distinct_readings(spark, output), "msg_offset") == [(0,), (1,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_critical_alerts,
+        streams.stream_sensor_windows,
+        streams.stream_sliding_fleet_health,
+        streams.stream_feed_sessions,
+        streams.stream_drop_repeated_readings,
+        streams.stream_scoring_latency,
+    ],
+)
+def test_an_unordered_archive_is_taken_in_several_batches(spark, awkward, output, checkpoint, expect, monkeypatch, query):
+    monkeypatch.setattr(streams, "_locations", lambda spark: (output, checkpoint))
+    expect(query(spark, awkward), query.__name__)
+    assert list(Path(checkpoint).glob("**/commits/1"))
+
+
+def test_the_service_skips_its_backlog_follows_other_scorers_and_takes_up_a_promotion(spark, awkward, output, checkpoint, tmp_path):
+    sent, received = Feed(spark, tmp_path / "sent"), Feed(spark, tmp_path / "received")
+    sent.deliver(message_rows([reading("backlog")]))
+    received.deliver(message_rows([prediction("backlog", 1)]))
+    store = ModelStore(spark, awkward).copy_to(str(tmp_path / "models"))
+    topics = [StoredTopic(str(tmp_path / name)) for name in ("sent", "scored", "received")]
+    service = FleetService(topics[:1], topics[1], output, checkpoint, topics[2:]).starting_at("latest", spark)
+    with service.running(spark, NewestModels(store), {"processingTime": "100 milliseconds"}) as queries:
+        received.deliver(message_rows([(at(hours=1), prediction("elsewhere", 7))]))
+        for hours, mid in ((11, "first"), (22, "second")):
+            trees = table([(0, 0, "rul", [leaf(hours)]), (1, 0, "failure", [leaf(0)])], TREES)
+            store.publish(NO_SCALING, spark.createDataFrame(trees))
+            sent.deliver(message_rows([(at(hours=hours), reading(mid))]))
+            for query in queries:
+                query.processAllAvailable()
+    assert rows_of(service.machine_report(spark), "mid", "rul") == [("elsewhere", 7), ("first", 11), ("second", 22)]

@@ -235,6 +235,12 @@ def test_an_empty_log_trains_and_publishes_nothing(spark, no_data):
     assert training.cross_validate_by_run(spark, no_data).isEmpty()
 
 
-def test_a_sampled_run_uses_just_that_many_lines(spark, awkward, tmp_path):
-    report = train_and_publish(inputs.raw_log(spark, awkward), str(tmp_path), sample=30)
-    assert {train + test for train, test in rows_of(report, "train_rows", "test_rows")} == {30}
+def test_the_size_of_the_cluster_does_not_change_a_forest(spark, monkeypatch):
+    noise = "transform(sequence(1, 50), n -> double(hash(id, n) % 1000)) AS sensors"
+    lines = spark.range(28_000).selectExpr("id AS line_no", noise, f"double(id % 500) AS {HOURS}", f"0D AS {FAILURE}")
+    forests = []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with TrainingSet(lines.repartition(cores // 2)) as fitted:
+            forests.append(fitted.forest(3, 3).stages[-1].toDebugString.partition("\n")[2])
+    assert forests[0] == forests[1]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wearwatch.jobs import history, messages, training
 from wearwatch.jobs.rehearsal import rehearse
 from wearwatch.models.pipelines import TrainedForests
-from wearwatch.models.scoring import Models
+from wearwatch.models.scoring import Models, NewestModels
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.fleet import queue_page
 from wearwatch.operators.history import parse_log
@@ -20,7 +20,7 @@ from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans.catalog import QUERIES
 from wearwatch.session import build_session
 from wearwatch.sources.tables import read_table
-from wearwatch.sources.topics import Topic, open_topic
+from wearwatch.sources.topics import open_topic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, LIVE, Trigger, wait_for
 from wearwatch.streaming.service import FleetService
@@ -62,7 +62,6 @@ _FLAGS = {
     "trigger": {"type": _trigger, "help": "batch interval (default '5 seconds'), or 'catch-up' to stop when done"},
     "start": {"help": "where a new stream starts: latest (default on Kafka) or earliest (default on files)"},
     "files": {"type": int, "help": "number of CSV files; by default one per task"},
-    "sample": {"type": int, "help": "use a repeatable sample of this many complete lines instead of all"},
     "data": {"help": "folder with the tables, each as <name>.parquet"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "view": {"choices": list(_VIEWS)},
@@ -104,9 +103,9 @@ def _append(spark, exports, output):
 
 
 @_command
-def _train(spark, log, store, sample=None):
+def _train(spark, log, store):
     """Fit and measure all four models, and publish the two forests."""
-    return training.train_and_publish(history.read_log(spark, log), store, sample)
+    return training.train_and_publish(history.read_log(spark, log), store)
 
 
 @_command
@@ -155,8 +154,8 @@ def _rehearse(spark, log, requests, models):
 @_command
 def _live(spark, sensors, predictions, models, output, checkpoint, trigger=LIVE, start=None):
     """Run the audit, the scorer and the monitor together."""
-    incoming, outgoing = (_topic(spark, address, start, checkpoint) for address in (sensors, predictions))
-    FleetService([incoming], outgoing, output, checkpoint).run(spark, _load(spark, models), trigger)
+    service = FleetService([open_topic(sensors)], open_topic(predictions), output, checkpoint)
+    (service.starting_at(start, spark) if start else service).run(spark, _load(spark, models), trigger)
 
 
 @_command
@@ -269,19 +268,15 @@ def _run(spark, query, data):
     return QUERIES[query](spark, data)
 
 
-def _topic(spark, address: str, start: str | None, checkpoint: str) -> Topic:
-    topic = open_topic(address)
-    return topic.starting_at(start, spark, checkpoint) if start else topic
-
-
 def _stream(spark, address: str, start: str | None, checkpoint: str) -> DataFrame:
-    return _topic(spark, address, start, checkpoint).read_stream(spark)
+    topic = open_topic(address)
+    return (topic.starting_at(start, spark, checkpoint) if start else topic).read_stream(spark)
 
 
 def _load(spark, paths: list[str]) -> Models:
     if len(paths) > 2:
         raise SystemExit("--models takes one model store or two pipelines")
-    return ModelStore(spark, paths[0]).newest() if len(paths) == 1 else TrainedForests.from_paths(spark, *paths)
+    return NewestModels(ModelStore(spark, paths[0])) if len(paths) == 1 else TrainedForests.from_paths(spark, *paths)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,10 +21,15 @@ def micros(span: timedelta) -> int:
 
 
 def interval_text(span: timedelta) -> str:
-    """A span in the form that `window` and `withWatermark` take."""
+    """A span in the form that triggers take."""
     return f"{span // MILLISECOND} milliseconds"
 
 
+def at_micros(epoch_micros: int) -> Column:
+    """A constant timestamp, in a form that Parquet scans can filter by."""
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
 def parse_time(text: Column) -> Column:
     """The UTC instant of a real `yyyy-MM-dd HH:mm:ss`, surrounding spaces aside, else null."""
     trimmed = F.trim(text)

@@ -66,10 +66,15 @@ def load_newest_predictions(messages: DataFrame, output: str) -> DataFrame:
 def backfill(raw: DataFrame, requests: DataFrame, topic: Topic, report: str) -> None:
     """Publish the requested stretches of the log as sensor messages, each machine's in `seq_id` order.
 
+    Line numbers are matched and ordered on their own; the sensors join them only to be encoded.
     The requests that cannot be carried out are stored at `report`.
     """
     rejected = SnapshotTable(raw.sparkSession, report).replace(rejected_requests(requests)).count()
     if rejected:
         log.warning("skipped %d unknown or invalid request(s); see %s", rejected, report)
-    lines = requested_lines(parse_log(raw), requests)
-    topic.publish(lines, machine_key(), reading_payload(), order=["seq_id", "request_id"])
+    lines = parse_log(raw).withColumnRenamed("line_no", "seq_id")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return rows.join(lines, "seq_id").select("*", reading_payload())
+
+    topic.publish(requested_lines(raw.select("line_no"), requests), machine_key(), encode, ["seq_id", "request_id"])

@@ -31,6 +31,10 @@ class SavedForests:
         self.sensor_std = sensor_std
         self._forests = spark.sparkContext.broadcast({name: _flatten(nodes) for name, nodes in trees.items()})
 
+    def release(self) -> None:
+        """Free the executors' copies. They would be sent again if a plan still needed them."""
+        self._forests.unpersist()
+
     def predictions(self, sensors: Column | str, *forests: str) -> Column:
         """A struct with the `OUTPUTS` of the named forests, or of both, for sensors without nulls."""
         shared, divisors, names = self._forests, self.sensor_std, forests or tuple(OUTPUTS)

@@ -21,7 +21,7 @@ SCORING_INTERVAL = timedelta(seconds=5)
 
 
 class Models(Protocol):
-    """A pair of models: `SavedForests` from the model store, or `TrainedForests` from MLlib."""
+    """A pair of models: `SavedForests` or `NewestModels` from the model store, or `TrainedForests` from MLlib."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `rul_pred` and `failure_prob` to rows whose `sensors` hold no nulls."""
@@ -45,6 +45,21 @@ def as_predictions(scored: DataFrame) -> DataFrame:
     )
 
 
+class NewestModels:
+    """The highest version in a store at the time of each `predict`, so that a running stream takes up promotions."""
+
+    def __init__(self, store: ModelStore):
+        self._store, self._loaded = store, store.newest()
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `rul_pred` and `failure_prob`, both from one version, and that `model_version`."""
+        newest = self._store.versions()[-1]
+        if newest.number != self._loaded.version:
+            self._loaded.release()
+            self._loaded = self._store.load(newest)
+        return self._loaded.predict(rows).withColumn("model_version", F.lit(newest.number).cast("bigint"))
+
+
 class ModelsInService:
     """Which model version was in service when: each from its `saved_at`, ties to the higher number.
 

@@ -3,13 +3,14 @@
 It has two append-only tables. `model_versions` has a row per version: when it went into service,
 and each sensor's divisor. `model_trees` has a row per tree, with its nodes in an array whose first
 element is the root. A reading goes left if its scaled sensor is at most the node's threshold; a
-leaf has `sensor_pos` -1.
+leaf has `sensor_pos` -1. A table that is a single file is never changed: its new rows go to the
+folder `<table>.parquet.added` beside it.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,10 +33,12 @@ TREES_SCHEMA = (
 
 NO_SCALING = np.ones(len(SENSORS))
 
-# The most nodes in one version that will be broadcast, about 200 MB. Two full forests of 50 trees
+# The most nodes that will be broadcast at one time, about 200 MB. Two full forests of 50 trees
 # and depth 12 have 820,000.
 MAX_NODES = 5_000_000
 
+_ADDED = ".added"
+
 Check = Callable[[SavedForests], None]
 
 
@@ -72,6 +75,21 @@ class ModelStore:
             raise LookupError(f"no model version has been published in {self.folder}")
         return self.load(versions[-1])
 
+    def in_groups(self) -> Iterator[list[SavedForests]]:
+        """All versions, oldest first, in groups of at most `MAX_NODES` nodes. Each is released before the next."""
+        sizes = dict(self._tree_rows().groupBy("model_version").agg(F.sum(F.size("nodes"))).collect())
+        groups, room = [[]], MAX_NODES
+        for version in self.versions():
+            if groups[-1] and sizes.get(version.number, 0) > room:
+                groups, room = [*groups, []], MAX_NODES
+            groups[-1].append(version)
+            room -= sizes.get(version.number, 0)
+        for group in groups:
+            loaded = [self.load(version) for version in group]
+            yield loaded
+            for models in loaded:
+                models.release()
+
     def publish(self, sensor_std: np.ndarray, trees: DataFrame, check: Check | None = None) -> int:
         """Put `forest` and `nodes` rows into service as a new version, and return its number.
 
@@ -79,19 +97,18 @@ class ModelStore:
         nor one for which `check`, given the forests as loaded from the store, has raised an error.
         Numbers that an interrupted attempt has used for trees are not used again.
         """
-        for path in (self._versions_path, self._trees_path):
-            files.make_folder(self._spark, path)
+        versions_folder, trees_folder = map(self._appendable, (self._versions_path, self._trees_path))
         last_version, last_tree = self._tree_rows().agg(F.max("model_version"), F.max("tree_id")).first()
         number = (last_version or 0) + 1
         version = F.lit(number).cast("bigint").alias("model_version")
         tree_id = F.monotonically_increasing_id() + (last_tree or 0) + 1
         in_one_file = trees.repartition(1).select(tree_id.alias("tree_id"), version, "forest", "nodes")
-        in_one_file.write.mode("append").parquet(self._trees_path)
+        in_one_file.write.mode("append").parquet(trees_folder)
         if check:
             check(self._load(number, sensor_std))
         self._spark.range(1, numPartitions=1).select(
             version, F.current_timestamp().alias("saved_at"), per_sensor(sensor_std).alias("sensor_std")
-        ).write.mode("append").parquet(self._versions_path)
+        ).write.mode("append").parquet(versions_folder)
         return number
 
     def replace_rul_forest(self, base: SavedForests, trees: DataFrame, check: Check | None = None) -> int:
@@ -103,9 +120,9 @@ class ModelStore:
         return self.publish(NO_SCALING, trees.union(fold_scaling(kept, base.sensor_std, operator.truediv)), check)
 
     def copy_to(self, folder: str) -> ModelStore:
-        """A new store with the same versions, to try a promotion without touching this one."""
-        self._tree_rows().write.parquet(table_path(folder, "model_trees"))
-        self._version_rows().write.parquet(table_path(folder, "model_versions"))
+        """A new store with the same files, to try a promotion without touching this one."""
+        for path in (*self._parts(self._trees_path), *self._parts(self._versions_path)):
+            files.copy(self._spark, path, f"{folder}/{path.rpartition('/')[2]}")
         return ModelStore(self._spark, folder)
 
     def _load(self, number: int, sensor_std: np.ndarray) -> SavedForests:
@@ -119,11 +136,19 @@ class ModelStore:
             raise ValueError(f"model version {number} lacks one of the forests {list(OUTPUTS)}")
         return SavedForests(self._spark, number, sensor_std, forests)
 
+    def _parts(self, table: str) -> list[str]:
+        return [table, table + _ADDED] if files.exists(self._spark, table + _ADDED) else [table]
+
+    def _appendable(self, table: str) -> str:
+        folder = table + _ADDED if files.is_file(self._spark, table) else table
+        files.make_folder(self._spark, folder)
+        return folder
+
     def _version_rows(self) -> DataFrame:
-        return self._spark.read.schema(VERSIONS_SCHEMA).parquet(self._versions_path)
+        return self._spark.read.schema(VERSIONS_SCHEMA).parquet(*self._parts(self._versions_path))
 
     def _tree_rows(self) -> DataFrame:
-        return self._spark.read.schema(TREES_SCHEMA).parquet(self._trees_path)
+        return self._spark.read.schema(TREES_SCHEMA).parquet(*self._parts(self._trees_path))
 
     def _trees_of(self, version: int) -> DataFrame:
         return self._tree_rows().where(F.col("model_version") == version)

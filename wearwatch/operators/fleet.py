@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.health import BANDS, severity
-from wearwatch.functions.times import utc_clock
+from wearwatch.functions.times import at_micros, utc_clock
+from wearwatch.operators.messages import decode_predictions
 from wearwatch.operators.ordered import numbered
 from wearwatch.operators.rows import in_few_tasks
 from wearwatch.schema import ARRIVAL_ORDER
+from wearwatch.sources.scratch import materialize
 
 _ARRIVAL_TYPE = "struct<record_ts: timestamp, partition_id: bigint, msg_offset: bigint>"
 FLEET_SCHEMA = (
@@ -26,12 +28,11 @@ TREND_MACHINES = 10
 TREND_MINIMUM = 5
 PAGE_SIZE = 25
 
+_WIDENING = 8
 
-def fleet_state(predictions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per machine, from its last prediction to arrive, even if that one is stale.
 
-    An `earlier` state is brought up to date, with the same result in whatever order batches come.
-    """
+def fleet_state(predictions: DataFrame) -> DataFrame:
+    """One row per machine, from its last prediction to arrive, even if that one is stale."""
     arrival = F.struct(*ARRIVAL_ORDER)
     states = predictions.select(
         "mid",
@@ -41,8 +42,11 @@ def fleet_state(predictions: DataFrame, earlier: DataFrame | None = None) -> Dat
         F.lit(1).cast("bigint").alias("messages"),
         (F.col("original_status") == "broken").cast("bigint").alias("broken_messages"),
     )
-    if earlier is not None:
-        states = states.unionByName(earlier)
+    return merge_states(states)
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine the fleet states of disjoint batches, whatever their order."""
     merged = states.groupBy("mid").agg(
         F.max_by(F.struct(*_LATEST), "last_arrival").alias("latest"),
         F.min("first_arrival").alias("first_arrival"),
@@ -127,6 +131,22 @@ def recent(predictions: DataFrame, size: int = RECENT_PREDICTIONS) -> DataFrame:
     return last.withColumn("recency", F.row_number().over(Window.orderBy(*newest_first)))
 
 
+def newest_predictions(messages: DataFrame, size: int) -> DataFrame:
+    """Accepted predictions, among them the last `size` to arrive, without decoding the older messages.
+
+    A bound on the arrival time goes into the scan, and is moved back until enough accepted ones lie above it.
+    """
+    arrival = F.unix_micros("record_ts")
+    earliest, latest, count = messages.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+    reach = 1 + _WIDENING * size * (latest - earliest) // count if count else 0
+    while count and latest - reach > earliest:
+        newest = materialize(decode_predictions(messages.where(F.col("record_ts") >= at_micros(latest - reach))))
+        if newest.count() >= size:
+            return newest
+        reach *= _WIDENING
+    return decode_predictions(messages)
+
+
 def trend_series(
     predictions: DataFrame, size: int = TREND_PREDICTIONS, machines: int = TREND_MACHINES, minimum: int = TREND_MINIMUM
 ) -> DataFrame:
@@ -157,7 +177,7 @@ def since_recent_machines(history: DataFrame, fleet: DataFrame, size: int = TREN
     """
     last_heard = fleet.select(F.unix_micros("last_arrival.record_ts").alias("at"))
     cutoff = last_heard.orderBy(F.desc("at")).offset(size - 1).first()
-    return history.where(F.col("record_ts") >= F.timestamp_micros(F.lit(cutoff["at"]))) if cutoff else history
+    return history.where(F.col("record_ts") >= at_micros(cutoff["at"])) if cutoff else history
 
 
 def with_current_status(rows: DataFrame, fleet: DataFrame) -> DataFrame:

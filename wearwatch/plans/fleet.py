@@ -39,12 +39,14 @@ def health_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 1,000 predictions over the whole fleet."""
-    return fleet.recent(inputs.predictions(spark, data_dir)).select("recency", "record_ts", "mid", "rul")
+    newest = fleet.newest_predictions(inputs.prediction_messages(spark, data_dir), fleet.RECENT_PREDICTIONS)
+    return fleet.recent(newest).select("recency", "record_ts", "mid", "rul")
 
 
 def rul_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent remaining-life lines for up to ten machines, each with its current band."""
-    return fleet.trend_series(inputs.predictions(spark, data_dir))
+    newest = fleet.newest_predictions(inputs.prediction_messages(spark, data_dir), fleet.TREND_PREDICTIONS)
+    return fleet.trend_series(newest)
 
 
 def merge_fleet_state_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,3 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_models(spark: SparkSession, data_dir: str) -> SavedForests:
     """The highest model version."""
     return ModelStore(spark, data_dir).newest()
-
-
-def all_models(spark: SparkSession, data_dir: str) -> list[SavedForests]:
-    """Every model version, oldest first."""
-    store = ModelStore(spark, data_dir)
-    return [store.load(version) for version in store.versions()]

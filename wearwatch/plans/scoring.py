@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.times import period_start
@@ -68,17 +71,17 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_rul_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved remaining-life model's error on the log, overall and by true health band."""
-    return evaluation.rul_errors(inputs.complete_lines(spark, data_dir), inputs.all_models(spark, data_dir))
+    return _for_every_version(spark, data_dir, evaluation.rul_errors)
 
 
 def backtest_failure_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved failure classifier's confusion counts, accuracy and ranking quality on the log."""
-    return evaluation.failure_metrics(inputs.complete_lines(spark, data_dir), inputs.all_models(spark, data_dir))
+    return _for_every_version(spark, data_dir, evaluation.failure_metrics)
 
 
 def failure_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved classifier's chances can be taken at face value: predicted against true rates."""
-    return evaluation.calibration(inputs.complete_lines(spark, data_dir), inputs.all_models(spark, data_dir))
+    return _for_every_version(spark, data_dir, evaluation.calibration)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,9 @@ def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run in the log, how long before failure the newest models would first have warned."""
     lines = inputs.complete_lines_with_runs(spark, data_dir)
     return evaluation.lead_times(lines, inputs.newest_models(spark, data_dir))
+
+
+def _for_every_version(spark: SparkSession, data_dir: str, measure: Callable[..., DataFrame]) -> DataFrame:
+    """Measure as many versions in one pass over the log as can be broadcast together."""
+    lines = inputs.complete_lines(spark, data_dir)
+    return reduce(DataFrame.union, (materialize(measure(lines, group)) for group in ModelStore(spark, data_dir).in_groups()))

@@ -1,17 +1,20 @@
 """The streaming jobs, run over the archived topics until they have caught up.
 
-An archive's files are in no particular order. Jobs that depend on arrival order therefore take it as
-one batch; the others take a large one in several.
+Every job takes an archive in batches of bounded size. Its files are in no particular order, so for the
+jobs that look back in time it is first sorted by arrival.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.jobs.messages import backfill
 from wearwatch.jobs.training import train_forests
 from wearwatch.models.pipelines import TrainedForests
-from wearwatch.models.scoring import Models
+from wearwatch.models.scoring import Models, NewestModels
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.history import parse_log
 from wearwatch.operators.messages import predictions_as_sent
@@ -19,7 +22,7 @@ from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans import inputs
 from wearwatch.schema import POSITION
 from wearwatch.sources.scratch import scratch_folder
-from wearwatch.sources.topics import StoredTopic
+from wearwatch.sources.topics import Replay, StoredTopic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, wait_for
 from wearwatch.streaming.service import FleetService
@@ -80,13 +83,16 @@ def sensor_stream_to_fleet_state(spark: SparkSession, data_dir: str) -> DataFram
 def run_on_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, audit, scorer and monitor as one service, here on stored topics in place of a broker's.
 
+    It starts at the ends of its topics. Then both archives and the backfill are delivered, and it catches up.
     Gives each machine's messages at both ends of the chain, and its health.
     """
-    folder = scratch_folder(spark, "service")
-    backfilled, predictions = StoredTopic(f"{folder}/backfill"), StoredTopic(f"{folder}/predictions")
-    backfill(inputs.raw_log(spark, data_dir), inputs.replay_requests(spark, data_dir), backfilled, f"{folder}/rejected")
-    service = FleetService([inputs.sensor_topic(data_dir), backfilled], predictions, *_locations(spark))
-    service.run(spark, inputs.newest_models(spark, data_dir), CATCH_UP)
+    sent, backfilled, scored, received = _new_topics(spark, "sent", "backfilled", "scored", "received")
+    service = FleetService([sent, backfilled], scored, *_locations(spark), [received]).starting_at("latest", spark)
+    sent.deliver(inputs.sensor_messages(spark, data_dir))
+    received.deliver(inputs.prediction_messages(spark, data_dir))
+    rejected = scratch_folder(spark, "rejected")
+    backfill(inputs.raw_log(spark, data_dir), inputs.replay_requests(spark, data_dir), backfilled, rejected)
+    service.run(spark, NewestModels(ModelStore(spark, data_dir)), CATCH_UP)
     return service.machine_report(spark)
 
 
@@ -99,57 +105,62 @@ def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert each time a machine turns critical after having been normal."""
-    output, checkpoint = _locations(spark)
-    wait_for(alerts.start_alerts(_predictions(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
+    output = _run_in_arrival_order(spark, alerts.start_alerts, inputs.prediction_topic(data_dir))
     return alerts.read_alerts(spark, output)
 
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per machine and sensor by reading time; untimely readings are set aside."""
     output, checkpoint = _locations(spark)
-    wait_for(*windows.start_sensor_hours(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
+    wait_for(*windows.start_sensor_hours(_sensors(spark, data_dir), output, checkpoint, CATCH_UP))
     return windows.read_sensor_hours(spark, output)
 
 
 def stream_sliding_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many machines reported, and how many were critical, in each hour, every quarter hour."""
     output, checkpoint = _locations(spark)
-    wait_for(windows.start_sliding_health(_predictions(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
+    wait_for(windows.start_sliding_health(_predictions(spark, data_dir), output, checkpoint, CATCH_UP))
     return windows.read_sliding_health(spark, output)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each machine was reporting: its feeds, separated by more than an hour of silence."""
     output, checkpoint = _locations(spark)
-    wait_for(sessions.start_sessions(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
+    wait_for(sessions.start_sessions(_sensors(spark, data_dir), output, checkpoint, CATCH_UP))
     return sessions.read_sessions(spark, output)
 
 
 def stream_drop_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that remain when repeats within 24 hours are dropped."""
-    output, checkpoint = _locations(spark)
-    wait_for(repeats.start_dropping_repeats(_sensors(spark, data_dir, in_order=True), output, checkpoint, CATCH_UP))
+    output = _run_in_arrival_order(spark, repeats.start_dropping_repeats, inputs.sensor_topic(data_dir))
     return repeats.read_distinct_readings(spark, output).drop("event_time", "sensors")
 
 
 def stream_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each reading was answered on the prediction topic, and which were missed."""
-    output, checkpoint = _locations(spark)
-    sent, answered = _sensors(spark, data_dir, in_order=True), _predictions(spark, data_dir, in_order=True)
-    wait_for(latency.start_latency(sent, answered, output, checkpoint, CATCH_UP))
-    return latency.read_latencies(spark, output)
+    archives = inputs.sensor_topic(data_dir), inputs.prediction_topic(data_dir)
+    return latency.read_latencies(spark, _run_in_arrival_order(spark, latency.start_latency, *archives))
 
 
-def _sensors(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return _stream(spark, inputs.sensor_topic(data_dir), in_order)
+def _sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.sensor_topic(data_dir).in_batches(spark).read_stream(spark)
 
 
-def _predictions(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return _stream(spark, inputs.prediction_topic(data_dir), in_order)
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.prediction_topic(data_dir).in_batches(spark).read_stream(spark)
+
+
+def _run_in_arrival_order(spark: SparkSession, start: Callable[..., StreamingQuery], *archives: StoredTopic) -> str:
+    """Let a job catch up with each slice of the archives in turn, and return its output folder."""
+    output, checkpoint = _locations(spark)
+    replays = [Replay(spark, archive) for archive in archives]
+    while sum(replay.advance() for replay in replays):
+        wait_for(start(*(replay.topic.read_stream(spark) for replay in replays), output, checkpoint, CATCH_UP))
+    return output
 
 
-def _stream(spark: SparkSession, archive: StoredTopic, in_order: bool) -> DataFrame:
-    return (archive if in_order else archive.in_batches(spark)).read_stream(spark)
+def _new_topics(spark: SparkSession, *names: str) -> list[StoredTopic]:
+    return [StoredTopic(scratch_folder(spark, name)).in_batches(spark) for name in names]
 
 
 def _locations(spark: SparkSession) -> tuple[str, str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,29 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def first_line(spark: SparkSession, path: str, max_bytes: int) -> str | None:
+    """The first line of a text file, which may be compressed; None if it is empty. Reads no further."""
+    system, location = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream, line = system.open(location), hadoop.io.Text()
+    with closing(hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)) as reader:
+        return line.toString().removeprefix("\ufeff") if reader.readLine(line, max_bytes, max_bytes) else None
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder, byte for byte, to a path that must be free."""
+    require_absent(spark, target)
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether a name in the folder matches a glob. Cheaper than `children` for a long folder."""
     system, location = _locate(spark, folder)
@@ -60,6 +83,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder that this run has written a new name, which must be free."""
+    system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(f"{target} was written by another job in the meantime")
+    if not system.rename(location, destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only things that the library ever removes."""
 
@@ -70,12 +103,7 @@ class OwnFolder:
 
     def rename(self, target: str) -> None:
         """Give the folder its final name, which must be free."""
-        system, location = _locate(self._spark, self.path)
-        _, destination = _locate(self._spark, target)
-        if system.exists(destination):
-            raise FileExistsError(f"{target} was written by another job in the meantime")
-        if not system.rename(location, destination):
-            raise OSError(f"could not rename {self.path} to {target}")
+        rename(self._spark, self.path, target)
         self.path = target
 
     def remove(self) -> None:

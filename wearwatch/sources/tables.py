@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import re
+import time
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearwatch.sources import files
 
-# Superseded snapshots stay this many versions, so that queries already reading them can finish.
-_SNAPSHOTS_KEPT = 24
+# Superseded folders stay this long, so that queries already reading them can finish.
+RETENTION = timedelta(hours=1)
+
+_FOLDERS_PER_MERGE = 16
+# About a quarter of a day at five seconds each. Folders this wide are final, and time filters skip them whole.
+_WIDEST_FOLDER = 4_096
+_BATCH_FOLDER = re.compile(r"batch=(\d+)(?:-(\d+))?")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -63,17 +70,32 @@ def stored_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(number) for label, _, number in names if label == "version")
 
 
+class _Superseded:
+    """Folders that this writer has made and replaced. Each is removed once `RETENTION` has passed."""
+
+    def __init__(self):
+        self._waiting: deque[tuple[float, files.OwnFolder]] = deque()
+
+    def add(self, folder: files.OwnFolder | None) -> None:
+        now = time.monotonic()
+        while self._waiting and now - self._waiting[0][0] > RETENTION.total_seconds():
+            self._waiting.popleft()[1].remove()
+        if folder:
+            self._waiting.append((now, folder))
+
+
 class SnapshotTable:
     """A table that is replaced as a whole: the highest `version=N` folder is its content.
 
     A replacement may read the table it replaces, and an interrupted one changes nothing. There is
-    one writer at a time; it clears its own old snapshots and leaves those of earlier runs alone.
+    one writer at a time; it clears its own old snapshots by age and leaves those of earlier runs alone.
     With a `schema`, a table that was never written reads as empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark, self.path, self._schema = spark, path, schema
-        self._written: deque[files.OwnFolder] = deque()
+        self._written: files.OwnFolder | None = None
+        self._superseded = _Superseded()
 
     def is_started(self) -> bool:
         """Whether anything has been stored."""
@@ -100,9 +122,8 @@ class SnapshotTable:
             version = 0 if current is None else current + 1
         with files.publishing(self._spark, self.path, f"version={version}") as draft:
             rows.write.mode("append").parquet(draft.path)
-        self._written.append(draft)
-        if len(self._written) > _SNAPSHOTS_KEPT:
-            self._written.popleft().remove()
+        self._superseded.add(self._written)
+        self._written = draft
         return self._spark.read.schema(rows.schema).parquet(draft.path)
 
     def includes_batch(self, batch_id: int) -> bool:
@@ -114,10 +135,27 @@ class SnapshotTable:
 
 
 class BatchTable:
-    """An append-only table with one `batch=N` folder per micro-batch, each stored exactly once."""
+    """A table to which each micro-batch adds its own rows, exactly once, as a `batch=N` folder.
+
+    Every 16 folders are compacted into one `batch=FIRST-LAST`, and 16 of those into one again, sorted by
+    `order` so that filters on it skip most of a file. With `merge`, the rows are partial aggregates, which it
+    combines on reading and on compacting. They can then come in any order, and however late. Folders stop
+    growing at `widest` batches; None suits a table whose merged size does not grow with time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        widest: int | None = _WIDEST_FOLDER,
+    ):
         self._spark, self.path, self._schema = spark, path, schema
+        self._order, self._merge, self._widest = order, merge, widest
+        self._written: dict[range, files.OwnFolder] = {}
+        self._superseded = _Superseded()
 
     def is_started(self) -> bool:
         """Whether anything has been stored."""
@@ -127,25 +165,54 @@ class BatchTable:
         """Store the table's columns of a batch. Returns False, without computing it, if it is there already."""
         if files.exists(self._spark, f"{self.path}/batch={batch_id}"):
             return False
-        with files.publishing(self._spark, self.path, f"batch={batch_id}") as draft:
-            rows.select(*StructType.fromDDL(self._schema).names).write.mode("append").parquet(draft.path)
+        self._compact(batch_id)
+        self._write(rows, range(batch_id, batch_id + 1))
         return True
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.read_with_batch().drop("batch")
+        return self._merge(self._read(self._spans()))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch_id}")
-
-    def read_through(self, batch_id: int | None) -> DataFrame:
-        """The rows up to a batch, to be read together with a snapshot of that version."""
-        return self.read_with_batch().where(F.col("batch") <= F.lit(batch_id)).drop("batch")
-
-    def read_with_batch(self) -> DataFrame:
-        """All rows, each with the `batch` that stored it."""
-        schema = f"{self._schema}, batch bigint"
-        if not files.exists(self._spark, self.path):
-            return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self.path)
+        """The rows of the batch that was stored last."""
+        return self._read([range(batch_id, batch_id + 1)])
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The unmerged rows of all batches before the current one, even if that is being repeated."""
+        return self._read([span for span in self._spans() if span.stop <= batch_id])
+
+    def _spans(self) -> list[range]:
+        """The batches of each folder that no wider folder has replaced."""
+        matches = filter(None, map(_BATCH_FOLDER.fullmatch, files.children(self._spark, self.path)))
+        stored = (range(int(match[1]), int(match[2] or match[1]) + 1) for match in matches)
+        spans: list[range] = []
+        for span in sorted(stored, key=lambda span: (span.start, -span.stop)):
+            if not spans or span.start >= spans[-1].stop:
+                spans.append(span)
+        return spans
+
+    def _compact(self, end: int) -> None:
+        """Merge the widest aligned stretch of batches before `end`. Those are past being repeated."""
+        width = 1
+        while end % (width * _FOLDERS_PER_MERGE) == 0 and width < min(end, self._widest or end):
+            width *= _FOLDERS_PER_MERGE
+        whole = range(end - width, end)
+        parts = [span for span in self._spans() if span.start in whole] if width > 1 else []
+        if len(parts) > 1:
+            self._write(self._merge(self._read(parts)).orderBy(self._order), whole)
+            for span in parts:
+                self._superseded.add(self._written.pop(span, None))
+
+    def _write(self, rows: DataFrame, span: range) -> None:
+        with files.publishing(self._spark, self.path, _folder_name(span)) as draft:
+            rows.select(*StructType.fromDDL(self._schema).names).write.mode("append").parquet(draft.path)
+        self._written[span] = draft
+
+    def _read(self, spans: list[range]) -> DataFrame:
+        if not spans:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{_folder_name(span)}" for span in spans))
+
+
+def _folder_name(span: range) -> str:
+    return f"batch={span[0]}" if len(span) == 1 else f"batch={span[0]}-{span[-1]}"

@@ -5,24 +5,29 @@ Both kinds give and take the columns of `MESSAGE_SCHEMA`, so a job does not know
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wearwatch.operators.ordered import OrderedRows, row_count
-from wearwatch.schema import MESSAGE_SCHEMA, POSITION
+from wearwatch.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, POSITION
 from wearwatch.sources import files
+from wearwatch.sources.scratch import scratch_folder, scratch_path
 from wearwatch.sources.tables import SnapshotTable, is_stream_output, spread_small_file
 
 KAFKA_FORMAT = "kafka"
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+_FEWEST_BATCHES = 2
+
+# Adds a `payload` to rows. It may first join on wide columns, which then stay out of the ordering.
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,17 +54,18 @@ class KafkaTopic:
         """The messages as they arrive."""
         return self._load(spark.readStream.option("startingOffsets", "latest"))
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes each message at least once. The broker assigns new positions."""
-        return self._sink(self._records(messages).writeStream)
+    def send_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish a stream's batch, each message at least once. The broker assigns new positions."""
+        self._send(messages)
 
-    def publish(self, rows: DataFrame, key: Column, payload: Column, order: list[str]) -> None:
+    def publish(self, rows: DataFrame, key: Column, encode: Encoder, order: list[str]) -> None:
         """Send a message per row, each key to one partition and in the given order.
 
-        Kafka keeps order only within one producer, so one task streams each key's messages.
+        Kafka keeps order only within one producer, so one task streams each key's messages. They are
+        encoded before that shuffle, which leaves this task nothing to do but send.
         """
-        in_order = rows.withColumn("msg_key", key).repartition("msg_key").sortWithinPartitions(*order)
-        self._sink(self._records(in_order.withColumn("payload", payload)).write).mode("append").save()
+        encoded = encode(rows).select(*order, key.alias("msg_key"), "payload")
+        self._send(encoded.repartition("msg_key").sortWithinPartitions(*order))
 
     def _load(self, reader) -> DataFrame:
         settings = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
@@ -72,21 +78,18 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
-    def _sink(self, writer):
+    def _send(self, messages: DataFrame) -> None:
         settings = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return writer.format(KAFKA_FORMAT).options(**{**settings, **self.options})
-
-    @staticmethod
-    def _records(messages: DataFrame) -> DataFrame:
-        return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        records.write.format(KAFKA_FORMAT).options(**{**settings, **self.options}).mode("append").save()
 
 
 @dataclass(frozen=True)
 class StoredTopic:
     """A topic kept as a Parquet file or folder: an archive, or a landing zone that files arrive in.
 
-    A new stream takes everything already there as its first batch, so the order of the files does
-    not matter. A folder is filled either by one stream or by `publish`.
+    A new stream takes everything already there as its first batch; see `in_batches` and `Replay` for
+    large archives. Only one stream may write to a folder.
     """
 
     path: str
@@ -115,29 +118,45 @@ class StoredTopic:
 
         Only for files written in arrival order, or for jobs that do not depend on it.
         """
-        limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        size = files.total_bytes(spark, self.path)
+        limit = math.ceil(size / _batch_count(spark, size)) or _batch_bytes(spark)
         return replace(self, options={"maxBytesPerTrigger": str(limit), **self.options})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored message."""
-        return spread_small_file(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), self.path, POSITION)
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return spread_small_file(messages, self.path, POSITION)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The stored messages, and those of files that are added later."""
         source = _matching_only(self.path) if files.is_file(spark, self.path) else self.path
-        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(source)
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(source, recursiveFileLookup=True)
         if self.skip_until is not None:
             messages = messages.where(F.col("record_ts") > F.timestamp_micros(F.lit(self.skip_until)))
         return spread_small_file(messages, self.path, POSITION)
 
-    def publish(self, rows: DataFrame, key: Column, payload: Column, order: list[str]) -> None:
+    def is_started(self) -> bool:
+        """Whether a stream has written to the topic."""
+        return files.any_match(SparkSession.active(), self.path, "batch=*")
+
+    def send_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish a stream's batch exactly once, with its envelopes. Further columns are kept, like headers."""
+        if not files.exists(messages.sparkSession, f"{self.path}/batch={batch_id}"):
+            with files.publishing(messages.sparkSession, self.path, f"batch={batch_id}") as draft:
+                messages.write.mode("append").parquet(draft.path)
+
+    def deliver(self, messages: DataFrame) -> None:
+        """Append messages as they are, envelopes included, as when mirroring another topic."""
+        messages.write.mode("append").parquet(self.path)
+
+    def publish(self, rows: DataFrame, key: Column, encode: Encoder, order: list[str]) -> None:
         """Append a message per row, each key to one partition and in the given order.
 
         Offsets carry the order, so even a single key is numbered and written by many tasks.
         """
         spark = rows.sparkSession
         if is_stream_output(spark, self.path):
-            raise ValueError(f"a stream writes to {self.path}, so its readers would not see these messages")
+            raise ValueError(f"a file sink writes to {self.path}, so its readers would not see these messages")
         files.make_folder(spark, self.path)
         ends = (
             self.read(spark)
@@ -149,18 +168,42 @@ class StoredTopic:
         numbered = OrderedRows.of(routed, ["destination"], order).look_back(ahead=row_count()).rows
         # At most one row per partition of the topic.
         placed = numbered.join(F.broadcast(ends), "destination", "left")
-        placed.select(
+        messages = encode(placed).select(
             F.col("destination").alias("partition_id"),
             (F.coalesce("next_offset", F.lit(0)) + F.col("ahead")).alias("msg_offset"),
             F.current_timestamp().alias("record_ts"),
             key.alias("msg_key"),
-            payload.alias("payload"),
-        ).write.mode("append").parquet(self.path)
+            "payload",
+        )
+        self.deliver(messages)
 
 
 Topic = KafkaTopic | StoredTopic
 
 
+class Replay:
+    """An archive, sorted once by arrival, that is fed into a new `topic` in slices of bounded size."""
+
+    def __init__(self, spark: SparkSession, archive: StoredTopic):
+        self._spark, self._staged = spark, scratch_path(spark, "sorted")
+        self.topic = StoredTopic(scratch_folder(spark, "replay"))
+        slices = _batch_count(spark, files.total_bytes(spark, archive.path))
+        ranges = slices * spark.sparkContext.defaultParallelism
+        archive.read(spark).repartitionByRange(ranges, *ARRIVAL_ORDER).write.parquet(self._staged)
+        written = (name for name in files.children(spark, self._staged) if name.startswith("part-"))
+        self._slices: list[list[str]] = [[] for _ in range(slices)]
+        for name in written:
+            self._slices[int(name.split("-")[1]) * slices // ranges].append(name)
+
+    def advance(self) -> bool:
+        """Deliver the next slice. Returns False if none is left."""
+        if not self._slices:
+            return False
+        for name in self._slices.pop(0):
+            files.rename(self._spark, f"{self._staged}/{name}", f"{self.topic.path}/{name}")
+        return True
+
+
 def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name` or at a path; `?option=value` may follow."""
     location, _, query = address.partition("?")
@@ -173,6 +216,14 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _batch_count(spark: SparkSession, size: int) -> int:
+    return max(_FEWEST_BATCHES, math.ceil(size / _batch_bytes(spark)))
+
+
 def _matching_only(path: str) -> str:
     """A glob for exactly one file; a file stream takes a folder or a glob, but not a plain file."""
     folder, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path).rpartition("/")

@@ -1,4 +1,4 @@
-"""Raising critical alerts from the prediction stream, which must come in arrival order."""
+"""Raising critical alerts from the prediction stream. A message that is delivered late acts when it comes."""
 
 from __future__ import annotations
 
@@ -35,4 +35,4 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _alert_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA)
+    return BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA, "record_ts")

@@ -1,15 +1,15 @@
 """Matching readings with the predictions that answer them, to see how fast the scorer is.
 
 A stream-to-stream join would pair every copy of a repeated reading with every copy of its answer,
-and would withhold unanswered readings for as long as the streams are quiet. Here both streams are
-merged into one timeline per reading, and what is still undecided is carried over in a table.
+and would withhold unanswered readings for as long as the streams are quiet. Here every message is stored
+once, and each batch is merged into one timeline with the few stored messages that it can concern.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,31 +17,32 @@ from wearwatch.functions.times import micros, micros_between, millis_between
 from wearwatch.operators.messages import decode_predictions, decode_readings
 from wearwatch.operators.ordered import OrderedRows, last_known
 from wearwatch.schema import ENVELOPE, ENVELOPE_SCHEMA, POSITION
-from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import BatchTable, SnapshotTable
-from wearwatch.streaming.running import DISORDER, LIVE, Trigger, start_batches
+from wearwatch.sources.tables import BatchTable
+from wearwatch.streaming.lookups import arrived_around, has_same_time
+from wearwatch.streaming.running import LIVE, Trigger, start_batches
 
 ANSWER_WITHIN = timedelta(minutes=10)
 
-_SCHEMA = f"{ENVELOPE_SCHEMA}, mid string, ts_text string, is_reading boolean, answered_at timestamp"
+_KEY = ["mid", "ts_text"]
+_EVENTS_SCHEMA = f"{ENVELOPE_SCHEMA}, mid string, ts_text string, is_reading boolean"
+_ANSWERS_SCHEMA = f"{ENVELOPE_SCHEMA}, mid string, answered_at timestamp"
 
 
 def as_events(readings: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Readings and predictions in one table, told apart by `is_reading`, with no `answered_at` yet."""
+    """Readings and predictions in one table, told apart by `is_reading`."""
     columns = (*ENVELOPE, "mid", "ts_text")
     answers = predictions.where(F.isnotnull("ts_text")).select(*columns, F.lit(False).alias("is_reading"))
-    events = readings.select(*columns, F.lit(True).alias("is_reading")).union(answers)
-    return events.withColumn("answered_at", F.lit(None).cast("timestamp"))
+    return readings.select(*columns, F.lit(True).alias("is_reading")).union(answers)
 
 
 def with_answers(events: DataFrame, within: timedelta = ANSWER_WITHIN) -> DataFrame:
-    """Update `answered_at`: the first prediction for the same machine and time, up to `within` later."""
+    """The readings with `answered_at`: the first prediction for the same machine and time, up to `within` later."""
     # Read backwards in time, with predictions first at ties, the next answer is the last one seen.
     backwards = events.withColumn("countdown", -F.unix_micros("record_ts"))
-    timeline = OrderedRows.of(backwards, ["mid", "ts_text"], ["countdown", "is_reading", *POSITION])
+    timeline = OrderedRows.of(backwards, _KEY, ["countdown", "is_reading", *POSITION])
     matched = timeline.look_back(next_answer=last_known(F.when(~F.col("is_reading"), F.col("record_ts")))).rows
     in_time = F.when(micros_between("record_ts", "next_answer") <= micros(within), F.col("next_answer"))
-    return matched.withColumn("answered_at", F.least("answered_at", in_time)).select(*events.columns)
+    return matched.where("is_reading").select(*events.columns, in_time.alias("answered_at"))
 
 
 def start_latency(
@@ -51,43 +52,35 @@ def start_latency(
     checkpoint: str,
     trigger: Trigger = LIVE,
     within: timedelta = ANSWER_WITHIN,
-    disorder: timedelta = DISORDER,
 ) -> StreamingQuery:
-    """Keep every reading's answer time. Either stream may be ahead of the other.
+    """Keep every reading's answer time. Either stream, or any partition, may lag by any length of time.
 
-    A reading is settled once the prediction stream has passed its answer or its deadline. A
-    prediction is kept until the sensor stream has passed it.
+    A reading is stored as it comes, answered or not, and again if a later batch concerns it. The earliest
+    answer counts.
     """
-    settled, pending = _tables(sensor_messages.sparkSession, output)
+    events = BatchTable(sensor_messages.sparkSession, f"{output}/events", _EVENTS_SCHEMA, "ts_text")
+    answers = _answers_table(sensor_messages.sparkSession, output)
 
-    def advance(arrived: DataFrame, batch_id: int) -> None:
-        if pending.includes_batch(batch_id):
-            return
-        events = materialize(with_answers(arrived.union(pending.read()), within))
-        is_reading, arrival = F.col("is_reading"), F.unix_micros("record_ts")
-        fronts = events.agg(*(F.max(F.when(kind, arrival)) - micros(disorder) for kind in (is_reading, ~is_reading)))
-        readings_front, predictions_front = fronts.first()
-        decided_at = F.coalesce(F.unix_micros("answered_at"), arrival + micros(within))
-        is_done = F.when(is_reading, _passed(decided_at, predictions_front)).otherwise(_passed(arrival, readings_front))
-        settled.append(events.where(is_reading & is_done), batch_id)
-        pending.replace(events.where(~is_done), batch_id)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        events.append(batch, batch_id)
+        arrived = events.read_batch(batch_id)
+        is_related = has_same_time(arrived) & arrived_around(arrived, within, "is_reading")
+        related = events.read_before(batch_id).where(is_related).join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
+        answers.append(with_answers(arrived.unionByName(related), within), batch_id)
 
-    events = as_events(decode_readings(sensor_messages, with_sensors=False), decode_predictions(prediction_messages))
-    return start_batches(events, advance, pending, checkpoint, trigger)
+    both = as_events(decode_readings(sensor_messages, with_sensors=False), decode_predictions(prediction_messages))
+    return start_batches(both, advance, events, checkpoint, trigger)
 
 
 def read_latencies(spark: SparkSession, output: str) -> DataFrame:
     """Every reading with its answer time and latency; both are null if it was missed or still waits."""
-    settled, pending = _tables(spark, output)
-    batch_id = pending.version()
-    readings = settled.read_through(batch_id).union(pending.read(batch_id).where("is_reading"))
-    latency = millis_between("record_ts", "answered_at")
-    return readings.select(*POSITION, "mid", "record_ts", "answered_at", latency.alias("latency_ms"))
+    latency = millis_between("record_ts", "answered_at").alias("latency_ms")
+    return _answers_table(spark, output).read().select(*POSITION, "mid", "record_ts", "answered_at", latency)
 
 
-def _tables(spark: SparkSession, output: str) -> tuple[BatchTable, SnapshotTable]:
-    return BatchTable(spark, f"{output}/settled", _SCHEMA), SnapshotTable(spark, f"{output}/pending", _SCHEMA)
+def _answers_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, f"{output}/answers", _ANSWERS_SCHEMA, "record_ts", _earliest_answers)
 
 
-def _passed(instant: Column, front: int | None) -> Column:
-    return F.lit(False) if front is None else instant < front
+def _earliest_answers(answers: DataFrame) -> DataFrame:
+    return answers.groupBy(*ENVELOPE, "mid").agg(F.min("answered_at").alias("answered_at"))

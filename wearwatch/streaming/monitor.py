@@ -24,13 +24,12 @@ class FleetTables:
     """A monitor's output folder: `fleet` has one row per machine, `history` every accepted prediction."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.fleet = SnapshotTable(spark, f"{output}/fleet", fleet.FLEET_SCHEMA)
-        self.history = BatchTable(spark, f"{output}/history", _HISTORY_SCHEMA)
+        self.fleet = BatchTable(spark, f"{output}/fleet", fleet.FLEET_SCHEMA, "mid", fleet.merge_states, widest=None)
+        self.history = BatchTable(spark, f"{output}/history", _HISTORY_SCHEMA, "record_ts")
 
     def upsert(self, predictions: DataFrame, batch_id: int) -> None:
-        """Apply a batch of predictions to the fleet table, unless that has been done."""
-        if not self.fleet.includes_batch(batch_id):
-            self.fleet.replace(fleet.fleet_state(predictions, self.fleet.read()), batch_id)
+        """Apply a batch of predictions to the fleet table, unless that has been done. Only its machines are written."""
+        self.fleet.append(fleet.fleet_state(predictions), batch_id)
 
     def record(self, predictions: DataFrame, batch_id: int) -> None:
         """Add a batch to the history and then, as stored, to the fleet table."""
@@ -67,8 +66,11 @@ def start_scoring_monitor(
 ) -> StreamingQuery:
     """Keep the fleet table current straight from the sensor topic, with no prediction topic between."""
     tables = FleetTables(messages.sparkSession, output)
-    predictions = as_predictions(score(decode_readings(messages), models))
-    return start_batches(predictions, tables.upsert, tables.fleet, checkpoint, trigger)
+
+    def update(readings: DataFrame, batch_id: int) -> None:
+        tables.upsert(as_predictions(score(readings, models)), batch_id)
+
+    return start_batches(decode_readings(messages), update, tables.fleet, checkpoint, trigger)
 
 
 def start_ingest_totals(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:

@@ -1,77 +1,80 @@
 """Passing the sensor stream on without the repeats that retries and stalled senders cause.
 
 A reading is a repeat if the same one arrived at most `memory` before it, even if that one was a
-repeat too. Spark's own de-duplication forgets a key a fixed time after its first sighting, and so
-would let a stalled sender through once a day.
+repeat too. Spark's own de-duplication would let a stalled sender through once a day, and would discard
+whatever a lagging partition delivers. Here sightings are stored, and each batch looks up its own among them.
+
+If a lagging partition delivers a reading after a copy that arrived up to `memory` later, that copy has
+been passed on in its place, and the late one is the repeat.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.times import DAY, interval_text, micros, micros_between
+from wearwatch.functions.times import DAY, micros, micros_between, period_number
 from wearwatch.operators.messages import decode_readings
 from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA, POSITION
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import BatchTable
-from wearwatch.streaming.running import DISORDER, LIVE, Trigger, start_batches
+from wearwatch.streaming.lookups import arrived_around, has_same_time
+from wearwatch.streaming.running import LIVE, Trigger, start_batches
 
 # Readings that agree in these are the same; sensor values and partition are not compared.
 IDENTITY = ("mid", "ts_text", "seq_id")
 
 _SCHEMA = f"{ENVELOPE_SCHEMA}, mid string, ts_text string, event_time timestamp, seq_id bigint, sensors array<double>"
+_SIGHTINGS_SCHEMA = "mid string, ts_text string, seq_id bigint, record_ts timestamp"
 
 
-def first_sightings(readings: DataFrame, memory: timedelta = DAY, disorder: timedelta = DISORDER) -> DataFrame:
-    """The positions of the readings that are not repeats. Works on streams, in update mode.
+def first_sightings(readings: DataFrame, known: DataFrame, memory: timedelta = DAY) -> DataFrame:
+    """The positions of the readings that repeat neither each other nor `known` sightings.
 
-    Within a period of length `memory` only the first copy can be new, and whether it is depends
-    only on the last copy of the period before. So this is an aggregate over pairs of periods, and
-    any number of copies collapses before the shuffle.
+    Within a period of length `memory` only the first copy can be new, and whether it is depends only
+    on the neighbouring periods. So any number of copies collapses before the shuffle.
     """
-    in_second_period = micros_between("window.start", "record_ts") >= micros(memory)
-    pairs = (
-        readings.withWatermark("record_ts", interval_text(disorder))
-        .withColumn("window", F.window("record_ts", interval_text(2 * memory), interval_text(memory)))
-        .groupBy(*IDENTITY, "window")
+    is_known = F.isnull("msg_offset")
+    periods = (
+        readings.unionByName(known, allowMissingColumns=True)
+        .groupBy(*IDENTITY, period_number("record_ts", memory).alias("period"))
         .agg(
-            F.min(F.when(in_second_period, F.struct(*ARRIVAL_ORDER))).alias("first"),
-            F.max(F.when(~in_second_period, F.col("record_ts"))).alias("seen_before"),
+            F.min(F.when(~is_known, F.struct(*ARRIVAL_ORDER))).alias("first"),
+            F.min(F.when(is_known, F.col("record_ts"))).alias("first_known"),
+            F.max("record_ts").alias("last_seen"),
         )
     )
-    forgotten = F.isnull("seen_before") | (micros_between("seen_before", "first.record_ts") > micros(memory))
-    return pairs.where(F.isnotnull("first") & forgotten).select(*(f"first.{name}" for name in POSITION))
+    in_order = Window.partitionBy(*IDENTITY).orderBy("period")
+    since_copy = micros_between(F.lag("last_seen").over(in_order), "first.record_ts")
+    until_known = micros_between("first.record_ts", F.lead("first_known").over(in_order))
+    judged = periods.withColumn("is_repeat", F.least(since_copy, until_known) <= micros(memory))
+    new = judged.where(F.isnull("first_known") & ~F.col("is_repeat").eqNullSafe(True))
+    return new.select(*(f"first.{name}" for name in POSITION))
 
 
 def start_dropping_repeats(
-    messages: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: Trigger = LIVE,
-    memory: timedelta = DAY,
-    disorder: timedelta = DISORDER,
+    messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE, memory: timedelta = DAY
 ) -> StreamingQuery:
-    """Append the readings that are not repeats, with their sensors, to a table.
-
-    Sensors bypass the state: each batch holds its readings next to the positions to keep. A position
-    that the aggregate gives out again belongs to an earlier batch, and so matches nothing.
-    """
-    table = BatchTable(messages.sparkSession, output, _SCHEMA)
-    to_keep = first_sightings(decode_readings(messages, with_sensors=False), memory, disorder)
+    """Append the readings that are not repeats, with their sensors, to `output/readings`."""
+    kept = _readings_table(messages.sparkSession, output)
+    sightings = BatchTable(messages.sparkSession, f"{output}/sightings", _SIGHTINGS_SCHEMA, "ts_text")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        both = materialize(batch)
-        readings, positions = both.where(F.isnotnull("record_ts")), both.where(F.isnull("record_ts"))
-        table.append(readings.join(positions.select(*POSITION), list(POSITION), "left_semi"), batch_id)
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        readings = materialize(batch)
+        known = sightings.read_before(batch_id).where(has_same_time(readings) & arrived_around(readings, memory))
+        kept.append(readings.join(first_sightings(readings, known, memory), list(POSITION), "left_semi"), batch_id)
+        sightings.append(readings, batch_id)
 
-    together = decode_readings(messages).unionByName(to_keep, allowMissingColumns=True)
-    return start_batches(together, store, table, checkpoint, trigger, "update")
+    return start_batches(decode_readings(messages), pass_on, kept, checkpoint, trigger)
 
 
 def read_distinct_readings(spark: SparkSession, output: str) -> DataFrame:
     """The readings passed on so far, ready for `score`."""
-    return BatchTable(spark, output, _SCHEMA).read()
+    return _readings_table(spark, output).read()
+
+
+def _readings_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, f"{output}/readings", _SCHEMA, "record_ts")

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearwatch.functions.times import interval_text
 from wearwatch.models.scoring import SCORING_INTERVAL
-from wearwatch.session import settings_changed
 from wearwatch.sources import files
 from wearwatch.sources.scratch import scratch_scope
 from wearwatch.sources.tables import BatchTable, SnapshotTable, is_stream_output
-from wearwatch.sources.topics import StoredTopic, Topic
+from wearwatch.sources.topics import StoredTopic
 
 Trigger = Mapping[str, str | bool]
 
@@ -23,20 +20,6 @@ LIVE: Trigger = {"processingTime": interval_text(SCORING_INTERVAL)}
 # Process what has arrived and stop. The next start with the same checkpoint goes on from there.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# How far behind the newest arrival a message may still be delivered, as when one partition lags.
-# Stateful jobs keep their state this much longer.
-DISORDER = timedelta(hours=1)
-
-# For streaming aggregates, unless the session says otherwise. State goes to disk, so that a backlog
-# cannot exhaust the heap, and old windows are evicted with the next data rather than by empty batches.
-_AGGREGATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def start_appending(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append a stream to a Parquet table; Spark's file log makes each row count exactly once."""
@@ -45,51 +28,30 @@ def start_appending(rows: DataFrame, path: str, checkpoint: str, trigger: Trigge
     return _start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
 
 
-def start_publishing(messages: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Publish a stream: to a stored topic exactly once and with its envelopes, to Kafka at least once."""
-    if isinstance(topic, StoredTopic):
-        return start_appending(messages, topic.path, checkpoint, trigger)
-    return _start(topic.stream_writer(messages), checkpoint, trigger)
-
-
 def start_batches(
     rows: DataFrame,
     store: Callable[[DataFrame, int], object],
-    table: BatchTable | SnapshotTable,
+    table: BatchTable | SnapshotTable | StoredTopic | None,
     checkpoint: str,
     trigger: Trigger,
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `store`, which keeps `table` and sees the last batch again after a crash."""
-    spark = rows.sparkSession
-    if _is_new(spark, checkpoint) and table.is_started():
+    if table and _is_new(rows.sparkSession, checkpoint) and table.is_started():
         raise _foreign_output(table.path, checkpoint)
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             store(batch, batch_id)
 
-    unset = {name: value for name, value in _AGGREGATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    # A stream copies the session's settings as it starts.
-    with settings_changed(spark, unset if mode == "update" else {}):
-        return _start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
-
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy), checkpoint, trigger)
 
-def start_logging_updates(aggregates: DataFrame, log: BatchTable, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Store the groups that each batch changes, so that open windows can be read too; see `latest_updates`."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if not log.append(changed, batch_id):
-            advance_state(changed)
-
-    return start_batches(aggregates, store, log, checkpoint, trigger, "update")
-
-
-def latest_updates(log: BatchTable, *keys: str) -> DataFrame:
-    """The last stored update of each group."""
-    updates = log.read_with_batch()
-    values = [name for name in updates.columns if name not in (*keys, "batch")]
-    return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(*keys, "last.*")
+def start_merging(
+    rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: BatchTable, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Add each batch's summary to a table that merges them. Without state or watermark, no row is ever too late."""
+    return start_batches(rows, lambda batch, batch_id: table.append(summarise(batch), batch_id), table, checkpoint, trigger)
 
 
 def advance_state(batch: DataFrame) -> None:

@@ -20,9 +20,10 @@ from wearwatch.operators.messages import (
 )
 from wearwatch.operators.profile import SensorStatistics
 from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA
+from wearwatch.sources import files
 from wearwatch.sources.tables import BatchTable
-from wearwatch.sources.topics import Topic
-from wearwatch.streaming.running import LIVE, Trigger, start_appending, start_batches, start_publishing
+from wearwatch.sources.topics import StoredTopic, Topic
+from wearwatch.streaming.running import LIVE, Trigger, start_appending, start_batches
 
 _VERSIONED_SCHEMA = (
     f"{ENVELOPE_SCHEMA}, mid string, ts_text string, model_version bigint, status_label string, rul_pred double"
@@ -37,9 +38,18 @@ _OUT_OF_RANGE_SCHEMA = (
 def start_scorer(
     messages: DataFrame, models: Models, predictions: Topic, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Publish one prediction message per reading. Malformed messages are skipped."""
-    outgoing = encode_predictions(score(decode_readings(messages), models))
-    return start_publishing(outgoing, predictions, checkpoint, trigger)
+    """Publish one prediction message per reading: to a stored topic exactly once, to Kafka at least once.
+
+    Malformed messages are skipped. With `NewestModels`, each batch is scored by the version that is newest then.
+    """
+
+    def publish(readings: DataFrame, batch_id: int) -> None:
+        predictions.send_batch(encode_predictions(score(readings, models)), batch_id)
+
+    output = predictions if isinstance(predictions, StoredTopic) else None
+    if output:
+        files.make_folder(messages.sparkSession, output.path)
+    return start_batches(decode_readings(messages), publish, output, checkpoint, trigger)
 
 
 def start_versioned_scorer(
@@ -55,7 +65,7 @@ def start_versioned_scorer(
     The version depends on when a reading arrived, not on when it is processed, so catching up after
     a stop gives the same answers. With `predictions` they are also published, at least once.
     """
-    table, in_service = BatchTable(messages.sparkSession, output, _VERSIONED_SCHEMA), ModelsInService(store)
+    table, in_service = _versioned_table(messages.sparkSession, output), ModelsInService(store)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         parts = [
@@ -65,14 +75,14 @@ def start_versioned_scorer(
         if parts:
             table.append(reduce(DataFrame.union, parts), batch_id)
         if parts and predictions:
-            predictions.publish(table.read_batch(batch_id), machine_key(), prediction_payload(), list(ARRIVAL_ORDER))
+            predictions.publish(table.read_batch(batch_id), machine_key(), _with_payload, list(ARRIVAL_ORDER))
 
     return start_batches(messages, score_batch, table, checkpoint, trigger)
 
 
 def read_versioned_predictions(spark: SparkSession, output: str) -> DataFrame:
     """What `start_versioned_scorer` has stored."""
-    return BatchTable(spark, output, _VERSIONED_SCHEMA).read()
+    return _versioned_table(spark, output).read()
 
 
 def start_audit(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
@@ -95,3 +105,11 @@ def start_range_check(
 def read_out_of_range(spark: SparkSession, output: str) -> DataFrame:
     """What `start_range_check` has stored."""
     return spark.read.schema(_OUT_OF_RANGE_SCHEMA).parquet(output)
+
+
+def _versioned_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, output, _VERSIONED_SCHEMA, "record_ts")
+
+
+def _with_payload(scored: DataFrame) -> DataFrame:
+    return scored.select("*", prediction_payload())

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.models.scoring import Models
 from wearwatch.sources.topics import Topic
@@ -20,26 +22,43 @@ from wearwatch.streaming.scorer import read_audit, start_audit, start_scorer
 class FleetService:
     """The topics, which may be on different clusters, and where tables and checkpoints go.
 
-    There can be several sensor topics, such as the machines' own and one for backfills.
+    There can be several sensor topics, such as the machines' own and one for backfills. The monitor
+    also follows `other_predictions`: topics that other scorers write.
     """
 
     sensors: Sequence[Topic]
     predictions: Topic
     output: str
     checkpoint: str
+    other_predictions: Sequence[Topic] = ()
+
+    def starting_at(self, position: str, spark: SparkSession) -> FleetService:
+        """The service with all its topics starting at 'earliest' or 'latest', unless it has run before."""
+
+        def placed(*topics: Topic) -> list[Topic]:
+            return [topic.starting_at(position, spark, self.checkpoint) for topic in topics]
+
+        own, *others = placed(self.predictions, *self.other_predictions)
+        return replace(self, sensors=placed(*self.sensors), predictions=own, other_predictions=others)
 
     def run(self, spark: SparkSession, models: Models, trigger: Trigger = LIVE) -> None:
         """Run until a job fails or, with `CATCH_UP`, until all that has arrived has reached the monitor."""
-        messages = reduce(DataFrame.union, (topic.read_stream(spark) for topic in self.sensors))
+        with self.running(spark, models, trigger) as queries:
+            wait_for(*queries)
+
+    @contextmanager
+    def running(self, spark: SparkSession, models: Models, trigger: Trigger = LIVE) -> Iterator[list[StreamingQuery]]:
+        """Run for the length of a block. Gives the audit, the scorer and the monitor, in that order."""
+        messages = _merged_stream(spark, self.sensors)
         queries = []
         try:
             queries.append(start_audit(messages, f"{self.output}/audit", f"{self.checkpoint}/audit", trigger))
             queries.append(start_scorer(messages, models, self.predictions, f"{self.checkpoint}/scorer", trigger))
             if trigger == CATCH_UP:
                 wait_for(*queries)
-            predictions = self.predictions.read_stream(spark)
+            predictions = _merged_stream(spark, [self.predictions, *self.other_predictions])
             queries.append(start_monitor(predictions, self.output, f"{self.checkpoint}/monitor", trigger))
-            wait_for(*queries)
+            yield queries
         finally:
             for query in queries:
                 query.stop()
@@ -59,3 +78,7 @@ class FleetService:
             "rul",
             "status",
         )
+
+
+def _merged_stream(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
+    return reduce(DataFrame.union, (topic.read_stream(spark) for topic in topics))

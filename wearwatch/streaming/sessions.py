@@ -1,32 +1,28 @@
 """Cutting each machine's sensor stream into feeds that are separated by silence.
 
-Spark's session windows give a session out only once it has closed, but a machine that is reporting
-right now should show too. So open sessions are kept in a table of their own.
+Spark's session windows give a session out only once it has closed, and then for good. Here each batch stores
+the sessions that it sees, and reading joins those that touch. So a machine that is reporting right now shows
+too, and a late reading can still lengthen a session or bridge two.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.times import HOUR, micros, micros_between, period_number
 from wearwatch.operators.messages import machine_readings
-from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import BatchTable, SnapshotTable
-from wearwatch.streaming.running import DISORDER, LIVE, Trigger, start_batches
+from wearwatch.sources.tables import BatchTable
+from wearwatch.streaming.running import LIVE, Trigger, start_merging
 
-_SCHEMA = "mid string, started_at timestamp, ended_at timestamp, readings bigint, min_seq_id bigint, max_seq_id bigint"
+LONGEST_PAUSE = HOUR
 
+_SCHEMA = "mid string, started_at timestamp, ended_at timestamp, readings bigint, min_seq_id bigint, max_seq_id bigint"
 
-def feed_sessions(readings: DataFrame, earlier: DataFrame | None = None, gap: timedelta = HOUR) -> DataFrame:
-    """Sessions of readings that arrive at most `gap` apart, continuing any `earlier` sessions.
 
-    All that starts within one period of length `gap` is in one session. That is aggregated first,
-    so the window sees at most one row per period, however busy the machine.
-    """
+def feed_sessions(readings: DataFrame) -> DataFrame:
+    """Sessions of readings that arrive at most `LONGEST_PAUSE` apart."""
     pieces = readings.select(
         "mid",
         F.col("record_ts").alias("started_at"),
@@ -35,49 +31,37 @@ def feed_sessions(readings: DataFrame, earlier: DataFrame | None = None, gap: ti
         F.col("seq_id").alias("min_seq_id"),
         F.col("seq_id").alias("max_seq_id"),
     )
-    if earlier is not None:
-        pieces = pieces.unionByName(earlier)
-    in_order = Window.partitionBy("mid").orderBy("started_at")
-    last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    periods = (
-        _merge(pieces, period_number("started_at", gap))
-        .withColumn("after_silence", micros_between(last_heard, "started_at") > micros(gap))
-        .withColumn("session", F.count_if("after_silence").over(in_order))
-    )
-    return _merge(periods, F.col("session"))
-
+    return _join_touching(pieces)
 
-def start_sessions(
-    messages: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: Trigger = LIVE,
-    gap: timedelta = HOUR,
-    disorder: timedelta = DISORDER,
-) -> StreamingQuery:
-    """Keep sessions current. One is closed when the stream has moved `gap` and `disorder` past its end."""
-    closed, still_open = _tables(messages.sparkSession, output)
-
-    def advance(readings: DataFrame, batch_id: int) -> None:
-        if not still_open.includes_batch(batch_id):
-            sessions = materialize(feed_sessions(readings, still_open.read(), gap))
-            is_over = micros_between("ended_at", sessions.agg(F.max("ended_at")).scalar()) > micros(gap + disorder)
-            closed.append(sessions.where(is_over), batch_id)
-            still_open.replace(sessions.where(~is_over), batch_id)
 
+def start_sessions(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
+    """Keep sessions current, in whatever order messages are delivered."""
     readings = machine_readings(messages, with_sensors=False).select("mid", "record_ts", "seq_id")
-    return start_batches(readings, advance, still_open, checkpoint, trigger)
+    return start_merging(readings, feed_sessions, _table(messages.sparkSession, output), checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """All sessions, closed and open."""
-    closed, still_open = _tables(spark, output)
-    batch_id = still_open.version()
-    return closed.read_through(batch_id).union(still_open.read(batch_id))
+    """All sessions, ended or not."""
+    return _table(spark, output).read()
 
 
-def _tables(spark: SparkSession, output: str) -> tuple[BatchTable, SnapshotTable]:
-    return BatchTable(spark, f"{output}/closed", _SCHEMA), SnapshotTable(spark, f"{output}/open", _SCHEMA)
+def _table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, output, _SCHEMA, "started_at", _join_touching)
+
+
+def _join_touching(pieces: DataFrame) -> DataFrame:
+    """All that starts within one period as long as the pause is in one session.
+
+    That is aggregated first, so the window sees at most one row per period, however busy the machine.
+    """
+    in_order = Window.partitionBy("mid").orderBy("started_at")
+    last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    periods = (
+        _merge(pieces, period_number("started_at", LONGEST_PAUSE))
+        .withColumn("after_silence", micros_between(last_heard, "started_at") > micros(LONGEST_PAUSE))
+        .withColumn("session", F.count_if("after_silence").over(in_order))
+    )
+    return _merge(periods, F.col("session"))
 
 
 def _merge(pieces: DataFrame, group: Column) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Windowed roll-ups of the two streams. Watermarks bound their state.
+"""Windowed roll-ups of the two streams.
 
-Windows are stored as they change, so open ones can be read at any time.
+Counts, sums, minima and maxima merge, so each batch stores only its own part of them. Open windows can be read
+at any time, and a partition that lags by days still lands in the right ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,86 +15,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.health import CRITICAL_HOURS
 from wearwatch.functions.numbers import nan_to_null
-from wearwatch.functions.sensors import sensor_name
-from wearwatch.functions.times import interval_text, micros, micros_between
+from wearwatch.functions.sensors import sensor_name, sensor_values
+from wearwatch.functions.times import HOUR, micros, micros_between, period_start
 from wearwatch.operators.delivery import TIMELY_WITHIN
 from wearwatch.operators.messages import ACCEPTED, decode_predictions, inspect_readings, machine_readings
-from wearwatch.schema import SENSORS
 from wearwatch.sources.tables import BatchTable
-from wearwatch.streaming.running import DISORDER, LIVE, Trigger, latest_updates, start_appending, start_logging_updates
+from wearwatch.streaming.running import LIVE, Trigger, start_appending, start_merging
+
+_SLIDE = timedelta(minutes=15)
 
-_STATISTICS = {"value_count": "count", "min_value": "min", "max_value": "max", "value_sum": "sum"}
 _HOURS_SCHEMA = (
-    "mid string, window_start timestamp, value_count array<bigint>, "
-    "min_value array<double>, max_value array<double>, value_sum array<double>"
+    "mid string, window_start timestamp, sensor_pos int, "
+    "value_count bigint, min_value double, max_value double, value_sum double"
 )
 _PRESENCE_SCHEMA = "window_start timestamp, mid string, messages bigint, min_rul double"
 
 
-def start_sensor_hours(
-    messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE, disorder: timedelta = DISORDER
-) -> list[StreamingQuery]:
+def start_sensor_hours(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> list[StreamingQuery]:
     """Roll timely readings up by machine and hour of their own time; append the others to `untimely`.
 
-    Readings are judged against their own arrival before they can move the watermark, so a machine
-    with a wrong clock cannot make other machines' readings late.
+    A reading is judged against its own arrival, so a machine with a wrong clock affects no other.
     """
     timely = machine_readings(messages).where(_is_timely())
-    statistics = [
-        F.expr(f"array({', '.join(f'{function}(sensors[{at}])' for at in range(len(SENSORS)))})").alias(name)
-        for name, function in _STATISTICS.items()
-    ]
-    hours = (
-        timely.withWatermark("event_time", interval_text(2 * TIMELY_WITHIN + disorder))
-        .groupBy("mid", F.window("event_time", "1 hour"))
-        .agg(*statistics)
-        .select("mid", F.col("window.start").alias("window_start"), *_STATISTICS)
+    value = F.col("sensor_value")
+    values = sensor_values(timely, "mid", period_start("event_time", HOUR).alias("window_start")).withColumns(
+        {"value_count": F.lit(1), "min_value": value, "max_value": value, "value_sum": value}
     )
     is_untimely = (F.col("outcome") == ACCEPTED) & (F.col("mid") != "") & ~_is_timely()
     untimely = inspect_readings(messages, with_sensors=False).where(is_untimely).drop("outcome")
     return [
-        start_logging_updates(hours, _hours_table(messages.sparkSession, output), f"{checkpoint}/hours", trigger),
+        start_merging(values, _merge_hours, _hours_table(messages.sparkSession, output), f"{checkpoint}/hours", trigger),
         start_appending(untimely, f"{output}/untimely", f"{checkpoint}/untimely", trigger),
     ]
 
 
 def read_sensor_hours(spark: SparkSession, output: str) -> DataFrame:
     """Count, minimum, maximum and mean for each machine, hour and sensor that had a value."""
-    hours = latest_updates(_hours_table(spark, output), "mid", "window_start")
-    sensors = hours.select("*", F.posexplode("value_count").alias("sensor_pos", "values")).where(F.col("values") > 0)
-    return sensors.select(
-        "mid",
-        "window_start",
-        sensor_name(),
-        F.col("values").alias("value_count"),
-        F.get("min_value", "sensor_pos").alias("min_value"),
-        F.get("max_value", "sensor_pos").alias("max_value"),
-        (F.get("value_sum", "sensor_pos") / F.col("values")).alias("mean_value"),
-    )
+    mean = (F.col("value_sum") / F.col("value_count")).alias("mean_value")
+    hours = _hours_table(spark, output).read()
+    return hours.select("mid", "window_start", sensor_name(), "value_count", "min_value", "max_value", mean)
 
 
-def start_sliding_health(
-    messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE, disorder: timedelta = DISORDER
-) -> StreamingQuery:
-    """Track each machine's messages and lowest RUL in hours that start every quarter hour.
-
-    A stream cannot count distinct machines exactly, so it keeps a row for each and the reader counts.
-    """
-    presence = (
-        decode_predictions(messages)
-        .withWatermark("record_ts", interval_text(disorder))
-        .groupBy(F.window("record_ts", "1 hour", "15 minutes"), "mid")
-        .agg(F.count("*").alias("messages"), F.min(nan_to_null(F.col("rul"))).alias("min_rul"))
-        .select(F.col("window.start").alias("window_start"), "mid", "messages", "min_rul")
+def start_sliding_health(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
+    """Track each machine's messages and lowest RUL by quarter hour, from which the reader builds the windows."""
+    presence = decode_predictions(messages).select(
+        period_start("record_ts", _SLIDE).alias("window_start"),
+        "mid",
+        F.lit(1).alias("messages"),
+        nan_to_null(F.col("rul")).alias("min_rul"),
     )
-    table = BatchTable(messages.sparkSession, output, _PRESENCE_SCHEMA)
-    return start_logging_updates(presence, table, checkpoint, trigger)
+    return start_merging(presence, _merge_presence, _presence_table(messages.sparkSession, output), checkpoint, trigger)
 
 
 def read_sliding_health(spark: SparkSession, output: str) -> DataFrame:
-    """Per window: messages, machines, machines that were critical at any time in it, and the lowest RUL."""
+    """Per hour, every quarter hour: messages, machines, those critical at any time in it, and the lowest RUL."""
+    starts = F.array(*(F.timestamp_micros(F.unix_micros("window_start") - micros(n * _SLIDE)) for n in range(HOUR // _SLIDE)))
     return (
-        latest_updates(BatchTable(spark, output, _PRESENCE_SCHEMA), "window_start", "mid")
+        _merge_presence(_presence_table(spark, output).read().withColumn("window_start", F.explode(starts)))
         .groupBy("window_start")
         .agg(
             F.sum("messages").alias("messages"),
@@ -103,8 +82,25 @@ def read_sliding_health(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _merge(parts: DataFrame, *keys: str, **aggregates: Callable[[str], Column]) -> DataFrame:
+    return parts.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+
+
+def _merge_hours(parts: DataFrame) -> DataFrame:
+    keys = ("mid", "window_start", "sensor_pos")
+    return _merge(parts, *keys, value_count=F.sum, min_value=F.min, max_value=F.max, value_sum=F.sum)
+
+
+def _merge_presence(parts: DataFrame) -> DataFrame:
+    return _merge(parts, "window_start", "mid", messages=F.sum, min_rul=F.min)
+
+
 def _hours_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/hours", _HOURS_SCHEMA)
+    return BatchTable(spark, f"{output}/hours", _HOURS_SCHEMA, "window_start", _merge_hours)
+
+
+def _presence_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, output, _PRESENCE_SCHEMA, "window_start", _merge_presence)
 
 
 def _is_timely() -> Column:
