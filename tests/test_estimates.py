@@ -151,6 +151,12 @@ def test_splitting_crowded_cells_changes_nothing(spark, awkward):
     assert_same(neighbours.similar_lines(machines, lines, tile=(7, 5)), neighbours.similar_lines(machines, lines))
 
 
+def test_a_machines_neighbours_do_not_depend_on_the_rest_of_the_fleet(spark, sample_data):
+    machines = neighbours.latest_full_readings(machine_readings(inputs.sensor_messages(spark, sample_data)))
+    lines, some = inputs.complete_lines(spark, sample_data), "pmod(hash(mid), 4) = 0"
+    assert_same(neighbours.similar_lines(machines.where(some), lines), neighbours.similar_lines(machines, lines).where(some))
+
+
 def test_a_short_log_gives_all_its_lines_as_neighbours(spark, awkward):
     machines = neighbours.latest_full_readings(machine_readings(inputs.sensor_messages(spark, awkward)))
     lines = clean_lines(raw_log(spark, [log_line(line_no, None, 9) for line_no in (8, 3, 5)]))

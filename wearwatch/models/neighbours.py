@@ -1,8 +1,10 @@
 """Finding the moments in the log that most resemble each machine's latest reading.
 
-Comparing every machine with every line would grow with their product. Instead the lines are sorted
-into k-means cells, and a machine searches only the few cells nearest to it. That can miss a true
-neighbour; distances and ranks among those that are found are exact.
+Comparing every machine with every line would grow with their product. Instead the lines are sorted into
+k-means cells of a fixed average size, and the cells into regions. A machine looks at the cell centres of
+its nearest regions and then at the lines of its nearest cells, so the lines that it is compared with do not
+grow with the log. Cells depend on the log alone, and a machine's answer on no other machine. The search can
+miss a true neighbour; distances and ranks among those that are found are exact.
 """
 
 from __future__ import annotations
@@ -11,29 +13,27 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.aggregates import last_to_arrive
 from wearwatch.functions.sensors import has_gaps, sensor_matrix, standardised
-from wearwatch.models.training import SEED
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.operators.rows import computed_once, task_count
 from wearwatch.schema import HOURS
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
+LINES_PER_CELL = 128
 CELLS_SEARCHED = 8
-MAX_CELLS = 4_096
-# A crowded cell is split into tiles of about this many lines by this many machines.
-TILE_LINES = 50_000
-TILE_MACHINES = 5_000
+# A crowded cell or region is split into tiles of about this many candidates by this many askers.
+TILE = (50_000, 5_000)
 
-_SAMPLE_PER_CELL = 64
+_SAMPLE_PER_CENTRE = 32
+_KMEANS_ROUNDS = 4
+_CELLS_PER_REGION_LIMIT = 2**32
 _DISTANCES_PER_BLOCK = 2**21
-_SCHEMA = f"mid string, line_no bigint, {HOURS} double, distance double"
+_SCHEMA = f"mid string, neighbour_rank int, line_no bigint, {HOURS} double, distance double"
 
 
 def latest_full_readings(readings: DataFrame) -> DataFrame:
@@ -47,84 +47,110 @@ def similar_lines(
     lines: DataFrame,
     neighbours: int = 5,
     cells_searched: int = CELLS_SEARCHED,
-    tile: tuple[int, int] = (TILE_LINES, TILE_MACHINES),
+    tile: tuple[int, int] = TILE,
 ) -> DataFrame:
     """For each `mid`, nearby complete lines by Euclidean distance over standardised `sensors`."""
     lines = materialize(lines.select("line_no", HOURS, "sensors"))
     statistics = sensor_statistics(lines)
+    if not statistics.count.any():
+        return small_table(lines.sparkSession, [], _SCHEMA)
     point = standardised("sensors", statistics.mean, statistics.std)
-    machines = materialize(machines.withColumn("sensors", point))
-    if statistics.count.any():
-        # Searching at least `neighbours` occupied cells always finds enough lines.
-        searched = max(cells_searched, neighbours)
-        placed = _place(lines.withColumn("sensors", point), int(statistics.count[0]), machines, searched)
-        found = _search_tiles(*placed, neighbours, tile)
-    else:
-        found = small_table(lines.sparkSession, [], _SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("mid").orderBy("distance", "line_no"))
-    nearest = found.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= neighbours)
-    return nearest.select("mid", "neighbour_rank", "line_no", HOURS, "distance")
-
-
-def _place(lines: DataFrame, line_count: int, machines: DataFrame, searched: int) -> tuple[DataFrame, DataFrame]:
-    """Each line with its `cell`, and each machine with every cell that it searches.
-
-    Placing lines costs more with more cells and searching costs less; the square root balances them.
-    """
-    cells = min(MAX_CELLS, max(2, math.isqrt(machines.count() * searched)))
-    centres = _cell_centres(lines.sample(min(1.0, cells * _SAMPLE_PER_CELL / line_count), seed=SEED), cells)
-    placed = materialize(lines.withColumn("cell", _nearest_cells(centres, np.arange(len(centres)), 1)[0]))
-    occupied = np.sort(placed.select("cell").distinct().toArrow()["cell"].to_numpy())
-    return placed, materialize(machines.withColumn("cell", F.explode(_nearest_cells(centres, occupied, searched))))
-
+    points = (rows.withColumn("sensors", point) for rows in (machines.select("mid", "sensors"), lines))
+    # Searching at least `neighbours` occupied cells always finds enough lines.
+    searching, placed = place_in_cells(*points, max(cells_searched, neighbours), tile)
+    nearest = _nearest_within("cell", searching, placed, ("mid", "line_no"), neighbours, tile)
+    return nearest.select("mid", F.col("rank").alias("neighbour_rank"), "line_no", HOURS, "distance")
 
-def _cell_centres(sample: DataFrame, cells: int) -> np.ndarray:
-    points = materialize(sample.select("sensors").distinct())
-    if points.count() <= cells:
-        return sensor_matrix(points.toArrow()["sensors"])
-    clustering = KMeans(k=cells, seed=SEED, initMode="random", maxIter=4)
-    return np.array(clustering.fit(points.select(array_to_vector("sensors").alias("features"))).clusterCenters())
 
+def place_in_cells(
+    machines: DataFrame, lines: DataFrame, searched: int = CELLS_SEARCHED, tile: tuple[int, int] = TILE
+) -> tuple[DataFrame, DataFrame]:
+    """Each machine with every `cell` that it searches, and each line with its own.
 
-def _nearest_cells(centres: np.ndarray, allowed: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        chosen = allowed[_nearest(sensor_matrix(batch), centres[allowed], count)].astype(np.int32)
+    There are as many regions as cells in a region, so both grow with the square root of the log.
+    """
+    line_count = lines.count()
+    regions = math.ceil(math.sqrt(line_count / LINES_PER_CELL))
+    lot = F.shiftrightunsigned(F.xxhash64("line_no"), 11) / 2**53
+    drawn = lines.select("sensors", lot.alias("lot"))
+
+    def sample(centres: float) -> DataFrame:
+        chosen = drawn.where(F.col("lot") * line_count < _SAMPLE_PER_CENTRE * centres)
+        return chosen.groupBy("sensors").agg(F.min("lot").alias("lot"))
+
+    def find_cells(region: pa.Table) -> pa.Table:
+        centres = _k_means(region, math.ceil(len(region) / _SAMPLE_PER_CENTRE))
+        number = region["region"][0].as_py()
+        cells = number * _CELLS_PER_REGION_LIMIT + np.arange(len(centres))
+        return pa.table({"region": np.full(len(cells), number), "cell": cells, "sensors": list(centres)})
+
+    region_centres = _k_means(sample(regions).toArrow(), regions)
+    by_region = _in_regions(sample(max(regions, line_count / LINES_PER_CELL)), region_centres, 1).groupBy("region")
+    cells = materialize(by_region.applyInArrow(find_cells, "region long, cell long, sensors array<double>"))
+
+    def in_cells(rows: DataFrame, identity: str, candidates: DataFrame, count: int) -> DataFrame:
+        askers = materialize(_in_regions(rows, region_centres, count))
+        nearest = _nearest_within("region", askers, candidates, (identity, "cell"), count, tile)
+        return materialize(nearest.select(*rows.columns, "cell"))
+
+    placed = in_cells(lines, "line_no", cells, 1)
+    return in_cells(machines, "mid", cells.join(placed.select("cell").distinct(), "cell", "left_semi"), searched), placed
+
+
+def _k_means(sample: pa.Table, count: int) -> np.ndarray:
+    """Up to `count` centres, each the nearest of some point. Lots fix the start, whatever the row order."""
+    points = sensor_matrix(sample.sort_by("lot")["sensors"])
+    centres = points[:count]
+    for _ in range(_KMEANS_ROUNDS):
+        _, members, sizes = np.unique(_nearest(points, centres, 1).ravel(), return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(members, values) / sizes for values in points.T])
+    return centres[np.unique(_nearest(points, centres, 1))]
+
+
+def _in_regions(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def nearest_regions(batch: pa.Array) -> pa.Array:
+        chosen = _nearest(sensor_matrix(batch), centres, count)
         return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, chosen.shape[1], dtype=np.int32), chosen.ravel())
 
-    return nearest_cells("sensors")
+    return rows.withColumn("region", F.explode(nearest_regions("sensors")))
 
 
-def _search_tiles(lines: DataFrame, machines: DataFrame, neighbours: int, tile: tuple[int, int]) -> DataFrame:
-    """The nearest lines of each machine within each tile of each cell that it searches."""
-
-    def search(candidates: pa.Table, askers: pa.Table) -> pa.Table:
-        known, asked = sensor_matrix(candidates["sensors"]), sensor_matrix(askers["sensors"])
-        nearest = _nearest(asked, known, neighbours)
-        line, machine = nearest.ravel(), np.repeat(np.arange(len(asked)), nearest.shape[1])
-        distance = np.linalg.norm(known[line] - asked[machine], axis=1)
-        matches = candidates.select(["line_no", HOURS]).take(line)
-        return matches.add_column(0, "mid", askers["mid"].take(machine)).append_column("distance", pa.array(distance))
+def _nearest_within(
+    group: str, askers: DataFrame, candidates: DataFrame, identities: tuple[str, str], count: int, tile: tuple[int, int]
+) -> DataFrame:
+    """Each asker with the nearest candidates in the groups that it is in, their `distance` and `rank`."""
+    asker, candidate = identities
+    own, theirs = askers.drop(group).columns, candidates.drop(group, "sensors").columns
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by(candidate)
+        asked, known = sensor_matrix(asking["sensors"]), sensor_matrix(offered["sensors"])
+        nearest = _nearest(asked, known, count)
+        left, right = np.repeat(np.arange(len(asked)), nearest.shape[1]), nearest.ravel()
+        columns = [*asking.select(own).take(left).columns, *offered.select(theirs).take(right).columns]
+        return pa.table([*columns, np.linalg.norm(known[right] - asked[left], axis=1)], [*own, *theirs, "distance"])
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+        return rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias(name))
 
-    # At most MAX_CELLS rows.
-    grid = parts(lines, tile[0], "line_part").join(parts(machines, tile[1], "machine_part"), "cell").toArrow()
-    keys = ("cell", "line_part", "machine_part")
+    grid = materialize(parts(candidates, tile[0], "candidate_part").join(parts(askers, tile[1], "asker_part"), group))
+    keys = (group, "candidate_part", "asker_part")
 
-    def tiled(rows: DataFrame, identity: str, own: str, other: str):
+    def tiled(rows: DataFrame, identity: str, own_part: str, other_part: str):
         """A row falls into one part of its own side and meets every part of the other."""
         return (
-            rows.join(F.broadcast(rows.sparkSession.createDataFrame(grid)), "cell")
-            .withColumn(own, F.pmod(F.xxhash64(identity), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            rows.join(grid, group)
+            .withColumn(own_part, F.pmod(F.xxhash64(identity), own_part))
+            .withColumn(other_part, F.explode(F.sequence(F.lit(0), F.col(other_part) - 1)))
             .repartition(task_count(rows), *keys)
             .groupBy(*keys)
         )
 
-    line_tiles = tiled(lines, "line_no", "line_part", "machine_part")
-    return line_tiles.cogroup(tiled(machines, "mid", "machine_part", "line_part")).applyInArrow(search, _SCHEMA)
+    sides = tiled(askers, asker, "asker_part", "candidate_part"), tiled(candidates, candidate, "candidate_part", "asker_part")
+    schema = f"{askers.select(own).schema.toDDL()}, {candidates.select(theirs).schema.toDDL()}, distance double"
+    rank = F.row_number().over(Window.partitionBy(asker).orderBy("distance", candidate))
+    return sides[0].cogroup(sides[1]).applyInArrow(search, schema).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:

@@ -29,6 +29,7 @@ BOOSTING = {"maxIter": 20, "stepSize": 0.1, "maxDepth": 5, "maxBins": 32, "subsa
 _FEWEST_LINES_PER_PARTITION = 7_000
 _MOST_LINES_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 3
+_SMALL_PARTITIONS = 32
 _CONCURRENT_FITS = 4
 
 _RAW, _SCALED, _VARYING = "raw_features", "features", "varying_features"
@@ -42,13 +43,14 @@ class TrainingSet:
     """Complete lines, scaled and cached once for any number of fits. Use it in a `with` block.
 
     Sensors are divided by their standard deviation in these lines, without centring. Lines are
-    placed and ordered by `line_no`, so a partition that is lost and rebuilt gets the same bootstrap
-    weights, and stored row order has no effect on the models. Without lines, every model is None.
+    placed and ordered by `line_no`, in partitions that depend on their number alone. MLlib draws bootstrap
+    weights per partition, so neither the cluster's size, a lost executor nor the stored row order has any
+    effect on the models. Without lines, every model is None.
     """
 
     def __init__(self, lines: DataFrame):
         self.size = lines.count()
-        busy = min(lines.sparkSession.sparkContext.defaultParallelism, self.size // _FEWEST_LINES_PER_PARTITION)
+        busy = min(_SMALL_PARTITIONS, self.size // _FEWEST_LINES_PER_PARTITION)
         partitions = max(_MIN_PARTITIONS, busy, math.ceil(self.size / _MOST_LINES_PER_PARTITION))
         placed = lines.repartition(partitions, "line_no").sortWithinPartitions("line_no")
         labelled = placed.select("sensors", HOURS, F.col(FAILURE).alias(FAILURE, metadata=_TWO_CLASSES))
