@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,13 +85,15 @@ def _smooth_chunks(series: OrderedRows, rows: DataFrame, divisor: float) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = 0.0
-        for batch in batches:
-            levels = []
-            for step, start, rul in zip(*(batch[name].to_numpy().tolist() for name in ("step", "start", "rul"))):
-                level = level if step else start
-                level += rul / divisor - level / divisor
-                levels.append(level)
-            yield batch.append_column("smoothed", pa.array(levels, pa.float64()))
+        for batch in filter(len, batches):
+            step, start, rul = (batch[name].to_numpy() for name in ("step", "start", "rul"))
+            # Every stretch of one machine is led by the level that it begins from.
+            firsts = np.union1d(0, np.flatnonzero(step == 0))
+            values = np.insert(rul, firsts, np.where(step[firsts] == 0, start[firsts], level))
+            is_lead = np.insert(np.zeros(len(rul), bool), firsts, True)
+            means = pd.Series(values).groupby(np.cumsum(is_lead)).ewm(alpha=1 / divisor, adjust=False).mean()
+            level = means.iloc[-1]
+            yield batch.append_column("smoothed", pa.array(means.to_numpy()[~is_lead]))
 
     arranged = series.in_sequence(rows)
     return arranged.mapInArrow(run, StructType([*arranged.schema]).add("smoothed", "double"))

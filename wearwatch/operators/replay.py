@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.operators.ordered import OrderedRows, total
+from wearwatch.operators.ordered import OrderedRows, last_known, total
 from wearwatch.operators.rows import explode_range, task_count
 from wearwatch.sources.scratch import materialize
 
@@ -13,7 +15,7 @@ from wearwatch.sources.scratch import materialize
 _BLOCK_BITS = 8
 REQUESTS_PER_SHARD = 256
 
-_RANGE_OPENS, _BLOCK, _RANGE_CLOSES = range(3)
+_RANGE_OPENS, _CONTENT, _RANGE_CLOSES = range(3)
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
@@ -28,13 +30,12 @@ def requested_lines(lines: DataFrame, requests: DataFrame, requests_per_shard: i
     repeated only for blocks that hold lines, however far its range overshoots, and the lines of a
     block that many requests want are copied to several shards.
     """
-    valid = requests.where((F.col("cmd") == "start") & _problem().isNull())
-    ranges = valid.select("request_id", F.col("motor_id").alias("mid"), "start_line", "end_line").distinct()
+    ranges = _valid_ranges(requests)
     marks = materialize(_sweep(lines, ranges))
     kind, shards = F.col("kind"), F.ceil(F.col("open_ranges") / requests_per_shard)
-    blocks = marks.where((kind == _BLOCK) & (shards > 0)).select("block", "slot", shards.alias("shards"))
+    blocks = marks.where((kind == _CONTENT) & (shards > 0)).select("block", "slot", shards.alias("shards"))
     spans = (
-        marks.where(kind != _BLOCK)
+        marks.where(kind != _CONTENT)
         .groupBy(*ranges.columns)
         .agg(F.min("slot").alias("first_slot"), (F.max("slot") - 1).alias("last_slot"))
     )
@@ -57,11 +58,7 @@ def requested_lines(lines: DataFrame, requests: DataFrame, requests_per_shard: i
 
 def request_outcomes(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request once, with the lines that it sends and its `outcome`: 'sent', 'no_lines', 'stop' or a problem."""
-    sent = (
-        requested_lines(lines.select("line_no"), requests)
-        .groupBy("request_id")
-        .agg(F.count("*").alias("lines_sent"), F.min("seq_id").alias("first_line"), F.max("seq_id").alias("last_line"))
-    )
+    sent = _lines_in_ranges(lines, _valid_ranges(requests))
     result = F.when(F.col("cmd") == "stop", "stop").when(F.isnull("lines_sent"), "no_lines").otherwise("sent")
     every_request = requests.distinct().join(sent, "request_id", "left")
     return every_request.select(
@@ -74,16 +71,49 @@ def request_outcomes(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Blocks and the ends of ranges in one order, with the blocks passed (`slot`) and ranges open so far."""
-    blocks = lines.select(_block("line_no").alias("block")).distinct().withColumn("kind", F.lit(_BLOCK))
-    kind = F.col("kind")
+def _valid_ranges(requests: DataFrame) -> DataFrame:
+    valid = requests.where((F.col("cmd") == "start") & _problem().isNull())
+    return valid.select("request_id", F.col("motor_id").alias("mid"), "start_line", "end_line").distinct()
+
+
+def _lines_in_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The count, first and last of the lines in each range that has any, without pairing lines with ranges.
+
+    Lines and the ends of ranges are put in one order, so a count is the difference of two running counts.
+    """
+    is_line = F.col("kind") == _CONTENT
+    marks = _in_one_order(lines.select(F.col("line_no").alias("at")), ranges, F.col).look_back(
+        passed=total(is_line.cast("int")), last_line=last_known(F.when(is_line, F.col("at")))
+    )
+    marks = materialize(marks.rows.select("request_id", "kind", "at", "passed", "last_line"))
+    spans = (
+        marks.where(~is_line)
+        .groupBy("request_id")
+        .agg(
+            F.min("passed").alias("passed"),
+            (F.max("passed") - F.min("passed")).alias("lines_sent"),
+            F.max("last_line").alias("last_line"),
+        )
+    )
+    next_lines = marks.where(is_line).select("passed", F.col("at").alias("first_line"))
+    return spans.where(F.col("lines_sent") > 0).join(next_lines, "passed")
+
+
+def _in_one_order(content: DataFrame, ranges: DataFrame, place: Callable[[str], Column]) -> OrderedRows:
+    """Content that lies `at` some place, with each range's start before and its end after the content there."""
     ends = ranges.withColumn("kind", F.explode(F.lit([_RANGE_OPENS, _RANGE_CLOSES]))).withColumn(
-        "block", F.when(kind == _RANGE_OPENS, _block("start_line")).otherwise(_block("end_line"))
+        "at", F.when(F.col("kind") == _RANGE_OPENS, place("start_line")).otherwise(place("end_line"))
     )
-    marks = OrderedRows.of(ends.unionByName(blocks, allowMissingColumns=True), [], ["block", "kind", "request_id"])
+    marks = ends.unionByName(content.withColumn("kind", F.lit(_CONTENT)), allowMissingColumns=True)
+    return OrderedRows.of(marks, [], ["at", "kind", "request_id"])
+
+
+def _sweep(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Blocks and the ends of ranges in one order, with the blocks passed (`slot`) and ranges open so far."""
+    marks, kind = _in_one_order(lines.select(_block("line_no").alias("at")).distinct(), ranges, _block), F.col("kind")
     change = F.when(kind == _RANGE_OPENS, 1).when(kind == _RANGE_CLOSES, -1)
-    return marks.look_back(slot=total((kind == _BLOCK).cast("int")), open_ranges=total(change)).rows
+    swept = marks.look_back(slot=total((kind == _CONTENT).cast("int")), open_ranges=total(change))
+    return swept.rows.withColumnRenamed("at", "block")
 
 
 def _block(line_no: str) -> Column:
