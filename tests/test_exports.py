@@ -1,6 +1,7 @@
 """Loading the rig's CSV exports and exporting the prepared log. The damaged files are made up."""
 
 import csv
+import gzip
 import itertools
 import random
 from pathlib import Path
@@ -19,6 +20,7 @@ from wearwatch.jobs.history import (
 )
 from wearwatch.schema import FAILURE, HOURS, SENSORS
 from wearwatch.session import settings_changed
+from wearwatch.sources.csv_files import read_headers, reading_lines, split_lines
 from wearwatch.sources.tables import SnapshotTable
 
 HEADER = ",".join(["", "timestamp", *SENSORS, "rul"])
@@ -51,6 +53,27 @@ def test_files_are_accepted_by_the_width_of_their_header(spark, tmp_path):
     assert rows_of(refused, "file_name", "header_fields") == [("blank.csv", 1), ("narrow.csv", 52), ("wide.csv", 54)]
 
 
+def test_files_that_cannot_be_read_are_reported(spark, tmp_path):
+    lines = [HEADER, csv_line(0, "t", 5)]
+    folder = export_folder(tmp_path / "in", {"_b.csv": lines, ".c.csv": lines, "empty.csv": [], "_SUCCESS": []})
+    Path(folder, "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode("utf-8-sig")))
+    assert rows_of(ingest_exports(spark, folder, str(tmp_path / "out")), "file_name", "rul") == [("a.csv.gz", "5")]
+    assert rows_of(SnapshotTable(spark, str(tmp_path / "out" / "files")).read(), "file_name", "accepted", "problem") == [
+        (".c.csv", False, "hidden_name"),
+        ("_b.csv", False, "hidden_name"),
+        ("a.csv.gz", True, None),
+        ("empty.csv", False, "empty"),
+    ]
+
+
+def test_data_lines_stay_in_the_jvm_and_are_read_once(spark, tmp_path, capsys):
+    folder = export_folder(tmp_path / "in", {"a.csv": [HEADER]})
+    with reading_lines(spark, folder) as lines:
+        split_lines(lines, read_headers(spark, folder)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Arrow" not in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_lines_stay_text_and_are_padded_or_cut_to_width(spark, tmp_path, ending):
     lines = [
@@ -132,6 +155,8 @@ def test_appending_skips_known_times_and_renumbers_runs(spark, tmp_path):
             ("M2", 2, 0, 1, time_text(hours=1), time_text(hours=2)),
             ("M3", 2, 1, 2, time_text(hours=3), later),
         ]
+    assert [spark.read.parquet(f"{output}/prepared/version={n}/lines").count() for n in range(3)] == [4, 2, 0]
+    assert rows_of(store_prepared(log_of(spark, [1]), output), "line_no", "machine_id") == [(1, "M1")]
 
 
 def test_the_prepared_export_is_plain_csv_and_never_overwrites(spark, tmp_path):

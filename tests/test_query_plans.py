@@ -4,10 +4,18 @@ import re
 
 import pytest
 
+from tests.builders import REQUESTS, message_rows, prediction, request, table, write_tables
+from tests.compare import rows_of
+from wearwatch.jobs.messages import backfill
+from wearwatch.models.evaluation import rul_errors
 from wearwatch.models.scoring import score
+from wearwatch.models.store import ModelStore
+from wearwatch.operators.history import with_runs
 from wearwatch.operators.messages import decode_readings, encode_predictions
-from wearwatch.operators.replay import requested_lines
+from wearwatch.operators.replay import request_outcomes, requested_lines
 from wearwatch.plans import fleet, history, inputs, scoring, sensors
+from wearwatch.sources.scratch import materialize
+from wearwatch.sources.topics import KafkaTopic, StoredTopic
 
 JSON_PARSE = "from_json(StructField(MID"
 NUMBER_PARSE = "RLIKE(concat_ws"
@@ -28,8 +36,13 @@ def test_scoring_parses_and_predicts_once_without_a_shuffle(spark, awkward, plan
     assert (plan.count(JSON_PARSE), plan.count("forest_means("), plan.count("Exchange")) == (1, 1, 0)
 
 
-def test_preparing_the_log_does_not_shuffle_its_sensors(spark, awkward, plan_of):
-    assert "Exchange" not in plan_of(history.prepare_history(spark, awkward))
+def test_preparing_the_log_does_not_shuffle_its_sensors_and_parses_them_once(spark, awkward, plan_of):
+    assert "Exchange" not in plan_of(with_runs(inputs.lines(spark, awkward)))
+    assert NUMBER_PARSE not in plan_of(history.prepare_history(spark, awkward))
+
+
+def backtest(spark, data_dir):
+    return rul_errors(inputs.complete_lines(spark, data_dir), next(ModelStore(spark, data_dir).in_groups()))
 
 
 @pytest.mark.parametrize(
@@ -41,7 +54,7 @@ def test_preparing_the_log_does_not_shuffle_its_sensors(spark, awkward, plan_of)
         sensors.sensor_outage_report,
         sensors.approx_sensor_quantiles,
         scoring.zero_fill_impact,
-        scoring.backtest_rul_models,
+        backtest,
         fleet.fleet_summary,
     ],
 )
@@ -54,3 +67,43 @@ def test_filters_do_not_repeat_the_parsing(spark, awkward, plan_of, query):
 def test_replay_ranges_are_matched_by_an_equi_join(spark, awkward, plan_of):
     plan = plan_of(requested_lines(inputs.lines(spark, awkward), inputs.replay_requests(spark, awkward)))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.fixture
+def stored_by(monkeypatch):
+    """The intermediate results that a module stores from now on."""
+
+    def watch(module: str) -> list:
+        frames = []
+        monkeypatch.setattr(f"wearwatch.{module}.materialize", lambda rows: frames.append(rows) or materialize(rows))
+        return frames
+
+    return watch
+
+
+def test_request_outcomes_are_counted_without_pairing_lines_with_requests(spark, plan_of, stored_by):
+    stored, lines = stored_by("operators.replay"), spark.range(0, 200_000, 2).withColumnRenamed("id", "line_no")
+    requests = spark.createDataFrame(table((request(n, "a", n, 10**12) for n in range(50_000)), REQUESTS))
+    outcomes = request_outcomes(lines, requests)
+    expected = [(n, 100_000 - (n + 1) // 2, n + n % 2, 199_998) for n in range(50_000)]
+    assert rows_of(outcomes, "request_id", "lines_sent", "first_line", "last_line") == expected
+    assert [marks.count() for marks in stored] == [200_000] and "Generate" not in plan_of(outcomes)
+
+
+def test_recent_predictions_bound_the_scan_even_if_the_newest_are_all_rejected(spark, tmp_path, plan_of, stored_by):
+    payloads = [prediction("a", n) for n in range(70_000)] + [b"rejected"] * 9_000
+    stored, data_dir = stored_by("operators.fleet"), write_tables(tmp_path, prediction_messages=message_rows(payloads))
+    assert rows_of(fleet.recent_predictions(spark, data_dir), "recency", "rul") == [(n, 70_000 - n) for n in range(1, 1_001)]
+    assert len(stored) == 2 and all("GreaterThanOrEqual(record_ts" in plan_of(attempt) for attempt in stored)
+
+
+def test_a_backfill_orders_keys_without_sensors_and_encodes_before_the_kafka_shuffle(
+    spark, awkward, tmp_path, monkeypatch, plan_of, stored_by
+):
+    ordered, sent = stored_by("operators.ordered"), []
+    monkeypatch.setattr(KafkaTopic, "_send", lambda topic, records: sent.append(records))
+    for topic in (StoredTopic(str(tmp_path / "topic")), KafkaTopic("nowhere.invalid:1", "sensors")):
+        backfill(inputs.raw_log(spark, awkward), inputs.replay_requests(spark, awkward), topic, str(tmp_path / "report"))
+    assert ordered and not any("sensors" in rows.columns for rows in ordered)
+    after_shuffle, before_shuffle = plan_of(*sent).split("Exchange hashpartitioning(msg_key")
+    assert "Json" in before_shuffle and "Json" not in after_shuffle

@@ -7,14 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.operators.history import as_raw_log, clean_lines, prepared_table, unseen_lines, with_runs
+from wearwatch.operators.history import as_raw_log, clean_lines, prepared_table, run_starts, unseen_lines, with_runs
 from wearwatch.schema import FAILURE
 from wearwatch.sources import files
-from wearwatch.sources.csv_files import check_headers, export_csv, read_lines, split_lines
-from wearwatch.sources.tables import SnapshotTable, read_table
+from wearwatch.sources.csv_files import export_csv, read_headers, reading_lines, split_lines
+from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import SnapshotTable, read_table, stored_versions
 
 log = logging.getLogger(__name__)
 
+_FIRST_LOAD = "first_load"
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw log: a Parquet table of text cells, or what `ingest_exports` has staged in a folder."""
@@ -28,14 +31,24 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
 
     Returns the staged table. `output/files` says which files were accepted or refused.
     """
-    staged = SnapshotTable(spark, f"{output}/staged").replace(_accepted_lines(spark, exports, output))
-    return staged.drop("block", "row")
+    headers = report_files(read_headers(spark, exports), output)
+    with reading_lines(spark, exports) as lines:
+        return SnapshotTable(spark, f"{output}/staged").replace(split_lines(lines, headers)).drop("block", "row")
+
+
+def report_files(headers: DataFrame, output: str) -> DataFrame:
+    """Store which exports are accepted and why the others are not, and warn of those."""
+    stored = SnapshotTable(headers.sparkSession, f"{output}/files").replace(headers.coalesce(1))
+    refused = stored.where(~F.col("accepted")).count()
+    if refused:
+        log.warning("refused %d file(s); see %s/files", refused, output)
+    return stored
 
 
 def export_prepared(raw: DataFrame, output: str, file_count: int | None = None) -> DataFrame:
     """Write the prepared history, incomplete lines included, as CSV to a new folder, and return it."""
     files.require_absent(raw.sparkSession, output)
-    prepared = prepared_table(with_runs(clean_lines(raw)))
+    prepared = materialize(prepared_table(with_runs(clean_lines(raw))))
     export_csv(prepared, output, file_count)
     return prepared
 
@@ -45,20 +58,24 @@ def store_prepared(raw: DataFrame, output: str) -> DataFrame:
 
     The unrounded RUL is kept, because runs have to be found again when lines are added.
     """
-    lines = with_runs(clean_lines(raw)).withColumn("file_name", F.lit(None).cast("string"))
-    return SnapshotTable(raw.sparkSession, f"{output}/prepared").replace(lines)
+    return _store_load(clean_lines(raw).withColumn("file_name", F.lit(None).cast("string")), output, [])
 
 
 def append_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Add the new readings in CSV exports to `output/prepared`, and return the updated table.
 
-    One late line can split a run and renumber all later ones, so the table is replaced as a whole.
     A repeated or interrupted load adds nothing twice. Added lines carry their `file_name`.
     """
-    table = SnapshotTable(spark, f"{output}/prepared")
-    stored = table.read()
-    added = unseen_lines(stored, _accepted_lines(spark, exports, output))
-    return table.replace(with_runs(stored.drop("run", "machine_id").unionByName(added)))
+    loads, headers = _loads(spark, output), report_files(read_headers(spark, exports), output)
+    with reading_lines(spark, exports) as lines:
+        added = unseen_lines(_lines_of(spark, loads), split_lines(lines, headers))
+    return _store_load(added, output, loads)
+
+
+def read_prepared(spark: SparkSession, output: str) -> DataFrame:
+    """The stored prepared lines with their current runs."""
+    loads = _loads(spark, output)
+    return with_runs(_lines_of(spark, loads), starts=spark.read.parquet(f"{loads[-1]}/run_starts"))
 
 
 def additions_by_run(prepared: DataFrame) -> DataFrame:
@@ -72,10 +89,29 @@ def additions_by_run(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_lines(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    lines = read_lines(spark, exports)
-    headers = SnapshotTable(spark, f"{output}/files").replace(check_headers(lines))
-    refused = headers.where(~F.col("accepted")).count()
-    if refused:
-        log.warning("refused %d file(s) whose header has the wrong width; see %s/files", refused, output)
-    return split_lines(lines, headers)
+def _store_load(lines: DataFrame, output: str, earlier: list[str]) -> DataFrame:
+    """Publish a load's own lines together with the run starts of the whole log.
+
+    One late line can split a run and renumber all later ones. Keeping runs apart spares rewriting old lines.
+    """
+    spark, folder = lines.sparkSession, f"{output}/prepared"
+    with files.publishing(spark, folder, f"version={max(stored_versions(spark, folder), default=-1) + 1}") as draft:
+        lines.write.parquet(f"{draft.path}/lines")
+        run_starts(_lines_of(spark, [*earlier, draft.path])).write.parquet(f"{draft.path}/run_starts")
+        if not earlier:
+            files.make_folder(spark, f"{draft.path}/{_FIRST_LOAD}")
+    return read_prepared(spark, output)
+
+
+def _loads(spark: SparkSession, output: str) -> list[str]:
+    """The folders of the last `store_prepared` and of the appends since."""
+    loads = []
+    for version in reversed(stored_versions(spark, f"{output}/prepared")):
+        loads.insert(0, f"{output}/prepared/version={version}")
+        if files.exists(spark, f"{loads[0]}/{_FIRST_LOAD}"):
+            return loads
+    raise FileNotFoundError(f"no prepared log has been stored in {output}")
+
+
+def _lines_of(spark: SparkSession, loads: list[str]) -> DataFrame:
+    return spark.read.parquet(*(f"{load}/lines" for load in loads))

@@ -73,14 +73,23 @@ def segment_runs(lines: DataFrame, jump: float = RESET_JUMP_HOURS) -> OrderedRow
     return counted.with_columns(machine_id=_run_name())
 
 
-def with_runs(lines: DataFrame, jump: float = RESET_JUMP_HOURS, max_listed: int = MAX_LISTED_RESETS) -> DataFrame:
-    """Add each line's `run` (from 1) and its name `machine_id`.
+def run_starts(lines: DataFrame, jump: float = RESET_JUMP_HOURS) -> DataFrame:
+    """The positions in the log at which every run but the first begins, found from three narrow columns."""
+    return _flag_resets(lines.select(*LOG_ORDER, "rul"), jump).rows.where("is_reset").select(*LOG_ORDER)
 
-    Resets are found from three narrow columns. They are normally few, and then every line finds
-    its run by searching the list of them, so the sensors are never shuffled.
+
+def with_runs(
+    lines: DataFrame,
+    jump: float = RESET_JUMP_HOURS,
+    max_listed: int = MAX_LISTED_RESETS,
+    starts: DataFrame | None = None,
+) -> DataFrame:
+    """Add each line's `run` (from 1) and its name `machine_id`. Give `starts` if the `run_starts` are stored.
+
+    They are normally few, and then every line finds its run by searching the list of them, so the
+    sensors are never shuffled.
     """
-    flagged = _flag_resets(lines.select(*LOG_ORDER, "rul"), jump).rows
-    resets = CutPoints.of(flagged.where("is_reset").select(*LOG_ORDER).limit(max_listed + 1))
+    resets = CutPoints.of((run_starts(lines, jump) if starts is None else starts).limit(max_listed + 1))
     if len(resets) > max_listed:
         return segment_runs(lines, jump).rows.select(*lines.columns, "run", "machine_id")
     placed = resets.place(lines, "run", operator.le)

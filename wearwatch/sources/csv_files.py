@@ -7,70 +7,98 @@ runaway line makes it fail the whole load.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.schema import SENSORS
-from wearwatch.sources.files import any_match
+from wearwatch.session import settings_changed
+from wearwatch.sources import files
+from wearwatch.sources.tables import small_table
 
 # Header names differ from export to export, so fields are named by position.
 EXPORT_COLUMNS = ("source_index", "ts_text", *SENSORS, "rul")
 EXPORT_ORDER = ("file_name", "block", "row")
 
+_STANDARD_WIDTH = range(len(EXPORT_COLUMNS), len(EXPORT_COLUMNS) + 1)
+_IN_PIECES = "file_name="
+_HIDDEN = re.compile(r"^[._]|\._COPYING_$")
+_HEADERS_AT_ONCE = 16
+_LONGEST_HEADER = 2**20
+_IDS_PER_TASK = 2**33
+
 # A comma and the field after it. Commas do not count inside quotes, where quotes are doubled.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTING = r'^"|"\z|"(")'
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line` of the exports in a folder, with its `file_name` and the `block` of input it is in."""
-    piece = F.col("_metadata.file_name")
-    if any_match(spark, folder, "file_name=*"):
+def read_headers(spark: SparkSession, folder: str, widths: range = _STANDARD_WIDTH) -> DataFrame:
+    """One row per export: `file_name`, `header_fields`, any `problem`, and whether it is `accepted`.
+
+    Naming fields by position would mislabel every sensor after a missing or extra one, so a file is accepted
+    only if its header's width is one of `widths`. Empty files and those whose names Spark would silently skip
+    are refused too. Only the first line of each file is read.
+    """
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        entries = [name for name in files.children(spark, folder) if name != "_SUCCESS"]
+        heads = pool.map(partial(_head, spark, folder), entries)
+        listed = small_table(spark, heads, "file_name string, first_piece string, header string, problem string")
+    width = F.array_size(_fields(F.col("header")))
+    problem = F.coalesce("problem", F.when(~width.between(widths[0], widths[-1]), "wrong_width"))
+    return listed.select(
+        "file_name", width.alias("header_fields"), "first_piece", problem.alias("problem"), problem.isNull().alias("accepted")
+    )
+
+
+@contextmanager
+def reading_lines(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """Every `line` of the exports, with its `file_name`, its `block` of input and its `place` there, from 0.
+
+    Places are right only while each task reads a single block, so store the result inside the `with` block.
+    """
+    # Spark reports names percent-encoded; a plus in them is a real plus.
+    piece = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    if files.any_match(spark, folder, f"{_IN_PIECES}*"):
         text, name = spark.read.schema("value string, file_name string").text(folder), F.col("file_name")
     else:
-        # Spark reports names percent-encoded; a plus in them is a real plus.
-        text, name = spark.read.text(folder), F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
+        text, name = spark.read.text(folder), piece
     block = F.struct(piece.alias("piece"), F.col("_metadata.file_block_start").alias("start"))
-    return text.select(name.alias("file_name"), block.alias("block"), F.col("value").alias("line"))
+    lines = text.select(name.alias("file_name"), block.alias("block"), F.col("value").alias("line"))
+    one_block_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    with settings_changed(spark, one_block_per_task):
+        yield lines.withColumn("place", F.monotonically_increasing_id() % _IDS_PER_TASK)
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per non-empty export: `file_name`, `header_fields` and whether it is `accepted`.
+def data_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines of the exports that `headers` accepts, with their `fields`, unquoted but untrimmed.
 
-    Naming fields by position would mislabel every sensor after a missing or extra one, so a file
-    is accepted only if its header has exactly the expected number of fields.
+    Lines of only spaces are skipped, and empty fields are null. `block` and `row` order an export's lines;
+    within a block, `row` counts up without gaps.
     """
-    first_blocks = lines.where(F.col("block.start") == 0)
-    width = F.min_by(F.size(_fields(F.col("line"))), "block.piece")
-    return (
-        _with_openings(first_blocks)
-        .where(F.col("opens") != "")
-        .groupBy("file_name")
-        .agg(width.alias("header_fields"), F.min("opens").alias("first_piece"))
-        .withColumn("accepted", F.col("header_fields") == len(EXPORT_COLUMNS))
-    )
+    filled = lines.where(F.ltrim("line") != "").withColumn("row", F.monotonically_increasing_id())
+    is_header = (F.col("block.piece") == F.col("first_piece")) & (F.col("block.start") == 0) & (F.col("place") == 0)
+    accepted = filled.join(headers.where("accepted"), "file_name").where(~is_header)
+    return accepted.withColumn("fields", F.transform(_fields(F.col("line")), lambda field: F.when(field != "", field)))
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines of the exports that `headers` accepts, as `EXPORT_COLUMNS`, unquoted but untrimmed.
-
-    Lines of only spaces are skipped, empty or absent fields are null and surplus ones are ignored.
-    `block` and `row` order an export's lines; within a block, `row` counts up without gaps.
-    """
-    filled = _with_openings(lines).where(F.ltrim("line") != "").withColumn("row", F.monotonically_increasing_id())
-    accepted = filled.join(headers.where("accepted"), "file_name").where(F.col("opens") != F.col("first_piece"))
-    fields = F.transform(_fields(F.col("line")), lambda field: F.when(field != "", field))
+    """The `data_fields` as `EXPORT_COLUMNS`. Absent fields are null and surplus ones are ignored."""
     named = (f"get(fields, {position}) AS {name}" for position, name in enumerate(EXPORT_COLUMNS))
-    return accepted.withColumn("fields", fields).selectExpr(*EXPORT_ORDER, *named)
+    return data_fields(lines, headers).selectExpr(*EXPORT_ORDER, *named)
 
 
-def export_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
+def export_csv(rows: DataFrame, path: str, file_count: int | None = None) -> None:
     """Write CSV with a header in every file. Fails, writing nothing, if the path exists."""
-    writer = (rows.repartition(files) if files else rows).write
+    writer = (rows.repartition(file_count) if file_count else rows).write
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -82,20 +110,18 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _with_openings(lines: DataFrame) -> DataFrame:
-    """Add `opens`: the export and piece that a line is the first of, or empty text.
-
-    A task reads one block after another, so this only takes comparing each line with the one before.
-    """
-
-    def keep_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = pa.array([""])
-        for batch in filter(len, batches):
-            pieces = batch["opens"]
-            changed = pc.not_equal(pieces, pa.concat_arrays([last.cast(pieces.type), pieces[:-1]]))
-            yield batch.drop_columns("opens").append_column("opens", pc.if_else(changed, pieces, ""))
-            last = pieces[-1:]
-
-    piece = F.concat_ws("/", "file_name", "block.piece")
-    labelled = lines.withColumn("opens", F.when(F.col("block.start") == 0, piece).otherwise(""))
-    return labelled.mapInArrow(keep_changes, labelled.schema)
+def _head(spark: SparkSession, folder: str, entry: str) -> tuple[str, str | None, str | None, str | None]:
+    """An export's name, the piece that holds its header, that header, and what keeps it from being read."""
+    name, pieces = entry, [entry]
+    if entry.startswith(_IN_PIECES):
+        name, folder = unquote(entry.removeprefix(_IN_PIECES)), f"{folder}/{entry}"
+        pieces = sorted(piece for piece in files.children(spark, folder) if not _HIDDEN.search(piece))
+    elif _HIDDEN.search(entry):
+        return name, None, None, "hidden_name"
+    elif not files.is_file(spark, f"{folder}/{entry}"):
+        return name, None, None, "not_a_file"
+    for piece in pieces:
+        header = files.first_line(spark, f"{folder}/{piece}", _LONGEST_HEADER)
+        if header is not None:
+            return name, piece, header, None
+    return name, None, None, "empty"
