@@ -128,8 +128,14 @@ def _totals(part_ends: DataFrame, id_limit: int) -> tuple[np.ndarray, np.ndarray
     sizes = part_ends.select("part", "start").toArrow().sort_by("part")
     tokens_per_part = np.zeros(max(sizes["part"].to_pylist(), default=0) + 1, np.int64)
     tokens_per_part[sizes["part"].to_numpy()] = sizes["start"].to_numpy()
-    per_part = part_ends.select(F.posexplode("occurrences").alias("token_id", "count")).where(F.col("count") > 0)
-    counts = per_part.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sums = batch["occurrences"].flatten().to_numpy().reshape(len(batch), id_limit).sum(axis=0)
+            yield pa.record_batch([np.flatnonzero(sums), sums[sums > 0]], ["token_id", "count"])
+
+    per_task = part_ends.select("occurrences").mapInArrow(add_up, "token_id long, count long")
+    counts = per_task.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
     occurrences = np.zeros(id_limit, np.int64)
     occurrences[counts["token_id"].to_numpy()] = counts["count"].to_numpy()
     return arrays.offsets_of(tokens_per_part), occurrences
