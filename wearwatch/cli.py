@@ -10,12 +10,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from wearwatch.jobs import history, messages, training
+from wearwatch.jobs.archive import PredictionArchive
 from wearwatch.jobs.rehearsal import rehearse
+from wearwatch.jobs.repair import repair
+from wearwatch.jobs.rigs import train_rigs
+from wearwatch.models.anomalies import HealthyPattern
 from wearwatch.models.pipelines import TrainedForests
 from wearwatch.models.scoring import Models, NewestModels
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.fleet import queue_page
-from wearwatch.operators.history import parse_log
+from wearwatch.operators.history import clean_lines, complete_lines, parse_log
+from wearwatch.operators.messages import decode_predictions
 from wearwatch.operators.profile import sensor_statistics
 from wearwatch.plans.catalog import QUERIES
 from wearwatch.session import build_session
@@ -36,6 +41,8 @@ _VIEWS = {
     "versioned-predictions": scorer.read_versioned_predictions,
     "audit": scorer.read_audit,
     "out-of-range": scorer.read_out_of_range,
+    "unusual": scorer.read_anomalies,
+    "archive": lambda spark, output: PredictionArchive(spark, output).overview(),
     "alerts": alerts.read_alerts,
     "sensor-hours": windows.read_sensor_hours,
     "sliding-health": windows.read_sliding_health,
@@ -57,6 +64,8 @@ _FLAGS = {
     "predictions": {"help": f"the prediction topic: {_TOPIC}"},
     "store": {"help": "folder of the model store"},
     "models": {"nargs": "+", "help": "a model store, or two saved MLlib pipelines: remaining life, then failure"},
+    "pattern": {"help": "folder of the saved healthy pattern"},
+    "load": {"type": int, "help": "the load's number, counting up; repeating the last one changes nothing"},
     "output": {"help": "the job's output folder"},
     "checkpoint": {"help": "folder in which the stream records its progress; keep it with the output"},
     "trigger": {"type": _trigger, "help": "batch interval (default '5 seconds'), or 'catch-up' to stop when done"},
@@ -108,6 +117,18 @@ def _train(spark, log, store):
     return training.train_and_publish(history.read_log(spark, log), store)
 
 
+@_command
+def _train_rigs(spark, exports, output):
+    """Prepare CSV logs with any number of sensors, and save both forests for each number."""
+    train_rigs(spark, exports, output)
+
+
+@_command
+def _learn_healthy(spark, log, pattern):
+    """Save how the sensors move together on healthy machines."""
+    HealthyPattern.fit(complete_lines(clean_lines(history.read_log(spark, log)))).save(spark, pattern)
+
+
 @_command
 def _tune(spark, log, output):
     """Compare sizes of the remaining-life forest on held-out runs, and save the best."""
@@ -138,6 +159,18 @@ def _load_fleet(spark, predictions, output):
     messages.load_newest_predictions(open_topic(predictions).read(spark), output)
 
 
+@_command
+def _archive(spark, predictions, output, load):
+    """Add a load of predictions to an archive that folds old days into one row per machine."""
+    PredictionArchive(spark, output).add(decode_predictions(open_topic(predictions).read(spark)), load)
+
+
+@_command
+def _repair(spark, sensors, models, output):
+    """Score the readings that a monitor's history has no prediction for, and mend its tables."""
+    repair(monitor.FleetTables(spark, output), open_topic(sensors).read(spark), _load(spark, models))
+
+
 @_command
 def _backfill(spark, log, requests, sensors, output):
     """Publish requested stretches of the log as sensor messages; rejected requests go to the output."""
@@ -201,6 +234,13 @@ def _out_of_range(spark, sensors, log, output, checkpoint, trigger=LIVE, start=N
     wait_for(scorer.start_range_check(source, baseline, output, checkpoint, trigger))
 
 
+@_command
+def _unusual(spark, sensors, pattern, output, checkpoint, trigger=LIVE, start=None):
+    """Flag live readings that break the healthy pattern."""
+    source = _stream(spark, sensors, start, checkpoint)
+    wait_for(scorer.start_anomaly_check(source, HealthyPattern.load(spark, pattern), output, checkpoint, trigger))
+
+
 @_command
 def _totals(spark, predictions, output, checkpoint, trigger=LIVE, start=None):
     """Count received, accepted and rejected prediction messages."""

@@ -21,9 +21,9 @@ def sensor_array(prefix: str = "") -> Column:
     return F.expr(f"array({', '.join(prefix + name for name in SENSORS)})")
 
 
-def widen(rows: DataFrame) -> DataFrame:
+def widen(rows: DataFrame, names: Sequence[str] = SENSORS) -> DataFrame:
     """Replace `sensors`, in place, by one named column per sensor."""
-    unpacked = [f"sensors[{position}] AS {name}" for position, name in enumerate(SENSORS)]
+    unpacked = [f"sensors[{position}] AS {name}" for position, name in enumerate(names)]
     columns = [f"`{name}`" for name in rows.columns]
     at = rows.columns.index("sensors")
     return rows.selectExpr(*columns[:at], *unpacked, *columns[at + 1 :])

@@ -19,6 +19,7 @@ from wearwatch.models.validation import best_trial, try_forests
 from wearwatch.operators import profile
 from wearwatch.operators.history import clean_lines, complete_lines, with_runs
 from wearwatch.operators.sampling import split
+from wearwatch.schema import SENSORS
 from wearwatch.sources import files
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import SnapshotTable, small_table
@@ -74,12 +75,25 @@ def train_and_publish(raw: DataFrame, output: str) -> DataFrame:
 
 def train_forests(raw: DataFrame, output: str) -> None:
     """Fit only the two forests on the train lines, and save them as MLlib pipelines."""
-    train, _ = split(complete_lines(clean_lines(raw)))
-    with TrainingSet(materialize(train)) as training:
-        if not training.size:
-            raise ValueError("the log has no complete lines to train on")
-        models = concurrently(raw.sparkSession, lambda fit: fit(), [training.forest, training.classifier])
-    TrainedForests(*models).save(raw.sparkSession, output)
+    forests = fit_forests(materialize(split(complete_lines(clean_lines(raw)))[0]))
+    if not forests:
+        raise ValueError("the log has no complete lines to train on")
+    forests.save(raw.sparkSession, output)
+
+
+def refresh_forests(raw: DataFrame, store: ModelStore) -> None:
+    """Fit only the two forests and put them into service. Without train lines, the old ones stay."""
+    train, test = split(materialize(complete_lines(clean_lines(raw))))
+    forests = fit_forests(train)
+    if forests:
+        _publish(forests, store.folder, test)
+
+
+def fit_forests(train: DataFrame, sensors: Sequence[str] = SENSORS) -> TrainedForests | None:
+    """Both forests, fitted side by side; None without lines."""
+    with TrainingSet(train, sensors) as training:
+        models = concurrently(train.sparkSession, lambda fit: fit(), [training.forest, training.classifier])
+    return TrainedForests(*models) if training.size else None
 
 
 def tune_forest(

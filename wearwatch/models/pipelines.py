@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -14,11 +15,12 @@ from wearwatch.functions.sensors import widen
 from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, RUL_FOREST
 from wearwatch.models.store import fold_scaling
 from wearwatch.models.training import concurrently
+from wearwatch.schema import SENSORS
 from wearwatch.sources import files
 from wearwatch.sources.tables import stored_versions
 
 
-def apply_pipeline(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
+def apply_pipeline(model: PipelineModel | None, rows: DataFrame, name: str, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Add only the model's output as `name`: a regressor's value, or a classifier's chance of class 1.
 
     The model's own column names are read from it, so pipelines fitted elsewhere can be chained too.
@@ -31,7 +33,7 @@ def apply_pipeline(model: PipelineModel | None, rows: DataFrame, name: str) -> D
         output = F.zeroifnull(F.get(vector_to_array(F.col(predictor.getProbabilityCol())), 1))
     else:
         output = F.col(predictor.getPredictionCol())
-    wide = widen(rows.select(F.struct(*rows.columns).alias("row"), "sensors"))
+    wide = widen(rows.select(F.struct(*rows.columns).alias("row"), "sensors"), sensors)
     return model.transform(wide).select("row.*", output.alias(name))
 
 
@@ -42,10 +44,10 @@ class TrainedForests:
     rul: PipelineModel
     failure: PipelineModel
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
         """Add `rul_pred` and `failure_prob` to rows whose `sensors` hold no nulls."""
-        with_rul = apply_pipeline(self.rul, rows, OUTPUTS[RUL_FOREST])
-        return apply_pipeline(self.failure, with_rul, OUTPUTS[FAILURE_FOREST])
+        with_rul = apply_pipeline(self.rul, rows, OUTPUTS[RUL_FOREST], sensors)
+        return apply_pipeline(self.failure, with_rul, OUTPUTS[FAILURE_FOREST], sensors)
 
     def save(self, spark: SparkSession, folder: str) -> str:
         """Replace the pair saved in the folder, both at once, and return where the new pair lies."""

@@ -23,7 +23,7 @@ from wearwatch.sources.tables import small_table
 
 def pairwise_correlation(lines: DataFrame) -> DataFrame:
     """The Pearson correlation of every two sensors; null if either is constant."""
-    varying, matrix = _correlations(lines)
+    varying, matrix = correlation_matrix(lines)
     known = {(varying[a], varying[b]): matrix[a, b] for a, b in combinations(range(len(varying)), 2)}
     rows = ((*pair, known.get(pair)) for pair in combinations(SENSORS, 2))
     return small_table(lines.sparkSession, rows, "sensor_a string, sensor_b string, correlation double")
@@ -34,7 +34,7 @@ def principal_components(lines: DataFrame, components: int = 5) -> DataFrame:
 
     They come from correlations, so units do not matter. Constant sensors are left out.
     """
-    varying, matrix = _correlations(lines)
+    varying, matrix = correlation_matrix(lines)
     eigenvalues, eigenvectors = np.linalg.eigh(matrix)
     rows = []
     for number, index in enumerate(np.argsort(-eigenvalues)[:components], start=1):
@@ -69,7 +69,7 @@ def operating_modes(lines: DataFrame, modes: int = 4) -> DataFrame:
     return assigned.join(F.broadcast(centres), "prediction").select("line_no", "mode_id", distance.alias("distance"))
 
 
-def _correlations(lines: DataFrame) -> tuple[list[str], np.ndarray]:
+def correlation_matrix(lines: DataFrame) -> tuple[list[str], np.ndarray]:
     """The sensors that vary, and their correlation matrix, from one pass over the lines.
 
     Products are summed around one real line rather than around zero. That avoids cancellation, and

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -48,14 +48,14 @@ class TrainingSet:
     effect on the models. Without lines, every model is None.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, names: Sequence[str] = SENSORS):
         self.size = lines.count()
         busy = min(_SMALL_PARTITIONS, self.size // _FEWEST_LINES_PER_PARTITION)
         partitions = max(_MIN_PARTITIONS, busy, math.ceil(self.size / _MOST_LINES_PER_PARTITION))
         placed = lines.repartition(partitions, "line_no").sortWithinPartitions("line_no")
         labelled = placed.select("sensors", HOURS, F.col(FAILURE).alias(FAILURE, metadata=_TWO_CLASSES))
-        self._assembler = VectorAssembler(inputCols=list(SENSORS), outputCol=_RAW)
-        self._assembled = self._assembler.transform(widen(labelled)).select(_RAW, HOURS, FAILURE)
+        self._assembler = VectorAssembler(inputCols=list(names), outputCol=_RAW)
+        self._assembled = self._assembler.transform(widen(labelled, names)).select(_RAW, HOURS, FAILURE)
         self._scaler = None
 
     def __enter__(self) -> TrainingSet:

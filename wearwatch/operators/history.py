@@ -7,6 +7,7 @@ machine is mounted, so each such reset starts a new run.
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,16 @@ def clean_lines(raw: DataFrame, horizon: float = FAILURE_HORIZON_HOURS) -> DataF
     return _with_labels(_with_numbers(raw, ["line_no", "ts_text"], DECIMALS), horizon)
 
 
+def clean_fields(exported: DataFrame, sensor_count: int) -> DataFrame:
+    """As `clean_lines`, for export lines whose `fields` are an index, the time, so many sensors and the RUL."""
+    cells = F.slice(F.concat("fields", F.array_repeat(F.lit(None), sensor_count + 2)), 3, sensor_count)
+    named = exported.withColumns(
+        {"ts_text": F.get("fields", 1), "sensors": cells, "rul": parse_number(F.get("fields", sensor_count + 2))}
+    )
+    parsed = named.drop("fields").withColumn("sensors", parse_numbers(F.col("sensors"), DECIMALS))
+    return _with_labels(parsed, FAILURE_HORIZON_HOURS)
+
+
 def is_complete() -> Column:
     """Whether a line has all its sensors and its RUL."""
     return F.col("rul").isNotNull() & ~has_gaps()
@@ -96,9 +107,9 @@ def with_runs(
     return placed.withColumn("run", F.col("run").cast("bigint") + 1).withColumn("machine_id", _run_name())
 
 
-def prepared_table(lines: DataFrame) -> DataFrame:
+def prepared_table(lines: DataFrame, names: Sequence[str] = SENSORS) -> DataFrame:
     """Lines with runs in the layout of the prepared history: one column per sensor."""
-    return widen(lines.select("line_no", "ts_text", "sensors", HOURS, "machine_id", FAILURE))
+    return widen(lines.select("line_no", "ts_text", "sensors", HOURS, "machine_id", FAILURE), names)
 
 
 def training_table(lines: DataFrame) -> DataFrame:

@@ -69,10 +69,11 @@ def readings_as_sent(messages: DataFrame) -> DataFrame:
     )
 
 
-def predictions_as_sent(messages: DataFrame) -> DataFrame:
+def predictions_as_sent(messages: DataFrame, *keep: str) -> DataFrame:
     """The fields of well-formed prediction messages, with nothing trimmed or left out."""
     return messages.withColumn("body", F.from_json(F.col("payload").cast("string"), _PREDICTION_FIELDS)).select(
         *POSITION,
+        *keep,
         F.col("body.MID").alias("mid"),
         F.col("body.timestamp").alias("ts_text"),
         "body.status_label",

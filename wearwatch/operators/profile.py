@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,24 +63,28 @@ def column_profile(raw: DataFrame) -> DataFrame:
     return profile.select(sensor_name(names=names).alias("column_name"), *profile.columns[1:])
 
 
-def skewness(lines: DataFrame, threshold: float = SKEW_THRESHOLD) -> DataFrame:
+def skewness(lines: DataFrame, threshold: float = SKEW_THRESHOLD, names: Sequence[str] = SENSORS) -> DataFrame:
     """Each sensor's population skewness, null if it is constant, and whether it exceeds `threshold`."""
     value = F.col("sensor_value")
     skews = _per_sensor(
-        sensor_cells(lines), F.count(value).alias("value_count"), F.when(varies(value), F.skewness(value)).alias("skew")
+        sensor_cells(lines),
+        F.count(value).alias("value_count"),
+        F.when(varies(value), F.skewness(value)).alias("skew"),
+        width=len(names),
     )
     skewed = F.coalesce(F.col("skew") > threshold, F.lit(False))
-    return skews.select(sensor_name(), "value_count", "skew", skewed.alias("skewed"))
+    return skews.select(sensor_name(names=names), "value_count", "skew", skewed.alias("skewed"))
 
 
-def target_correlation(complete: DataFrame, target: str = HOURS) -> DataFrame:
+def target_correlation(complete: DataFrame, target: str = HOURS, names: Sequence[str] = SENSORS) -> DataFrame:
     """Each sensor's Pearson correlation with `target` over complete lines."""
     correlations = _per_sensor(
         sensor_cells(complete, target),
         F.count("sensor_value").alias("line_count"),
         pearson("sensor_value", target).alias("correlation"),
+        width=len(names),
     )
-    return correlations.select(sensor_name(), "line_count", "correlation")
+    return correlations.select(sensor_name(names=names), "line_count", "correlation")
 
 
 def wear_profile(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.health import WARNING_HOURS
+from wearwatch.functions.times import at_micros
+from wearwatch.jobs.archive import PredictionArchive
 from wearwatch.jobs.messages import load_newest_predictions
+from wearwatch.jobs.repair import entries_with_currency, repair
 from wearwatch.operators import fleet, fleet_history, forecast
 from wearwatch.operators.alerts import explain_alerts, resolution_times, track_alerts
 from wearwatch.operators.messages import decode_predictions, machine_readings
@@ -15,6 +18,7 @@ from wearwatch.plans import inputs
 from wearwatch.schema import HOURS
 from wearwatch.sources.scratch import scratch_folder, scratch_path
 from wearwatch.sources.tables import write_table
+from wearwatch.streaming.monitor import FleetTables
 
 
 def maintenance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +58,28 @@ def merge_fleet_state_by_event_time(spark: SparkSession, data_dir: str) -> DataF
 
     Loading recent messages first makes the table useful early; the older half then only fills gaps.
     """
-    messages, table = inputs.prediction_messages(spark, data_dir), scratch_folder(spark, "fleet")
-    arrival = F.unix_micros("record_ts")
-    halfway = messages.agg(F.zeroifnull(F.min(arrival) / 2 + F.max(arrival) / 2).cast("bigint")).first()[0]
-    is_later = F.col("record_ts") >= F.timestamp_micros(F.lit(halfway))
-    load_newest_predictions(messages.where(is_later), table)
-    merged = load_newest_predictions(messages.where(~is_later), table)
+    table = scratch_folder(spark, "fleet")
+    for load in _later_half_first(inputs.prediction_messages(spark, data_dir)):
+        merged = load_newest_predictions(load, table)
     return merged.select("mid", "event_time", "record_ts", "rul", "status", "original_status")
 
 
+def compact_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction history after two loads: its last week in full, and older days as one row per machine."""
+    archive = PredictionArchive(spark, scratch_folder(spark, "archive"))
+    for number, load in enumerate(_later_half_first(inputs.prediction_messages(spark, data_dir))):
+        archive.add(decode_predictions(load), number)
+    return archive.overview()
+
+
+def repair_missed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction history after scoring the readings that never got a prediction, with each machine's current entry."""
+    tables = FleetTables(spark, scratch_folder(spark, "monitor"))
+    tables.record(inputs.predictions(spark, data_dir), batch_id=0)
+    repair(tables, inputs.sensor_messages(spark, data_dir), inputs.newest_models(spark, data_dir))
+    return entries_with_currency(tables)
+
+
 def status_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the failure classifier and the remaining-life band agree and contradict each other."""
     return fleet_history.label_against_band(inputs.predictions(spark, data_dir))
@@ -111,3 +128,10 @@ def explain_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each critical alert stayed open until its machine was normal again."""
     return resolution_times(inputs.predictions(spark, data_dir))
+
+
+def _later_half_first(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    arrival = F.unix_micros("record_ts")
+    halfway = messages.agg(F.zeroifnull(F.min(arrival) / 2 + F.max(arrival) / 2).cast("bigint")).first()[0]
+    is_later = F.col("record_ts") >= at_micros(halfway)
+    return messages.where(is_later), messages.where(~is_later)

@@ -7,12 +7,15 @@ jobs that look back in time it is first sorted by arrival.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.jobs.messages import backfill
-from wearwatch.jobs.training import train_forests
+from wearwatch.jobs.training import refresh_forests, train_forests
+from wearwatch.models.anomalies import HealthyPattern
 from wearwatch.models.pipelines import TrainedForests
 from wearwatch.models.scoring import Models, NewestModels
 from wearwatch.models.store import ModelStore
@@ -27,6 +30,9 @@ from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessi
 from wearwatch.streaming.running import CATCH_UP, wait_for
 from wearwatch.streaming.service import FleetService
 
+RETRAIN_AT = datetime(2024, 3, 25, tzinfo=timezone.utc)
+
+_PROMPT = {"processingTime": "250 milliseconds"}
 _LAST_SEEN = "last_arrival.record_ts AS last_seen"
 
 
@@ -65,6 +71,16 @@ def stream_out_of_range_sensors(spark: SparkSession, data_dir: str) -> DataFrame
     return scorer.read_out_of_range(spark, output)
 
 
+def detect_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live reading's distance from how sensors move together on healthy machines, and whether it is unusual."""
+    output, checkpoint = _locations(spark)
+    saved = scratch_folder(spark, "pattern")
+    HealthyPattern.fit(inputs.complete_lines(spark, data_dir)).save(spark, saved)
+    healthy = HealthyPattern.load(spark, saved)
+    wait_for(scorer.start_anomaly_check(_sensors(spark, data_dir), healthy, output, checkpoint, CATCH_UP))
+    return scorer.read_anomalies(spark, output)
+
+
 def monitor_fleet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet table that the monitor keeps from the prediction stream."""
     output, checkpoint = _locations(spark)
@@ -96,6 +112,31 @@ def run_on_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.machine_report(spark)
 
 
+def retrain_while_serving(spark: SparkSession, data_dir: str, retrain_at: datetime = RETRAIN_AT) -> DataFrame:
+    """One service that keeps running while both forests are retrained, with the version behind each prediction.
+
+    The messages that arrived before `retrain_at` are delivered first, and the rest once the new version is published.
+    """
+    store = ModelStore(spark, data_dir).copy_to(scratch_folder(spark, "models"))
+    sent, scored = _new_topics(spark, "sent", "scored")
+    service = FleetService([sent], scored, *_locations(spark))
+    with service.running(spark, NewestModels(store), _PROMPT) as jobs:
+
+        def serve(which: Column) -> None:
+            sent.deliver(inputs.sensor_messages(spark, data_dir).where(which))
+            for job in jobs:
+                job.processAllAvailable()
+
+        serve(F.col("record_ts") < F.lit(retrain_at))
+        refresh_forests(inputs.raw_log(spark, data_dir), store)
+        serve(F.col("record_ts") >= F.lit(retrain_at))
+    last_arrivals = monitor.FleetTables(spark, service.output).machines().select("last_arrival.*")
+    predictions = predictions_as_sent(scored.read(spark, "model_version bigint"), "model_version")
+    return predictions.join(last_arrivals, list(POSITION), "left").select(
+        *POSITION, "mid", "model_version", "status_label", "rul_pred", F.isnotnull("record_ts").alias("is_current")
+    )
+
+
 def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of received, accepted and rejected prediction messages."""
     output, checkpoint = _locations(spark)
@@ -176,5 +217,5 @@ def _published_predictions(spark: SparkSession, data_dir: str, models: Models) -
 
 
 def _fleet(spark: SparkSession, output: str, *more: str) -> DataFrame:
-    machines = monitor.FleetTables(spark, output).fleet.read()
+    machines = monitor.FleetTables(spark, output).machines()
     return machines.selectExpr("mid", "rul", "status", "original_status", "ts_text", *more)

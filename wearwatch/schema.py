@@ -17,3 +17,8 @@ ARRIVAL_ORDER = ("record_ts", *POSITION)
 
 ENVELOPE_SCHEMA = "partition_id bigint, msg_offset bigint, record_ts timestamp"
 MESSAGE_SCHEMA = f"{ENVELOPE_SCHEMA}, msg_key binary, payload binary"
+
+
+def sensor_names(count: int) -> tuple[str, ...]:
+    """Names for sensors that are known only by position: the wire names if they fit, else numbered from 0."""
+    return SENSORS if count == len(SENSORS) else tuple(f"sensor_{position:02d}" for position in range(count))

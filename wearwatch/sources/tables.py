@@ -161,6 +161,10 @@ class BatchTable:
         """Whether anything has been stored."""
         return files.any_match(self._spark, self.path, "batch=*")
 
+    def next_batch(self) -> int:
+        """The number after that of the last batch, for writers that are not streams."""
+        return max((span.stop for span in self._spans()), default=0)
+
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store the table's columns of a batch. Returns False, without computing it, if it is there already."""
         if files.exists(self._spark, f"{self.path}/batch={batch_id}"):

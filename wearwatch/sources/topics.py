@@ -122,9 +122,9 @@ class StoredTopic:
         limit = math.ceil(size / _batch_count(spark, size)) or _batch_bytes(spark)
         return replace(self, options={"maxBytesPerTrigger": str(limit), **self.options})
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored message."""
-        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, *headers: str) -> DataFrame:
+        """Every stored message, with any further columns given as 'name type'."""
+        messages = spark.read.schema(", ".join([MESSAGE_SCHEMA, *headers])).parquet(self.path, recursiveFileLookup=True)
         return spread_small_file(messages, self.path, POSITION)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:

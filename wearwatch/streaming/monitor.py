@@ -13,6 +13,8 @@ from wearwatch.schema import ENVELOPE_SCHEMA
 from wearwatch.sources.tables import BatchTable, SnapshotTable
 from wearwatch.streaming.running import LIVE, Trigger, advance_state, start_batches
 
+RECEIVED, REPAIRED = "received", "repaired"
+
 _HISTORY_SCHEMA = (
     f"{ENVELOPE_SCHEMA}, mid string, ts_text string, event_time timestamp, "
     "rul double, original_status string, status string"
@@ -21,11 +23,16 @@ _TOTALS_SCHEMA = "received bigint, accepted bigint, rejected bigint, last_update
 
 
 class FleetTables:
-    """A monitor's output folder: `fleet` has one row per machine, `history` every accepted prediction."""
+    """A monitor's output folder: `fleet` has one row per machine, `history` every accepted prediction.
+
+    `jobs.repair` adds to `repairs` and `repaired_fleet`, so that each table has a single writer. The views use all four.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.fleet = BatchTable(spark, f"{output}/fleet", fleet.FLEET_SCHEMA, "mid", fleet.merge_states, widest=None)
         self.history = BatchTable(spark, f"{output}/history", _HISTORY_SCHEMA, "record_ts")
+        self.repairs = BatchTable(spark, f"{output}/repairs", _HISTORY_SCHEMA, "record_ts")
+        self.repaired_fleet = SnapshotTable(spark, f"{output}/repaired_fleet", fleet.FLEET_SCHEMA)
 
     def upsert(self, predictions: DataFrame, batch_id: int) -> None:
         """Apply a batch of predictions to the fleet table, unless that has been done. Only its machines are written."""
@@ -36,25 +43,44 @@ class FleetTables:
         self.history.append(predictions, batch_id)
         self.upsert(self.history.read_batch(batch_id), batch_id)
 
+    def entries(self) -> DataFrame:
+        """The whole history, each entry with its `origin`: 'received' or 'repaired'."""
+        received, repaired = self.history.read(), self.repairs.read()
+        return received.withColumn("origin", F.lit(RECEIVED)).union(repaired.withColumn("origin", F.lit(REPAIRED)))
+
+    def machines(self) -> DataFrame:
+        """Each machine's state after all its entries."""
+        if not self.repaired_fleet.is_started():
+            return self.fleet.read()
+        return fleet.merge_states(self.fleet.read().union(self.repaired_fleet.read()))
+
     def summary(self) -> DataFrame:
         """Machines in all and by band, messages received, and the time of the last one."""
-        return fleet.summary(self.fleet.read())
+        return fleet.summary(self.machines())
 
     def distribution(self) -> DataFrame:
         """The number and share of machines in each band."""
-        return fleet.distribution(self.fleet.read())
+        return fleet.distribution(self.machines())
 
     def queue(self) -> DataFrame:
         """All machines, most urgent first. Ranking uses scratch space, so poll it inside a `scratch_scope`."""
-        return fleet.queue(self.fleet.read())
+        return fleet.queue(self.machines())
 
     def trends(self) -> DataFrame:
         """Recent RUL lines, each with its machine's current band."""
-        machines = self.fleet.read()
-        recent = fleet.since_recent_machines(self.history.read(), machines)
+        machines = self.machines()
+        recent = fleet.since_recent_machines(repairs_first(self.entries()), machines)
         return fleet.with_current_status(fleet.trend_series(recent), machines)
 
 
+def repairs_first(entries: DataFrame) -> DataFrame:
+    """Entries whose arrival order puts a repaired one before any received at the same time.
+
+    A repaired entry has its reading's position, from another topic, so its partition is moved below all real ones.
+    """
+    return entries.withColumn("partition_id", F.col("partition_id") - F.when(F.col("origin") == REPAIRED, 2**62).otherwise(0))
+
+
 def start_monitor(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Keep both `FleetTables` current from the prediction topic. Invalid messages are skipped."""
     tables = FleetTables(messages.sparkSession, output)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wearwatch.models.anomalies import HealthyPattern
 from wearwatch.models.scoring import Models, ModelsInService, score
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.drift import out_of_range
@@ -19,7 +20,7 @@ from wearwatch.operators.messages import (
     prediction_payload,
 )
 from wearwatch.operators.profile import SensorStatistics
-from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA
+from wearwatch.schema import ARRIVAL_ORDER, ENVELOPE_SCHEMA, POSITION
 from wearwatch.sources import files
 from wearwatch.sources.tables import BatchTable
 from wearwatch.sources.topics import StoredTopic, Topic
@@ -33,6 +34,10 @@ _OUT_OF_RANGE_SCHEMA = (
     "partition_id bigint, msg_offset bigint, sensor string, mid string, "
     "sensor_value double, low_limit double, high_limit double"
 )
+_ANOMALY_SCHEMA = (
+    "partition_id bigint, msg_offset bigint, mid string, "
+    "sensors_used int, anomaly_score double, score_limit double, unusual boolean"
+)
 
 
 def start_scorer(
@@ -107,6 +112,19 @@ def read_out_of_range(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_OUT_OF_RANGE_SCHEMA).parquet(output)
 
 
+def start_anomaly_check(
+    messages: DataFrame, healthy: HealthyPattern, output: str, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Append every reading's distance from the healthy pattern, and whether that is unusual, to a Parquet table."""
+    judged = healthy.judge(decode_readings(messages).select(*POSITION, "mid", "sensors"))
+    return start_appending(judged, output, checkpoint, trigger)
+
+
+def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_anomaly_check` has stored."""
+    return spark.read.schema(_ANOMALY_SCHEMA).parquet(output)
+
+
 def _versioned_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, output, _VERSIONED_SCHEMA, "record_ts")
 

@@ -71,7 +71,7 @@ class FleetService:
             .agg(F.count("*").alias("audited_messages"))
             .where(F.col("mid") != "")
         )
-        return audited.join(FleetTables(spark, self.output).fleet.read(), "mid", "full").select(
+        return audited.join(FleetTables(spark, self.output).machines(), "mid", "full").select(
             "mid",
             F.zeroifnull("audited_messages").alias("audited_messages"),
             F.zeroifnull("messages").alias("monitored_predictions"),
