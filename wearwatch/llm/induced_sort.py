@@ -72,14 +72,13 @@ class _Level:
         self.types = (text.position_type, text.symbols.dtype, np.min_scalar_type(max_prefix + 1))
         self.is_rising = self._classify()
         self.valleys = self._find_valleys()
-        self._ascending, self._descending = _Direction(self, rising=False), _Direction(self, rising=True)
 
     def induce(self, valleys: Iterable[tuple[np.ndarray, np.ndarray]], with_prefixes: bool) -> tuple[np.ndarray, np.ndarray]:
         """The order of all suffixes that follows from an order of the valleys."""
         size = self.text.size
         order, shared = disk_array(size, self.types[0]), disk_array(size + 1, self.types[2])
         count = 0
-        for taken in _Pass(self._ascending, with_prefixes).run(valleys, last=size - 1):
+        for taken in _Pass(_Direction(self, rising=False), with_prefixes).run(valleys, last=size - 1):
             falling = taken.at(~self.is_rising[taken.positions])
             part = slice(count, count + len(falling.positions))
             order[part], shared[part], count = falling.positions, falling.shared, part.stop
@@ -87,7 +86,7 @@ class _Level:
         # Seen from the other end, a suffix's predecessor is its successor, so the prefix values move by one.
         seeds = ((order[part][::-1], shared[1:][part][::-1]) for part in reversed(blocks(count, self.block)))
         end = size
-        for taken in _Pass(self._descending, with_prefixes).run(seeds):
+        for taken in _Pass(_Direction(self, rising=True), with_prefixes).run(seeds):
             part = slice(end - len(taken.positions), end)
             order[part], shared[1:][part], end = taken.positions[::-1], taken.shared[::-1], part.start
         return order, shared[:size]

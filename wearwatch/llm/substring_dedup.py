@@ -24,6 +24,8 @@ from wearwatch.llm.spill import disk_array, spill_file
 
 _BATCH_BYTES = 2 * 2**20
 _SUFFIXES_AT_ONCE = 2**18
+# Sorting takes about 25 bytes of disk per byte, so only a part of the shards should be in work at a time.
+_SHARDS_PER_CORE = 4
 
 _SEGMENT_COLUMNS = ("start", "length", "end", "copies", "anchor", "digest")
 _DOC = "doc struct<id: long, hash: long>"
@@ -92,7 +94,7 @@ class RepeatRemover:
     def _sorted_out(self, contested: DataFrame) -> DataFrame:
         shards = frames.parts(frames.total(contested, "length"), self.shard_bytes)
         cores = contested.sparkSession.sparkContext.defaultParallelism
-        sharded = contested.repartition(max(shards, cores), "anchor").select("doc", "piece", "content")
+        sharded = contested.repartition(max(shards, _SHARDS_PER_CORE * cores), "anchor").select("doc", "piece", "content")
         return sharded.mapInArrow(self._shard_repeats, f"{_DOC}, start long, `end` long")
 
     def _shard_repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
