@@ -52,7 +52,7 @@ def test_targets_are_capped_reshared_and_nearly_met(uneven):
 
 
 def test_the_sample_has_a_fixed_size_and_the_lowest_odds_ratios(uneven):
-    mixer = Mixer(weights_by_name({"a": 3, "￿": 1}), budget=0.5, length_bias=1, draws=1, seed=7)
+    mixer = Mixer(weights_by_name({"a": 3, "￿": 1}), budget=0.5, length_bias=1, draws=1, tolerance=1, seed=7)
     chances = uneven.select("doc_id", frames.uniform(F.xxhash64("doc_id", "text"), F.lit(7), F.lit(1)).alias("chance"))
     result = mixer.allocate(uneven.repartition(5)).join(chances, "doc_id").toPandas()
     assert set(result[result.copies > 0].source) == {"a", "￿"}
@@ -66,6 +66,12 @@ def test_the_sample_has_a_fixed_size_and_the_lowest_odds_ratios(uneven):
         assert docs.copies.tolist() == (whole + drawn).tolist()
 
 
+def test_a_small_source_with_one_huge_document_still_meets_its_target(spark):
+    docs = documents(spark, [(n, "w " * (20 if n else 1_000)) for n in range(100)])
+    allocated = Mixer(F.lit(1), budget=0.4, length_bias=0.3).allocate(docs)
+    assert sum(size * copies for size, copies in rows_of(allocated, "size", "copies")) == pytest.approx(1_200, abs=20)
+
+
 def test_odd_rows_are_mixed_as_allocated_without_broadcasts(spark, monkeypatch):
     docs = with_clashes(documents(spark, odd_rows()))
     allocated = rows_of(queries.mixer().allocate(docs), "doc_id", "size", "copies")

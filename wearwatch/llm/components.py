@@ -37,7 +37,8 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    """Stored, because Spark splits a hub's side of a join only if no aggregate shares that shuffle."""
+    return frames.stored(links.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from wearwatch.operators import ordered
 
 _GRADES_PER_DOUBLING = 8
 _ROUNDING_SLACK = 1e-9
+_RANKING = ("stratum", "draw")
 
 
 def word_count(text: Column | str) -> Column:
@@ -48,6 +49,7 @@ class Mixer:
     weight gets nothing. `budget` is the size of the mix as a share of all words. Inclusion probabilities
     are proportional to size ** `length_bias`, in steps of an eighth of a doubling. A sample of fixed
     size varies in words, so of `draws` independent rankings each source uses the one nearest its target.
+    A source of so few documents that all miss it by more than `tolerance` may cut a ranking by words instead.
 
     A null source is a source of its own. Null and empty texts have size 0 and get only whole copies. Random
     numbers come from `doc_id`, `text` and `seed`: reruns agree, null or repeated ids do no harm, and rows
@@ -59,6 +61,7 @@ class Mixer:
     max_copies: int = 3
     length_bias: float = 0.5
     draws: int = 16
+    tolerance: float = 0.02
     seed: int = 0
 
     def allocate(self, docs: DataFrame) -> DataFrame:
@@ -148,15 +151,18 @@ class Mixer:
 
         A source of n documents has √n bins of ranks; only the bin in which the sample ends is sorted.
         """
-        ranked = pool.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(self.draws)))).withColumn(
-            "rank", self._rank()
-        )
+        draws = pool.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(self.draws))))
+        ranked = draws.withColumn("rank", self._rank())
         binned = ranked.withColumn("bin", F.floor(F.col("bins") * (1 - 1 / (1 + F.col("rank")))))
-        start = {"docs_before": F.lit(0), "words_before": F.lit(0)}
-        last_bins = _where_sample_ends(binned.withColumns(start), "bin").select("stratum", "draw", "bin", *start)
-        last_ranks = _where_sample_ends(binned.join(frames.lookup(last_bins), ["stratum", "draw", "bin"]), "rank")
+        start = {"by_words": F.explode(F.lit([False, True])), "docs_before": F.lit(0), "words_before": F.lit(0)}
+        last_bins = _where_sample_ends(_tally(binned, "bin").withColumns(start), "bin")
+        in_last_bins = binned.join(frames.lookup(last_bins.select(*_RANKING, "bin", *start)), [*_RANKING, "bin"])
+        last_ranks = _where_sample_ends(_tally(in_last_bins, "rank", *start), "rank")
+
         miss = F.abs(F.col("words_before") + F.col("words") - F.col("sample_words"))
-        best = last_ranks.groupBy("stratum").agg(F.min(F.struct(miss, "draw", "rank")).alias("best"))
+        preference = F.struct(F.greatest(miss, self.tolerance * F.col("target")), "by_words", miss, "draw", "rank")
+        worthwhile = last_ranks.where(~F.col("by_words") | (miss < F.col("sample_words")))
+        best = worthwhile.groupBy("stratum").agg(F.min(preference).alias("best"))
         return best.select("stratum", "best.draw", F.col("best.rank").alias("cutoff"))
 
 
@@ -185,12 +191,20 @@ def _before(amount: str, order: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def _where_sample_ends(ranked: DataFrame, position: str) -> DataFrame:
-    """Per source and draw, the `position` at which the count of documents reaches the sample size."""
-    known = ("stratum", "draw", "sample_size", "sample_words", "docs_before", "words_before")
-    counted = ranked.groupBy(*known, position).agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
-    ascending = Window.partitionBy("stratum", "draw").orderBy(position)
-    passed = counted.withColumns(
+def _tally(ranked: DataFrame, *group: str) -> DataFrame:
+    grouped = ranked.groupBy(*_RANKING, "target", "sample_size", "sample_words", *group)
+    return grouped.agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
+
+
+def _where_sample_ends(tallies: DataFrame, position: str) -> DataFrame:
+    """Per ranking, the `position` at which it reaches the sample's size, or `by_words` the sample's words."""
+    ascending = Window.partitionBy(*_RANKING, "by_words").orderBy(position)
+    passed = tallies.withColumns(
         {f"{amount}_before": F.col(f"{amount}_before") + _before(amount, ascending) for amount in ("docs", "words")}
     )
-    return passed.where((F.col("sample_size") - F.col("docs_before")).between(1, F.col("docs")))
+
+    def reaches(amount: str, goal: str) -> Column:
+        return (F.ceil(goal) - F.col(f"{amount}_before")).between(1, F.col(amount))
+
+    by_size, by_words = reaches("docs", "sample_size"), reaches("words", "sample_words")
+    return passed.where(F.when(F.col("by_words"), by_words).otherwise(by_size))

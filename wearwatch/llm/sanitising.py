@@ -6,7 +6,7 @@ holds -log p(c) bits. A term that discloses at least 1 / `strictness` of them is
 does not, or else removed, throughout every document that mentions the entity. Other documents stay as they are.
 
 Probabilities are shares of all documents. A term co-occurs with an entity if it stands within a few words of
-it. Identical surroundings count once, since a copied page is no further evidence.
+it. Identical texts count once there, since a copied page is no further evidence.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class Sanitiser:
     """Masks identifiers and `protected` phrases, and the terms that would reveal them.
 
     A term is a word in lower case without surrounding punctuation. It must stand within `reach` words of an
-    entity in at least `min_contexts` different surroundings and documents. `broader` maps terms to more general
+    entity in at least `min_support` different texts. `broader` maps terms to more general
     ones; a number is generalised by blurring its last digits.
 
     A null text has no spans and stays null. Rows are treated alike whatever their id, repeated rows get equal
@@ -52,7 +52,7 @@ class Sanitiser:
 
     strictness: float = 1.05
     reach: int = 10
-    min_contexts: int = 2
+    min_support: int = 2
     protected: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -79,13 +79,12 @@ class Sanitiser:
     def _disclosures(self, docs: DataFrame, marked: DataFrame) -> DataFrame:
         """The pairs of `entity` and `term` that reach the threshold."""
         contexts = _each(self._contexts, "array<struct<entity: string, terms: array<string>>>", "row.text")
-        mentions = frames.stored(marked.select("key", F.inline(contexts)).withColumn("context", F.xxhash64("terms")))
+        mentions = frames.stored(marked.select("key", F.xxhash64("row.text").alias("text_hash"), F.inline(contexts)))
 
         def evidence(rows: DataFrame, *group: str) -> DataFrame:
-            documents = F.count_distinct("key")
-            support = F.least(documents, F.count_distinct("context"))
+            documents, support = F.count_distinct("key"), F.count_distinct("text_hash")
             counted = rows.groupBy(*group).agg(documents.alias("documents"), support.alias("support"))
-            return counted.where(F.col("support") >= self.min_contexts)
+            return counted.where(F.col("support") >= self.min_support)
 
         entities = frames.lookup(evidence(mentions, "entity").select("entity", F.col("documents").alias("with_entity")))
         near = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
