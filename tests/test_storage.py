@@ -56,6 +56,9 @@ def test_compaction_bounds_the_folders_and_counts_nothing_twice(spark, tmp_path,
         clock.minutes += 61
         begun_before = table.read()
         table.append(spark.range(2, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+        if batch_id % 3 == 0:
+            assert rows_of(table.read(), "n") == [(batch_id + 1,)] * 2
+            table._compactor.submit(lambda: None).result()
     assert rows_of(begun_before) == [(0, 27), (1, 27)] and rows_of(table.read()) == [(0, 28), (1, 28)]
     assert rows_of(table.read_before(27), "n") == [(9,)] * 6
     superseded_last = {"18-20", "21-23", "24", "25", "26"}

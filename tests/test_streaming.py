@@ -22,6 +22,7 @@ from wearwatch.plans import inputs, streams
 from wearwatch.plans.sql import statement
 from wearwatch.schema import ARRIVAL_ORDER, POSITION
 from wearwatch.sources.files import OwnFolder
+from wearwatch.sources.tables import BatchTable
 from wearwatch.sources.topics import StoredTopic
 from wearwatch.streaming import alerts, latency, monitor, repeats, scorer, sessions, windows
 from wearwatch.streaming.running import CATCH_UP, wait_for
@@ -56,8 +57,9 @@ class Feed:
 
 @pytest.fixture(autouse=True)
 def early_compaction(monkeypatch):
-    """Compact every second batch, so that the crashes below hit compactions too."""
+    """Compact within every second batch, so that the crashes below hit compactions too."""
     monkeypatch.setattr("wearwatch.sources.tables._FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(BatchTable, "_compact_meanwhile", BatchTable._compact)
 
 
 @pytest.fixture

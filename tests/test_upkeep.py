@@ -68,7 +68,7 @@ def test_a_running_service_switches_to_the_retrained_forests(spark, small_data):
 
 def test_each_width_of_export_is_a_log_with_its_own_forests(spark, tmp_path):
     ruls = [*range(60, 20, -1), *range(45, 5, -1)]
-    two = [f"{n},{time_text(hours=n)},{rul * 2},0.0005,{rul}" for n, rul in enumerate(ruls)]
+    two = [f"{n},{time_text(hours=n)},{rul * 2},{-rul},{rul}" for n, rul in enumerate(ruls)]
     files = {"b.csv": ["i,t,x,y,rul", "", *two[:50]], "a.csv": [",,,,", *two[50:]], "one.csv": ["i,t,x,rul", "0,t"]}
     folder, output = export_folder(tmp_path / "in", files | {"none.csv": ["i,t,rul", "0,t,1"]}), tmp_path / "out"
     with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -85,7 +85,7 @@ def test_each_width_of_export_is_a_log_with_its_own_forests(spark, tmp_path):
     assert short == ("one.csv", 1, 1, "M1", None, 0, None, None, None)
     assert rows_of(SnapshotTable(spark, f"{output}/files").read().where("NOT accepted"), "file_name") == [("none.csv",)]
     correlations = rows_of(spark.read.parquet(f"{output}/sensors=2/correlation"))
-    assert correlations == [("sensor_00", 80, pytest.approx(1)), ("sensor_01", 80, None)]
+    assert correlations == [("sensor_00", 80, pytest.approx(1)), ("sensor_01", 80, pytest.approx(-1))]
     exported = next(csv.reader(next(output.glob("sensors=2/prepared/*.csv")).read_text().splitlines()))
     assert exported == ["line_no", "ts_text", "sensor_00", "sensor_01", HOURS, "machine_id", FAILURE]
 

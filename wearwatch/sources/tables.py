@@ -6,6 +6,7 @@ import re
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow as pa
@@ -155,6 +156,7 @@ class BatchTable:
         self._spark, self.path, self._schema = spark, path, schema
         self._order, self._merge, self._widest = order, merge, widest
         self._written: dict[range, files.OwnFolder] = {}
+        self._compactor = ThreadPoolExecutor(max_workers=1)
         self._superseded = _Superseded()
 
     def is_started(self) -> bool:
@@ -169,7 +171,8 @@ class BatchTable:
         """Store the table's columns of a batch. Returns False, without computing it, if it is there already."""
         if files.exists(self._spark, f"{self.path}/batch={batch_id}"):
             return False
-        self._compact(batch_id)
+        if batch_id and batch_id % _FOLDERS_PER_MERGE == 0:
+            self._compact_meanwhile(batch_id)
         self._write(rows, range(batch_id, batch_id + 1))
         return True
 
@@ -195,13 +198,17 @@ class BatchTable:
                 spans.append(span)
         return spans
 
+    def _compact_meanwhile(self, end: int) -> None:
+        """Compact beside the stream, so that no trigger waits for it. If that fails, the old folders stay in use."""
+        self._compactor.submit(self._compact, end).add_done_callback(Future.result)
+
     def _compact(self, end: int) -> None:
         """Merge the widest aligned stretch of batches before `end`. Those are past being repeated."""
         width = 1
         while end % (width * _FOLDERS_PER_MERGE) == 0 and width < min(end, self._widest or end):
             width *= _FOLDERS_PER_MERGE
         whole = range(end - width, end)
-        parts = [span for span in self._spans() if span.start in whole] if width > 1 else []
+        parts = [span for span in self._spans() if span.start in whole]
         if len(parts) > 1:
             self._write(self._merge(self._read(parts)).orderBy(self._order), whole)
             for span in parts:
