@@ -54,7 +54,7 @@ class RepeatRemover:
         A cut may fall inside a character, so `kept` is binary.
         """
         texts = frames.ids_and_texts(docs).select(frames.row_key().alias("doc"), F.col("text").cast("binary").alias("content"))
-        spans = frames.lookup(_merged(self._repeats(texts.withColumn("piece", F.lit(0).cast("long")))))
+        spans = frames.stored(_merged(self._repeats(texts.withColumn("piece", F.lit(0).cast("long")))))
         cut = texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
         kept = F.arrow_udf(_without_spans, "binary")("content", "spans.start", "spans.end")
         return cut.select(
@@ -65,14 +65,15 @@ class RepeatRemover:
         """Repeated spans (`doc`, `start`, `end`), given the `content` that begins at `piece` in a `doc`."""
         listed = frames.stored(self._segments(pieces))
         anchors = listed.groupBy("anchor").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
-        shared = frames.stored(listed.join(frames.lookup(anchors.select("anchor")), "anchor", "semi"))
+        shared = frames.stored(listed.join(frames.stored(anchors.select("anchor")), "anchor", "semi"))
         place = F.min(F.struct("doc", "piece", "start", "length")).alias("place")
         distinct = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), place)
         distinct = frames.stored(distinct.select("anchor", "digest", "copies", "place.*"))
         copied = shared.join(distinct.where(F.col("copies") > 1), ["anchor", "digest"], "semi").select("doc", "start", "end")
 
         rivals = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum("length").alias("anchor_bytes"))
-        contested = frames.stored(_with_content(distinct.join(rivals.where(F.col("segments") > 1), "anchor"), pieces))
+        rivals = frames.stored(rivals.where(F.col("segments") > 1))
+        contested = frames.stored(_with_content(distinct.join(rivals, "anchor"), pieces))
         is_crowded = (F.col("anchor_bytes") > self.shard_bytes) & F.lit(self.gram < self.window)
         spans = copied.unionByName(self._sorted_out(contested.where(~is_crowded)))
         if contested.where(is_crowded).isEmpty():
@@ -124,7 +125,7 @@ def _with_content(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
         return segment.withField("content", content)
 
     listed = F.collect_list(F.struct("anchor", "anchor_bytes", "start", "length")).alias("wanted")
-    joined = pieces.join(frames.lookup(wanted.groupBy("doc", "piece").agg(listed)), ["doc", "piece"])
+    joined = pieces.join(frames.stored(wanted.groupBy("doc", "piece").agg(listed)), ["doc", "piece"])
     return joined.select("doc", F.inline(F.transform("wanted", excerpt))).withColumnRenamed("start", "piece").distinct()
 
 
