@@ -31,9 +31,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         results.append(write_table(stage(spark, results[-1], data_dir), str(tmp_path / name)))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
 
-    accepted, distinct, clean, mixed = (rows_of(result, "doc_id", "text", "n_chars", "source") for result in results[1:-1])
+    accepted, distinct, clean, mixed = (
+        rows_of(result, "doc_id", "text", "n_chars", "source") for result in results[1:-1]
+    )
     assert [row[0] for row in accepted if row[0] in range(300, 304)] == [301, 302, 303]
-    assert [row for row in distinct if row[0] in range(100, 303)] == [row for row in accepted if row[0] in range(100, 300)]
+    assert [row for row in distinct if row[0] in range(100, 303)] == [
+        row for row in accepted if row[0] in range(100, 300)
+    ]
     masked = f"{prose(303, 200)} [EMAIL]"
     assert set(clean) - set(distinct) == {(303, masked, len(masked), "a")} and len(clean) == len(distinct) > 195
     by_source = Counter(source for *_, source in mixed)

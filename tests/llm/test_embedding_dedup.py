@@ -35,7 +35,11 @@ def unit_points(dice, count):
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     dice = random.Random(1)
     path = dice.sample(range(40), 40)
-    edges = [*zip(path, path[1:]), *((n, 99) for n in range(50, 100)), *(dice.choices(range(100, 200), k=2) for _ in range(60))]
+    edges = [
+        *zip(path, path[1:]),
+        *((n, 99) for n in range(50, 100)),
+        *(dice.choices(range(100, 200), k=2) for _ in range(60)),
+    ]
     smallest = smallest_linked(range(200), edges)
     assert smallest_reachable(200, *np.array(edges).T).tolist() == list(smallest.values())
     found = connected_components(small_table(spark, edges, "a long, b long"))

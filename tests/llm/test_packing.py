@@ -48,7 +48,9 @@ def test_any_lengths_are_packed_whole_and_tight(lengths, limit, max_padding):
     packed, leftovers = list(windows.place_all(pieces_of(lengths))), windows.close()
     assert len(leftovers) <= limit
     packed += merge_leftovers(itertools.chain(*leftovers), 20, max_padding)
-    places = sorted((piece.doc_id, piece.start + n) for window in packed for piece in window for n in range(piece.length))
+    places = sorted(
+        (piece.doc_id, piece.start + n) for window in packed for piece in window for n in range(piece.length)
+    )
     assert places == [(number, n) for number, length in enumerate(lengths) for n in range(length)]
     fills = sorted(map(sum, lengths_in(packed)))
     assert all(fill <= 20 for fill in fills) and all(fill >= 20 - max_padding for fill in fills[1:])

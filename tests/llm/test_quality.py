@@ -29,7 +29,13 @@ def fitted(docs, trusted_ids, **settings):
 
 def test_features_are_shares_of_the_whole_text():
     measured = dict(zip(FEATURES, features(pa.array([None, "Go go GO ## 7\n"]))[1] ** 2))
-    expected = {"capitals": 3 / 14, "symbols": 2 / 14, "letterless_words": 0.4, "commonest_word": 0.6, "repeated_words": 0.4}
+    expected = {
+        "capitals": 3 / 14,
+        "symbols": 2 / 14,
+        "letterless_words": 0.4,
+        "commonest_word": 0.6,
+        "repeated_words": 0.4,
+    }
     assert {name: measured[name] for name in expected} == pytest.approx(expected)
 
 
@@ -51,7 +57,9 @@ def test_junk_is_rejected_whether_it_is_rare_or_the_majority(spark, n_junk):
     assert model.prior == pytest.approx(400 / len(rows), abs=0.06)
     unseen = [(n, prose(-n, 150) if n < 100 else junk(-n)) for n in range(1, 200)]
     spoilt_at_the_end = (200, prose(1, 300) + " ## $$" * 2_000)
-    accepted = [doc_id for (doc_id,) in rows_of(model.accepted(documents(spark, [*unseen, spoilt_at_the_end])), "doc_id")]
+    accepted = [
+        doc_id for (doc_id,) in rows_of(model.accepted(documents(spark, [*unseen, spoilt_at_the_end])), "doc_id")
+    ]
     assert len(accepted) >= 95 and max(accepted) < 100
 
 

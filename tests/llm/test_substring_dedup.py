@@ -52,7 +52,9 @@ def assert_exact(remover, docs, rows):
 def test_induced_order_and_prefixes_for_any_block_size(parts, max_prefix, block):
     content = b"".join(part * times for part, times in parts)
     expected = sorted(range(len(content)), key=lambda start: content[start:])
-    prefixes = [len(os.path.commonprefix([content[a:], content[b:]])) for a, b in zip([len(content), *expected], expected)]
+    prefixes = [
+        len(os.path.commonprefix([content[a:], content[b:]])) for a, b in zip([len(content), *expected], expected)
+    ]
     order, shared = suffix_array(on_disk(content), max_prefix, block)
     assert order.tolist() == expected
     assert shared.tolist() == [min(length, max_prefix) for length in prefixes]

@@ -24,7 +24,9 @@ def brute_force(rows):
     totals = {doc_id: sum(n * idf[shingle] for shingle, n in bag.items()) for doc_id, bag in bags.items()}
 
     def similarity(a, b):
-        shared = sum(min(bags[a][shingle], bags[b][shingle]) * idf[shingle] for shingle in bags[a].keys() & bags[b].keys())
+        shared = sum(
+            min(bags[a][shingle], bags[b][shingle]) * idf[shingle] for shingle in bags[a].keys() & bags[b].keys()
+        )
         return shared / (totals[a] + totals[b] - shared)
 
     smallest = smallest_linked(bags, (pair for pair in itertools.combinations(bags, 2) if similarity(*pair) >= 0.8))
@@ -37,7 +39,9 @@ def test_samples_agree_as_often_as_the_weighted_similarity():
         shingles, first = dice.integers(2**64, size=size, dtype=np.uint64), dice.uniform(1, 9, size)
         for second in (first * 1.25, dice.uniform(1, 9, size), first * dice.choice([1e-9, 1], size)):
             agreement = np.mean(sampler.sample(shingles, first) == sampler.sample(shingles[::-1].copy(), second[::-1]))
-            assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.05)
+            assert agreement == pytest.approx(
+                np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.05
+            )
 
 
 def test_edits_near_the_threshold_chains_repeats_and_shared_passages(spark, monkeypatch):
@@ -45,7 +49,12 @@ def test_edits_near_the_threshold_chains_repeats_and_shared_passages(spark, monk
     texts = [text for n in range(16) for text in (prose(n, 200), edited(prose(n, 200), n, n // 2))]
     texts += itertools.accumulate(range(5), lambda text, n: edited(text, n, 3), initial=prose(50, 200))
     texts += [f"{prose(51, 80)} {prose(n, 40)}" for n in range(60, 70)]
-    texts += ["a b c d e f " * n for n in (10, 11, 30)] + [prose(3, 200).upper().replace(" ", "\n "), "a b", "A  B", "a b c"]
+    texts += ["a b c d e f " * n for n in (10, 11, 30)] + [
+        prose(3, 200).upper().replace(" ", "\n "),
+        "a b",
+        "A  B",
+        "a b c",
+    ]
     rows = [(n * 37 % 101, text) for n, text in enumerate(texts)]
     expected = brute_force(rows)
     assert 10 < sum(not kept for *_, kept in expected) < 24
@@ -69,7 +78,9 @@ def test_one_row_stays_of_empty_texts_and_of_a_repeated_id(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, None, -(2**63), 1, 4, 5, 6, 2**63 - 1]
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(None, "a"), (1, "a")], [(None, None, True), (1, 1, True)])])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], []), ([(None, "a"), (1, "a")], [(None, None, True), (1, 1, True)])]
+)
 def test_corpora_without_pairs(spark, rows, expected):
     assert rows_of(NearDuplicates().classes(documents(spark, rows))) == expected
 

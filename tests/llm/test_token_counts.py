@@ -41,7 +41,9 @@ def test_inserts_deletes_and_revisions_keep_the_totals_true(ledger, counts):
     for batch in range(3):
         gone, stale, added = corpus[:8], corpus[8:14], some(20)
         fresh = some(len(stale))
-        assert ledger.commit(batch, inserted(counts(added)), deleted(counts(gone)), revised(counts(stale), counts(fresh)))
+        assert ledger.commit(
+            batch, inserted(counts(added)), deleted(counts(gone)), revised(counts(stale), counts(fresh))
+        )
         corpus = corpus[14:] + fresh + added
         history.append(recounted(corpus))
     assert [rows_of(ledger.totals(version)) for version in range(3)] == history
@@ -71,7 +73,9 @@ def test_a_crashed_commit_changes_nothing_and_can_be_repeated(ledger, counts, mo
 def test_every_row_is_counted(spark, ledger, rows):
     measures = {"n_tokens": token_count(spark, "text", queries.tokenizer_file()), "tokenizer_version": F.lit("v")}
     ledger.commit(1, inserted(with_clashes(documents(spark, rows)).withColumns({**measures, "n_empty": F.lit(9)})))
-    assert rows_of(ledger.totals()) == recounted((source, lang, "v", len(token_bytes(text)) // 4) for _, text, lang, source in rows)
+    assert rows_of(ledger.totals()) == recounted(
+        (source, lang, "v", len(token_bytes(text)) // 4) for _, text, lang, source in rows
+    )
 
 
 def test_the_query_ends_at_the_exact_counts(spark, small_data):

@@ -60,7 +60,9 @@ def test_any_values_are_decoded_as_they_were(values):
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path):
     rows, folder = odd_rows() + [(n, prose(n, 40)) for n in range(100, 300)], str(tmp_path / "token files")
     index = write_token_files(with_clashes(documents(spark, rows)), queries.tokenizer_file(), folder, 70_000, 1_000)
-    starts, ids, lengths, contents = zip(*rows_of(read_token_files(spark, folder), "start", "doc_id", "n_tokens", "ids"))
+    starts, ids, lengths, contents = zip(
+        *rows_of(read_token_files(spark, folder), "start", "doc_id", "n_tokens", "ids")
+    )
     assert in_order(zip(ids, contents)) == in_order((row[0], token_bytes(row[1], 70_000)) for row in rows)
     assert list(ids) == [*sorted(ids[:-2]), None, None]
     assert list(starts) == list(itertools.accumulate(lengths[:-1], initial=0))

@@ -24,7 +24,9 @@ def measured_recall(found, points, query_ids):
     """The recall, after checking that each query has ten exact results in order."""
     rows = rows_of(found)
     assert [row[:2] for row in rows] == [(query, rank) for query in query_ids for rank in range(1, 11)]
-    assert [row[3] for row in rows] == pytest.approx([np.linalg.norm(points[q] - points[n]) for q, _, n, _ in rows], 1e-12)
+    assert [row[3] for row in rows] == pytest.approx(
+        [np.linalg.norm(points[q] - points[n]) for q, _, n, _ in rows], 1e-12
+    )
     assert rows == sorted(rows, key=lambda row: (row[0], row[3], row[2]))
     return len({(q, n) for q, _, n, _ in rows if n in true_neighbours(points, q)}) / len(rows)
 
@@ -58,7 +60,9 @@ def test_recall_with_a_small_sample_crowded_lists_and_query_blocks(spark, monkey
     monkeypatch.setattr(vector_search, "_QUERIES_PER_BLOCK", 25)
     points = clustered(1_200)
     points[::3] = points[0]
-    index = PostingIndex.build(embeddings(spark, enumerate(points.tolist())), list_size=20, sample_size=500, shard_size=150)
+    index = PostingIndex.build(
+        embeddings(spark, enumerate(points.tolist())), list_size=20, sample_size=500, shard_size=150
+    )
     assert index.postings.select("vec_id").distinct().count() == 1_200 < index.postings.count()
     found = index.search(index.vectors.usable.where("vec_id % 20 = 0"))
     assert measured_recall(found, points, range(0, 1_200, 20)) >= 0.9

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_BISECTION_ROUNDS = 6
+_BISECTION_STEPS = 6
 _CELLS_AT_ONCE = 2**20
 _NEAR_LINKS = 24
 _BEAM = 16
@@ -32,7 +32,7 @@ def balanced_centroids(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
             return [points.mean(axis=0)]
         cut = len(points) * (clusters // 2) // clusters
         direction = random.standard_normal(points.shape[1])
-        for _ in range(_BISECTION_ROUNDS):
+        for _ in range(_BISECTION_STEPS):
             near, far = np.split(points[np.argsort(points @ direction, kind="stable")], [cut])
             direction = far.mean(axis=0) - near.mean(axis=0)
         return split(near, clusters // 2) + split(far, clusters - clusters // 2)

@@ -49,7 +49,9 @@ def near_duplicate_vectors(
     found = frames.stored(_verified(tiles.gathered(members, "copies", "vector"), hashing, threshold))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = distinct.join(links, "node", "left").join(connected_components(found.select("node", "root")), "node", "left")
+    classes = distinct.join(links, "node", "left").join(
+        connected_components(found.select("node", "root")), "node", "left"
+    )
     result = vectors.rows.join(classes, "vector", "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),

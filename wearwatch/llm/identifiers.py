@@ -37,7 +37,9 @@ def find(text: str) -> list[Span]:
     spans = list(_emails(text))
     for stretch in _NUMERIC_STRETCH.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            spans += (Span(kind, *match.span()) for match in pattern.finditer(text, *stretch.span()) if is_valid(match[0]))
+            spans += (
+                Span(kind, *match.span()) for match in pattern.finditer(text, *stretch.span()) if is_valid(match[0])
+            )
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

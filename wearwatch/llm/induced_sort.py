@@ -73,7 +73,9 @@ class _Level:
         self.is_rising = self._classify()
         self.valleys = self._find_valleys()
 
-    def induce(self, valleys: Iterable[tuple[np.ndarray, np.ndarray]], with_prefixes: bool) -> tuple[np.ndarray, np.ndarray]:
+    def induce(
+        self, valleys: Iterable[tuple[np.ndarray, np.ndarray]], with_prefixes: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The order of all suffixes that follows from an order of the valleys."""
         size = self.text.size
         order, shared = disk_array(size, self.types[0]), disk_array(size + 1, self.types[2])

@@ -100,12 +100,16 @@ class Mixer:
         weight = F.greatest(self.weight.cast("double"), F.lit(0.0))
         cap = self.max_copies * F.col("source_size")
         sources = ordered.numbered(named, ["is_unnamed", "source"], "source_number").select(
-            "stratum", "source_size", "source_number", weight.alias("weight"), F.try_divide(cap, weight).alias("full_at")
+            "stratum", "source_size", "source_number", weight.alias("weight"), F.try_divide(cap, weight).alias(
+                "full_at"
+            )
         )
         by_filling = ordered.OrderedRows.of(sources, [], ["full_at", "source_number"])
         words, weights = by_filling.rows.agg(F.sum("source_size"), F.sum("weight")).first()
         has_weight = F.col("weight") > 0
-        earlier = by_filling.look_back(capped=ordered.total(F.when(has_weight, cap)), spent=ordered.total(F.col("weight")))
+        earlier = by_filling.look_back(
+            capped=ordered.total(F.when(has_weight, cap)), spent=ordered.total(F.col("weight"))
+        )
         levels = F.try_divide(self.budget * (words or 0) - F.col("capped"), (weights or 0.0) - F.col("spent"))
         level = earlier.rows.where(has_weight).agg(F.max(levels)).first()[0] or 0.0
         return by_filling.rows.select("stratum", "source_size", F.least(cap, level * F.col("weight")).alias("target"))

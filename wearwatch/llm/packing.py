@@ -58,7 +58,9 @@ def pack(
         sequence_ids = itertools.count(2 * task * _SEQUENCES_PER_TASK)
         for batch in arrays.sized_batches(batches, "text", tokens.BATCH_BYTES):
             encoded = arrays.to_binary(*encoder.value.encode(batch["text"], end_id)).to_pylist()
-            whole = (Piece(doc, 0, len(ids) // _ID_BYTES, ids) for doc, ids in zip(batch["doc_id"].to_pylist(), encoded))
+            whole = (
+                Piece(doc, 0, len(ids) // _ID_BYTES, ids) for doc, ids in zip(batch["doc_id"].to_pylist(), encoded)
+            )
             yield _rows(windows.place_all(whole), sequence_ids)
         yield _rows(windows.close(), sequence_ids, merge_group=task // _TASKS_PER_MERGE)
 
@@ -157,7 +159,9 @@ def merge_leftovers(pieces: Iterable[Piece], capacity: int, max_padding: int) ->
     yield from single.close()
 
 
-def _rows(windows: Iterable[list[Piece]], sequence_ids: Iterator[int], merge_group: int | None = None) -> pa.RecordBatch:
+def _rows(
+    windows: Iterable[list[Piece]], sequence_ids: Iterator[int], merge_group: int | None = None
+) -> pa.RecordBatch:
     rows = []
     for window, sequence_id in zip(windows, sequence_ids):
         offset = 0

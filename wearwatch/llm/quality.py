@@ -55,8 +55,8 @@ class QualityModel:
             )
         )
         positives, unlabelled = (_sample(rows, sample_size) for rows in (examples.where("is_trusted"), examples))
-        judges = {fold: fit_contrast(positives[not fold], unlabelled[not fold], seed) for fold in (False, True)}
-        prior = estimate_prior(*_score_histograms(examples, judges))
+        contrasts = {fold: fit_contrast(positives[not fold], unlabelled[not fold], seed) for fold in (False, True)}
+        prior = estimate_prior(*_score_histograms(examples, contrasts))
         whole = (np.vstack(list(folds.values())) for folds in (positives, unlabelled))
         return cls(fit_non_negative(*whole, prior, seed), prior)
 
@@ -92,14 +92,16 @@ def _sample(examples: DataFrame, size: int) -> dict[bool, np.ndarray]:
     return {fold: _matrix(table["features"])[table["fold"].to_numpy() == fold] for fold in (False, True)}
 
 
-def _score_histograms(examples: DataFrame, judges: dict[bool, Scorer]) -> tuple[np.ndarray, ...]:
+def _score_histograms(examples: DataFrame, contrasts: dict[bool, Scorer]) -> tuple[np.ndarray, ...]:
     """The scores of all trusted and of all documents, each from the model that has not seen its fold."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = _matrix(batch["features"])
-            scores = np.where(batch["fold"].to_numpy(False), judges[True](features), judges[False](features))
-            bins, places, counts = np.unique((scores * _SCORE_BINS).astype(np.int64), return_inverse=True, return_counts=True)
+            scores = np.where(batch["fold"].to_numpy(False), contrasts[True](features), contrasts[False](features))
+            bins, places, counts = np.unique(
+                (scores * _SCORE_BINS).astype(np.int64), return_inverse=True, return_counts=True
+            )
             trusted = np.bincount(places[batch["is_trusted"].to_numpy(False)], minlength=len(bins))
             yield pa.record_batch([bins, trusted, counts], ["bin", "trusted", "documents"])
 

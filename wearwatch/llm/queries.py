@@ -114,8 +114,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, with the estimated share of good documents."""
-    measured = frames.stored(read_documents(spark, data_dir).select("doc_id", quality.features_of("text").alias("features")))
+    """Each document's quality score and class, with the estimated share of good documents."""
+    measured = frames.stored(
+        read_documents(spark, data_dir).select("doc_id", quality.features_of("text").alias("features"))
+    )
     model = quality.QualityModel.fit(measured, trusted_ids(spark, data_dir))
     scored = measured.select("doc_id", is_held_out().alias("held_out"), model.score_features("features").alias("score"))
     predicted = (F.col("score") >= quality.ACCEPT_FROM).cast("int")
@@ -140,7 +142,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return Sanitiser().sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id",

@@ -64,9 +64,13 @@ class Sanitiser:
         rows = frames.boxed(docs, spans=_each(self._mentions, _SPANS, "text"))
         marked = frames.stored(rows.where(F.size("spans") > 0).withColumn("key", F.monotonically_increasing_id()))
         revealing = frames.lookup(self._disclosures(docs, marked).select("entity", "term"))
-        outlines = marked.select("key", _each(self._outline, "entities array<string>, terms array<string>", "row.text").alias("has"))
+        outlines = marked.select(
+            "key", _each(self._outline, "entities array<string>, terms array<string>", "row.text").alias("has")
+        )
         held = outlines.select("key", "has.entities", F.explode("has.terms").alias("term")).join(revealing, "term")
-        risky = held.where(F.array_contains("entities", F.col("entity"))).groupBy("key").agg(F.collect_set("term").alias("risky"))
+        risky = held.where(F.array_contains("entities", F.col("entity"))).groupBy("key").agg(
+            F.collect_set("term").alias("risky")
+        )
 
         rewritten = _each(self._rewrite, f"spans {_SPANS}, clean string", "row.text", "risky").alias("result")
         changed = marked.join(frames.lookup(risky), "key", "left").select("row", rewritten).select("row", "result.*")
@@ -96,7 +100,9 @@ class Sanitiser:
         p_entity = F.col("with_entity") / max(docs.count(), 1)
         elsewhere = F.greatest(F.col("with_term") - F.col("documents"), F.lit(0))
         disclosure = F.log2(F.col("support") / (F.col("support") + elsewhere) / p_entity)
-        return pairs.join(terms, "term").where((disclosure > 0) & (disclosure >= F.log2(1 / p_entity) / self.strictness))
+        return pairs.join(terms, "term").where(
+            (disclosure > 0) & (disclosure >= F.log2(1 / p_entity) / self.strictness)
+        )
 
     def _count_terms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many documents of each batch a term, or a narrower one, occurs."""

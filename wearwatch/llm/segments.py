@@ -67,7 +67,9 @@ def _anchor_changes(content: np.ndarray, window: int, gram: int) -> tuple[np.nda
 
 def _gram_hashes(content: np.ndarray, gram: int) -> np.ndarray:
     words = np.ndarray(len(content) - SHORTEST_GRAM + 1, "<u8", content, strides=1) * _MULTIPLIER
-    return _sliding(words, SHORTEST_GRAM, gram, lambda left, right: (left ^ left >> np.uint64(29)) * _MULTIPLIER + right)
+    return _sliding(
+        words, SHORTEST_GRAM, gram, lambda left, right: (left ^ left >> np.uint64(29)) * _MULTIPLIER + right
+    )
 
 
 def _sliding(values: np.ndarray, span: int, wanted: int, combine) -> np.ndarray:

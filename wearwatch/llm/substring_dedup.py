@@ -53,12 +53,16 @@ class RepeatRemover:
 
         A cut may fall inside a character, so `kept` is binary.
         """
-        texts = frames.ids_and_texts(docs).select(frames.row_key().alias("doc"), F.col("text").cast("binary").alias("content"))
+        texts = frames.ids_and_texts(docs).select(
+            frames.row_key().alias("doc"), F.col("text").cast("binary").alias("content")
+        )
         spans = frames.stored(_merged(self._repeats(texts.withColumn("piece", F.lit(0).cast("long")))))
         cut = texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
         kept = F.arrow_udf(_without_spans, "binary")("content", "spans.start", "spans.end")
         return cut.select(
-            F.col("doc.id").alias("doc_id"), F.length("content").cast("long").alias("n_bytes"), "spans", kept.alias("kept")
+            F.col("doc.id").alias("doc_id"), F.length("content").cast("long").alias("n_bytes"), "spans", kept.alias(
+                "kept"
+            )
         )
 
     def _repeats(self, pieces: DataFrame) -> DataFrame:
@@ -69,7 +73,9 @@ class RepeatRemover:
         place = F.min(F.struct("doc", "piece", "start", "length")).alias("place")
         distinct = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), place)
         distinct = frames.stored(distinct.select("anchor", "digest", "copies", "place.*"))
-        copied = shared.join(distinct.where(F.col("copies") > 1), ["anchor", "digest"], "semi").select("doc", "start", "end")
+        copied = shared.join(
+            distinct.where(F.col("copies") > 1), ["anchor", "digest"], "semi"
+        ).select("doc", "start", "end")
 
         rivals = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum("length").alias("anchor_bytes"))
         rivals = frames.stored(rivals.where(F.col("segments") > 1))
@@ -90,12 +96,16 @@ class RepeatRemover:
                 columns = {name: found[name] for name in _SEGMENT_COLUMNS}
                 yield pa.record_batch({"doc": batch["doc"].take(found["row"]), "piece": origins, **columns})
 
-        return pieces.mapInArrow(cut, f"{_DOC}, piece long, " + ", ".join(f"`{name}` long" for name in _SEGMENT_COLUMNS))
+        return pieces.mapInArrow(
+            cut, f"{_DOC}, piece long, " + ", ".join(f"`{name}` long" for name in _SEGMENT_COLUMNS)
+        )
 
     def _sorted_out(self, contested: DataFrame) -> DataFrame:
         shards = frames.parts(frames.total(contested, "length"), self.shard_bytes)
         cores = contested.sparkSession.sparkContext.defaultParallelism
-        sharded = contested.repartition(max(shards, _SHARDS_PER_CORE * cores), "anchor").select("doc", "piece", "content")
+        sharded = contested.repartition(
+            max(shards, _SHARDS_PER_CORE * cores), "anchor"
+        ).select("doc", "piece", "content")
         return sharded.mapInArrow(self._shard_repeats, f"{_DOC}, start long, `end` long")
 
     def _shard_repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +131,9 @@ def _with_content(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     """Segments as pieces of their own, cut from the pieces that they lie in."""
 
     def excerpt(segment: Column) -> Column:
-        content = F.col("content").substr((segment["start"] - F.col("piece") + 1).cast("int"), segment["length"].cast("int"))
+        content = F.col("content").substr(
+            (segment["start"] - F.col("piece") + 1).cast("int"), segment["length"].cast("int")
+        )
         return segment.withField("content", content)
 
     listed = F.collect_list(F.struct("anchor", "anchor_bytes", "start", "length")).alias("wanted")

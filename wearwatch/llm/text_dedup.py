@@ -65,7 +65,9 @@ class NearDuplicates:
         repeated = frames.lookup(rows.groupBy("node").count().where(F.col("count") > 1).dropna())
         if repeated.isEmpty():
             return survivors.select("row.*")
-        chosen = survivors.join(repeated, "node", "semi").groupBy("node").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        chosen = survivors.join(repeated, "node", "semi").groupBy("node").agg(
+            F.min_by("row", F.to_json("row")).alias("row")
+        )
         return survivors.join(repeated, "node", "anti").unionByName(chosen).select("row.*")
 
     def _duplicates(self, docs: DataFrame) -> DataFrame:
@@ -102,7 +104,12 @@ class NearDuplicates:
                     shingles, counts = held[runs[:-1]], np.diff(runs).astype("<i4")
                     cuts = np.append(np.searchsorted(shingles, range_starts), len(shingles))
                     chunk = np.full(n_ranges, table["chunk"][first].as_py())
-                    packed = [np.arange(n_ranges), chunk, arrays.to_binary(shingles, cuts), arrays.to_binary(counts, cuts)]
+                    packed = [
+                        np.arange(n_ranges),
+                        chunk,
+                        arrays.to_binary(shingles, cuts),
+                        arrays.to_binary(counts, cuts),
+                    ]
                     rows = pa.record_batch(packed, ["hash_range", "chunk", "shingles", "counts"])
                     yield rows.filter(pa.array(np.diff(cuts) > 0))
 

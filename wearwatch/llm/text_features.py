@@ -59,7 +59,9 @@ def _measure(texts: pa.Array) -> np.ndarray:
     word_counts += [commonest, n_words - distinct, np.diff(offsets) - distinct_triples, np.ones(size)]
     word_shares = np.column_stack(word_counts) / np.maximum(n_words, 1)[:, None]
     word_length = per_text(pc.utf8_length(split.vocabulary)) / np.maximum(n_words, 1)
-    return np.column_stack([np.sqrt(_character_shares(texts)), np.sqrt(word_shares), np.log1p(n_words), np.log1p(word_length)])
+    return np.column_stack(
+        [np.sqrt(_character_shares(texts)), np.sqrt(word_shares), np.log1p(n_words), np.log1p(word_length)]
+    )
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:

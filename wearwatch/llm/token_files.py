@@ -117,7 +117,9 @@ def _encoded_in_order(docs: DataFrame, encoder: Broadcast, end_id: int, id_limit
             columns = [np.full(size, part), start + offsets[:-1], batch["doc_id"], packed, pa.nulls(size, no_counts)]
             yield pa.record_batch(columns, names)
             start += len(ids)
-        yield pa.record_batch([[part], [start], pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), [occurrences]], names)
+        yield pa.record_batch(
+            [[part], [start], pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), [occurrences]], names
+        )
 
     schema = "part long, start long, doc_id long, ids binary, occurrences array<long>"
     return in_order.select("doc_id", "text").mapInArrow(encode, schema)

@@ -60,13 +60,19 @@ class PostingIndex:
         vectors = Vectors.of(embeddings)
         sample = vectors.sample(sample_size, seed)[1]
         sample = sample if len(sample) else np.zeros((1, max(vectors.dimension, 1)))
-        means = centroids.balanced_centroids(sample, min(frames.parts(vectors.count, list_size), max_lists, len(sample)), seed)
+        means = centroids.balanced_centroids(
+            sample, min(frames.parts(vectors.count, list_size), max_lists, len(sample)), seed
+        )
         graph = spark.sparkContext.broadcast(centroids.CentroidGraph.of(means))
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                rows, lists = centroids.assign(arrays.to_matrix(batch["vector"]), graph.value.centroids, replicas, closure)
-                yield batch.append_column("lists", pa.ListArray.from_arrays(arrays.run_offsets(rows).astype("i4"), lists))
+                rows, lists = centroids.assign(
+                    arrays.to_matrix(batch["vector"]), graph.value.centroids, replicas, closure
+                )
+                yield batch.append_column(
+                    "lists", pa.ListArray.from_arrays(arrays.run_offsets(rows).astype("i4"), lists)
+                )
 
         schema = vectors.usable.withColumn("lists", F.lit(None).cast("array<long>")).schema
         posted = frames.stored(vectors.usable.mapInArrow(post, schema), "snappy")
@@ -118,7 +124,9 @@ class PostingIndex:
         distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
         ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
         needed = [ratios[query][home] for query, home in zip(homes["query_id"].to_numpy(), homes["list"].to_numpy())]
-        least = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"]).aggregate([("ratio", "min")])
+        least = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"]).aggregate(
+            [("ratio", "min")]
+        )
         return float(np.quantile(least["ratio_min"], target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
 
     def _exact(self, query_ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
