@@ -149,12 +149,20 @@ def test_a_query_runs_by_name(wearwatch, small_data):
 
 
 def test_the_service_monitors_every_reading_and_every_prediction_from_elsewhere(spark, awkward):
-    sources = {"decode_sensor_messages": "mid", "backfill_sensor_topic": "trim(mid, ' ')", "decode_prediction_messages": "mid"}
-    entries = " UNION ALL ".join(f"SELECT {mid} AS mid, '{name}' AS via FROM ({statement(name)})" for name, mid in sources.items())
+    sources = {
+        "decode_sensor_messages": "mid",
+        "backfill_sensor_topic": "trim(mid, ' ')",
+        "decode_prediction_messages": "mid",
+    }
+    entries = " UNION ALL ".join(
+        f"SELECT {mid} AS mid, '{name}' AS via FROM ({statement(name)})" for name, mid in sources.items()
+    )
     counts = "count(*) AS monitored_predictions, count(*) FILTER (via NOT LIKE '%prediction%') AS readings"
     expected = run_sql(f"SELECT mid, {counts} FROM ({entries}) WHERE mid <> '' GROUP BY mid", awkward)
     report = streams.run_on_live_topics(spark, awkward)
-    assert_same(report.where("status IS NOT NULL").select("mid", "monitored_predictions"), expected.drop_columns("readings"))
+    assert_same(
+        report.where("status IS NOT NULL").select("mid", "monitored_predictions"), expected.drop_columns("readings")
+    )
     assert report.join(spark.createDataFrame(expected), "mid").where("audited_messages < readings").isEmpty()
 
 

@@ -154,7 +154,9 @@ def test_splitting_crowded_cells_changes_nothing(spark, awkward):
 def test_a_machines_neighbours_do_not_depend_on_the_rest_of_the_fleet(spark, sample_data):
     machines = neighbours.latest_full_readings(machine_readings(inputs.sensor_messages(spark, sample_data)))
     lines, some = inputs.complete_lines(spark, sample_data), "pmod(hash(mid), 4) = 0"
-    assert_same(neighbours.similar_lines(machines.where(some), lines), neighbours.similar_lines(machines, lines).where(some))
+    assert_same(
+        neighbours.similar_lines(machines.where(some), lines), neighbours.similar_lines(machines, lines).where(some)
+    )
 
 
 def test_a_short_log_gives_all_its_lines_as_neighbours(spark, awkward):

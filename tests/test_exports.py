@@ -58,7 +58,8 @@ def test_files_that_cannot_be_read_are_reported(spark, tmp_path):
     folder = export_folder(tmp_path / "in", {"_b.csv": lines, ".c.csv": lines, "empty.csv": [], "_SUCCESS": []})
     Path(folder, "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode("utf-8-sig")))
     assert rows_of(ingest_exports(spark, folder, str(tmp_path / "out")), "file_name", "rul") == [("a.csv.gz", "5")]
-    assert rows_of(SnapshotTable(spark, str(tmp_path / "out" / "files")).read(), "file_name", "accepted", "problem") == [
+    report = SnapshotTable(spark, str(tmp_path / "out" / "files")).read()
+    assert rows_of(report, "file_name", "accepted", "problem") == [
         (".c.csv", False, "hidden_name"),
         ("_b.csv", False, "hidden_name"),
         ("a.csv.gz", True, None),

@@ -93,7 +93,9 @@ def test_request_outcomes_are_counted_without_pairing_lines_with_requests(spark,
 def test_recent_predictions_bound_the_scan_even_if_the_newest_are_all_rejected(spark, tmp_path, plan_of, stored_by):
     payloads = [prediction("a", n) for n in range(70_000)] + [b"rejected"] * 9_000
     stored, data_dir = stored_by("operators.fleet"), write_tables(tmp_path, prediction_messages=message_rows(payloads))
-    assert rows_of(fleet.recent_predictions(spark, data_dir), "recency", "rul") == [(n, 70_000 - n) for n in range(1, 1_001)]
+    assert rows_of(fleet.recent_predictions(spark, data_dir), "recency", "rul") == [
+        (n, 70_000 - n) for n in range(1, 1_001)
+    ]
     assert len(stored) == 2 and all("GreaterThanOrEqual(record_ts" in plan_of(attempt) for attempt in stored)
 
 
@@ -103,7 +105,9 @@ def test_a_backfill_orders_keys_without_sensors_and_encodes_before_the_kafka_shu
     ordered, sent = stored_by("operators.ordered"), []
     monkeypatch.setattr(KafkaTopic, "_send", lambda topic, records: sent.append(records))
     for topic in (StoredTopic(str(tmp_path / "topic")), KafkaTopic("nowhere.invalid:1", "sensors")):
-        backfill(inputs.raw_log(spark, awkward), inputs.replay_requests(spark, awkward), topic, str(tmp_path / "report"))
+        backfill(
+            inputs.raw_log(spark, awkward), inputs.replay_requests(spark, awkward), topic, str(tmp_path / "report")
+        )
     assert ordered and not any("sensors" in rows.columns for rows in ordered)
     after_shuffle, before_shuffle = plan_of(*sent).split("Exchange hashpartitioning(msg_key")
     assert "Json" in before_shuffle and "Json" not in after_shuffle

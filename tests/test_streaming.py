@@ -342,7 +342,9 @@ def test_a_lagging_partition_loses_and_doubles_no_reading(spark, sample_data, ou
 
 def test_a_late_original_is_dropped_only_if_a_copy_within_a_day_took_its_place(spark, sensors, output, checkpoint):
     arrivals = {"a": at(hours=25), "b": at(hours=25, microseconds=1)}
-    rows = message_rows([*((when, reading(mid)) for mid, when in arrivals.items()), *((at(hours=1), reading(mid)) for mid in "ab")])
+    rows = message_rows(
+        [*((when, reading(mid)) for mid, when in arrivals.items()), *((at(hours=1), reading(mid)) for mid in "ab")]
+    )
     for part in (rows[:2], rows[2:]):
         sensors.deliver(part)
         wait_for(repeats.start_dropping_repeats(sensors.stream(), output, checkpoint, CATCH_UP))
@@ -360,13 +362,17 @@ def test_a_late_original_is_dropped_only_if_a_copy_within_a_day_took_its_place(s
         streams.stream_scoring_latency,
     ],
 )
-def test_an_unordered_archive_is_taken_in_several_batches(spark, awkward, output, checkpoint, expect, monkeypatch, query):
+def test_an_unordered_archive_is_taken_in_several_batches(
+    spark, awkward, output, checkpoint, expect, monkeypatch, query
+):
     monkeypatch.setattr(streams, "_locations", lambda spark: (output, checkpoint))
     expect(query(spark, awkward), query.__name__)
     assert list(Path(checkpoint).glob("**/commits/1"))
 
 
-def test_the_service_skips_its_backlog_follows_other_scorers_and_takes_up_a_promotion(spark, awkward, output, checkpoint, tmp_path):
+def test_the_service_skips_its_backlog_follows_other_scorers_and_takes_up_a_promotion(
+    spark, awkward, output, checkpoint, tmp_path
+):
     sent, received = Feed(spark, tmp_path / "sent"), Feed(spark, tmp_path / "received")
     sent.deliver(message_rows([reading("backlog")]))
     received.deliver(message_rows([prediction("backlog", 1)]))

@@ -53,7 +53,9 @@ def test_an_interrupted_repair_adds_nothing_twice_and_loses_ties(spark, awkward,
 
 def test_a_running_service_switches_to_the_retrained_forests(spark, small_data):
     readings = decode_readings(inputs.sensor_messages(spark, small_data))
-    saved = scoring.score_readings_batch(spark, small_data).selectExpr(*POSITION, "rul_pred AS old", "status_label AS label")
+    saved = scoring.score_readings_batch(spark, small_data).selectExpr(
+        *POSITION, "rul_pred AS old", "status_label AS label"
+    )
     served = streams.retrain_while_serving(spark, small_data).join(saved, list(POSITION))
     facts = readings.select(*ARRIVAL_ORDER, F.forall("sensors", F.isnotnull).alias("is_full"))
     facts = facts.withColumn("is_later", F.col("record_ts") >= F.lit(streams.RETRAIN_AT))
@@ -93,7 +95,13 @@ def test_each_width_of_export_is_a_log_with_its_own_forests(spark, tmp_path):
 @pytest.mark.parametrize("data", ["small_data", "awkward"])
 def test_anomaly_scores_equal_a_solve_over_the_sensors_present(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    healthy = np.array([sensors for hours, sensors in rows_of(inputs.complete_lines(spark, data_dir), HOURS, "sensors") if hours >= 100])
+    healthy = np.array(
+        [
+            sensors
+            for hours, sensors in rows_of(inputs.complete_lines(spark, data_dir), HOURS, "sensors")
+            if hours >= 100
+        ]
+    )
     varies = np.ptp(healthy, axis=0) > 0
     correlations = np.corrcoef(healthy[:, varies].T) + 0.01 * np.eye(varies.sum())
 
@@ -104,7 +112,9 @@ def test_anomaly_scores_equal_a_solve_over_the_sensors_present(spark, request, d
 
     limit = np.quantile([scored(line)[1] for line in healthy], 0.99, method="inverted_cdf")
     readings = rows_of(decode_readings(inputs.sensor_messages(spark, data_dir)), *POSITION, "mid", "sensors")
-    for row, (*identity, sensors) in zip(rows_of(streams.detect_unusual_readings(spark, data_dir)), readings, strict=True):
+    for row, (*identity, sensors) in zip(
+        rows_of(streams.detect_unusual_readings(spark, data_dir)), readings, strict=True
+    ):
         used, score = scored(sensors)
         assert row == (*identity, used, pytest.approx(score), pytest.approx(limit), bool(score and score > limit))
 

@@ -54,7 +54,9 @@ def check(spark, tmp_path):
             model_versions=table([(version, at(), [1.0] * 50) for version in (1, 2)], builders.VERSIONS),
             model_trees=table([(n, *tree) for n, tree in enumerate(TREES)], builders.TREES),
         )
-        close = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected]
+        close = [
+            tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected
+        ]
         assert rows_of(query(spark, data_dir).where(where), *columns) == close
 
     return run
@@ -130,9 +132,22 @@ def test_sensor_drift(check):
 
 def test_rolling_sensor_spikes(check):
     usual = [3, -3, 3, -3, 0, 0, 0, 0, 0, 0]
-    series = {"at": [*usual, 10], "over": [*usual, -11], "few": [*usual[:9], 99], "old": [1] + [0] * 30 + [99], "just": [1] + [0] * 29 + [1]}
-    sent = [reading(mid, time_text(seconds=n), sensor_00=value) for mid, values in series.items() for n, value in enumerate(values)]
-    expected = [("just", at(seconds=30), "sensor_00", 1, 1 / 30, 29 / math.sqrt(30)), ("over", at(seconds=10), "sensor_00", -11, 0.0, -5.5)]
+    series = {
+        "at": [*usual, 10],
+        "over": [*usual, -11],
+        "few": [*usual[:9], 99],
+        "old": [1] + [0] * 30 + [99],
+        "just": [1] + [0] * 29 + [1],
+    }
+    sent = [
+        reading(mid, time_text(seconds=n), sensor_00=value)
+        for mid, values in series.items()
+        for n, value in enumerate(values)
+    ]
+    expected = [
+        ("just", at(seconds=30), "sensor_00", 1, 1 / 30, 29 / math.sqrt(30)),
+        ("over", at(seconds=10), "sensor_00", -11, 0.0, -5.5),
+    ]
     check(sensors.rolling_sensor_spikes, expected, sent=sent[::-1])
 
 
@@ -152,32 +167,61 @@ def test_partition_health(check):
 
 
 def test_sequence_gaps(check):
-    sent = [reading("a", seq_id=n) for n in (9, 3, 4, 4, 11, 5, None)] + [reading("a", None, seq_id=10), reading("b", seq_id=7)]
+    sent = [reading("a", seq_id=n) for n in (9, 3, 4, 4, 11, 5, None)] + [
+        reading("a", None, seq_id=10),
+        reading("b", seq_id=7),
+    ]
     check(messages.sequence_gaps, [("a", 6, 8, 3), ("a", 10, 10, 1)], sent=sent)
 
 
 def test_message_reject_report(check):
     sent = [b"", b"[]", reading(None, None), reading("a", None), (at(days=1) - TICK, reading("")), (at(days=1), None)]
     expected = [("predictions", SATURDAY, outcome, 1, 0.5) for outcome in ("no_machine", "no_rul")]
-    expected += [("sensors", SATURDAY, outcome, 1, 0.2) for outcome in ("accepted", "empty", "malformed", "no_machine", "no_timestamp")]
+    expected += [
+        ("sensors", SATURDAY, outcome, 1, 0.2)
+        for outcome in ("accepted", "empty", "malformed", "no_machine", "no_timestamp")
+    ]
     expected += [("sensors", SUNDAY, "empty", 1, 1)]
     check(messages.message_reject_report, expected, sent=sent, answered=[prediction("", 1), prediction("a", "soon")])
 
 
 def test_replay_request_outcomes(check):
-    requests = [request(1, "a", 2, 8), request(1, "a", 2, 8), request(2, "a", 9, 99), request(3, "a", 3, 2), request(4, "a", 1, 1)]
-    expected = [(1, "sent", 7, 2, 8), (2, "no_lines", 0, None, None), (3, "backward_range", 0, None, None), (4, "sent", 1, 1, 1)]
+    requests = [
+        request(1, "a", 2, 8),
+        request(1, "a", 2, 8),
+        request(2, "a", 9, 99),
+        request(3, "a", 3, 2),
+        request(4, "a", 1, 1),
+    ]
+    expected = [
+        (1, "sent", 7, 2, 8),
+        (2, "no_lines", 0, None, None),
+        (3, "backward_range", 0, None, None),
+        (4, "sent", 1, 1, 1),
+    ]
     check(messages.replay_request_outcomes, [(n, "a", *rest) for n, *rest in expected], log=RUNS, requests=requests)
 
 
 def test_recent_predictions(check):
-    answered = [(at(), prediction("a", n)) for n in range(1_001)] + [(at(), prediction("a", None)), (at() - TICK, prediction("b", 1))]
+    answered = [(at(), prediction("a", n)) for n in range(1_001)] + [
+        (at(), prediction("a", None)),
+        (at() - TICK, prediction("b", 1)),
+    ]
     check(fleet.recent_predictions, [(n, at(), "a", 1_001 - n) for n in range(1, 1_001)], answered=answered)
 
 
 def test_status_agreement(check):
-    answered = [prediction("a", 49.9, status_label="BROKEN"), prediction("a", 50), prediction("a", 99), prediction("b", 100)]
-    expected = [("BROKEN", "critical", 1, 0.25, 1, 0), ("normal", "normal", 1, 0.25, 1, 1), ("normal", "warning", 2, 0.5, 1, 1)]
+    answered = [
+        prediction("a", 49.9, status_label="BROKEN"),
+        prediction("a", 50),
+        prediction("a", 99),
+        prediction("b", 100),
+    ]
+    expected = [
+        ("BROKEN", "critical", 1, 0.25, 1, 0),
+        ("normal", "normal", 1, 0.25, 1, 1),
+        ("normal", "warning", 2, 0.5, 1, 1),
+    ]
     check(fleet.status_agreement, expected, answered=answered)
 
 
@@ -206,8 +250,14 @@ def test_explain_critical_alerts(check):
     log = log_with([100, 100, 100, 99.999], **dict.fromkeys(SENSORS[:5], "1239"))
     last = reading("a", sensor_00=3, sensor_01=-2, sensor_02=6, sensor_03=4, sensor_09=999)
     sent = [(at() - TICK, full_reading()), (at(), last), (at() + TICK, full_reading())]
-    expected = [("a", 1, 1, at(), "sensor_01", -2, -4.0), ("a", 1, 2, at(), "sensor_02", 6, 4.0), ("a", 1, 3, at(), "sensor_03", 4, 2.0)]
-    check(fleet.explain_critical_alerts, expected, log=log, sent=sent, answered=[prediction("a", 49), prediction("b", 1)])
+    expected = [
+        ("a", 1, 1, at(), "sensor_01", -2, -4.0),
+        ("a", 1, 2, at(), "sensor_02", 6, 4.0),
+        ("a", 1, 3, at(), "sensor_03", 4, 2.0),
+    ]
+    check(
+        fleet.explain_critical_alerts, expected, log=log, sent=sent, answered=[prediction("a", 49), prediction("b", 1)]
+    )
 
 
 def test_backtest_rul_models(check):
@@ -217,11 +267,20 @@ def test_backtest_rul_models(check):
         (2, "normal", 1, 0, 0, 0, None),
         (2, "warning", 1, 0, 0, 0, None),
     ]
-    check(scoring.backtest_rul_models, [(1, "normal", 1, -50, 50, 50, None), *expected], where="model_version = 2 OR bias < 0", log=SCORED)
+    check(
+        scoring.backtest_rul_models,
+        [(1, "normal", 1, -50, 50, 50, None), *expected],
+        where="model_version = 2 OR bias < 0",
+        log=SCORED,
+    )
 
 
 def test_backtest_failure_models(check):
-    check(scoring.backtest_failure_models, [(1, 0, 0, 2, 2, 0.5, None, 0, 0.75), (2, 1, 0, 1, 2, 0.75, 1, 0.5, 0.875)], log=SCORED)
+    check(
+        scoring.backtest_failure_models,
+        [(1, 0, 0, 2, 2, 0.5, None, 0, 0.75), (2, 1, 0, 1, 2, 0.75, 1, 0.5, 0.875)],
+        log=SCORED,
+    )
 
 
 def test_failure_calibration(check):
@@ -230,24 +289,39 @@ def test_failure_calibration(check):
 
 
 def test_alert_threshold_sweep(check):
-    expected = [(20, 0, 0, 0, 2, None, 0), (50, 1, 1, 0, 1, 1, 0.5), (60, 3, 2, 1, 0, 2 / 3, 1), (150, 4, 2, 2, 0, 0.5, 1)]
+    expected = [
+        (20, 0, 0, 0, 2, None, 0),
+        (50, 1, 1, 0, 1, 1, 0.5),
+        (60, 3, 2, 1, 0, 2 / 3, 1),
+        (150, 4, 2, 2, 0, 0.5, 1),
+    ]
     check(scoring.alert_threshold_sweep, expected, where="threshold_hours IN (20, 50, 60, 150)", log=SCORED)
 
 
 def test_preview_predictions(check):
     log = [log_line(n, None, None if n == HELD_OUT[0] else 24, sensor_00="2") for n in range(1, 99)]
-    check(scoring.preview_predictions, [(n, rank, 24, 0, 50, "normal") for rank, n in enumerate(HELD_OUT[1:6], 1)], log=log)
+    check(
+        scoring.preview_predictions,
+        [(n, rank, 24, 0, 50, "normal") for rank, n in enumerate(HELD_OUT[1:6], 1)],
+        log=log,
+    )
 
 
 def test_compare_model_versions(check):
     sent = [reading("a"), reading("a", sensor_00=1), reading(""), reading("a", sensor_00=2), reading("b", sensor_00=3)]
-    expected = [("warning", "critical", 3, 1, 30, 3), ("warning", "normal", 1, 1, 50, 0), ("warning", "warning", 1, 1, 0, 0)]
+    expected = [
+        ("warning", "critical", 3, 1, 30, 3),
+        ("warning", "normal", 1, 1, 50, 0),
+        ("warning", "warning", 1, 1, 0, 0),
+    ]
     check(scoring.compare_model_versions, expected, sent=sent)
 
 
 def test_zero_fill_impact(check):
     sent = [full_reading(sensor_00=0), full_reading(sensor_00=None), full_reading(sensor_01=None, sensor_02="1")]
-    check(scoring.zero_fill_impact, [(0, 1, "a", 1, 20, 50, True), (0, 2, "a", 2, 20, 20, False)], log=SCORED, sent=sent)
+    check(
+        scoring.zero_fill_impact, [(0, 1, "a", 1, 20, 50, True), (0, 2, "a", 2, 20, 20, False)], log=SCORED, sent=sent
+    )
 
 
 def test_stream_feed_sessions(check):
@@ -257,16 +331,33 @@ def test_stream_feed_sessions(check):
 
 
 def test_stream_scoring_latency(check):
-    answers = [("a", at()), ("b", at(minutes=10)), ("c", at(minutes=10) + TICK), ("c", at() - TICK), ("d", at(seconds=9)), ("d", at(seconds=2) - TICK)]
-    sent, answered = [(at(), reading(mid, "t")) for mid in "abcd"], [(when, prediction(mid, 1, timestamp="t")) for mid, when in answers]
+    answers = [
+        ("a", at()),
+        ("b", at(minutes=10)),
+        ("c", at(minutes=10) + TICK),
+        ("c", at() - TICK),
+        ("d", at(seconds=9)),
+        ("d", at(seconds=2) - TICK),
+    ]
+    sent, answered = [(at(), reading(mid, "t")) for mid in "abcd"], [
+        (when, prediction(mid, 1, timestamp="t")) for mid, when in answers
+    ]
     expected = [("a", 0), ("b", 600_000), ("c", None), ("d", 1_999)]
     check(streams.stream_scoring_latency, expected, ("mid", "latency_ms"), sent=sent, answered=answered)
 
 
 def test_stream_sliding_fleet_health(check):
-    answered = [(at(), prediction("a", 50)), (at(minutes=15) - TICK, prediction("a", 60)), (at(minutes=45), prediction("b", 49))]
+    answered = [
+        (at(), prediction("a", 50)),
+        (at(minutes=15) - TICK, prediction("a", 60)),
+        (at(minutes=45), prediction("b", 49)),
+    ]
     figures = [(2, 1, 0, 50)] * 3 + [(3, 2, 1, 49)] + [(1, 1, 1, 49)] * 3
-    check(streams.stream_sliding_fleet_health, [(at(minutes=15 * n), *row) for n, row in enumerate(figures, -3)], answered=answered)
+    check(
+        streams.stream_sliding_fleet_health,
+        [(at(minutes=15 * n), *row) for n, row in enumerate(figures, -3)],
+        answered=answered,
+    )
 
 
 def test_stream_out_of_range_sensors(check):

@@ -50,16 +50,20 @@ def train_rigs(spark: SparkSession, exports: str, output: str) -> DataFrame:
 
     counts = sorted(count for (count,) in fields.select("sensor_count").distinct().collect())
     result = small_table(spark, [], _SCHEMA)
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), concurrently(spark, train, counts), result)
+    together = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), concurrently(spark, train, counts), result
+    )
     return together.select(*result.columns)
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `file_line`, 0 for the header, and a `line_no` that runs through all files by name. Only blocks are sorted."""
+    """Add `file_line`, 0 for the header, and a `line_no` that runs through all files by name."""
     place, before = ["file_name", "block"], total(F.col("count"))
     in_file = OrderedRows.of(lines.groupBy(*place).count(), ["file_name"], ["block"]).look_back(file_line=before).rows
     starts = materialize(OrderedRows.of(in_file, [], place).look_back(line_no=before).rows)
-    return lines.join(starts, place).withColumns({name: F.col(name) + F.col("place") for name in ("file_line", "line_no")})
+    return lines.join(starts, place).withColumns(
+        {name: F.col(name) + F.col("place") for name in ("file_line", "line_no")}
+    )
 
 
 def _train_log(fields: DataFrame, sensor_count: int, output: str) -> DataFrame:

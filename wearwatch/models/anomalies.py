@@ -47,7 +47,9 @@ class HealthyPattern:
         pattern = cls(positions, statistics.mean[positions], statistics.std[positions], precision)
         if not varying:
             return pattern
-        ranked = numbered(pattern.judge(healthy).select("line_no", "anomaly_score"), ["anomaly_score", "line_no"], "rank")
+        ranked = numbered(
+            pattern.assess(healthy).select("line_no", "anomaly_score"), ["anomaly_score", "line_no"], "rank"
+        )
         rank = -(-USUAL_PERCENT * int(statistics.count[0]) // 100)
         return replace(pattern, limit=ranked.where(F.col("rank") == rank).first()["anomaly_score"])
 
@@ -63,7 +65,7 @@ class HealthyPattern:
         square = np.reshape(precision, (len(positions), len(positions)))
         return cls(np.array(positions, int), np.array(mean), np.array(std), square, limit)
 
-    def judge(self, rows: DataFrame) -> DataFrame:
+    def assess(self, rows: DataFrame) -> DataFrame:
         """Replace `sensors` by `sensors_used`, `anomaly_score`, `score_limit` and `unusual`. Works on streams.
 
         The score is the squared Mahalanobis distance per sensor, over just the sensors that a reading has.
@@ -78,7 +80,9 @@ class HealthyPattern:
             used = (~np.isnan(deviations)).sum(axis=1, dtype=np.int32)
             return pa.StructArray.from_arrays([used, distances], ["sensors_used", "squared_distance"])
 
-        score, limit = F.try_divide("measured.squared_distance", "measured.sensors_used"), F.lit(self.limit).cast("double")
+        score, limit = F.try_divide(
+            "measured.squared_distance", "measured.sensors_used"
+        ), F.lit(self.limit).cast("double")
         return rows.withColumn("measured", measure("sensors")).select(
             *rows.drop("sensors").columns,
             "measured.sensors_used",

@@ -30,7 +30,7 @@ CELLS_SEARCHED = 8
 TILE = (50_000, 5_000)
 
 _SAMPLE_PER_CENTRE = 32
-_KMEANS_ROUNDS = 4
+_KMEANS_STEPS = 4
 _CELLS_PER_REGION_LIMIT = 2**32
 _DISTANCES_PER_BLOCK = 2**21
 _SCHEMA = f"mid string, neighbour_rank int, line_no bigint, {HOURS} double, distance double"
@@ -94,14 +94,16 @@ def place_in_cells(
         return materialize(nearest.select(*rows.columns, "cell"))
 
     placed = in_cells(lines, "line_no", cells, 1)
-    return in_cells(machines, "mid", cells.join(placed.select("cell").distinct(), "cell", "left_semi"), searched), placed
+    return in_cells(
+        machines, "mid", cells.join(placed.select("cell").distinct(), "cell", "left_semi"), searched
+    ), placed
 
 
 def _k_means(sample: pa.Table, count: int) -> np.ndarray:
     """Up to `count` centres, each the nearest of some point. Lots fix the start, whatever the row order."""
     points = sensor_matrix(sample.sort_by("lot")["sensors"])
     centres = points[:count]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         _, members, sizes = np.unique(_nearest(points, centres, 1).ravel(), return_inverse=True, return_counts=True)
         centres = np.column_stack([np.bincount(members, values) / sizes for values in points.T])
     return centres[np.unique(_nearest(points, centres, 1))]
@@ -147,10 +149,14 @@ def _nearest_within(
             .groupBy(*keys)
         )
 
-    sides = tiled(askers, asker, "asker_part", "candidate_part"), tiled(candidates, candidate, "candidate_part", "asker_part")
+    sides = tiled(askers, asker, "asker_part", "candidate_part"), tiled(
+        candidates, candidate, "candidate_part", "asker_part"
+    )
     schema = f"{askers.select(own).schema.toDDL()}, {candidates.select(theirs).schema.toDDL()}, distance double"
     rank = F.row_number().over(Window.partitionBy(asker).orderBy("distance", candidate))
-    return sides[0].cogroup(sides[1]).applyInArrow(search, schema).withColumn("rank", rank).where(F.col("rank") <= count)
+    return sides[0].cogroup(sides[1]).applyInArrow(search, schema).withColumn("rank", rank).where(
+        F.col("rank") <= count
+    )
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:

@@ -20,7 +20,9 @@ from wearwatch.sources import files
 from wearwatch.sources.tables import stored_versions
 
 
-def apply_pipeline(model: PipelineModel | None, rows: DataFrame, name: str, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def apply_pipeline(
+    model: PipelineModel | None, rows: DataFrame, name: str, sensors: Sequence[str] = SENSORS
+) -> DataFrame:
     """Add only the model's output as `name`: a regressor's value, or a classifier's chance of class 1.
 
     The model's own column names are read from it, so pipelines fitted elsewhere can be chained too.

@@ -138,7 +138,9 @@ def prediction_payload() -> Column:
 
 def encode_predictions(scored: DataFrame) -> DataFrame:
     """A prediction message for each scored reading, under its envelope and with any `model_version` beside it."""
-    return scored.select(*ENVELOPE, machine_key(), prediction_payload(), *{"model_version"}.intersection(scored.columns))
+    return scored.select(
+        *ENVELOPE, machine_key(), prediction_payload(), *{"model_version"}.intersection(scored.columns)
+    )
 
 
 def _payload(*fields: str) -> Column:

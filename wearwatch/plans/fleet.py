@@ -73,7 +73,7 @@ def compact_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_missed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction history after scoring the readings that never got a prediction, with each machine's current entry."""
+    """The prediction history after scoring the readings that were missed, with each machine's current entry."""
     tables = FleetTables(spark, scratch_folder(spark, "monitor"))
     tables.record(inputs.predictions(spark, data_dir), batch_id=0)
     repair(tables, inputs.sensor_messages(spark, data_dir), inputs.newest_models(spark, data_dir))

@@ -22,7 +22,7 @@ def has_same_time(batch: DataFrame) -> Column:
 
 
 def arrived_around(batch: DataFrame, margin: timedelta, *streams: str) -> Column:
-    """Whether `record_ts` is within a margin of the batch's span. `streams` tells apart parts with spans of their own."""
+    """Whether `record_ts` is within a margin of the batch's span, or of that of any of its `streams`."""
     arrival, is_near = F.unix_micros("record_ts"), F.lit(False)
     for *_, first, last in batch.groupBy(*streams).agg(F.min(arrival), F.max(arrival)).dropna().collect():
         is_near |= F.col("record_ts").between(at_micros(first - micros(margin)), at_micros(last + micros(margin)))

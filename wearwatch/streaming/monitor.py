@@ -25,7 +25,7 @@ _TOTALS_SCHEMA = "received bigint, accepted bigint, rejected bigint, last_update
 class FleetTables:
     """A monitor's output folder: `fleet` has one row per machine, `history` every accepted prediction.
 
-    `jobs.repair` adds to `repairs` and `repaired_fleet`, so that each table has a single writer. The views use all four.
+    `jobs.repair` adds to `repairs` and `repaired_fleet`, so each table has one writer. The views use all four.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -78,7 +78,9 @@ def repairs_first(entries: DataFrame) -> DataFrame:
 
     A repaired entry has its reading's position, from another topic, so its partition is moved below all real ones.
     """
-    return entries.withColumn("partition_id", F.col("partition_id") - F.when(F.col("origin") == REPAIRED, 2**62).otherwise(0))
+    return entries.withColumn(
+        "partition_id", F.col("partition_id") - F.when(F.col("origin") == REPAIRED, 2**62).otherwise(0)
+    )
 
 
 def start_monitor(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:

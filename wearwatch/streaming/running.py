@@ -51,7 +51,9 @@ def start_merging(
     rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: BatchTable, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Add each batch's summary to a table that merges them. Without state or watermark, no row is ever too late."""
-    return start_batches(rows, lambda batch, batch_id: table.append(summarise(batch), batch_id), table, checkpoint, trigger)
+    return start_batches(
+        rows, lambda batch, batch_id: table.append(summarise(batch), batch_id), table, checkpoint, trigger
+    )
 
 
 def advance_state(batch: DataFrame) -> None:

@@ -116,8 +116,8 @@ def start_anomaly_check(
     messages: DataFrame, healthy: HealthyPattern, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Append every reading's distance from the healthy pattern, and whether that is unusual, to a Parquet table."""
-    judged = healthy.judge(decode_readings(messages).select(*POSITION, "mid", "sensors"))
-    return start_appending(judged, output, checkpoint, trigger)
+    assessed = healthy.assess(decode_readings(messages).select(*POSITION, "mid", "sensors"))
+    return start_appending(assessed, output, checkpoint, trigger)
 
 
 def read_anomalies(spark: SparkSession, output: str) -> DataFrame:

@@ -31,7 +31,9 @@ _HOURS_SCHEMA = (
 _PRESENCE_SCHEMA = "window_start timestamp, mid string, messages bigint, min_rul double"
 
 
-def start_sensor_hours(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> list[StreamingQuery]:
+def start_sensor_hours(
+    messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE
+) -> list[StreamingQuery]:
     """Roll timely readings up by machine and hour of their own time; append the others to `untimely`.
 
     A reading is judged against its own arrival, so a machine with a wrong clock affects no other.
@@ -44,7 +46,9 @@ def start_sensor_hours(messages: DataFrame, output: str, checkpoint: str, trigge
     is_untimely = (F.col("outcome") == ACCEPTED) & (F.col("mid") != "") & ~_is_timely()
     untimely = inspect_readings(messages, with_sensors=False).where(is_untimely).drop("outcome")
     return [
-        start_merging(values, _merge_hours, _hours_table(messages.sparkSession, output), f"{checkpoint}/hours", trigger),
+        start_merging(
+            values, _merge_hours, _hours_table(messages.sparkSession, output), f"{checkpoint}/hours", trigger
+        ),
         start_appending(untimely, f"{output}/untimely", f"{checkpoint}/untimely", trigger),
     ]
 
@@ -69,7 +73,9 @@ def start_sliding_health(messages: DataFrame, output: str, checkpoint: str, trig
 
 def read_sliding_health(spark: SparkSession, output: str) -> DataFrame:
     """Per hour, every quarter hour: messages, machines, those critical at any time in it, and the lowest RUL."""
-    starts = F.array(*(F.timestamp_micros(F.unix_micros("window_start") - micros(n * _SLIDE)) for n in range(HOUR // _SLIDE)))
+    starts = F.array(
+        *(F.timestamp_micros(F.unix_micros("window_start") - micros(n * _SLIDE)) for n in range(HOUR // _SLIDE))
+    )
     return (
         _merge_presence(_presence_table(spark, output).read().withColumn("window_start", F.explode(starts)))
         .groupBy("window_start")
