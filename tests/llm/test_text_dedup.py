@@ -46,6 +46,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity():
 
 def test_edits_near_the_threshold_chains_repeats_and_shared_passages(spark, monkeypatch):
     monkeypatch.setattr(text_dedup, "_SHINGLES_PER_RANGE", 3_000)
+    monkeypatch.setattr(text_dedup, "_SHINGLE_BYTES_AT_ONCE", 5_000)
     texts = [text for n in range(16) for text in (prose(n, 200), edited(prose(n, 200), n, n // 2))]
     texts += itertools.accumulate(range(5), lambda text, n: edited(text, n, 3), initial=prose(50, 200))
     texts += [f"{prose(51, 80)} {prose(n, 40)}" for n in range(60, 70)]

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterable
 from typing import IO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from wearwatch.llm import arrays
 
@@ -26,6 +28,20 @@ def disk_array(size: int, dtype) -> np.ndarray:
         return np.asarray(np.memmap(file, dtype, "w+", shape=max(int(size), 1)))[:size]
 
 
+def spooled(batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The batches in a mapped file, so that they can be read again without being held in memory."""
+    with spill_file() as file:
+        writer = None
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(file, batch.schema)
+            writer.write(batch)
+        if writer is None:
+            return []
+        writer.close()
+        file.flush()
+        return list(pa.ipc.open_stream(pa.py_buffer(np.memmap(file, mode="r"))))
+
+
 class Suffixes(NamedTuple):
     """Suffix tuples: where each starts, its first symbol, and the prefix it shares with the one before."""
 

@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames, induced_sort, segments
-from wearwatch.llm.spill import disk_array, spill_file
+from wearwatch.llm.spill import disk_array, spooled
 
 _BATCH_BYTES = 2 * 2**20
 _SUFFIXES_AT_ONCE = 2**18
 # Sorting takes about 25 bytes of disk per byte, so only a part of the shards should be in work at a time.
-_SHARDS_PER_CORE = 4
+# Beyond the upper number, shards grow instead of multiplying tasks; their sort needs no more memory for that.
+_FEWEST_SHARDS_PER_CORE, _MOST_SHARDS_PER_CORE = 4, 64
 
 _SEGMENT_COLUMNS = ("start", "length", "end", "copies", "anchor", "digest")
 _DOC = "doc struct<id: long, hash: long>"
@@ -103,14 +104,13 @@ class RepeatRemover:
     def _sorted_out(self, contested: DataFrame) -> DataFrame:
         shards = frames.parts(frames.total(contested, "length"), self.shard_bytes)
         cores = contested.sparkSession.sparkContext.defaultParallelism
-        sharded = contested.repartition(
-            max(shards, _SHARDS_PER_CORE * cores), "anchor"
-        ).select("doc", "piece", "content")
+        shards = min(max(shards, _FEWEST_SHARDS_PER_CORE * cores), _MOST_SHARDS_PER_CORE * cores)
+        sharded = contested.repartition(shards, "anchor").select("doc", "piece", "content")
         return sharded.mapInArrow(self._shard_repeats, f"{_DOC}, start long, `end` long")
 
     def _shard_repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lay a shard's segments end to end on disk, sort, and report each segment's runs of repeated windows."""
-        shard = _spooled(batches)
+        shard = spooled(arrays.sized_batches(batches, "content", _BATCH_BYTES))
         extents = arrays.offsets_of([len(arrays.from_binary(batch["content"])[0]) for batch in shard])
         text, is_window = induced_sort.DiskText(int(extents[-1]), 256), disk_array(extents[-1], bool)
         for batch, first, end in zip(shard, extents, extents[1:]):
@@ -141,20 +141,6 @@ def _with_content(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     return joined.select("doc", F.inline(F.transform("wanted", excerpt))).withColumnRenamed("start", "piece").distinct()
 
 
-def _spooled(batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The batches in a mapped file, so that they can be read again without being held in memory."""
-    with spill_file() as file:
-        writer = None
-        for batch in arrays.sized_batches(batches, "content", _BATCH_BYTES):
-            writer = writer or pa.ipc.new_stream(file, batch.schema)
-            writer.write(batch)
-        if writer is None:
-            return []
-        writer.close()
-        file.flush()
-        return list(pa.ipc.open_stream(pa.py_buffer(np.memmap(file, mode="r"))))
-
-
 def _repeated_windows(text: induced_sort.DiskText, is_window: np.ndarray, window: int) -> np.ndarray:
     """Mark the windows that have another in their run of suffixes with a common prefix of that length."""
     order, shared = induced_sort.suffix_array(text, window)

@@ -18,16 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames, tiles, words
 from wearwatch.llm.components import connected_components, smallest_reachable
+from wearwatch.llm.spill import spooled
 from wearwatch.llm.weighted_sampling import Bags, ConsistentSampler, weighted_jaccard
 
 _CHUNKS_PER_TASK = 2**32
 _SHINGLES_PER_RANGE = 2**20
+_SHINGLE_BYTES_AT_ONCE = 12 * 2**20
 _WORDS_PER_BLOCK = 400_000
 _ROUNDING_SLACK = 1e-12
 
@@ -65,9 +68,8 @@ class NearDuplicates:
         repeated = frames.lookup(rows.groupBy("node").count().where(F.col("count") > 1).dropna())
         if repeated.isEmpty():
             return survivors.select("row.*")
-        chosen = survivors.join(repeated, "node", "semi").groupBy("node").agg(
-            F.min_by("row", F.to_json("row")).alias("row")
-        )
+        least = F.min_by("row", F.to_json("row")).alias("row")
+        chosen = survivors.join(repeated, "node", "semi").groupBy("node").agg(least)
         return survivors.join(repeated, "node", "anti").unionByName(chosen).select("row.*")
 
     def _duplicates(self, docs: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class NearDuplicates:
 
     def _shared_shingles(self, chunks: DataFrame, n_ranges: int) -> DataFrame:
         """For each chunk, packed `shingles` of it that are in several documents, and their `counts`."""
-        range_starts = np.arange(n_ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // n_ranges)
+        range_width = np.uint64((2**64 - 1) // n_ranges)
 
         def count_in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table, offsets in arrays.whole_groups(batches, "chunk"):
@@ -102,29 +104,19 @@ class NearDuplicates:
                     held = self._bags(table["words"][first:end]).shingles
                     runs = arrays.run_offsets(held)
                     shingles, counts = held[runs[:-1]], np.diff(runs).astype("<i4")
-                    cuts = np.append(np.searchsorted(shingles, range_starts), len(shingles))
-                    chunk = np.full(n_ranges, table["chunk"][first].as_py())
-                    packed = [
-                        np.arange(n_ranges),
-                        chunk,
-                        arrays.to_binary(shingles, cuts),
-                        arrays.to_binary(counts, cuts),
-                    ]
-                    rows = pa.record_batch(packed, ["hash_range", "chunk", "shingles", "counts"])
-                    yield rows.filter(pa.array(np.diff(cuts) > 0))
-
-        def add_up(table: pa.Table) -> pa.Table:
-            shingles, offsets = arrays.from_binary(table["shingles"], np.uint64)
-            places = np.unique(shingles, return_inverse=True)[1]
-            counts = np.bincount(places, arrays.from_binary(table["counts"], "<i4")[0])[places].astype("<i8")
-            shared = np.flatnonzero(counts > 1)
-            cuts = np.searchsorted(shared, offsets)
-            packed = [table["chunk"], arrays.to_binary(shingles[shared], cuts), arrays.to_binary(counts[shared], cuts)]
-            return pa.table(packed, ["chunk", "shingles", "counts"]).filter(pa.array(np.diff(cuts) > 0))
+                    cuts = arrays.run_offsets(shingles // range_width)
+                    yield pa.record_batch(
+                        {
+                            "hash_range": (shingles[cuts[:-1]] // range_width).view(np.int64),
+                            "chunk": pa.repeat(table["chunk"][first], len(cuts) - 1),
+                            "shingles": arrays.to_binary(shingles, cuts),
+                            "counts": arrays.to_binary(counts, cuts),
+                        }
+                    )
 
         schema = "chunk long, shingles binary, counts binary"
         partial = chunks.select("chunk", "words").mapInArrow(count_in_chunks, f"hash_range long, {schema}")
-        return partial.groupBy("hash_range").applyInArrow(add_up, schema)
+        return partial.groupBy("hash_range").applyInArrow(_add_up_range, schema)
 
     def _signed(self, chunks: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
         """The documents that can have a link, with the `idf` of their shingles and one of `buckets` per band.
@@ -220,6 +212,28 @@ class NearDuplicates:
         return smallest_reachable(len(texts), *tiles.matching_pairs(is_linked, left, right))
 
 
+def _add_up_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the chunks' counts in one range of hashes, and answer each chunk.
+
+    Only distinct shingles stay in memory, so it does not matter in how many chunks one of them occurs.
+    """
+    table = pa.Table.from_batches(spooled(batches))
+    sizes = arrays.offsets_of(pc.binary_length(table["shingles"]).to_numpy())
+    parts = [table[first:end] for first, end in arrays.slices(sizes, _SHINGLE_BYTES_AT_ONCE)]
+    distinct, totals = np.empty(0, np.uint64), np.empty(0)
+    for part in parts:
+        shingles = np.append(distinct, arrays.from_binary(part["shingles"], np.uint64)[0])
+        distinct, places = np.unique(shingles, return_inverse=True)
+        totals = np.bincount(places, np.append(totals, arrays.from_binary(part["counts"], "<i4")[0]))
+    for part in parts:
+        shingles, offsets = arrays.from_binary(part["shingles"], np.uint64)
+        counts = totals[np.searchsorted(distinct, shingles)].astype("<i8")
+        shared = np.flatnonzero(counts > 1)
+        cuts = np.searchsorted(shared, offsets)
+        packed = [part["chunk"], arrays.to_binary(shingles[shared], cuts), arrays.to_binary(counts[shared], cuts)]
+        yield from pa.table(packed, ["chunk", "shingles", "counts"]).filter(pa.array(np.diff(cuts) > 0)).to_batches()
+
+
 def _blocks_for(load: Column) -> Column:
     return F.ceil(load / _WORDS_PER_BLOCK)
 

@@ -89,9 +89,12 @@ class PostingIndex:
         them all, and an empty index gives no rows. `ratio` defaults to `calibrated_ratio`.
         """
         ratio = self.calibrated_ratio(k) if ratio is None else ratio
-        blocks = frames.parts(queries.count(), _QUERIES_PER_BLOCK)
-        probes = self._probes(queries, k, ratio).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        shards = self._shards().withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+        probes = frames.stored(self._probes(queries, k, ratio), "snappy")
+        # Only shards that are probed move, once for each block of the queries that want them.
+        demand = frames.lookup(probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")))
+        probes = probes.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        shards = self._shards().join(demand, "shard").withColumn("block", every_block).drop("blocks")
 
         def scan(probing: pa.Table, posted: pa.Table) -> pa.Table:
             query_ids, points = probing["vec_id"].to_numpy(), arrays.to_matrix(probing["vector"])
