@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.operators.rows import task_count
@@ -37,6 +39,16 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if total(table, row_bytes) <= BROADCAST_BYTES else table
 
 
+def shared(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code, which workers need not have installed."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def total(rows: DataFrame, value: Column | str) -> int | float:
     """The sum of a column; 0 without rows."""
     return rows.agg(F.sum(value)).first()[0] or 0

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wearwatch.llm import arrays
+from wearwatch.llm import arrays, frames
 
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 4 * 2**20
@@ -51,7 +51,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def share_encoder(spark: SparkSession, path: str) -> Broadcast:
     """Send an `Encoder` to the workers, which keep it between tasks. Its size is that of the file."""
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
+    return frames.shared(spark, Encoder(Path(path).read_text(encoding="utf-8")))
 
 
 class Encoder:

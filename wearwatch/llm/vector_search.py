@@ -63,7 +63,7 @@ class PostingIndex:
         means = centroids.balanced_centroids(
             sample, min(frames.parts(vectors.count, list_size), max_lists, len(sample)), seed
         )
-        graph = spark.sparkContext.broadcast(centroids.CentroidGraph.of(means))
+        graph = frames.shared(spark, centroids.CentroidGraph.of(means))
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
