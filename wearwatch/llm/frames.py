@@ -17,12 +17,16 @@ BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_COLUMN = 8
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held off the heap and again in the worker, and neither gives that memory back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 
 def stored(rows: DataFrame, compression: str = "zstd") -> DataFrame:
     """Write the rows to the shared folder, where they outlive executors, and free the shuffles behind them."""
-    with settings_changed(rows.sparkSession, _RELEASE_SHUFFLES):
+    with settings_changed(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, compression)
 
 

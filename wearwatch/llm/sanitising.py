@@ -193,4 +193,5 @@ def _each(function, result: str, *columns: str) -> Column:
     def apply(*batch: pa.Array) -> pa.Array:
         return pa.array([function(*(value.as_py() for value in values)) for values in zip(*batch)], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(*columns)
+    # The flag only keeps Spark from copying the call into filters, where it would run in a second worker.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
