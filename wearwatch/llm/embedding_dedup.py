@@ -43,16 +43,17 @@ def near_duplicate_vectors(
         raise ValueError("threshold must lie between 0 and 1")
     vectors = Vectors.of(embeddings)
     distinct = vectors.usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = frames.stored(distinct, "snappy")
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
+    distinct = frames.stored(distinct.withColumn("digest", digest), "snappy")
     hashing = SignHash.tuned(vectors.dimension, vectors.count, threshold, miss_rate, seed)
     members = _tile_members(distinct, hashing, block_size).join(distinct, "node")
     found = frames.stored(_verified(tiles.gathered(members, "copies", "vector"), hashing, threshold))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = distinct.join(links, "node", "left").join(
-        connected_components(found.select("node", "root")), "node", "left"
-    )
-    result = vectors.rows.join(classes, "vector", "left").select(
+    components = connected_components(found.select("node", "root"))
+    classes = distinct.join(links, "node", "left").join(components, "node", "left")
+    named = vectors.rows.select("vec_id", digest.alias("digest"))
+    result = named.join(classes, "digest", "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         F.coalesce("component", "node", "vec_id").alias("component_id"),

@@ -63,14 +63,12 @@ class Sanitiser:
         """
         rows = frames.boxed(docs, spans=_each(self._mentions, _SPANS, "text"))
         marked = frames.stored(rows.where(F.size("spans") > 0).withColumn("key", F.monotonically_increasing_id()))
-        revealing = frames.lookup(self._disclosures(docs, marked).select("entity", "term"))
-        outlines = marked.select(
-            "key", _each(self._outline, "entities array<string>, terms array<string>", "row.text").alias("has")
-        )
-        held = outlines.select("key", "has.entities", F.explode("has.terms").alias("term")).join(revealing, "term")
-        risky = held.where(F.array_contains("entities", F.col("entity"))).groupBy("key").agg(
-            F.collect_set("term").alias("risky")
-        )
+        contexts = _each(self._contexts, "array<struct<entity: string, terms: array<string>>>", "row.text")
+        mentions = frames.stored(marked.select("key", F.xxhash64("row.text").alias("text_hash"), F.inline(contexts)))
+        revealing = frames.lookup(self._disclosures(docs, mentions).select("entity", "term"))
+        held = marked.select("key", F.explode(_each(self._terms, "array<string>", "row.text")).alias("term"))
+        exposed = held.join(revealing, "term").join(mentions, ["key", "entity"], "semi")
+        risky = exposed.groupBy("key").agg(F.collect_set("term").alias("risky"))
 
         rewritten = _each(self._rewrite, f"spans {_SPANS}, clean string", "row.text", "risky").alias("result")
         changed = marked.join(frames.lookup(risky), "key", "left").select("row", rewritten).select("row", "result.*")
@@ -80,10 +78,8 @@ class Sanitiser:
         """The rows with all their columns, and `text` sanitised."""
         return self.sanitise(docs).select(F.col("row").withField("text", F.col("clean")).alias("row")).select("row.*")
 
-    def _disclosures(self, docs: DataFrame, marked: DataFrame) -> DataFrame:
+    def _disclosures(self, docs: DataFrame, mentions: DataFrame) -> DataFrame:
         """The pairs of `entity` and `term` that reach the threshold."""
-        contexts = _each(self._contexts, "array<struct<entity: string, terms: array<string>>>", "row.text")
-        mentions = frames.stored(marked.select("key", F.xxhash64("row.text").alias("text_hash"), F.inline(contexts)))
 
         def evidence(rows: DataFrame, *group: str) -> DataFrame:
             documents, support = F.count_distinct("key"), F.count_distinct("text_hash")
@@ -100,9 +96,8 @@ class Sanitiser:
         p_entity = F.col("with_entity") / max(docs.count(), 1)
         elsewhere = F.greatest(F.col("with_term") - F.col("documents"), F.lit(0))
         disclosure = F.log2(F.col("support") / (F.col("support") + elsewhere) / p_entity)
-        return pairs.join(terms, "term").where(
-            (disclosure > 0) & (disclosure >= F.log2(1 / p_entity) / self.strictness)
-        )
+        threshold = F.log2(1 / p_entity) / self.strictness
+        return pairs.join(frames.lookup(terms), "term").where((disclosure > 0) & (disclosure >= threshold))
 
     def _count_terms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many documents of each batch a term, or a narrower one, occurs."""
@@ -134,9 +129,9 @@ class Sanitiser:
         named = self._phrases.finditer(text or "") if self.protected else ()
         return _by_start([*identifiers.find(text or ""), *(Span("entity", *match.span()) for match in named)])
 
-    def _outline(self, text: str) -> tuple[list[str], list[str]]:
-        entities = {identifiers.entity(text, span) for span in self._mentions(text)}
-        return list(entities), list({term for word in set(_WORD.findall(text)) for term in self._chain(word)})
+    def _terms(self, text: str) -> list[str]:
+        outside = {word for gap in _gaps(text, self._mentions(text)) for word in _WORD.findall(text, *gap)}
+        return sorted({term for word in outside for term in self._chain(word)})
 
     def _contexts(self, text: str) -> list[tuple[str, list[str]]]:
         """Each mention's entity, and the distinct terms around it in order."""

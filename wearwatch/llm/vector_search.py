@@ -60,19 +60,15 @@ class PostingIndex:
         vectors = Vectors.of(embeddings)
         sample = vectors.sample(sample_size, seed)[1]
         sample = sample if len(sample) else np.zeros((1, max(vectors.dimension, 1)))
-        means = centroids.balanced_centroids(
-            sample, min(frames.parts(vectors.count, list_size), max_lists, len(sample)), seed
-        )
+        n_lists = min(frames.parts(vectors.count, list_size), max_lists, len(sample))
+        means = centroids.balanced_centroids(sample, n_lists, seed)
         graph = frames.shared(spark, centroids.CentroidGraph.of(means))
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                rows, lists = centroids.assign(
-                    arrays.to_matrix(batch["vector"]), graph.value.centroids, replicas, closure
-                )
-                yield batch.append_column(
-                    "lists", pa.ListArray.from_arrays(arrays.run_offsets(rows).astype("i4"), lists)
-                )
+                points = arrays.to_matrix(batch["vector"])
+                rows, lists = centroids.assign(points, graph.value.centroids, replicas, closure)
+                yield batch.append_column("lists", pa.ListArray.from_arrays(arrays.run_offsets(rows), lists))
 
         schema = vectors.usable.withColumn("lists", F.lit(None).cast("array<long>")).schema
         posted = frames.stored(vectors.usable.mapInArrow(post, schema), "snappy")
