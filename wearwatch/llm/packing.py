@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wearwatch.llm import arrays, frames, tokens
 
 _ID_BYTES = tokens.ID_TYPE.itemsize
-_TASKS_PER_MERGE = 32
+_TASKS_PER_MERGE = 8
 _SEQUENCES_PER_TASK = 2**32
 
 _PIECES = pa.schema(
@@ -43,7 +43,7 @@ def pack(
     Gives one row per piece: `doc_id`, `start` in its document, `length`, `doc_tokens`, `sequence_id`
     (unique but not consecutive), `offset` in the sequence, and `ids` as uint32 bytes. A document is cut
     only if it exceeds the capacity, or to fill a sequence that would otherwise keep more than
-    `max_padding` free places. So all sequences but one per 32 tasks are that full.
+    `max_padding` free places. So all sequences but one per eight tasks are that full.
 
     A null text is empty and gives just the end id. Every row is packed, also with a null or repeated
     id. An empty table gives no pieces. The arrangement depends on how the input is partitioned.
