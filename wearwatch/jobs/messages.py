@@ -49,7 +49,7 @@ def store_predictions(messages: DataFrame, output: str) -> DataFrame:
 def store_scores(messages: DataFrame, models: Models, output: str) -> DataFrame:
     """Score all readings among the sensor messages and write the predictions as a new table."""
     readings = decode_readings(messages).select(*POSITION, "mid", "ts_text", "sensors")
-    return write_table(score(readings, models), output)
+    return write_table(score(readings, models).drop("model_version"), output)
 
 
 def load_newest_predictions(messages: DataFrame, output: str) -> DataFrame:
