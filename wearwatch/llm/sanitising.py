@@ -90,14 +90,15 @@ class Sanitiser:
         near = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
         pairs = frames.stored(evidence(near, "entity", "with_entity", "term"))
         partial = docs.select("text").mapInArrow(self._count_terms, "term string, with_term long")
-        wanted = partial.join(frames.lookup(pairs.select("term").distinct()), "term", "semi")
-        terms = wanted.groupBy("term").agg(F.sum("with_term").alias("with_term"))
+        terms = partial.groupBy("term").agg(F.sum("with_term").alias("with_term"))
+        terms = frames.stored(terms.where(F.col("with_term") > self.min_support))
 
         p_entity = F.col("with_entity") / max(docs.count(), 1)
+        # A term that is too rare to be listed occurs nowhere else.
         elsewhere = F.greatest(F.col("with_term") - F.col("documents"), F.lit(0))
         disclosure = F.log2(F.col("support") / (F.col("support") + elsewhere) / p_entity)
         threshold = F.log2(1 / p_entity) / self.strictness
-        return pairs.join(frames.lookup(terms), "term").where((disclosure > 0) & (disclosure >= threshold))
+        return pairs.join(terms, "term", "left").where((disclosure > 0) & (disclosure >= threshold))
 
     def _count_terms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many documents of each batch a term, or a narrower one, occurs."""
