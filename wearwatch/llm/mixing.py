@@ -100,9 +100,9 @@ class Mixer:
         weight = F.greatest(self.weight.cast("double"), F.lit(0.0))
         cap = self.max_copies * F.col("source_size")
         sources = ordered.numbered(named, ["is_unnamed", "source"], "source_number").select(
-            "stratum", "source_size", "source_number", weight.alias("weight"), F.try_divide(cap, weight).alias(
-                "full_at"
-            )
+            *("stratum", "source_size", "source_number"),
+            weight.alias("weight"),
+            F.try_divide(cap, weight).alias("full_at"),
         )
         by_filling = ordered.OrderedRows.of(sources, [], ["full_at", "source_number"])
         words, weights = by_filling.rows.agg(F.sum("source_size"), F.sum("weight")).first()

@@ -107,9 +107,8 @@ def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable, se
     for step in range(1, _STEPS + 1):
         batches = [rows if len(rows) <= _BATCH else rows[random.integers(len(rows), size=_BATCH)] for rows in sets]
         derivatives = slopes(*(_sigmoid(batch @ weights) for batch in batches))
-        gradient = sum(
-            slope @ batch / len(batch) for slope, batch in zip(derivatives, batches)
-        ) + _WEIGHT_DECAY * weights
+        gradient = sum(slope @ batch / len(batch) for slope, batch in zip(derivatives, batches))
+        gradient += _WEIGHT_DECAY * weights
         mean += (1 - _MOMENTUM) * (gradient - mean)
         variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
         direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(variance / (1 - _VARIANCE_DECAY**step)) + 1e-3)

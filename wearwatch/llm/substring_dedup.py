@@ -61,9 +61,10 @@ class RepeatRemover:
         cut = texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
         kept = F.arrow_udf(_without_spans, "binary")("content", "spans.start", "spans.end")
         return cut.select(
-            F.col("doc.id").alias("doc_id"), F.length("content").cast("long").alias("n_bytes"), "spans", kept.alias(
-                "kept"
-            )
+            F.col("doc.id").alias("doc_id"),
+            F.length("content").cast("long").alias("n_bytes"),
+            "spans",
+            kept.alias("kept"),
         )
 
     def _repeats(self, pieces: DataFrame) -> DataFrame:
@@ -74,9 +75,8 @@ class RepeatRemover:
         place = F.min(F.struct("doc", "piece", "start", "length")).alias("place")
         distinct = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), place)
         distinct = frames.stored(distinct.select("anchor", "digest", "copies", "place.*"))
-        copied = shared.join(
-            distinct.where(F.col("copies") > 1), ["anchor", "digest"], "semi"
-        ).select("doc", "start", "end")
+        with_copies = distinct.where(F.col("copies") > 1)
+        copied = shared.join(with_copies, ["anchor", "digest"], "semi").select("doc", "start", "end")
 
         rivals = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum("length").alias("anchor_bytes"))
         rivals = frames.stored(rivals.where(F.col("segments") > 1))

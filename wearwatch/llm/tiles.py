@@ -47,9 +47,8 @@ def read_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, li
         firsts, ends = offsets[:-1], offsets[1:]
         middles = firsts + np.add.reduceat(block == low, firsts)
         seconds = np.where(low[firsts] == high[firsts], firsts, middles)
-        yield table, [
-            (slice(a, b), slice(c, d)) for a, b, c, d in zip(firsts, middles, seconds, ends) if a < b and c < d
-        ]
+        bounds = zip(firsts, middles, seconds, ends)
+        yield table, [(slice(a, b), slice(c, d)) for a, b, c, d in bounds if a < b and c < d]
 
 
 def matching_pairs(matches: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:

@@ -123,9 +123,8 @@ class PostingIndex:
         distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
         ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
         needed = [ratios[query][home] for query, home in zip(homes["query_id"].to_numpy(), homes["list"].to_numpy())]
-        least = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"]).aggregate(
-            [("ratio", "min")]
-        )
+        neighbours = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"])
+        least = neighbours.aggregate([("ratio", "min")])
         return float(np.quantile(least["ratio_min"], target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
 
     def _exact(self, query_ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
