@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row. Gives the pieces with their `ids`; `packing.sequences` joins and pads them."""
-    return queries.piece_listing(
-        packing.pack(docs, queries.tokenizer_file(), queries.END_OF_DOCUMENT_IN_SEQUENCES), "ids"
-    )
+    pieces = packing.pack(docs, queries.tokenizer_file(), queries.END_OF_DOCUMENT_IN_SEQUENCES)
+    return queries.piece_listing(pieces, "ids")
 
 
 STAGES = [
