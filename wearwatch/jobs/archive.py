@@ -48,9 +48,8 @@ class PredictionArchive:
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         arrival = F.struct(*ARRIVAL_ORDER)
-        newest = materialize(
-            recent(rows.where(F.col("tier") == "detail").select(*ENVELOPE, "arrival_day"), self._messages)
-        )
+        detail = rows.where(F.col("tier") == "detail").select(*ENVELOPE, "arrival_day")
+        newest = materialize(recent(detail, self._messages))
         age = F.datediff(newest.agg(F.max("arrival_day")).scalar(), "arrival_day")
         stays = (age <= self._days) | (arrival >= newest.agg(F.min(arrival)).scalar())
         days = rows.where(~stays).groupBy("mid", "arrival_day", F.lit("daily").alias("tier"))

@@ -49,11 +49,9 @@ def train_rigs(spark: SparkSession, exports: str, output: str) -> DataFrame:
         return _train_log(fields.where(F.col("sensor_count") == count), count, f"{output}/sensors={count}")
 
     counts = sorted(count for (count,) in fields.select("sensor_count").distinct().collect())
-    result = small_table(spark, [], _SCHEMA)
-    together = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), concurrently(spark, train, counts), result
-    )
-    return together.select(*result.columns)
+    layout = small_table(spark, [], _SCHEMA)
+    logs = (layout.unionByName(log, allowMissingColumns=True) for log in concurrently(spark, train, counts))
+    return reduce(DataFrame.union, (log.select(*layout.columns) for log in logs), layout)
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:

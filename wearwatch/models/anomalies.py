@@ -47,9 +47,8 @@ class HealthyPattern:
         pattern = cls(positions, statistics.mean[positions], statistics.std[positions], precision)
         if not varying:
             return pattern
-        ranked = numbered(
-            pattern.assess(healthy).select("line_no", "anomaly_score"), ["anomaly_score", "line_no"], "rank"
-        )
+        scores = pattern.assess(healthy).select("anomaly_score", "line_no")
+        ranked = numbered(scores, scores.columns, "rank")
         rank = -(-USUAL_PERCENT * int(statistics.count[0]) // 100)
         return replace(pattern, limit=ranked.where(F.col("rank") == rank).first()["anomaly_score"])
 
@@ -80,9 +79,8 @@ class HealthyPattern:
             used = (~np.isnan(deviations)).sum(axis=1, dtype=np.int32)
             return pa.StructArray.from_arrays([used, distances], ["sensors_used", "squared_distance"])
 
-        score, limit = F.try_divide(
-            "measured.squared_distance", "measured.sensors_used"
-        ), F.lit(self.limit).cast("double")
+        score = F.try_divide("measured.squared_distance", "measured.sensors_used")
+        limit = F.lit(self.limit).cast("double")
         return rows.withColumn("measured", measure("sensors")).select(
             *rows.drop("sensors").columns,
             "measured.sensors_used",

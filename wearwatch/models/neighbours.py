@@ -94,9 +94,8 @@ def place_in_cells(
         return materialize(nearest.select(*rows.columns, "cell"))
 
     placed = in_cells(lines, "line_no", cells, 1)
-    return in_cells(
-        machines, "mid", cells.join(placed.select("cell").distinct(), "cell", "left_semi"), searched
-    ), placed
+    occupied = cells.join(placed.select("cell").distinct(), "cell", "left_semi")
+    return in_cells(machines, "mid", occupied, searched), placed
 
 
 def _k_means(sample: pa.Table, count: int) -> np.ndarray:
@@ -149,14 +148,11 @@ def _nearest_within(
             .groupBy(*keys)
         )
 
-    sides = tiled(askers, asker, "asker_part", "candidate_part"), tiled(
-        candidates, candidate, "candidate_part", "asker_part"
-    )
+    asker_tiles = tiled(askers, asker, "asker_part", "candidate_part")
+    tiles = asker_tiles.cogroup(tiled(candidates, candidate, "candidate_part", "asker_part"))
     schema = f"{askers.select(own).schema.toDDL()}, {candidates.select(theirs).schema.toDDL()}, distance double"
     rank = F.row_number().over(Window.partitionBy(asker).orderBy("distance", candidate))
-    return sides[0].cogroup(sides[1]).applyInArrow(search, schema).withColumn("rank", rank).where(
-        F.col("rank") <= count
-    )
+    return tiles.applyInArrow(search, schema).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:

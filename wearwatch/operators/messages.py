@@ -138,9 +138,8 @@ def prediction_payload() -> Column:
 
 def encode_predictions(scored: DataFrame) -> DataFrame:
     """A prediction message for each scored reading, under its envelope and with any `model_version` beside it."""
-    return scored.select(
-        *ENVELOPE, machine_key(), prediction_payload(), *{"model_version"}.intersection(scored.columns)
-    )
+    version = ["model_version"] if "model_version" in scored.columns else []
+    return scored.select(*ENVELOPE, machine_key(), prediction_payload(), *version)
 
 
 def _payload(*fields: str) -> Column:

@@ -98,6 +98,5 @@ def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_every_version(spark: SparkSession, data_dir: str, measure: Callable[..., DataFrame]) -> DataFrame:
     """Measure as many versions in one pass over the log as can be broadcast together."""
     lines = inputs.complete_lines(spark, data_dir)
-    return reduce(
-        DataFrame.union, (materialize(measure(lines, group)) for group in ModelStore(spark, data_dir).in_groups())
-    )
+    groups = ModelStore(spark, data_dir).in_groups()
+    return reduce(DataFrame.union, (materialize(measure(lines, group)) for group in groups))

@@ -52,9 +52,11 @@ def read_headers(spark: SparkSession, folder: str, widths: range = _STANDARD_WID
     width = F.array_size(_fields(F.col("header")))
     problem = F.coalesce("problem", F.when(~width.between(widths[0], widths[-1]), "wrong_width"))
     return listed.select(
-        "file_name", width.alias("header_fields"), "first_piece", problem.alias("problem"), problem.isNull().alias(
-            "accepted"
-        )
+        "file_name",
+        width.alias("header_fields"),
+        "first_piece",
+        problem.alias("problem"),
+        problem.isNull().alias("accepted"),
     )
 
 

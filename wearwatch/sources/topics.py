@@ -130,9 +130,8 @@ class StoredTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The stored messages, and those of files that are added later."""
         source = _matching_only(self.path) if files.is_file(spark, self.path) else self.path
-        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(
-            source, recursiveFileLookup=True
-        )
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
+        messages = reader.parquet(source, recursiveFileLookup=True)
         if self.skip_until is not None:
             messages = messages.where(F.col("record_ts") > F.timestamp_micros(F.lit(self.skip_until)))
         return spread_small_file(messages, self.path, POSITION)

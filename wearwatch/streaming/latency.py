@@ -65,9 +65,8 @@ def start_latency(
         events.append(batch, batch_id)
         arrived = events.read_batch(batch_id)
         is_related = has_same_time(arrived) & arrived_around(arrived, within, "is_reading")
-        related = events.read_before(batch_id).where(is_related).join(
-            arrived.select(*_KEY).distinct(), _KEY, "left_semi"
-        )
+        nearby = events.read_before(batch_id).where(is_related)
+        related = nearby.join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
         answers.append(with_answers(arrived.unionByName(related), within), batch_id)
 
     both = as_events(decode_readings(sensor_messages, with_sensors=False), decode_predictions(prediction_messages))

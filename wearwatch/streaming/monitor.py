@@ -78,9 +78,8 @@ def repairs_first(entries: DataFrame) -> DataFrame:
 
     A repaired entry has its reading's position, from another topic, so its partition is moved below all real ones.
     """
-    return entries.withColumn(
-        "partition_id", F.col("partition_id") - F.when(F.col("origin") == REPAIRED, 2**62).otherwise(0)
-    )
+    shift = F.when(F.col("origin") == REPAIRED, 2**62).otherwise(0)
+    return entries.withColumn("partition_id", F.col("partition_id") - shift)
 
 
 def start_monitor(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
