@@ -60,6 +60,28 @@ def test_induced_order_and_prefixes_for_any_block_size(parts, max_prefix, block)
     assert shared.tolist() == [min(length, max_prefix) for length in prefixes]
 
 
+def fibonacci_word(steps):
+    shorter, word = b"b", b"a"
+    for _ in range(steps):
+        shorter, word = word, word + shorter
+    return word
+
+
+@pytest.mark.parametrize(
+    "content",
+    [fibonacci_word(20), random.Random(0).randbytes(220_000) + bytes(3_000)],
+    ids=["deep recursion", "names wider than two bytes"],
+)
+def test_levels_that_share_their_files_do_not_disturb_each_other(content):
+    order, shared = suffix_array(on_disk(content), 40)
+    suffix_array(on_disk(b"a later sort leaves that result alone"), 40)
+    ranks = np.append(np.argsort(order), -1)
+    keys = list(zip(np.frombuffer(content, np.uint8)[order].tolist(), ranks[order + 1].tolist()))
+    assert np.array_equal(np.sort(order), np.arange(len(content))) and keys == sorted(keys)
+    heads = [b"", *(content[start : start + 40] for start in order.tolist())]
+    assert shared.tolist() == [len(os.path.commonprefix(pair)) for pair in itertools.pairwise(heads)]
+
+
 def test_sorting_needs_less_memory_than_the_text_takes():
     content = (prose(1, 120_000) * 2).encode()
     text = on_disk(content)

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 from wearwatch.llm import arrays
-from wearwatch.llm.spill import Suffixes, SuffixQueue, disk_array
+from wearwatch.llm.spill import Suffixes, SuffixQueue, Workspace, disk_array
 
 _WORD_BYTES = 8
 _FEWEST_RANGES = 16
@@ -53,10 +53,7 @@ class DiskText:
 
 def suffix_array(text: DiskText, max_prefix: int, block: int = 2**16) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in order, and the prefix each shares with the one before, up to `max_prefix`."""
-    if not text.size:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    level = _Level(text, max_prefix, min(block, max(text.size // _FEWEST_RANGES, _SMALLEST_BLOCK)))
-    return level.induce(level.sorted_valleys(), with_prefixes=True)
+    return _sorted_suffixes(text, max_prefix, block, Workspace(max(text.size, text.alphabet) + 1))
 
 
 def blocks(size: int, block: int) -> list[slice]:
@@ -64,51 +61,64 @@ def blocks(size: int, block: int) -> list[slice]:
     return [slice(first, min(first + block, size)) for first in range(0, size, block)]
 
 
+def _sorted_suffixes(text: DiskText, max_prefix: int, block: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+    """All levels share one workspace: a pass has queued the whole result of the last before it writes its own."""
+    if not text.size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    level = _Level(text, max_prefix, min(block, max(text.size // _FEWEST_RANGES, _SMALLEST_BLOCK)), space)
+    of_names = _sorted_suffixes(level.names(), (max_prefix + 1) // 2, level.block, space)
+    return level.induce(level.sorted_valleys(*of_names), with_prefixes=True)
+
+
 class _Level:
     """One level of the recursion: a text with the types of its suffixes."""
 
-    def __init__(self, text: DiskText, max_prefix: int, block: int):
-        self.text, self.max_prefix, self.block = text, max_prefix, block
+    def __init__(self, text: DiskText, max_prefix: int, block: int, space: Workspace):
+        self.text, self.max_prefix, self.block, self.space = text, max_prefix, block, space
         self.types = (text.position_type, text.symbols.dtype, np.min_scalar_type(max_prefix + 1))
         self.is_rising = self._classify()
         self.valleys = self._find_valleys()
+        self.bounds, self.regions = self._symbol_ranges()
 
     def induce(
         self, valleys: Iterable[tuple[np.ndarray, np.ndarray]], with_prefixes: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         """The order of all suffixes that follows from an order of the valleys."""
         size = self.text.size
-        order, shared = disk_array(size, self.types[0]), disk_array(size + 1, self.types[2])
+        order = self.space.array("order", size, self.types[0])
+        shared = self.space.array("prefixes", size + 1, self.types[2])
         count = 0
-        for taken in _Pass(_Direction(self, rising=False), with_prefixes).run(valleys, last=size - 1):
-            falling = taken.at(~self.is_rising[taken.positions])
+        for taken in _Pass(_Direction(self, rising=False), valleys, with_prefixes).run(last=size - 1):
+            falling = taken.at(np.flatnonzero(~self.is_rising.take(taken.positions)))
             part = slice(count, count + len(falling.positions))
             order[part], shared[part], count = falling.positions, falling.shared, part.stop
 
         # Seen from the other end, a suffix's predecessor is its successor, so the prefix values move by one.
+        shared[count] = 0
         seeds = ((order[part][::-1], shared[1:][part][::-1]) for part in reversed(blocks(count, self.block)))
         end = size
-        for taken in _Pass(_Direction(self, rising=True), with_prefixes).run(seeds):
+        for taken in _Pass(_Direction(self, rising=True), seeds, with_prefixes).run():
             part = slice(end - len(taken.positions), end)
             order[part], shared[1:][part], end = taken.positions[::-1], taken.shared[::-1], part.start
         return order, shared[:size]
 
-    def sorted_valleys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def sorted_valleys(self, order: np.ndarray, shared_names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The valleys in order with their common prefixes, from the suffix array of their names."""
-        order, shared_names = suffix_array(self._names(), (self.max_prefix + 1) // 2, self.block)
         for part in blocks(len(order), self.block):
-            positions = self.valleys[order[part]]
+            positions = self.valleys.take(order[part])
             before = np.append(self.valleys[order[part.start - 1]] if part.start else self.text.size, positions[:-1])
-            known = self.valleys[order[part] + shared_names[part]] - positions
+            known = self.valleys.take(order[part] + shared_names[part]) - positions
             yield positions, self.text.common_prefix(before, positions, self.max_prefix, known)
 
     def _classify(self) -> np.ndarray:
         is_rising = disk_array(self.text.size, bool)
         for part in reversed(blocks(self.text.size - 1, self.block)):
             symbols = self.text.symbols[part.start : part.stop + 1]
-            runs = arrays.run_offsets(symbols)
-            run_rises = np.append(symbols[runs[:-2]] < symbols[runs[1:-1]], is_rising[part.stop])
-            is_rising[part] = np.repeat(run_rises, np.diff(runs))[:-1]
+            is_rising[part] = symbols[:-1] < symbols[1:]
+            # A suffix that starts with the same symbol as the next has the type of the last in that run.
+            tied = np.flatnonzero(symbols[:-1] == symbols[1:]) + part.start
+            runs = arrays.run_offsets(tied - np.arange(len(tied)))
+            is_rising[tied] = np.repeat(is_rising[tied[runs[1:] - 1] + 1], np.diff(runs))
         return is_rising
 
     def _find_valleys(self) -> np.ndarray:
@@ -121,24 +131,34 @@ class _Level:
         valleys[count] = self.text.size
         return valleys[: count + 1]
 
-    def _names(self) -> DiskText:
+    def _symbol_ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first symbols and ranks of ranges that hold at most a block of suffixes, or are a single symbol."""
+        starts = self.space.zeros("per_symbol", self.text.alphabet + 1, np.int64)
+        for part in blocks(self.text.size, self.block):
+            np.add.at(starts[1:], self.text.symbols[part], 1)
+        np.cumsum(starts, out=starts)
+        bounds = np.array([0, *(end for _, end in arrays.slices(starts, self.block))])
+        return bounds, starts[bounds]
+
+    def names(self) -> DiskText:
         """For each valley, the rank of the stretch up to the next one among all distinct stretches."""
         count = len(self.valleys) - 1
         parts = blocks(count, self.block)
-        # Valleys are numbered from 1 here, so that 0 marks every other position.
-        numbers, ranks = disk_array(self.text.size, self.types[0]), disk_array(count, self.types[0])
-        for part in parts:
-            numbers[self.valleys[part]] = np.arange(part.start, part.stop) + 1
         unsorted = ((self.valleys[part], np.zeros(part.stop - part.start, np.uint8)) for part in parts)
         order = self.induce(unsorted, with_prefixes=False)[0] if count > 1 else self.valleys[:count]
 
+        # Valleys are numbered from 1 here, so that 0 marks every other position. No queue needs its file now.
+        numbers = self.space.zeros("positions", self.text.size, self.types[0])
+        for part in parts:
+            numbers[self.valleys[part]] = np.arange(part.start, part.stop) + 1
+        ranks = self.space.array("ranks", count, self.types[0])
         distinct, last_position, last_length = 0, 0, 0
         for part in blocks(len(order), self.block):
-            found = numbers[order[part]]
-            found = found[found > 0] - 1
+            found = numbers.take(order[part])
+            found = found.compress(found > 0) - 1
             if len(found):
-                positions = np.append(last_position, self.valleys[found])
-                lengths = np.append(last_length, self.valleys[found + 1] + 1 - positions[1:])
+                positions = np.append(last_position, self.valleys.take(found))
+                lengths = np.append(last_length, self.valleys.take(found + 1) + 1 - positions[1:])
                 limit = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
                 is_new = self.text.common_prefix(positions[:-1], positions[1:], limit) < lengths[1:]
                 ranks[found] = distinct - 1 + np.cumsum(is_new)
@@ -156,38 +176,37 @@ class _Direction:
 
     def __init__(self, level: _Level, rising: bool):
         text, self.level = level.text, level
-        self.symbols = disk_array(text.size, text.symbols.dtype)
+        self.symbols = level.space.array("text", text.size, text.symbols.dtype)
         # The symbol before each position if the pass induces that predecessor, else one beyond the alphabet.
-        self.before = disk_array(text.size + 1, np.min_scalar_type(text.alphabet))
-        self.before[:] = text.alphabet
-        starts = disk_array(text.alphabet + 1, np.int64)
+        self.before = level.space.array("before", text.size + 1, np.min_scalar_type(text.alphabet))
+        self.before[0] = beyond = self.before.dtype.type(text.alphabet)
         for part in blocks(text.size, level.block):
             self.symbols[part] = text.alphabet - 1 - text.symbols[part] if rising else text.symbols[part]
-            np.copyto(self.before[1:][part], self.symbols[part], where=level.is_rising[part] == rising)
-            np.add.at(starts[1:], self.symbols[part], 1)
-        np.cumsum(starts, out=starts)
-        # A range of symbols holds at most a block of suffixes, or is a single symbol.
-        self.bounds = np.array([0, *(end for _, end in arrays.slices(starts, level.block))])
-        self.regions = starts[self.bounds]
+            self.before[1:][part] = np.maximum(self.symbols[part], (level.is_rising[part] != rising) * beyond)
+        self.bounds = text.alphabet - level.bounds[::-1] if rising else level.bounds
+        self.regions = text.size - level.regions[::-1] if rising else level.regions
 
     def queue(self) -> SuffixQueue:
         """An empty queue with room for every suffix."""
-        return SuffixQueue(self.bounds[:-1].astype(self.symbols.dtype), self.regions, self.level.types)
+        columns = zip(Suffixes._fields, self.level.types)
+        stored = Suffixes(*(self.level.space.array(name, len(self.symbols), dtype) for name, dtype in columns))
+        return SuffixQueue(self.bounds[:-1].astype(self.symbols.dtype), self.regions[:-1], stored)
 
 
 class _Pass:
     """One sweep over the symbols, which merges seeds with the suffixes that they induce."""
 
-    def __init__(self, direction: _Direction, with_prefixes: bool):
-        self._direction, self._level = direction, direction.level
-        self._induced, self._seeds = direction.queue(), direction.queue()
+    def __init__(self, direction: _Direction, seeds: Iterable[tuple[np.ndarray, np.ndarray]], with_prefixes: bool):
+        self._direction, self._level, self._seeds = direction, direction.level, direction.queue()
+        for positions, shared in seeds:
+            sown = Suffixes(positions, direction.symbols.take(positions), shared)
+            is_sorted = np.all(sown.symbols[:-1] <= sown.symbols[1:])
+            self._seeds.push(sown if is_sorted else sown.at(_stable_order(sown.symbols)))
+        self._induced = self._seeds.remainder()
         self._prefixes = _PrefixCarrier(self._level) if with_prefixes else None
 
-    def run(self, seeds: Iterable[tuple[np.ndarray, np.ndarray]], last: int | None = None) -> Iterator[Suffixes]:
+    def run(self, last: int | None = None) -> Iterator[Suffixes]:
         """All seeds and induced suffixes in order. `last` is induced by the end of the text."""
-        for positions, shared in seeds:
-            sown = Suffixes(positions, self._direction.symbols[positions], shared)
-            self._seeds.push(sown.at(np.argsort(sown.symbols, kind="stable")))
         if last is not None:
             self._induced.push(self._tuples(np.array([last])))
 
@@ -202,7 +221,8 @@ class _Pass:
                 yield self._take(self._settle(carried, sown, bounds[number + 1]), bounds[number + 1])
 
     def _tuples(self, positions: np.ndarray) -> Suffixes:
-        return Suffixes(positions, self._direction.symbols[positions], np.zeros(len(positions), self._level.types[2]))
+        unknown = np.zeros(len(positions), self._level.types[2])
+        return Suffixes(positions, self._direction.symbols.take(positions), unknown)
 
     def _settle(self, carried: Suffixes, sown: Suffixes, end_symbol: int) -> Suffixes:
         """Sort a range that fits in memory, together with the predecessors that fall into the same range.
@@ -211,7 +231,7 @@ class _Pass:
         """
         known = Suffixes(*map(np.concatenate, zip(carried, sown)))
         generations, successors, count = [known.positions], [np.arange(len(known.positions))], 0
-        while len(inducing := np.flatnonzero(self._direction.before[generations[-1]] < end_symbol)):
+        while len(inducing := np.flatnonzero(self._direction.before.take(generations[-1]) < end_symbol)):
             successors.append(count + inducing)
             count += len(generations[-1])
             generations.append(generations[-1][inducing] - 1)
@@ -219,18 +239,19 @@ class _Pass:
         inner = self._tuples(np.concatenate(generations)[n_known:])
         members = Suffixes(*map(np.concatenate, zip(known, inner)))
         order = np.r_[:n_carried, n_known : len(members.positions), n_carried:n_known]
-        order = order[_stable_order(members.symbols[order])]
+        order = order.take(_stable_order(members.symbols.take(order)))
         _order_by_successor(order, members.symbols, np.concatenate(successors), n_known)
         return members.at(order)
 
     def _take(self, taken: Suffixes, first_open_symbol: int) -> Suffixes:
         """Accept the next suffixes of the order and queue those predecessors that are not placed yet."""
-        before = self._direction.before[taken.positions]
+        before = self._direction.before.take(taken.positions)
         inducing = np.flatnonzero((before >= first_open_symbol) & (before < self._level.text.alphabet))
-        inducing = inducing[_stable_order(before[inducing])]
-        symbols = before[inducing].astype(taken.symbols.dtype)
+        before = before.astype(taken.symbols.dtype, copy=False)
+        inducing = inducing.take(_stable_order(before.take(inducing)))
+        symbols = before.take(inducing)
         shared = self._prefixes.carry(taken, inducing, symbols) if self._prefixes else taken.shared[: len(symbols)]
-        self._induced.push(Suffixes(taken.positions[inducing] - 1, symbols, shared))
+        self._induced.push(Suffixes(taken.positions.take(inducing) - 1, symbols, shared))
         return taken
 
 
@@ -263,7 +284,7 @@ class _PrefixCarrier:
     def _complete(self, taken: Suffixes) -> None:
         """A new symbol shares nothing. Where a tuple carries no value for its neighbour, compare the two."""
         is_same = np.append(taken.symbols[0] == self._last_symbol, taken.symbols[1:] == taken.symbols[:-1])
-        taken.shared[~is_same] = 0
+        np.multiply(taken.shared, is_same, out=taken.shared)
         seams = np.flatnonzero(is_same & (taken.shared == 0))
         before = np.where(seams > 0, taken.positions[seams - 1], self._last_position)
         taken.shared[seams] = self._text.common_prefix(before, taken.positions[seams], self._limit, known=1)

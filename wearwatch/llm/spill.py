@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import IO, NamedTuple
 
@@ -28,6 +29,23 @@ def disk_array(size: int, dtype) -> np.ndarray:
         return np.asarray(np.memmap(file, dtype, "w+", shape=max(int(size), 1)))[:size]
 
 
+class Workspace:
+    """One mapped file per purpose, used over and over, because the first write to a page is by far the dearest."""
+
+    def __init__(self, most_items: int):
+        self._files = defaultdict(lambda: disk_array(most_items, np.int64))
+
+    def array(self, purpose: str, size: int, dtype) -> np.ndarray:
+        """An array of arbitrary content, which takes the place of the last one for that purpose."""
+        return self._files[purpose].view(dtype)[:size]
+
+    def zeros(self, purpose: str, size: int, dtype) -> np.ndarray:
+        """The same, filled with zeros."""
+        values = self.array(purpose, size, dtype)
+        values.fill(0)
+        return values
+
+
 def spooled(batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
     """The batches in a mapped file, so that they can be read again without being held in memory."""
     with spill_file() as file:
@@ -50,21 +68,24 @@ class Suffixes(NamedTuple):
     shared: np.ndarray
 
     def at(self, index: np.ndarray | slice) -> Suffixes:
-        """Some of the tuples."""
-        return Suffixes(*(column[index] for column in self))
+        """The tuples at some places."""
+        return Suffixes(*(column[index] if isinstance(index, slice) else column.take(index) for column in self))
 
 
 class SuffixQueue:
     """A monotone priority queue of suffix tuples, keyed by range of first symbols and then by arrival.
 
     Every range has its own region of the files, which is written and read front to back. `first_symbols`
-    says where each range begins, and `regions` holds the offsets that leave room for all its tuples.
+    says where each range begins, and `starts` where its region of `stored` does, leaving room for all its tuples.
     """
 
-    def __init__(self, first_symbols: np.ndarray, regions: np.ndarray, types: tuple[np.dtype, ...]):
-        self._first_symbols = first_symbols
-        self._heads, self._tails = regions[:-1].copy(), regions[:-1].copy()
-        self._stored = Suffixes(*(disk_array(regions[-1], dtype) for dtype in types))
+    def __init__(self, first_symbols: np.ndarray, starts: np.ndarray, stored: Suffixes):
+        self._first_symbols, self._stored = first_symbols, stored
+        self._heads, self._tails = starts.copy(), starts.copy()
+
+    def remainder(self) -> SuffixQueue:
+        """An empty queue in the room that this one has left. Nothing more may be pushed to this one."""
+        return SuffixQueue(self._first_symbols, self._tails, self._stored)
 
     def push(self, suffixes: Suffixes) -> None:
         """Add tuples that are sorted by symbol."""

@@ -148,8 +148,8 @@ def _repeated_windows(text: induced_sort.DiskText, is_window: np.ndarray, window
     runs_so_far, positions, runs = 0, np.empty(0, np.int64), np.empty(0, np.int64)
     for part in induced_sort.blocks(text.size, _SUFFIXES_AT_ONCE):
         numbers = runs_so_far + np.cumsum(shared[part] < window)
-        counts = is_window[order[part]]
-        positions, runs = np.append(positions[-1:], order[part][counts]), np.append(runs[-1:], numbers[counts])
+        windows = np.flatnonzero(is_window.take(order[part]))
+        positions, runs = np.append(positions[-1:], order[part][windows]), np.append(runs[-1:], numbers[windows])
         paired = np.flatnonzero(runs[1:] == runs[:-1])
         is_repeated[positions[paired]] = is_repeated[positions[paired + 1]] = True
         runs_so_far = numbers[-1]
