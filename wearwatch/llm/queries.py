@@ -82,18 +82,16 @@ def piece_listing(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, as a ledger holds them after a load.
+def counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with each document's `n_tokens` under the production `tokenizer_version`."""
+    n_tokens = token_counts.token_count(spark, "text", tokenizer_file())
+    return read_documents(spark, data_dir).withColumns({"tokenizer_version": F.lit(TOKENIZER), "n_tokens": n_tokens})
+
 
-    The first batch books every document at its word count, which is quick to get. The second revises
-    these estimates to the tokenizer's counts.
-    """
-    docs = read_documents(spark, data_dir).withColumn("tokenizer_version", F.lit(TOKENIZER))
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, as a new ledger holds them after a load."""
     ledger = token_counts.TokenLedger(spark, scratch_path(spark, "ledger"))
-    estimates = frames.stored(docs.select(*token_counts.GROUP, mixing.word_count("text").alias("n_tokens")))
-    ledger.commit("load", token_counts.inserted(estimates))
-    exact = docs.withColumn("n_tokens", token_counts.token_count(spark, "text", tokenizer_file()))
-    ledger.commit("recount", token_counts.revised(estimates, exact))
+    ledger.commit("load", token_counts.inserted(counted_documents(spark, data_dir)))
     return ledger.totals()
 
 
