@@ -72,6 +72,15 @@ def test_a_small_source_with_one_huge_document_still_meets_its_target(spark):
     assert sum(size * copies for size, copies in rows_of(allocated, "size", "copies")) == pytest.approx(1_200, abs=20)
 
 
+def test_a_flood_of_equal_rows_is_taken_in_part_and_alike_in_every_run(spark):
+    flood = [(None, "w " * 10, ("en", "de", None)[n % 3]) for n in range(900)]
+    docs, mixer = documents(spark, [*flood, *((n, "w " * 10, "fr") for n in range(100))]), Mixer(F.lit(1), budget=0.5)
+    assert mixer.allocate(docs).agg(F.sum("copies")).first()[0] == 500
+    mixed = rows_of(mixer.mix(docs), "doc_id", "lang")
+    assert len(mixed) == 500 and mixed.count((None, "de")) == pytest.approx(150, abs=30)
+    assert rows_of(mixer.mix(docs.repartition(7)), "doc_id", "lang") == mixed
+
+
 def test_odd_rows_are_mixed_as_allocated_without_broadcasts(spark, monkeypatch):
     docs = with_clashes(documents(spark, odd_rows()))
     allocated = rows_of(queries.mixer().allocate(docs), "doc_id", "size", "copies")

@@ -52,8 +52,8 @@ class Mixer:
     A source of so few documents that all miss it by more than `tolerance` may cut a ranking by words instead.
 
     A null source is a source of its own. Null and empty texts have size 0 and get only whole copies. Random
-    numbers come from `doc_id`, `text` and `seed`: reruns agree, null or repeated ids do no harm, and rows
-    equal in both tie and share one fate. An empty table gives an empty mix.
+    numbers come from `doc_id`, `text` and `seed`: reruns agree, and null or repeated ids do no harm. Rows
+    equal in both are numbered and drawn one by one, however many they are. An empty table gives an empty mix.
     """
 
     weight: Column
@@ -67,13 +67,19 @@ class Mixer:
     def allocate(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `source`, `size`, `source_size`, its source's `target`, `inclusion` and `copies`."""
         measured = frames.stored(docs.select("doc_id", *_measures()))
+        repeated = _repeated(measured)
+        if not repeated.isEmpty():
+            measured = frames.stored(_told_apart(measured, repeated))
         columns = ("doc_id", "stratum.source", "size", "source_size", "target", "inclusion", "copies")
         return self._with_copies(measured, measured).select(*columns)
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The rows with all their columns, each as often as the mix takes it."""
         measured = frames.stored(docs.select(*_measures()))
-        allocated = self._with_copies(docs.select(F.struct("*").alias("row"), *_measures()), measured)
+        rows, repeated = docs.select(F.struct("*").alias("row"), *_measures()), _repeated(measured)
+        if not repeated.isEmpty():
+            rows, measured = _told_apart(rows, repeated), frames.stored(_told_apart(measured, repeated))
+        allocated = self._with_copies(rows, measured)
         return allocated.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
     def _with_copies(self, rows: DataFrame, measured: DataFrame) -> DataFrame:
@@ -179,6 +185,27 @@ def _measures() -> list[Column]:
     ]
 
 
+def _with_likeness(rows: DataFrame) -> DataFrame:
+    """Add a `likeness` that is the same for rows that would tie in every ranking."""
+    return rows.withColumn("likeness", F.xxhash64("stratum", "size", "ticket"))
+
+
+def _repeated(measured: DataFrame) -> DataFrame:
+    """Each `likeness` of several rows. Those without words are never ranked, and may tie."""
+    counted = _with_likeness(measured.where(F.col("size") > 0)).groupBy("likeness").count()
+    return frames.lookup(counted.where(F.col("count") > 1).select("likeness"))
+
+
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give repeated rows tickets of their own. They are numbered in chunks, so no task gets a whole flood."""
+    rows = _with_likeness(rows)
+    order = {"variant": F.xxhash64(F.to_json(F.struct(*rows.columns))), "serial": F.monotonically_increasing_id()}
+    alike = ordered.OrderedRows.of(rows.join(repeated, "likeness", "semi").withColumns(order), ["likeness"], [*order])
+    counted = alike.look_back(earlier=ordered.row_count()).rows
+    distinct = counted.withColumn("ticket", F.xxhash64("ticket", "earlier")).select(*rows.columns)
+    return rows.join(repeated, "likeness", "anti").unionByName(distinct).drop("likeness")
+
+
 def _grade() -> Column:
     return F.coalesce(F.round(_GRADES_PER_DOUBLING * F.log2("size")).cast("int"), F.lit(-1))
 
