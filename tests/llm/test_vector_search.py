@@ -74,6 +74,15 @@ def test_recall_with_a_small_sample_crowded_lists_and_query_blocks(spark, monkey
     assert recall(truth.where("rank <= 7"), truth) == pytest.approx(0.7)
 
 
+def test_a_flood_of_equal_vectors_is_searched_exactly_through_its_smallest_ids(spark):
+    points = clustered(600)
+    points[::3] = points[0]
+    index = PostingIndex.build(embeddings(spark, enumerate(points.tolist())), max_lists=1, shard_size=50)
+    assert index.list_offsets[-1] == 600 and index._contenders(10).list_offsets[-1] == 400 + 11
+    found = rows_of(index.search(index.vectors.usable), "query_id", "rank", "vec_id")
+    assert found == [(q, rank, n) for q in range(600) for rank, n in enumerate(true_neighbours(points, q), 1)]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     index = PostingIndex.build(with_clashes(embeddings(spark, odd_vectors())), list_size=1)
     found = rows_of(index.search(index.vectors.usable, ratio=1))

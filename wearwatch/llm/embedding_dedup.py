@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames, tiles
 from wearwatch.llm.components import connected_components, smallest_reachable
-from wearwatch.llm.vectors import Vectors
+from wearwatch.llm.vectors import Vectors, vector_digest
 
 _MAX_BITS = 44
 _SPARE_BITS = 5
@@ -43,8 +43,7 @@ def near_duplicate_vectors(
         raise ValueError("threshold must lie between 0 and 1")
     vectors = Vectors.of(embeddings)
     distinct = vectors.usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    digest = F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
-    distinct = frames.stored(distinct.withColumn("digest", digest), "snappy")
+    distinct = frames.stored(distinct.withColumn("digest", vector_digest()), "snappy")
     hashing = SignHash.tuned(vectors.dimension, vectors.count, threshold, miss_rate, seed)
     members = _tile_members(distinct, hashing, block_size).join(distinct, "node")
     found = frames.stored(_verified(tiles.gathered(members, "copies", "vector"), hashing, threshold))
@@ -52,7 +51,7 @@ def near_duplicate_vectors(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
     classes = distinct.join(links, "node", "left").join(components, "node", "left")
-    named = vectors.rows.select("vec_id", digest.alias("digest"))
+    named = vectors.rows.select("vec_id", vector_digest().alias("digest"))
     result = named.join(classes, "digest", "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),

@@ -10,7 +10,7 @@ size, so a crowded list simply spans several shards, all of which are searched.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, centroids, frames
-from wearwatch.llm.vectors import Vectors
+from wearwatch.llm.vectors import Vectors, vector_digest
 from wearwatch.sources.tables import small_table
 
 _QUERIES_PER_BLOCK = 20_000
@@ -73,9 +73,7 @@ class PostingIndex:
         schema = vectors.usable.withColumn("lists", F.lit(None).cast("array<long>")).schema
         posted = frames.stored(vectors.usable.mapInArrow(post, schema), "snappy")
         postings = posted.select("vec_id", "vector", F.explode("lists").alias("list"))
-        counted = postings.groupBy("list").count().toArrow()
-        sizes = np.bincount(counted["list"].to_numpy(), counted["count"].to_numpy(), len(means)).astype(np.int64)
-        return cls(vectors, graph, postings, arrays.offsets_of(sizes), shard_size, seed)
+        return cls(vectors, graph, postings, _list_offsets(postings, len(means)), shard_size, seed)
 
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -85,6 +83,43 @@ class PostingIndex:
         them all, and an empty index gives no rows. `ratio` defaults to `calibrated_ratio`.
         """
         ratio = self.calibrated_ratio(k) if ratio is None else ratio
+        return self._contenders(k)._search(queries, k, ratio)
+
+    def exact_sample(self, k: int = 10, n_queries: int = 256) -> DataFrame:
+        """The true result, by brute force over all vectors, for at most `n_queries` of them as queries."""
+        return self._exact(*self.vectors.sample(n_queries, self.seed + 1), k)
+
+    def calibrated_ratio(self, k: int = 10, target_recall: float = 0.97, n_queries: int = 256) -> float:
+        """The least ratio at which the queries of `exact_sample` probe that share of their true neighbours."""
+        query_ids, points = self.vectors.sample(n_queries, self.seed + 1)
+        truth = frames.lookup(self._exact(query_ids, points, k).select("query_id", "vec_id"))
+        homes = self.postings.join(truth, "vec_id").select("query_id", "vec_id", "list").toArrow()
+        if not len(homes):
+            return 1.0
+        squared = np.vstack([part for _, part in centroids.squared_distances(points, self.graph.value.centroids)])
+        distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
+        ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
+        needed = [ratios[query][home] for query, home in zip(homes["query_id"].to_numpy(), homes["list"].to_numpy())]
+        neighbours = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"])
+        least = neighbours.aggregate([("ratio", "min")])
+        return float(np.quantile(least["ratio_min"], target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
+
+    def _contenders(self, k: int) -> PostingIndex:
+        """The index without the copies of a vector that cannot be among the `k` nearest of any query.
+
+        Equal vectors tie, so only their k + 1 smallest ids can win, of which one may be the query's own. Thus
+        a flood of copies adds nothing to a search. Spark applies the limit in each task before the shuffle.
+        """
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("beaten_from"))
+        copies = self.vectors.usable.select(vector_digest().alias("digest"), F.col("vec_id").alias("beaten_from"))
+        floods = frames.lookup(copies.withColumn("place", place).where(F.col("place") == k + 2))
+        if floods.isEmpty():
+            return self
+        is_beaten = (vector_digest() == F.col("digest")) & (F.col("vec_id") >= F.col("beaten_from"))
+        postings = self.postings.join(floods, is_beaten, "anti")
+        return replace(self, postings=postings, list_offsets=_list_offsets(postings, len(self.list_offsets) - 1))
+
+    def _search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
         probes = frames.stored(self._probes(queries, k, ratio), "snappy")
         # Only shards that are probed move, once for each block of the queries that want them.
         demand = frames.lookup(probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")))
@@ -108,25 +143,6 @@ class PostingIndex:
         together = [frames.dealt_out(side, "shard", "block").groupBy("shard", "block") for side in (probes, shards)]
         return _ranked(together[0].cogroup(together[1]).applyInArrow(scan, _PAIRS_SCHEMA).distinct(), k)
 
-    def exact_sample(self, k: int = 10, n_queries: int = 256) -> DataFrame:
-        """The true result, by brute force over all vectors, for at most `n_queries` of them as queries."""
-        return self._exact(*self.vectors.sample(n_queries, self.seed + 1), k)
-
-    def calibrated_ratio(self, k: int = 10, target_recall: float = 0.97, n_queries: int = 256) -> float:
-        """The least ratio at which the queries of `exact_sample` probe that share of their true neighbours."""
-        query_ids, points = self.vectors.sample(n_queries, self.seed + 1)
-        truth = frames.lookup(self._exact(query_ids, points, k).select("query_id", "vec_id"))
-        homes = self.postings.join(truth, "vec_id").select("query_id", "vec_id", "list").toArrow()
-        if not len(homes):
-            return 1.0
-        squared = np.vstack([part for _, part in centroids.squared_distances(points, self.graph.value.centroids)])
-        distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
-        ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
-        needed = [ratios[query][home] for query, home in zip(homes["query_id"].to_numpy(), homes["list"].to_numpy())]
-        neighbours = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"])
-        least = neighbours.aggregate([("ratio", "min")])
-        return float(np.quantile(least["ratio_min"], target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
-
     def _exact(self, query_ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _best([], k)
@@ -171,6 +187,13 @@ def recall(found: DataFrame, truth: DataFrame) -> float | None:
     return hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
+def _list_offsets(postings: DataFrame, n_lists: int) -> np.ndarray:
+    """Where each list starts when all are laid end to end, followed by their total length."""
+    counted = postings.groupBy("list").count().toArrow()
+    sizes = np.bincount(counted["list"].to_numpy(), counted["count"].to_numpy(), n_lists)
+    return arrays.offsets_of(sizes.astype(np.int64))
+
+
 def _nearest(query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> list[pa.Table]:
     """The `k` nearest others of each point. Matrix products shortlist, with slack for their rounding."""
     if not len(points) or not len(others):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames
@@ -13,6 +13,11 @@ from wearwatch.llm import arrays, frames
 _OVERSAMPLING = 1.25
 
 
+def vector_digest() -> Column:
+    """96 bits that stand for a `vector` where equal ones must meet, so that it need not be shuffled."""
+    return F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
+
+
 @dataclass(frozen=True)
 class Vectors:
     """One stored row per `vec_id`, whose `vector` is null unless it is usable.
