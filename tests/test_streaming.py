@@ -227,6 +227,18 @@ def test_alerts(spark, answers, output, checkpoint, in_steps, expect):
     expect(alerts.read_alerts(spark, output), "stream_critical_alerts")
 
 
+def test_alerts_store_only_the_machines_of_each_batch_and_forget_none(spark, answers, output, checkpoint):
+    for batch in ({"a": 1, "b": 1, "c": 1}, {"a": 100}, {"a": 49, "b": 2}):
+        answers.deliver(message_rows(prediction(mid, rul) for mid, rul in batch.items()))
+        wait_for(alerts.start_alerts(answers.stream(), output, checkpoint, CATCH_UP))
+    assert rows_of(alerts.read_alerts(spark, output), "mid", "alert_no") == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
+    assert rows_of(spark.read.parquet(f"{output}/state/batch=1")) == [("a", False, 1)]
+
+    answers.deliver(message_rows([prediction("c", 1)]))
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        wait_for(alerts.start_alerts(answers.stream(), f"{output}-other", checkpoint, CATCH_UP))
+
+
 def test_sensor_hours(spark, sensors, output, checkpoint, in_steps, expect):
     in_steps(sensors, lambda: windows.start_sensor_hours(sensors.stream(), output, checkpoint, CATCH_UP), 1)
     expect(windows.read_sensor_hours(spark, output), "stream_sensor_windows")

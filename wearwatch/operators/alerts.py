@@ -31,6 +31,12 @@ def track_alerts(predictions: DataFrame, state: DataFrame | None = None) -> tupl
     )
 
 
+def latest_states(states: DataFrame) -> DataFrame:
+    """The last of each machine's states: alerts only count up, and after each the machine can only recover."""
+    latest = F.max(F.struct("alerts", (~F.col("critical")).alias("recovered")))
+    return states.groupBy("mid").agg((~latest["recovered"]).alias("critical"), latest["alerts"].alias("alerts"))
+
+
 def resolution_times(predictions: DataFrame) -> DataFrame:
     """For each alert: when its machine was normal again and how long that took; null while it is open."""
     raised_at, resolved_at = F.min("record_ts"), F.max(F.when(~F.col("critical"), F.col("record_ts")))

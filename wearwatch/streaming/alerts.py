@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.operators.alerts import ALERT_SCHEMA, ALERT_STATE_SCHEMA, track_alerts
+from wearwatch.operators.alerts import ALERT_SCHEMA, ALERT_STATE_SCHEMA, latest_states, track_alerts
 from wearwatch.operators.messages import decode_predictions
-from wearwatch.sources.tables import BatchTable, SnapshotTable
+from wearwatch.schema import ENVELOPE
+from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import BatchTable
 from wearwatch.streaming.running import LIVE, Trigger, start_batches
 
 
@@ -15,18 +17,23 @@ def start_alerts(messages: DataFrame, output: str, checkpoint: str, trigger: Tri
     """Append an alert whenever a machine turns critical after having been normal.
 
     The state is a table rather than a per-key state function, which would have to sort all of a
-    busy machine's backlog in one task. It is stored last, so a crash repeats the whole batch.
+    busy machine's backlog in one task. A batch orders and stores the states of its own machines only, and
+    starts from those of earlier batches, so it gives the same alerts if a crash repeats it.
     """
     spark = messages.sparkSession
-    alerts, state = _alert_table(spark, output), SnapshotTable(spark, f"{output}/state", ALERT_STATE_SCHEMA)
-
-    def advance(predictions: DataFrame, batch_id: int) -> None:
-        if not state.includes_batch(batch_id):
-            raised, following = track_alerts(predictions, state.read())
-            alerts.append(raised, batch_id)
-            state.replace(following, batch_id)
-
-    return start_batches(decode_predictions(messages), advance, state, checkpoint, trigger)
+    alerts = _alert_table(spark, output)
+    states = BatchTable(spark, f"{output}/state", ALERT_STATE_SCHEMA, "mid", latest_states, widest=None)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if states.next_batch() not in (batch_id, batch_id + 1):
+            raise RuntimeError(f"{states.path} is out of step with the checkpoint; the two must be kept together")
+        predictions = materialize(batch.select("mid", *ENVELOPE, "rul", "status"))
+        known = latest_states(states.read_before(batch_id).join(predictions.select("mid").distinct(), "mid", "semi"))
+        raised, following = track_alerts(predictions, known)
+        alerts.append(raised, batch_id)
+        states.append(following, batch_id)
+
+    return start_batches(decode_predictions(messages), advance, states, checkpoint, trigger)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
