@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from wearwatch.sources import tables
+from wearwatch.sources import files, tables
 from wearwatch.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
 from wearwatch.sources.tables import BatchTable, SnapshotTable, stored_versions
 
@@ -27,6 +27,16 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.replace(table.read().selectExpr("id + 1 AS id"))) == [(1,)]
 
 
+def test_the_loser_of_a_race_for_one_version_fails_and_leaves_nothing(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(1), version=0)
+    before = sorted(tmp_path.rglob("*"))
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="another job"):
+        patch.setattr(files, "exists", lambda spark, path: False)
+        table.replace(spark.range(5), version=0)
+    assert sorted(tmp_path.rglob("*")) == before and rows_of(table.read()) == [(0,)]
+
+
 @pytest.fixture
 def clock(monkeypatch):
     """The minutes that have passed for retention."""

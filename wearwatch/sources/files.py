@@ -87,10 +87,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder that this run has written a new name, which must be free."""
     system, location = _locate(spark, source)
     _, destination = _locate(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(f"{target} was written by another job in the meantime")
+    taken = FileExistsError(f"{target} was written by another job in the meantime")
+    if exists(spark, target):
+        raise taken
     if not system.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
+    # If another job's folder took the name just now, Hadoop has put ours inside it and reported success.
+    _, inside = _locate(spark, f"{target}/{location.getName()}")
+    if system.isDirectory(destination) and system.exists(inside):
+        system.rename(inside, location)
+        raise taken
 
 
 class OwnFolder:
