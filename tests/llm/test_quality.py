@@ -63,6 +63,15 @@ def test_junk_is_rejected_whether_it_is_rare_or_the_majority(spark, n_junk):
     assert len(accepted) >= 95 and max(accepted) < 100
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 100) if n % 4 else junk(n)) for n in range(200)])
+    model = fitted(docs, range(1, 200, 2))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    scores = rows_of(docs.select(model.score("text"), loaded.score("text").alias("again")))
+    assert loaded.prior == model.prior and len(set(scores)) > 1 and all(first == again for first, again in scores)
+
+
 def test_odd_rows_all_get_a_score(spark):
     docs = with_clashes(documents(spark, odd_rows()))
     model = fitted(docs, [5, 5, 6, None, 99])

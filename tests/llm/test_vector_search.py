@@ -8,6 +8,7 @@ from tests.llm.corpus import embeddings, odd_vectors, with_clashes
 from wearwatch.llm import queries, vector_search
 from wearwatch.llm.centroids import CentroidGraph, assign, balanced_centroids
 from wearwatch.llm.vector_search import PostingIndex, recall
+from wearwatch.sources.scratch import scratch_scope
 
 
 def clustered(count, seed=0):
@@ -83,6 +84,17 @@ def test_a_flood_of_equal_vectors_is_searched_exactly_through_its_smallest_ids(s
     assert found == [(q, rank, n) for q in range(600) for rank, n in enumerate(true_neighbours(points, q), 1)]
 
 
+def test_a_saved_index_outlives_its_scratch_tables(spark, tmp_path):
+    def some_results(index):
+        return rows_of(index.search(index.vectors.usable.where("vec_id % 20 = 0"), ratio=1.2))
+
+    with scratch_scope():
+        built = PostingIndex.build(embeddings(spark, enumerate(clustered(300).tolist())), list_size=20)
+        built.save(str(tmp_path))
+        expected = some_results(built)
+    assert len(expected) == 150 and some_results(PostingIndex.load(spark, str(tmp_path))) == expected
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     index = PostingIndex.build(with_clashes(embeddings(spark, odd_vectors())), list_size=1)
     found = rows_of(index.search(index.vectors.usable, ratio=1))

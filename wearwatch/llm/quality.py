@@ -12,16 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames, text_features
-from wearwatch.llm.positive_unlabelled import Scorer, estimate_prior, fit_contrast, fit_non_negative
+from wearwatch.llm.positive_unlabelled import Basis, Scorer, estimate_prior, fit_contrast, fit_non_negative
+from wearwatch.sources.tables import small_table
 
 ACCEPT_FROM = 0.5
 
 _SCORE_BINS = 1000
 _OVERSAMPLING = 1.25
+_MODEL_SCHEMA = "centre array<double>, spread array<double>, weights array<double>, prior double"
 
 
 def features_of(text: Column | str) -> Column:
@@ -60,6 +62,18 @@ class QualityModel:
         whole = (np.vstack(list(folds.values())) for folds in (positives, unlabelled))
         return cls(fit_non_negative(*whole, prior, seed), prior)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later crawls can be held to the same standard."""
+        parameters = (self.scorer.basis.centre, self.scorer.basis.spread, self.scorer.weights)
+        row = (*(values.tolist() for values in parameters), self.prior)
+        small_table(spark, [row], _MODEL_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A saved model, which gives the same scores."""
+        centre, spread, weights, prior = spark.read.parquet(path).first()
+        return cls(Scorer(Basis(np.array(centre), np.array(spread)), np.array(weights)), prior)
+
     def score_features(self, features: Column | str) -> Column:
         """The score of a text whose `features_of` are at hand."""
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, centroids, frames
@@ -27,6 +27,7 @@ _PAIRS_AT_ONCE = 2**14
 _RELATIVE_ERROR = 1e-10
 
 _PAIRS_SCHEMA = "query_id long, vec_id long, score double"
+_HEADER_SCHEMA = "centroids array<array<double>>, dimension int, count long, shard_size long, seed long"
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,23 @@ class PostingIndex:
         postings = posted.select("vec_id", "vector", F.explode("lists").alias("list"))
         return cls(vectors, graph, postings, _list_offsets(postings, len(means)), shard_size, seed)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its header comes last, so an interrupted one cannot be loaded."""
+        self.vectors.rows.write.parquet(f"{path}/vectors")
+        self.postings.write.parquet(f"{path}/postings")
+        settings = (self.vectors.dimension, self.vectors.count, self.shard_size, self.seed)
+        header = (self.graph.value.centroids.tolist(), *settings)
+        small_table(self.postings.sparkSession, [header], _HEADER_SCHEMA).write.parquet(f"{path}/header")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PostingIndex:
+        """A saved index, which any later application can search without fitting or posting again."""
+        means, dimension, count, shard_size, seed = spark.read.parquet(f"{path}/header").first()
+        vectors = Vectors(spark.read.parquet(f"{path}/vectors"), dimension, count)
+        graph = frames.shared(spark, centroids.CentroidGraph.of(np.array(means)))
+        postings = spark.read.parquet(f"{path}/postings")
+        return cls(vectors, graph, postings, _list_offsets(postings, len(means)), shard_size, seed)
+
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
