@@ -240,6 +240,11 @@ def test_weekly_time_in_band(check):
     check(fleet.weekly_time_in_band, [("a", MONDAY_BEFORE, 3, 0, 5), ("a", MONDAY, 2, 1, 0)], answered=answered)
 
 
+def test_a_week_in_which_no_time_was_spent_has_no_row(check):
+    answered = [(at(hours=45), prediction("a", 49)), (at(days=2), prediction("b", 49))]
+    check(fleet.weekly_time_in_band, [("a", MONDAY_BEFORE, 3, 0, 0)], answered=answered)
+
+
 def test_alert_resolution_times(check):
     answered = [(at(hours=hour), prediction("a", rul)) for hour, rul in enumerate([50, 49, 99, "NaN", 10, 100, 1])]
     expected = [("a", 1, at(hours=1), at(hours=5), 4), ("a", 2, at(hours=6), None, None)]
