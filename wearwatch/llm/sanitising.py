@@ -1,12 +1,12 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
-Masking an identifier is not enough if a word nearby still gives it away. The corpus says how strongly a term t
+Masking an identifier is not enough if another word still gives it away. The corpus says how strongly a term t
 reveals a protected entity c: by their pointwise mutual information, log p(c | t) / p(c). The entity itself
 holds -log p(c) bits. A term that discloses at least 1 / `strictness` of them is replaced by a broader term that
 does not, or else removed, throughout every document that mentions the entity. Other documents stay as they are.
 
-Probabilities are shares of all documents. A term co-occurs with an entity if it stands within a few words of
-it. Identical texts count once there, since a copied page is no further evidence.
+A term co-occurs with an entity if one text holds both, however far apart. All counts and probabilities are over
+distinct texts, since a copied page is no further evidence, either for a disclosure or against it.
 """
 
 from __future__ import annotations
@@ -42,16 +42,15 @@ _SPANS = "array<struct<kind: string, start: long, `end`: long>>"
 class Sanitiser:
     """Masks identifiers and `protected` phrases, and the terms that would reveal them.
 
-    A term is a word in lower case without surrounding punctuation. It must stand within `reach` words of an
-    entity in at least `min_support` different texts. `broader` maps terms to more general
-    ones; a number is generalised by blurring its last digits.
+    A term is a word outside the masked spans, in lower case and without surrounding punctuation. It must share at
+    least `min_support` different texts with an entity. `broader` maps terms to more general ones; a number is
+    generalised by blurring its last digits.
 
     A null text has no spans and stays null. Rows are treated alike whatever their id, repeated rows get equal
     results, and an empty table gives no rows.
     """
 
     strictness: float = 1.05
-    reach: int = 10
     min_support: int = 2
     protected: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -62,13 +61,8 @@ class Sanitiser:
         The kinds are those of `identifiers`, `entity` for protected phrases and `term` for revealing terms.
         """
         rows = frames.boxed(docs, spans=_each(self._mentions, _SPANS, "text"))
-        marked = frames.stored(rows.where(F.size("spans") > 0).withColumn("key", F.monotonically_increasing_id()))
-        contexts = _each(self._contexts, "array<struct<entity: string, terms: array<string>>>", "row.text")
-        mentions = frames.stored(marked.select("key", F.xxhash64("row.text").alias("text_hash"), F.inline(contexts)))
-        revealing = frames.lookup(self._disclosures(docs, mentions).select("entity", "term"))
-        held = marked.select("key", F.explode(_each(self._terms, "array<string>", "row.text")).alias("term"))
-        exposed = held.join(revealing, "term").join(mentions, ["key", "entity"], "semi")
-        risky = exposed.groupBy("key").agg(F.collect_set("term").alias("risky"))
+        marked = frames.stored(rows.where(F.size("spans") > 0).withColumn("key", F.xxhash64("row.text")))
+        risky = self._disclosures(docs, marked).groupBy("key").agg(F.collect_set("term").alias("risky"))
 
         rewritten = _each(self._rewrite, f"spans {_SPANS}, clean string", "row.text", "risky").alias("result")
         changed = marked.join(frames.lookup(risky), "key", "left").select("row", rewritten).select("row", "result.*")
@@ -78,32 +72,48 @@ class Sanitiser:
         """The rows with all their columns, and `text` sanitised."""
         return self.sanitise(docs).select(F.col("row").withField("text", F.col("clean")).alias("row")).select("row.*")
 
-    def _disclosures(self, docs: DataFrame, mentions: DataFrame) -> DataFrame:
-        """The pairs of `entity` and `term` that reach the threshold."""
+    def _disclosures(self, docs: DataFrame, marked: DataFrame) -> DataFrame:
+        """Each text's `key` with every `term` in it that reaches the threshold for one of its entities."""
+        texts, n_texts = _distinct_texts(docs)
+        p_entity = F.col("with_entity") / max(n_texts, 1)
+        # A term in more texts than this misses the threshold even if it is in every text of the entity.
+        ceiling = F.ceil(F.pow(p_entity, 1 / self.strictness) * n_texts)
+        mentions = frames.stored(self._supported_mentions(marked).withColumn("ceiling", ceiling))
+        highest = mentions.agg(F.max("ceiling")).first()[0] or 0
 
-        def evidence(rows: DataFrame, *group: str) -> DataFrame:
-            documents, support = F.count_distinct("key"), F.count_distinct("text_hash")
-            counted = rows.groupBy(*group).agg(documents.alias("documents"), support.alias("support"))
-            return counted.where(F.col("support") >= self.min_support)
-
-        entities = frames.lookup(evidence(mentions, "entity").select("entity", F.col("documents").alias("with_entity")))
-        near = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
-        pairs = frames.stored(evidence(near, "entity", "with_entity", "term"))
-        partial = docs.select("text").mapInArrow(self._count_terms, "term string, with_term long")
+        partial = texts.mapInArrow(self._count_terms, "term string, with_term long")
         terms = partial.groupBy("term").agg(F.sum("with_term").alias("with_term"))
-        terms = frames.stored(terms.where(F.col("with_term") > self.min_support))
+        terms = frames.lookup(terms.where(F.col("with_term").between(self.min_support, highest)))
+
+        ceilings = frames.lookup(mentions.groupBy("key").agg(F.max("ceiling").alias("ceiling")))
+        evidence = frames.dealt_out(marked.select("key", "row.text").join(ceilings, "key").distinct(), "key")
+        held = evidence.select("key", "ceiling", F.explode(_each(self._terms, "array<string>", "text")).alias("term"))
+        is_rare_enough = F.col("with_term") <= F.col("ceiling")
+        held = held.join(terms, "term").where(is_rare_enough).drop("ceiling")
+        together = frames.stored(held.join(mentions, "key").where(is_rare_enough).drop("ceiling"))
 
-        p_entity = F.col("with_entity") / max(docs.count(), 1)
-        # A term that is too rare to be listed occurs nowhere else.
-        elsewhere = F.greatest(F.col("with_term") - F.col("documents"), F.lit(0))
-        disclosure = F.log2(F.col("support") / (F.col("support") + elsewhere) / p_entity)
+        pairs = together.groupBy("entity", "with_entity", "term", "with_term").agg(F.count("*").alias("support"))
+        disclosure = F.log2(F.col("support") / F.col("with_term") / p_entity)
         threshold = F.log2(1 / p_entity) / self.strictness
-        return pairs.join(terms, "term", "left").where((disclosure > 0) & (disclosure >= threshold))
+        revealing = pairs.where((F.col("support") >= self.min_support) & (disclosure > 0) & (disclosure >= threshold))
+        return together.join(frames.lookup(revealing.select("entity", "term")), ["entity", "term"], "semi")
+
+    def _supported_mentions(self, marked: DataFrame) -> DataFrame:
+        """Each text's `key` with every `entity` in it that is in enough texts, namely `with_entity`.
+
+        Entities that are in exactly the same texts are revealed by the same terms, so one stands for them all.
+        Thus two editions of a directory do not pair every address with every name.
+        """
+        entity = F.explode(_each(self._entities, "array<string>", "row.text")).alias("entity")
+        mentions = frames.stored(marked.select("key", entity).distinct())
+        counted = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("key").alias("texts"))
+        alike = counted.where(F.col("with_entity") >= self.min_support).groupBy("with_entity", "texts")
+        return mentions.join(frames.lookup(alike.agg(F.min("entity").alias("entity")).drop("texts")), "entity")
 
     def _count_terms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In how many documents of each batch a term, or a narrower one, occurs."""
+        """In how many texts of each batch a term, or a narrower one, occurs."""
         for batch in arrays.sized_batches(batches, "text", _BATCH_BYTES):
-            split = words.Words.of(batch["text"])
+            split = words.Words.of(pa.array([self._outside(text.as_py() or "") for text in batch["text"]], pa.string()))
             chains = pa.array(map(self._chain, split.vocabulary.to_numpy(False)), pa.list_(pa.string()))
             terms, firsts = chains.flatten().dictionary_encode(), chains.offsets.to_numpy()
             lengths = np.diff(firsts)[split.codes]
@@ -130,20 +140,15 @@ class Sanitiser:
         named = self._phrases.finditer(text or "") if self.protected else ()
         return _by_start([*identifiers.find(text or ""), *(Span("entity", *match.span()) for match in named)])
 
-    def _terms(self, text: str) -> list[str]:
-        outside = {word for gap in _gaps(text, self._mentions(text)) for word in _WORD.findall(text, *gap)}
-        return sorted({term for word in outside for term in self._chain(word)})
+    def _entities(self, text: str) -> list[str]:
+        return sorted({identifiers.entity(text, span) for span in self._mentions(text)})
 
-    def _contexts(self, text: str) -> list[tuple[str, list[str]]]:
-        """Each mention's entity, and the distinct terms around it in order."""
-        mentions = self._mentions(text)
-        gaps = [_WORD.findall(text, *gap) for gap in _gaps(text, mentions)]
-        outside, contexts = [word for gap in gaps for word in gap], []
-        for span, place in zip(mentions, np.cumsum([len(gap) for gap in gaps])):
-            around = outside[max(place - self.reach, 0) : place + self.reach]
-            terms = dict.fromkeys(term for word in around for term in self._chain(word))
-            contexts.append((identifiers.entity(text, span), list(terms)))
-        return contexts
+    def _outside(self, text: str) -> str:
+        """The text with a space in place of each mention."""
+        return " ".join(text[start:end] for start, end in _gaps(text, self._mentions(text)))
+
+    def _terms(self, text: str) -> list[str]:
+        return sorted({term for word in set(_WORD.findall(self._outside(text))) for term in self._chain(word)})
 
     def _rewrite(self, text: str, risky: list[str] | None) -> tuple[list[Span], str]:
         mentions = self._mentions(text)
@@ -168,6 +173,15 @@ class Sanitiser:
                     yield Span("term", start, start + len(word[0].strip(_PUNCTUATION))), [*chain, REMOVED][safe]
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every `text` once, and their number. Copies are found by hash, so that only they need to meet."""
+    texts = docs.select("text", F.xxhash64("text").alias("key"))
+    counted = frames.stored(texts.groupBy("key").count())
+    copied = frames.lookup(counted.where(F.col("count") > 1).select("key"))
+    once = texts.join(copied, "key", "anti").unionByName(texts.join(copied, "key", "semi").distinct())
+    return once.select("text"), counted.count()
+
+
 def _by_start(spans: Iterable[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
