@@ -78,10 +78,10 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def odd_vectors() -> list[tuple]:
-    """Only the ids 1 to 4 have usable vectors; 1 and 2 are equal, and 3 is parallel to them."""
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0], [3.0, 4.0, 0.0]]
+    """Only the ids 1 to 4 can be compared: 1 and 2 are equal, and 3 is parallel to them. 16 is alone in its length."""
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0]]
     usable = [(1, [3.0, 4.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [6.0, 8.0]), (4, None), (4, [-3.0, 4.0])]
-    return [*usable, (None, [3.0, 4.0]), *enumerate(unusable, start=10)]
+    return [*usable, (None, [3.0, 4.0]), *enumerate(unusable, start=10), (16, [3.0, 4.0, 0.0])]
 
 
 def token_bytes(text: str | None, *end: int) -> bytes:

@@ -78,6 +78,17 @@ def test_odd_vectors_link_with_nothing(spark):
     assert rows_of(found) == sorted([(n, 4, 1, n == 1) for n in (1, 2, 3, 5, 6)] + alone)
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    dice, rows, expected = np.random.default_rng(4), [], []
+    for first, (dimension, count) in enumerate([(24, 30), (3, 12), (2, 12)]):
+        base = dice.standard_normal((count, dimension))
+        points = np.vstack([base, base[:2], base[:6] + dice.standard_normal((6, dimension)) / 50])
+        ids = list(range(first, 3 * len(points), 3))
+        rows += zip(ids, points.tolist())
+        expected += brute_force(ids, points)
+    assert rows_of(near_duplicate_vectors(embeddings(spark, rows), block_size=3)) == sorted(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
 

@@ -95,6 +95,19 @@ def test_a_saved_index_outlives_its_scratch_tables(spark, tmp_path):
     assert len(expected) == 150 and some_results(PostingIndex.load(spark, str(tmp_path))) == expected
 
 
+def test_vectors_of_every_length_are_indexed_saved_and_searched(spark, tmp_path):
+    groups = {0: clustered(300), 1_000: clustered(120, 1)[:, :3], 2_000: np.hstack([clustered(15, 2)] * 2)}
+    rows = [row for first, points in groups.items() for row in enumerate(points.tolist(), first)]
+    PostingIndex.build(embeddings(spark, rows), list_size=20, shard_size=100).save(str(tmp_path))
+    index = PostingIndex.load(spark, str(tmp_path))
+    found = index.search(embeddings(spark, [*rows, (3_000, [1.0])]).withColumnRenamed("embedding", "vector"))
+    assert found.count() == 10 * len(rows)
+    for first, points in groups.items():
+        own = found.where(found.query_id.between(first, first + 999))
+        own = own.withColumns({name: own[name] - first for name in ("query_id", "vec_id")})
+        assert measured_recall(own, points, range(len(points))) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     index = PostingIndex.build(with_clashes(embeddings(spark, odd_vectors())), list_size=1)
     found = rows_of(index.search(index.vectors.usable, ratio=1))

@@ -9,7 +9,7 @@ Only keys are shuffled at first; vectors follow just to the buckets that they sh
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames, tiles
 from wearwatch.llm.components import connected_components, smallest_reachable
-from wearwatch.llm.vectors import Vectors, vector_digest
+from wearwatch.llm.vectors import Vectors, by_dimension, rows_by_dimension, vector_digest
 
 _MAX_BITS = 44
 _SPARE_BITS = 5
@@ -36,17 +36,20 @@ def near_duplicate_vectors(
     links reach) and `kept` (it is that id). No link is false. A pair exactly at the threshold is missed
     with probability `miss_rate`, closer ones far less often, and equal vectors never.
 
-    Unusable vectors link with nothing; `Vectors` says which those are and how null and repeated ids are
-    treated. An empty table gives no rows.
+    A vector links only with others of its length, and an unusable one with nothing; `Vectors` says which
+    those are and how null and repeated ids are treated. An empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     vectors = Vectors.of(embeddings)
     distinct = vectors.usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = frames.stored(distinct.withColumn("digest", vector_digest()), "snappy")
-    hashing = SignHash.tuned(vectors.dimension, vectors.count, threshold, miss_rate, seed)
-    members = _tile_members(distinct, hashing, block_size).join(distinct, "node")
-    found = frames.stored(_verified(tiles.gathered(members, "copies", "vector"), hashing, threshold))
+    hashings = {
+        dimension: SignHash.tuned(dimension, count, threshold, miss_rate, seed)
+        for dimension, count in vectors.counts.items()
+    }
+    members = _tile_members(distinct, hashings, block_size).join(distinct, "node")
+    found = frames.stored(_verified(tiles.gathered(members, "copies", "vector"), hashings, threshold))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
@@ -106,10 +109,10 @@ def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
 
 
-def _tile_members(distinct: DataFrame, hashing: SignHash, block_size: int) -> DataFrame:
+def _tile_members(distinct: DataFrame, hashings: Mapping[int, SignHash], block_size: int) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            points = _points(batch["vector"])
+        for dimension, batch in by_dimension(batches):
+            points, hashing = _points(batch["vector"]), hashings[dimension]
             buckets = np.column_stack([hashing.buckets(points, table) for table in range(hashing.tables)])
             yield pa.record_batch([batch["node"], arrays.to_lists(buckets)], ["node", "buckets"])
 
@@ -121,15 +124,15 @@ def _tile_members(distinct: DataFrame, hashing: SignHash, block_size: int) -> Da
     return tiles.across_blocks(members, blocks)
 
 
-def _verified(members: DataFrame, hashing: SignHash, threshold: float) -> DataFrame:
+def _verified(members: DataFrame, hashings: Mapping[int, SignHash], threshold: float) -> DataFrame:
     """Rows of a `node`, a number of its `links`, and a `root` that it reaches through them.
 
     A pair counts only in the first table in which it meets, so the numbers add up exactly.
     """
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, sides in tiles.read_tiles(batches):
-            points = _points(table["vector"])
+        for dimension, table, sides in _tiles_by_dimension(batches):
+            points, hashing = _points(table["vector"]), hashings[dimension]
             nodes, copies, buckets = (table[name].to_numpy() for name in ("node", "copies", "bucket"))
             for left, right in _close_pairs(points, sides, threshold):
                 is_first = hashing.meet_first(points, left, right, buckets[left])
@@ -142,6 +145,16 @@ def _verified(members: DataFrame, hashing: SignHash, threshold: float) -> DataFr
     return members.mapInArrow(verify, "node long, links long, root long")
 
 
+def _tiles_by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table, list[tuple[slice, slice]]]]:
+    """Tiles narrowed to one dimension at a time, since vectors of different lengths can share a bucket by chance."""
+    for table, sides in tiles.read_tiles(batches):
+        bounds = [(left.start, left.stop, right.start, right.stop) for left, right in sides]
+        for dimension, rows in rows_by_dimension(table["vector"]):
+            narrowed = np.searchsorted(rows, bounds).tolist()
+            occupied = [(slice(a, b), slice(c, d)) for a, b, c, d in narrowed if a < b and c < d]
+            yield dimension, table.take(rows), occupied
+
+
 def _close_pairs(
     points: np.ndarray, sides: list[tuple[slice, slice]], threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -5,11 +5,13 @@ nearest list, and to several if it lies near a boundary. A query walks the graph
 that are within a ratio of its nearest. That ratio is calibrated against brute force, because data without
 clusters need far more probes than clustered data. Lists are laid end to end and cut into shards of equal
 size, so a crowded list simply spans several shards, all of which are searched.
+
+Vectors of each length have their own centroids, lists and ratio, and answer the queries of that length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, centroids, frames
-from wearwatch.llm.vectors import Vectors, vector_digest
+from wearwatch.llm.vectors import Vectors, by_dimension, vector_digest
 from wearwatch.sources.tables import small_table
 
 _QUERIES_PER_BLOCK = 20_000
@@ -35,7 +37,7 @@ class PostingIndex:
     """An index of all usable vectors of a table; `Vectors` says which those are and how ids are treated."""
 
     vectors: Vectors
-    graph: Broadcast
+    graphs: Broadcast
     postings: DataFrame
     list_offsets: np.ndarray
     shard_size: int
@@ -55,72 +57,92 @@ class PostingIndex:
     ) -> PostingIndex:
         """Fit one centroid per `list_size` vectors, up to `max_lists`, on at most `sample_size` of them.
 
-        Beyond that the lists grow longer; no vector is left out. See `centroids.assign` for the replicas.
+        Beyond that the lists grow longer; no vector is left out. Dimensions share both bounds by their numbers
+        of vectors, rounded up. See `centroids.assign` for the replicas.
         """
         spark = embeddings.sparkSession
         vectors = Vectors.of(embeddings)
-        sample = vectors.sample(sample_size, seed)[1]
-        sample = sample if len(sample) else np.zeros((1, max(vectors.dimension, 1)))
-        n_lists = min(frames.parts(vectors.count, list_size), max_lists, len(sample))
-        means = centroids.balanced_centroids(sample, n_lists, seed)
-        graph = frames.shared(spark, centroids.CentroidGraph.of(means))
+        total = sum(vectors.counts.values())
+        sizes = {dimension: frames.parts(sample_size * count, total) for dimension, count in vectors.counts.items()}
+        samples, fitted = vectors.samples(sizes, seed), {}
+        for dimension, count in vectors.counts.items():
+            sample = samples[dimension][1] if dimension in samples else np.zeros((1, dimension))
+            n_lists = min(frames.parts(count, list_size), frames.parts(max_lists * count, total), len(sample))
+            fitted[dimension] = centroids.CentroidGraph.of(centroids.balanced_centroids(sample, n_lists, seed))
+        graphs, (first_lists, n_lists) = frames.shared(spark, fitted), _list_numbers(fitted)
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            for dimension, batch in by_dimension(batches):
                 points = arrays.to_matrix(batch["vector"])
-                rows, lists = centroids.assign(points, graph.value.centroids, replicas, closure)
+                rows, lists = centroids.assign(points, graphs.value[dimension].centroids, replicas, closure)
+                lists += first_lists[dimension]
                 yield batch.append_column("lists", pa.ListArray.from_arrays(arrays.run_offsets(rows), lists))
 
         schema = vectors.usable.withColumn("lists", F.lit(None).cast("array<long>")).schema
         posted = frames.stored(vectors.usable.mapInArrow(post, schema), "snappy")
         postings = posted.select("vec_id", "vector", F.explode("lists").alias("list"))
-        return cls(vectors, graph, postings, _list_offsets(postings, len(means)), shard_size, seed)
+        return cls(vectors, graphs, postings, _list_offsets(postings, n_lists), shard_size, seed)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. Its header comes last, so an interrupted one cannot be loaded."""
         self.vectors.rows.write.parquet(f"{path}/vectors")
         self.postings.write.parquet(f"{path}/postings")
-        settings = (self.vectors.dimension, self.vectors.count, self.shard_size, self.seed)
-        header = (self.graph.value.centroids.tolist(), *settings)
-        small_table(self.postings.sparkSession, [header], _HEADER_SCHEMA).write.parquet(f"{path}/header")
+        graphs, counts = self.graphs.value, self.vectors.counts
+        spaces = [(graphs[dimension].centroids.tolist(), dimension, count) for dimension, count in counts.items()]
+        header = [(*space, self.shard_size, self.seed) for space in spaces or [([], 0, 0)]]
+        small_table(self.postings.sparkSession, header, _HEADER_SCHEMA).coalesce(1).write.parquet(f"{path}/header")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PostingIndex:
         """A saved index, which any later application can search without fitting or posting again."""
-        means, dimension, count, shard_size, seed = spark.read.parquet(f"{path}/header").first()
-        vectors = Vectors(spark.read.parquet(f"{path}/vectors"), dimension, count)
-        graph = frames.shared(spark, centroids.CentroidGraph.of(np.array(means)))
+        header, counts, fitted = spark.read.parquet(f"{path}/header").collect(), {}, {}
+        for means, dimension, count, *_ in header:
+            if count:
+                counts[dimension], fitted[dimension] = count, centroids.CentroidGraph.of(np.array(means))
+        vectors = Vectors(spark.read.parquet(f"{path}/vectors"), counts)
         postings = spark.read.parquet(f"{path}/postings")
-        return cls(vectors, graph, postings, _list_offsets(postings, len(means)), shard_size, seed)
+        list_offsets = _list_offsets(postings, _list_numbers(fitted)[1])
+        return cls(vectors, frames.shared(spark, fitted), postings, list_offsets, header[0].shard_size, header[0].seed)
 
-    def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, ratio: float | Mapping[int, float] | None = None) -> DataFrame:
         """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         Queries are rows like those of `vectors.usable`, and never find their own id. The score is the exact
-        distance in double precision; ties go to the smaller id. With fewer than `k` candidates a query gets
-        them all, and an empty index gives no rows. `ratio` defaults to `calibrated_ratio`.
+        distance in double precision; ties go to the smaller id. With fewer than `k` candidates of its length a
+        query gets them all, and an empty index gives no rows. `ratio` is one number or one for each dimension,
+        and defaults to `calibrated_ratio`.
         """
         ratio = self.calibrated_ratio(k) if ratio is None else ratio
-        return self._contenders(k)._search(queries, k, ratio)
+        ratios = ratio if isinstance(ratio, Mapping) else dict.fromkeys(self.vectors.counts, ratio)
+        return self._contenders(k)._search(queries, k, ratios)
 
     def exact_sample(self, k: int = 10, n_queries: int = 256) -> DataFrame:
-        """The true result, by brute force over all vectors, for at most `n_queries` of them as queries."""
-        return self._exact(*self.vectors.sample(n_queries, self.seed + 1), k)
+        """The true result, by brute force over all vectors, for at most `n_queries` of each dimension as queries."""
+        return self._exact(self._sampled_queries(n_queries), k)
 
-    def calibrated_ratio(self, k: int = 10, target_recall: float = 0.97, n_queries: int = 256) -> float:
-        """The least ratio at which the queries of `exact_sample` probe that share of their true neighbours."""
-        query_ids, points = self.vectors.sample(n_queries, self.seed + 1)
-        truth = frames.lookup(self._exact(query_ids, points, k).select("query_id", "vec_id"))
+    def calibrated_ratio(self, k: int = 10, target_recall: float = 0.97, n_queries: int = 256) -> dict[int, float]:
+        """By dimension, the least ratio at which the queries of `exact_sample` probe that share of their neighbours."""
+        samples = self._sampled_queries(n_queries)
+        truth = frames.lookup(self._exact(samples, k).select("query_id", "vec_id"))
         homes = self.postings.join(truth, "vec_id").select("query_id", "vec_id", "list").toArrow()
-        if not len(homes):
-            return 1.0
-        squared = np.vstack([part for _, part in centroids.squared_distances(points, self.graph.value.centroids)])
-        distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
-        ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
-        needed = [ratios[query][home] for query, home in zip(homes["query_id"].to_numpy(), homes["list"].to_numpy())]
-        neighbours = homes.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"])
-        least = neighbours.aggregate([("ratio", "min")])
-        return float(np.quantile(least["ratio_min"], target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
+        graphs, calibrated = self.graphs.value, dict.fromkeys(self.vectors.counts, 1.0)
+        first_lists, _ = _list_numbers(graphs)
+        for dimension, (query_ids, points) in samples.items():
+            own = homes.filter(np.isin(homes["query_id"].to_numpy(), query_ids))
+            if not len(own):
+                continue
+            squared = np.vstack([part for _, part in centroids.squared_distances(points, graphs[dimension].centroids)])
+            distances = np.sqrt(np.maximum(squared, np.finfo(np.float32).tiny))
+            ratios = dict(zip(query_ids, distances / distances.min(axis=1, keepdims=True)))
+            lists = own["list"].to_numpy() - first_lists[dimension]
+            needed = [ratios[query][home] for query, home in zip(own["query_id"].to_numpy(), lists)]
+            neighbours = own.append_column("ratio", pa.array(needed)).group_by(["query_id", "vec_id"])
+            least = neighbours.aggregate([("ratio", "min")])["ratio_min"]
+            calibrated[dimension] = float(np.quantile(least, target_recall, method="higher")) * (1 + _RELATIVE_ERROR)
+        return calibrated
+
+    def _sampled_queries(self, n_queries: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        return self.vectors.samples(dict.fromkeys(self.vectors.counts, n_queries), self.seed + 1)
 
     def _contenders(self, k: int) -> PostingIndex:
         """The index without the copies of a vector that cannot be among the `k` nearest of any query.
@@ -137,8 +159,8 @@ class PostingIndex:
         postings = self.postings.join(floods, is_beaten, "anti")
         return replace(self, postings=postings, list_offsets=_list_offsets(postings, len(self.list_offsets) - 1))
 
-    def _search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-        probes = frames.stored(self._probes(queries, k, ratio), "snappy")
+    def _search(self, queries: DataFrame, k: int, ratios: Mapping[int, float]) -> DataFrame:
+        probes = frames.stored(self._probes(queries, k, ratios), "snappy")
         # Only shards that are probed move, once for each block of the queries that want them.
         demand = frames.lookup(probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")))
         probes = probes.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
@@ -146,6 +168,10 @@ class PostingIndex:
         shards = self._shards().join(demand, "shard").withColumn("block", every_block).drop("blocks")
 
         def scan(probing: pa.Table, posted: pa.Table) -> pa.Table:
+            asking, held = dict(by_dimension([probing])), dict(by_dimension([posted]))
+            return _best([scan_lists(asking[dimension], held[dimension]) for dimension in asking.keys() & held], k)
+
+        def scan_lists(probing: pa.Table, posted: pa.Table) -> pa.Table:
             query_ids, points = probing["vec_id"].to_numpy(), arrays.to_matrix(probing["vector"])
             ids, others = posted["vec_id"].to_numpy(), arrays.to_matrix(posted["vector"])
             wanted, lists = probing["lists"].combine_chunks(), posted["list"].to_numpy()
@@ -161,12 +187,13 @@ class PostingIndex:
         together = [frames.dealt_out(side, "shard", "block").groupBy("shard", "block") for side in (probes, shards)]
         return _ranked(together[0].cogroup(together[1]).applyInArrow(scan, _PAIRS_SCHEMA).distinct(), k)
 
-    def _exact(self, query_ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
+    def _exact(self, samples: Mapping[int, tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _best([], k)
-            for batch in filter(len, batches):
-                found = _nearest(query_ids, points, batch["vec_id"].to_numpy(), arrays.to_matrix(batch["vector"]), k)
-                best = _best([best, *found], k)
+            for dimension, batch in by_dimension(batches):
+                if dimension in samples:
+                    ids, others = batch["vec_id"].to_numpy(), arrays.to_matrix(batch["vector"])
+                    best = _best([best, *_nearest(*samples[dimension], ids, others, k)], k)
             yield from best.to_batches()
 
         return _ranked(self.vectors.usable.mapInArrow(scan, _PAIRS_SCHEMA), k)
@@ -179,16 +206,20 @@ class PostingIndex:
         shard = F.floor(place / self.shard_size).alias("shard")
         return self.postings.join(layout, "list").select(shard, "list", "vec_id", "vector")
 
-    def _probes(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+    def _probes(self, queries: DataFrame, k: int, ratios: Mapping[int, float]) -> DataFrame:
         """Each query once for every `shard` that it must visit, with the `lists` that it wants there."""
-        graph, is_ample = self.graph, np.diff(self.list_offsets) > k
+        graphs, is_ample = self.graphs, np.diff(self.list_offsets) > k
+        first_lists, _ = _list_numbers(graphs.value)
         first_shards = self.list_offsets[:-1] // self.shard_size
         shard_counts = (self.list_offsets[1:] - 1) // self.shard_size - first_shards + 1
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            for dimension, batch in by_dimension(batches):
+                if dimension not in first_lists:
+                    continue
+                graph, first = graphs.value[dimension], first_lists[dimension]
                 for row, query in enumerate(arrays.to_matrix(batch["vector"])):
-                    lists = np.sort(graph.value.lists_near(query, ratio, is_ample))
+                    lists = first + np.sort(graph.lists_near(query, ratios[dimension], is_ample[first:]))
                     shards = arrays.ranges(first_shards[lists], shard_counts[lists])
                     visits = arrays.run_offsets(shards)
                     wanted = pa.ListArray.from_arrays(visits.astype("i4"), np.repeat(lists, shard_counts[lists]))
@@ -205,6 +236,15 @@ def recall(found: DataFrame, truth: DataFrame) -> float | None:
     return hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
+def _list_numbers(graphs: Mapping[int, centroids.CentroidGraph]) -> tuple[dict[int, int], int]:
+    """Each dimension's first list when all are numbered by ascending dimension, and how many lists there are."""
+    firsts, n_lists = {}, 0
+    for dimension in sorted(graphs):
+        firsts[dimension] = n_lists
+        n_lists += len(graphs[dimension].centroids)
+    return firsts, n_lists
+
+
 def _list_offsets(postings: DataFrame, n_lists: int) -> np.ndarray:
     """Where each list starts when all are laid end to end, followed by their total length."""
     counted = postings.groupBy("list").count().toArrow()

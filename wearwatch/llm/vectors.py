@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import arrays, frames
+from wearwatch.sources.tables import small_table
 
 _OVERSAMPLING = 1.25
 
@@ -18,18 +22,31 @@ def vector_digest() -> Column:
     return F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
 
 
+def rows_by_dimension(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length among the vectors, with the ascending numbers of the rows that have it."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    for dimension in np.unique(lengths).tolist():
+        yield dimension, np.flatnonzero(lengths == dimension)
+
+
+def by_dimension(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    """Split each batch by the length of its `vector`. No part is empty."""
+    for batch in batches:
+        for dimension, rows in rows_by_dimension(batch["vector"]):
+            yield dimension, batch if len(rows) == len(batch) else batch.take(rows)
+
+
 @dataclass(frozen=True)
 class Vectors:
     """One stored row per `vec_id`, whose `vector` is null unless it is usable.
 
-    A vector is unusable if it is null, empty or zero, has a null or non-finite component, or differs in
-    length from most others. Rows without an id are ignored. Rows that share an id are one vector: the
-    greatest usable one.
+    A vector is unusable if it is null, empty or zero, or has a null or non-finite component. Vectors of different
+    lengths cannot be compared, so each dimension is a space of its own; `counts` has the usable vectors of each.
+    Rows without an id are ignored. Rows that share an id are one vector: the greatest usable one.
     """
 
     rows: DataFrame
-    dimension: int
-    count: int
+    counts: Mapping[int, int]
 
     @classmethod
     def of(cls, embeddings: DataFrame) -> Vectors:
@@ -39,17 +56,24 @@ class Vectors:
         named = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector")).dropna(subset="vec_id")
         rows = frames.stored(named.groupBy("vec_id").agg(F.max("vector").alias("vector")), "snappy")
         lengths = rows.dropna().groupBy(F.array_size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-        fitting = F.when(F.array_size("vector") == dimension, F.col("vector"))
-        return cls(rows.withColumn("vector", fitting), dimension, count)
+        return cls(rows, dict(sorted(lengths.collect())))
 
     @property
     def usable(self) -> DataFrame:
-        """The `count` rows that have a vector."""
+        """The rows that have a vector."""
         return self.rows.dropna()
 
-    def sample(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and matrix of at most `size` usable vectors, chosen by a hash of their ids."""
-        drawn = self.usable.withColumn("lot", frames.uniform("vec_id", F.lit(seed)))
-        table = drawn.where(F.col("lot") * self.count < _OVERSAMPLING * size).toArrow().sort_by("lot")[:size]
-        return table["vec_id"].to_numpy(), arrays.to_matrix(table["vector"])
+    def samples(self, sizes: Mapping[int, int], seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By dimension, the ids and matrix of at most its size in usable vectors, chosen by a hash of their ids.
+
+        A dimension of which none is drawn is left out.
+        """
+        shares = [(dimension, _OVERSAMPLING * sizes[dimension] / count) for dimension, count in self.counts.items()]
+        wanted = F.broadcast(small_table(self.rows.sparkSession, shares, "dimension int, share double"))
+        drawn = self.usable.join(wanted, F.array_size("vector") == F.col("dimension"))
+        drawn = drawn.withColumn("lot", frames.uniform("vec_id", F.lit(seed))).where(F.col("lot") < F.col("share"))
+        samples = {}
+        for dimension, table in by_dimension([drawn.toArrow().sort_by("lot")]):
+            first = table[: sizes[dimension]]
+            samples[dimension] = first["vec_id"].to_numpy(), arrays.to_matrix(first["vector"])
+        return samples
