@@ -75,6 +75,7 @@ def backfill(raw: DataFrame, requests: DataFrame, topic: Topic, report: str) ->
     lines = parse_log(raw).withColumnRenamed("line_no", "seq_id")
 
     def encode(rows: DataFrame) -> DataFrame:
-        return rows.join(lines, "seq_id").select("*", reading_payload())
+        # Spark sizes an array as one element, so it would take a long log for a small table and broadcast it.
+        return rows.join(lines.hint("merge"), "seq_id").select("*", reading_payload())
 
     topic.publish(requested_lines(raw.select("line_no"), requests), machine_key(), encode, ["seq_id", "request_id"])
