@@ -13,7 +13,7 @@ from wearwatch.models.store import ModelStore
 from wearwatch.operators.history import with_runs
 from wearwatch.operators.messages import decode_readings, encode_predictions
 from wearwatch.operators.replay import request_outcomes, requested_lines
-from wearwatch.plans import fleet, history, inputs, messages, scoring, sensors
+from wearwatch.plans import fleet, history, inputs, messages, scoring, sensors, streams
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.topics import KafkaTopic, StoredTopic
 
@@ -113,7 +113,7 @@ def test_a_backfill_orders_keys_without_sensors_and_encodes_before_the_kafka_shu
     assert "Json" in before_shuffle and "Json" not in after_shuffle
 
 
-@pytest.mark.parametrize("query", [messages.backfill_sensor_topic])
+@pytest.mark.parametrize("query", [messages.backfill_sensor_topic, streams.run_on_live_topics])
 def test_a_backfill_never_broadcasts_the_sensors_of_the_log(spark, awkward, monkeypatch, plan_of, query):
     plans, deliver = [], StoredTopic.deliver
     monkeypatch.setattr(StoredTopic, "deliver", lambda topic, rows: plans.append(plan_of(rows)) or deliver(topic, rows))
