@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.sensors import widen
+from wearwatch.operators.ordered import CutPoints
 from wearwatch.schema import FAILURE, HOURS, SENSORS
 
 # The settings of the tree models.
@@ -32,6 +34,10 @@ _MIN_PARTITIONS = 3
 _SMALL_PARTITIONS = 32
 _CONCURRENT_FITS = 4
 
+# For a full forest those statistics reach gigabytes per partition, so longer logs go into a few bands instead.
+_FEWEST_BANDS = 4
+_SAMPLES_PER_BAND = 512
+
 _RAW, _SCALED, _VARYING = "raw_features", "features", "varying_features"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -42,20 +48,24 @@ Result = TypeVar("Result")
 class TrainingSet:
     """Complete lines, scaled and cached once for any number of fits. Use it in a `with` block.
 
-    Sensors are divided by their standard deviation in these lines, without centring. Lines are
-    placed and ordered by `line_no`, in partitions that depend on their number alone. MLlib draws bootstrap
-    weights per partition, so neither the cluster's size, a lost executor nor the stored row order has any
-    effect on the models. Without lines, every model is None.
+    Sensors are divided by their standard deviation in these lines, without centring. MLlib draws bootstrap
+    weights per partition, so the lines alone decide how they are placed and ordered: neither the cluster's
+    size, a lost executor nor the stored row order has any effect on the models. Without lines, every model is None.
+
+    `forests` is the number of deep regression forests that the caller fits side by side. Together they keep
+    the cluster busy, so each makes do with partitions that are so many times as long, and shuffles less.
     """
 
-    def __init__(self, lines: DataFrame, names: Sequence[str] = SENSORS):
+    def __init__(self, lines: DataFrame, names: Sequence[str] = SENSORS, forests: int = 1):
         self.size = lines.count()
         busy = min(_SMALL_PARTITIONS, self.size // _FEWEST_LINES_PER_PARTITION)
         partitions = max(_MIN_PARTITIONS, busy, math.ceil(self.size / _MOST_LINES_PER_PARTITION))
-        placed = lines.repartition(partitions, "line_no").sortWithinPartitions("line_no")
-        labelled = placed.select("sensors", HOURS, F.col(FAILURE).alias(FAILURE, metadata=_TWO_CLASSES))
+        bands = max(_FEWEST_BANDS, math.ceil(self.size / (max(1, forests) * _MOST_LINES_PER_PARTITION)))
         self._assembler = VectorAssembler(inputCols=list(names), outputCol=_RAW)
-        self._assembled = self._assembler.transform(widen(labelled, names)).select(_RAW, HOURS, FAILURE)
+        self._dealt = self._assemble(lines.repartition(partitions, "line_no").sortWithinPartitions("line_no"))
+        self._assembled = self._dealt
+        if partitions > _FEWEST_BANDS:
+            self._assembled = self._assemble(_in_bands(lines, self.size, bands))
         self._scaler = None
 
     def __enter__(self) -> TrainingSet:
@@ -80,26 +90,48 @@ class TrainingSet:
         varying = np.flatnonzero(self._scaler.std.toArray()).tolist()
         slicer = VectorSlicer(inputCol=_SCALED, outputCol=_VARYING, indices=varying or [0])
         regression = LinearRegression(featuresCol=_VARYING, labelCol=HOURS, solver="normal", tol=1e-15, maxIter=5_000)
-        return self._fit(regression, [centring, slicer])
+        return self._fit(regression, self._assembled, [centring, slicer])
 
     def forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for the remaining hours; the model that goes into service."""
         forest = RandomForestRegressor(labelCol=HOURS, numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=True)
-        return self._fit(forest)
+        return self._fit(forest, self._assembled)
 
     def boosted(self) -> PipelineModel | None:
-        """Gradient-boosted trees for the remaining hours."""
-        return self._fit(GBTRegressor(labelCol=HOURS, seed=SEED, **BOOSTING))
+        """Gradient-boosted trees for the remaining hours. They have few nodes, so bands would save nothing."""
+        return self._fit(GBTRegressor(labelCol=HOURS, seed=SEED, **BOOSTING), self._dealt)
 
     def classifier(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for imminent failure, without class weights."""
-        return self._fit(RandomForestClassifier(labelCol=FAILURE, numTrees=trees, maxDepth=depth, seed=SEED))
+        forest = RandomForestClassifier(labelCol=FAILURE, numTrees=trees, maxDepth=depth, seed=SEED)
+        return self._fit(forest, self._assembled)
+
+    def _assemble(self, placed: DataFrame) -> DataFrame:
+        labelled = placed.select("sensors", HOURS, F.col(FAILURE).alias(FAILURE, metadata=_TWO_CLASSES))
+        return self._assembler.transform(widen(labelled, self._assembler.getInputCols())).select(_RAW, HOURS, FAILURE)
 
-    def _fit(self, estimator: Estimator, steps: list[Transformer] | None = None) -> PipelineModel | None:
+    def _fit(
+        self, estimator: Estimator, lines: DataFrame, steps: list[Transformer] | None = None
+    ) -> PipelineModel | None:
         if not self.size:
             return None
         steps = steps or [self._scaler]
-        return PipelineModel([self._assembler, *steps, estimator.fit(PipelineModel(steps).transform(self._assembled))])
+        return PipelineModel([self._assembler, *steps, estimator.fit(PipelineModel(steps).transform(lines))])
+
+
+def _in_bands(lines: DataFrame, size: int, bands: int) -> DataFrame:
+    """All lines in order of remaining life, in partitions of about equal size.
+
+    Most nodes of a forest are deep ones, whose lines have much the same life left. They get lines from
+    only a few bands, and the empty statistics that the other bands send compress to almost nothing.
+    The borders lie at lines picked by digest, and line numbers divide a label that many lines share.
+    """
+    order = [HOURS, "line_no"]
+    is_picked = F.xxhash64("line_no") % math.ceil(size / (bands * _SAMPLES_PER_BAND)) == 0
+    picked = CutPoints.of(lines.where(is_picked).select(*order))
+    step = len(picked) // bands + 1
+    placed = CutPoints(picked.points[step::step], picked.schema).place(lines, "band", operator.le)
+    return placed.repartitionById(bands, "band").sortWithinPartitions(*order)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -47,7 +47,7 @@ def cross_validate(lines: DataFrame, folds: int = 3) -> DataFrame:
     folded = materialize(lines.withColumn("fold", (F.col("run") % folds).cast("int")))
 
     def predict_fold(fold: int) -> DataFrame:
-        with TrainingSet(folded.where(F.col("fold") != fold)) as training:
+        with TrainingSet(folded.where(F.col("fold") != fold), forests=folds) as training:
             linear = apply_pipeline(training.linear(), folded.where(F.col("fold") == fold), "linear_hours")
             both = apply_pipeline(training.forest(), linear, "forest_hours")
         # Stored fold by fold, so that no task has to carry all the forests.
