@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from wearwatch.models.training import TrainingSet
-from wearwatch.models.validation import cross_validate
+from wearwatch.models.validation import cross_validate, try_forests
 from wearwatch.schema import FAILURE, HOURS
 
 
@@ -76,3 +76,9 @@ def test_folds_that_are_fitted_side_by_side_get_fewer_bands_each(spark, layouts_
     assert [sum(size for size, _, _ in layout) for layout in layouts] == [14_000] * 3
     for layout in layouts:
         assert_banded(layout, 5)
+
+
+def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts_of):
+    lines = noisy_lines(spark, 10_000)
+    for layout in layouts_of(try_forests, lines, lines, [2, 3], [2]):
+        assert_banded(layout, 5)

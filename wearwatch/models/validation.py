@@ -59,7 +59,7 @@ def cross_validate(lines: DataFrame, folds: int = 3) -> DataFrame:
 def try_forests(train: DataFrame, test: DataFrame, trees: Sequence[int], depths: Sequence[int]) -> list[Trial]:
     """Fit and measure a forest for every combination of size and depth."""
     test_rows = test.count()
-    with TrainingSet(train) as training:
+    with TrainingSet(train, forests=len(trees)) as training:
 
         def attempt(size: tuple[int, int]) -> Trial:
             model = training.forest(*size) if test_rows else None
