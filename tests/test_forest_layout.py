@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from wearwatch.models.training import TrainingSet
 from wearwatch.models.validation import cross_validate, try_forests
+from wearwatch.plans import training
 from wearwatch.schema import FAILURE, HOURS
 
 
@@ -82,3 +83,14 @@ def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts
     lines = noisy_lines(spark, 10_000)
     for layout in layouts_of(try_forests, lines, lines, [2, 3], [2]):
         assert_banded(layout, 5)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.retrain_and_promote_model,
+    ],
+)
+def test_training_jobs_fit_their_forests_on_bands(spark, awkward, layouts_of, query):
+    for layout in layouts_of(query, spark, awkward):
+        assert_banded(layout, 4)
