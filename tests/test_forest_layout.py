@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from wearwatch.models.training import TrainingSet
 from wearwatch.models.validation import cross_validate, try_forests
-from wearwatch.plans import training
+from wearwatch.plans import streams, training
 from wearwatch.schema import FAILURE, HOURS
 
 
@@ -89,6 +89,7 @@ def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts
     "query",
     [
         training.retrain_and_promote_model,
+        streams.retrain_while_serving,
     ],
 )
 def test_training_jobs_fit_their_forests_on_bands(spark, awkward, layouts_of, query):
