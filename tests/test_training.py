@@ -11,7 +11,7 @@ from tests import builders
 from tests.builders import leaf, log_line, log_of, raw_log, stump, table
 from tests.compare import assert_same, rows_of, run_sql
 from wearwatch.jobs.training import retrain_and_promote, train_and_publish, tune_forest
-from wearwatch.models.pipelines import TrainedForests, apply_pipeline
+from wearwatch.models.pipelines import TrainedForests, apply_pipeline, load_for_scoring
 from wearwatch.models.scoring import score
 from wearwatch.models.store import ModelStore
 from wearwatch.models.training import TrainingSet
@@ -244,3 +244,18 @@ def test_the_size_of_the_cluster_does_not_change_a_forest(spark, monkeypatch):
         with TrainingSet(lines.repartition(cores // 2)) as fitted:
             forests.append(fitted.forest(3, 3).stages[-1].toDebugString.partition("\n")[2])
     assert forests[0] == forests[1]
+
+
+def test_forests_loaded_for_scoring_predict_as_their_pipelines_do(spark, tmp_path):
+    noise = "transform(sequence(1, 50), n -> double(hash(id, n) % n) / 7) AS sensors"
+    labels = f"double(id % 50) AS {HOURS}", f"double(id % 3 = 0) AS {FAILURE}"
+    lines = spark.range(400).selectExpr("id AS line_no", noise, *labels)
+    with TrainingSet(lines.where("line_no < 300")) as fitted:
+        pipelines = TrainedForests(fitted.forest(20, 4), fitted.classifier(3, 4))
+    pipelines.save(spark, str(tmp_path))
+    expected, actual = (
+        rows_of(models.predict(lines), "line_no", "rul_pred", "failure_prob")
+        for models in (pipelines, load_for_scoring(spark, str(tmp_path)))
+    )
+    assert [row[:2] for row in actual] == [row[:2] for row in expected]
+    np.testing.assert_allclose(actual, expected, rtol=1e-12)

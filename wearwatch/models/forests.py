@@ -24,11 +24,22 @@ _READINGS_PER_BLOCK = 512
 
 
 class SavedForests:
-    """One model version, ready to score: its scaling and both its forests."""
-
-    def __init__(self, spark: SparkSession, version: int, sensor_std: np.ndarray, trees: Mapping[str, pa.ListArray]):
+    """One model version, ready to score: its scaling and both its forests.
+
+    With `in_order`, trees are added up one after another, which rounds the sum just as MLlib does.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        version: int,
+        sensor_std: np.ndarray,
+        trees: Mapping[str, pa.ListArray],
+        in_order: bool = False,
+    ):
         self.version = version
         self.sensor_std = sensor_std
+        self._in_order = in_order
         self._forests = spark.sparkContext.broadcast({name: _flatten(nodes) for name, nodes in trees.items()})
 
     def release(self) -> None:
@@ -38,14 +49,15 @@ class SavedForests:
     def predictions(self, sensors: Column | str, *forests: str) -> Column:
         """A struct with the `OUTPUTS` of the named forests, or of both, for sensors without nulls."""
         shared, divisors, names = self._forests, self.sensor_std, forests or tuple(OUTPUTS)
-        fields = [OUTPUTS[name] for name in names]
+        fields, in_order = [OUTPUTS[name] for name in names], self._in_order
 
         @F.arrow_udf(", ".join(f"{field} double" for field in fields))
         def forest_means(batch: pa.Array) -> pa.Array:
             values = sensor_matrix(batch)
             with np.errstate(over="ignore"):
                 features = np.divide(values, divisors, out=np.zeros_like(values), where=divisors != 0)
-            return pa.StructArray.from_arrays([_mean_leaf(shared.value[name], features) for name in names], fields)
+            means = [_mean_leaf(shared.value[name], features, in_order) for name in names]
+            return pa.StructArray.from_arrays(means, fields)
 
         return forest_means(sensors)
 
@@ -90,7 +102,7 @@ def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
     raise ValueError("a saved tree has a path that never reaches a leaf")
 
 
-def _mean_leaf(forest: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
+def _mean_leaf(forest: dict[str, np.ndarray], features: np.ndarray, in_order: bool) -> np.ndarray:
     """For each row of features, the mean over all trees of the leaf that it reaches."""
     means = np.empty(len(features))
     for start in range(0, len(features), _READINGS_PER_BLOCK):
@@ -100,5 +112,7 @@ def _mean_leaf(forest: dict[str, np.ndarray], features: np.ndarray) -> np.ndarra
         for _ in range(forest["depth"]):
             goes_left = block.take(row_starts + forest["sensor_pos"].take(nodes)) <= forest["threshold"].take(nodes)
             nodes = forest["children"].take(2 * nodes + goes_left)
-        means[start : start + len(block)] = forest["node_value"].take(nodes).mean(axis=1)
+        leaves = forest["node_value"].take(nodes)
+        sums = leaves.cumsum(axis=1)[:, -1] if in_order else leaves.sum(axis=1)
+        means[start : start + len(block)] = sums / leaves.shape[1]
     return means

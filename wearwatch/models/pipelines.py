@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.sensors import widen
-from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, RUL_FOREST
-from wearwatch.models.store import fold_scaling
+from wearwatch.models.forests import FAILURE_FOREST, OUTPUTS, RUL_FOREST, SavedForests
+from wearwatch.models.store import NO_SCALING, fold_scaling
 from wearwatch.models.training import concurrently
 from wearwatch.schema import SENSORS
 from wearwatch.sources import files
@@ -62,10 +62,7 @@ class TrainedForests:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedForests:
         """The pair last saved in the folder."""
-        versions = stored_versions(spark, folder)
-        if not versions:
-            raise FileNotFoundError(f"no pipelines have been saved in {folder}")
-        newest = f"{folder}/version={versions[-1]}"
+        newest = f"{folder}/version={_newest_version(spark, folder)}"
         return cls.from_paths(spark, f"{newest}/{RUL_FOREST}", f"{newest}/{FAILURE_FOREST}")
 
     @classmethod
@@ -74,6 +71,20 @@ class TrainedForests:
         return cls(*concurrently(spark, PipelineModel.load, [rul_path, failure_path]))
 
 
+def load_for_scoring(spark: SparkSession, folder: str) -> SavedForests:
+    """The `TrainingSet` forests last saved in the folder, with their scaling, ready for a stream of readings.
+
+    A pipeline walks the nodes as objects, reading by reading, which is slow for forests too large for the
+    processor's cache. As flat arrays they are broadcast once and take whole blocks of readings.
+    """
+    loaded, version = TrainedForests.load(spark, folder), _newest_version(spark, folder)
+    trees = {
+        name: saved_trees(spark, model, f"{folder}/version={version}/{name}").toArrow()["nodes"].combine_chunks()
+        for name, model in {RUL_FOREST: loaded.rul, FAILURE_FOREST: loaded.failure}.items()
+    }
+    return SavedForests(spark, version, NO_SCALING, trees, in_order=True)
+
+
 def saved_trees(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
     """The `forest` and `nodes` of each tree of a `TrainingSet` forest that was saved at `path`.
 
@@ -94,6 +105,13 @@ def saved_trees(spark: SparkSession, model: PipelineModel, path: str) -> DataFra
         value.alias("node_value"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    trees = nodes.groupBy("treeID").agg(in_order.alias("nodes")).withColumn("forest", F.lit(forest))
+    trees = nodes.groupBy("treeID").agg(in_order.alias("nodes")).orderBy("treeID").withColumn("forest", F.lit(forest))
     # MLlib scales by multiplying with the reciprocal.
     return fold_scaling(trees, scaler.std.toArray(), lambda value, divisor: value * (1 / divisor))
+
+
+def _newest_version(spark: SparkSession, folder: str) -> int:
+    versions = stored_versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"no pipelines have been saved in {folder}")
+    return versions[-1]

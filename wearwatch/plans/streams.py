@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wearwatch.jobs.messages import backfill
 from wearwatch.jobs.training import refresh_forests, train_forests
 from wearwatch.models.anomalies import HealthyPattern
-from wearwatch.models.pipelines import TrainedForests
+from wearwatch.models.pipelines import load_for_scoring
 from wearwatch.models.scoring import Models, NewestModels
 from wearwatch.models.store import ModelStore
 from wearwatch.operators.history import parse_log
@@ -45,7 +45,7 @@ def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw log to live predictions: both forests are trained, saved, loaded and put on the stream."""
     folder = scratch_folder(spark, "pipelines")
     train_forests(inputs.raw_log(spark, data_dir), folder)
-    return _published_predictions(spark, data_dir, TrainedForests.load(spark, folder))
+    return _published_predictions(spark, data_dir, load_for_scoring(spark, folder))
 
 
 def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
