@@ -92,6 +92,7 @@ def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts
         streams.retrain_while_serving,
         training.train_and_publish_models,
         streams.train_then_score_stream,
+        training.forest_sensor_importance,
     ],
 )
 def test_training_jobs_fit_their_forests_on_bands(spark, awkward, layouts_of, query):
