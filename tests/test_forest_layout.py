@@ -93,6 +93,7 @@ def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts
         training.train_and_publish_models,
         streams.train_then_score_stream,
         training.forest_sensor_importance,
+        training.forest_rul_holdout,
     ],
 )
 def test_training_jobs_fit_their_forests_on_bands(spark, awkward, layouts_of, query):
