@@ -10,6 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from wearwatch.jobs.rigs import train_rigs
 from wearwatch.models.training import TrainingSet
 from wearwatch.models.validation import cross_validate, try_forests
 from wearwatch.plans import streams, training
@@ -99,3 +100,12 @@ def test_forests_that_are_tried_side_by_side_get_fewer_bands_each(spark, layouts
 def test_training_jobs_fit_their_forests_on_bands(spark, awkward, layouts_of, query):
     for layout in layouts_of(query, spark, awkward):
         assert_banded(layout, 4)
+
+
+def test_rigs_of_any_width_fit_their_forests_on_bands(spark, tmp_path, layouts_of):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    lines = (f"{n},2024-01-01 00:{n // 60:02}:{n % 60:02},{n % 7},{n % 11},{300 - n}" for n in range(300))
+    (exports / "rig.csv").write_text("\n".join(["index,time,first,second,rul", *lines]))
+    for layout in layouts_of(train_rigs, spark, str(exports), str(tmp_path / "rigs")):
+        assert_banded(layout, 4)
