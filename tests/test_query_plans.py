@@ -119,3 +119,11 @@ def test_a_backfill_never_broadcasts_the_sensors_of_the_log(spark, awkward, monk
     monkeypatch.setattr(StoredTopic, "deliver", lambda topic, rows: plans.append(plan_of(rows)) or deliver(topic, rows))
     query(spark, awkward)
     assert re.findall(r"(\w+Join) \[seq_id", plans[-1]) == ["SortMergeJoin"]
+
+
+def test_neither_lines_nor_requests_are_broadcast_to_be_matched(spark, plan_of):
+    lines = materialize(spark.range(2_000).withColumnRenamed("id", "line_no"))
+    requests = spark.createDataFrame(table((request(n, "a", n % 2_000, n % 2_000) for n in range(20_000)), REQUESTS))
+    matched = requested_lines(lines, requests)
+    assert sorted(matched.collect()) == [(n, "a", n % 2_000) for n in range(20_000)]
+    assert set(re.findall(r"(\w+Join) \[block", plan_of(matched))) == {"SortMergeJoin"}

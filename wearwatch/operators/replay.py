@@ -44,14 +44,15 @@ def requested_lines(lines: DataFrame, requests: DataFrame, requests_per_shard: i
         .join(blocks, "slot")
         .select(*ranges.columns, "block", F.pmod(F.xxhash64("request_id"), "shards").alias("shard"))
     )
+    # Spark sizes one column of a wide log as a sliver of its files, so it would broadcast millions of line numbers.
     offered = (
         lines.withColumn("block", _block("line_no"))
-        .join(blocks, "block")
+        .join(blocks.hint("merge"), "block")
         .select(*lines.columns, "block", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
     )
     # Dealt out explicitly: were Spark to broadcast one side, a block's shards would stay in one task.
     tile, tasks = ["block", "shard"], task_count(lines)
-    matched = offered.repartition(tasks, *tile).join(wanted.repartition(tasks, *tile), tile)
+    matched = offered.repartition(tasks, *tile).join(wanted.repartition(tasks, *tile).hint("merge"), tile)
     in_range = matched.where(F.col("line_no").between(F.col("start_line"), F.col("end_line")))
     return in_range.select("request_id", "mid", *lines.columns).withColumnRenamed("line_no", "seq_id")
 
