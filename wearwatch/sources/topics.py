@@ -25,6 +25,8 @@ KAFKA_FORMAT = "kafka"
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 _FEWEST_BATCHES = 2
+# JSON payloads take about twice the room under Spark's default codec.
+_COMPRESSION = "zstd"
 
 # Adds a `payload` to rows. It may first join on wide columns, which then stay out of the ordering.
 Encoder = Callable[[DataFrame], DataFrame]
@@ -144,11 +146,11 @@ class StoredTopic:
         """Publish a stream's batch exactly once, with its envelopes. Further columns are kept, like headers."""
         if not files.exists(messages.sparkSession, f"{self.path}/batch={batch_id}"):
             with files.publishing(messages.sparkSession, self.path, f"batch={batch_id}") as draft:
-                messages.write.mode("append").parquet(draft.path)
+                messages.write.mode("append").parquet(draft.path, compression=_COMPRESSION)
 
     def deliver(self, messages: DataFrame) -> None:
         """Append messages as they are, envelopes included, as when mirroring another topic."""
-        messages.write.mode("append").parquet(self.path)
+        messages.write.mode("append").parquet(self.path, compression=_COMPRESSION)
 
     def publish(self, rows: DataFrame, key: Column, encode: Encoder, order: list[str]) -> None:
         """Append a message per row, each key to one partition and in the given order.
