@@ -13,7 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,12 @@ _CONCURRENT_FITS = 4
 _FEWEST_BANDS = 4
 _SAMPLES_PER_BAND = 512
 
-_RAW, _SCALED, _VARYING = "raw_features", "features", "varying_features"
+# More bands of remaining life than this would be narrower than a node, so they follow a guide tree instead.
+_MOST_BANDS_BY_LIFE = 6
+_GUIDE_LINES = 30_000
+_GUIDE_DEPTH = 8
+
+_RAW, _SCALED, _VARYING, _LEAF = "raw_features", "features", "varying_features", "guide_leaf"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Item = TypeVar("Item")
@@ -64,7 +70,9 @@ class TrainingSet:
         self._assembler = VectorAssembler(inputCols=list(names), outputCol=_RAW)
         self._dealt = self._assemble(lines.repartition(partitions, "line_no").sortWithinPartitions("line_no"))
         self._assembled = self._dealt
-        if partitions > _FEWEST_BANDS:
+        if bands > _MOST_BANDS_BY_LIFE:
+            self._assembled = self._assemble(_in_bands(_with_guide_leaf(lines, self.size), self.size, bands, _LEAF))
+        elif partitions > _FEWEST_BANDS:
             self._assembled = self._assemble(_in_bands(lines, self.size, bands))
         self._scaler = None
 
@@ -119,21 +127,38 @@ class TrainingSet:
         return PipelineModel([self._assembler, *steps, estimator.fit(PipelineModel(steps).transform(lines))])
 
 
-def _in_bands(lines: DataFrame, size: int, bands: int) -> DataFrame:
-    """All lines in order of remaining life, in partitions of about equal size.
+def _in_bands(lines: DataFrame, size: int, bands: int, *leading: str) -> DataFrame:
+    """All lines in order of any `leading` columns and then of remaining life, in partitions of about equal size.
 
     Most nodes of a forest are deep ones, whose lines have much the same life left. They get lines from
     only a few bands, and the empty statistics that the other bands send compress to almost nothing.
     The borders lie at lines picked by digest, and line numbers divide a label that many lines share.
     """
-    order = [HOURS, "line_no"]
-    is_picked = F.xxhash64("line_no") % math.ceil(size / (bands * _SAMPLES_PER_BAND)) == 0
-    picked = CutPoints.of(lines.where(is_picked).select(*order))
+    order = [*leading, HOURS, "line_no"]
+    picked = CutPoints.of(_pick(lines, size, bands * _SAMPLES_PER_BAND).select(*order))
     step = len(picked) // bands + 1
     placed = CutPoints(picked.points[step::step], picked.schema).place(lines, "band", operator.le)
     return placed.repartitionById(bands, "band").sortWithinPartitions(*order)
 
 
+def _with_guide_leaf(lines: DataFrame, size: int) -> DataFrame:
+    """Add the leaf, numbered from left to right, that each line reaches in one small tree.
+
+    The trees of a forest divide the sensors much as this one does, so each of their nodes draws on only a few
+    of its branches, however noisy the labels are. The guide decides nothing but where a line lies. It is fitted
+    on a sample of fixed size, in one partition so that its sums are always rounded alike.
+    """
+    vectors = lines.withColumn(_RAW, array_to_vector("sensors"))
+    sample = _pick(vectors, size, _GUIDE_LINES).repartition(1).sortWithinPartitions("line_no")
+    guide = DecisionTreeRegressor(featuresCol=_RAW, labelCol=HOURS, leafCol=_LEAF, maxDepth=_GUIDE_DEPTH, seed=SEED)
+    return guide.fit(sample).transform(vectors).select(*lines.columns, _LEAF)
+
+
+def _pick(lines: DataFrame, size: int, wanted: int) -> DataFrame:
+    """Up to about `wanted` of the `size` lines, chosen by digest."""
+    return lines.where(F.xxhash64("line_no") % math.ceil(size / wanted) == 0)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent fits side by side: each leaves the cluster idle between its many short jobs."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
