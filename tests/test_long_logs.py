@@ -84,3 +84,9 @@ def test_a_guided_forest_is_the_same_however_the_log_is_stored(spark):
 def test_a_candidate_is_fitted_with_like_lines_together(spark, data_dir, placements_of):
     (placement,) = placements_of(training.retrain_and_promote_model, spark, data_dir)
     assert_like_lines_lie_together(placement)
+
+
+def test_the_training_job_places_its_lines_once_for_all_tree_models(spark, data_dir, placements_of):
+    first, second, third = placements_of(training.train_and_publish_models, spark, data_dir)
+    assert first == second == third
+    assert_like_lines_lie_together(first)

@@ -72,6 +72,7 @@ class TrainingSet:
         self._assembled = self._dealt
         if bands > _MOST_BANDS_BY_LIFE:
             self._assembled = self._assemble(_in_bands(_with_guide_leaf(lines, self.size), self.size, bands, _LEAF))
+            self._dealt = self._assembled
         elif partitions > _FEWEST_BANDS:
             self._assembled = self._assemble(_in_bands(lines, self.size, bands))
         self._scaler = None
@@ -106,7 +107,11 @@ class TrainingSet:
         return self._fit(forest, self._assembled)
 
     def boosted(self) -> PipelineModel | None:
-        """Gradient-boosted trees for the remaining hours. They have few nodes, so bands would save nothing."""
+        """Gradient-boosted trees for the remaining hours.
+
+        They have few nodes and can afford small partitions, so they share the forests' bands only where those
+        are many. That spares a long log a second shuffle of all its lines.
+        """
         return self._fit(GBTRegressor(labelCol=HOURS, seed=SEED, **BOOSTING), self._dealt)
 
     def classifier(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
