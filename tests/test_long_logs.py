@@ -14,6 +14,7 @@ from tests import builders
 from tests.builders import leaf, log_line, table, time_text
 from tests.compare import rows_of
 from tests.test_forest_layout import FitReached, fit_forest, noisy_lines
+from wearwatch.jobs.rigs import train_rigs
 from wearwatch.plans import inputs, training
 
 LINES, STATES = 2_000, 16
@@ -90,3 +91,13 @@ def test_the_training_job_places_its_lines_once_for_all_tree_models(spark, data_
     first, second, third = placements_of(training.train_and_publish_models, spark, data_dir)
     assert first == second == third
     assert_like_lines_lie_together(first)
+
+
+def test_a_rig_of_another_width_is_fitted_with_like_lines_together(spark, tmp_path, placements_of):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    lines = (f"{n},{time_text(minutes=n)},{n % STATES},1,{hours_left(n)}" for n in range(LINES))
+    (exports / "rig.csv").write_text("\n".join(["index,time,first,second,rul", *lines]))
+    first, second = placements_of(train_rigs, spark, str(exports), str(tmp_path / "rigs"))
+    assert first == second
+    assert_like_lines_lie_together(first)
