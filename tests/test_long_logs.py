@@ -93,6 +93,12 @@ def test_the_training_job_places_its_lines_once_for_all_tree_models(spark, data_
     assert_like_lines_lie_together(first)
 
 
+def test_both_ranked_forests_are_fitted_with_like_lines_together(spark, data_dir, placements_of):
+    first, second = placements_of(training.forest_sensor_importance, spark, data_dir)
+    assert first == second
+    assert_like_lines_lie_together(first)
+
+
 def test_a_rig_of_another_width_is_fitted_with_like_lines_together(spark, tmp_path, placements_of):
     exports = tmp_path / "exports"
     exports.mkdir()
