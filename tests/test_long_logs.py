@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -15,6 +17,8 @@ from tests.builders import leaf, log_line, table, time_text
 from tests.compare import rows_of
 from tests.test_forest_layout import FitReached, fit_forest, noisy_lines
 from wearwatch.jobs.rigs import train_rigs
+from wearwatch.models.training import TrainingSet
+from wearwatch.models.validation import hold_out
 from wearwatch.plans import inputs, training
 
 LINES, STATES = 2_000, 16
@@ -99,6 +103,13 @@ def test_both_ranked_forests_are_fitted_with_like_lines_together(spark, data_dir
     assert_like_lines_lie_together(first)
 
 
+def test_a_full_forest_writes_no_checkpoint_of_its_lines(spark):
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    last_changed = checkpoints.stat().st_mtime_ns
+    hold_out(noisy_lines(spark, 300), TrainingSet.forest, "predicted")
+    assert checkpoints.stat().st_mtime_ns == last_changed
+
+
 def test_a_rig_of_another_width_is_fitted_with_like_lines_together(spark, tmp_path, placements_of):
     exports = tmp_path / "exports"
     exports.mkdir()

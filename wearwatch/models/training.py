@@ -44,6 +44,10 @@ _MOST_BANDS_BY_LIFE = 6
 _GUIDE_LINES = 30_000
 _GUIDE_DEPTH = 8
 
+# A checkpoint writes every line's node in every tree. A full forest on 50 sensors takes about 20 passes and needs
+# none; rigs with many more sensors take more passes, and their lineage does have to be cut.
+_PASSES_PER_CHECKPOINT = 25
+
 _RAW, _SCALED, _VARYING, _LEAF = "raw_features", "features", "varying_features", "guide_leaf"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -104,7 +108,7 @@ class TrainingSet:
     def forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> PipelineModel | None:
         """The random forest for the remaining hours; the model that goes into service."""
         forest = RandomForestRegressor(labelCol=HOURS, numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=True)
-        return self._fit(forest, self._assembled)
+        return self._fit(forest.setCheckpointInterval(_PASSES_PER_CHECKPOINT), self._assembled)
 
     def boosted(self) -> PipelineModel | None:
         """Gradient-boosted trees for the remaining hours.
